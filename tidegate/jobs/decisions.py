@@ -10,6 +10,7 @@ from tidegate.decisions import records, review
 from tidegate.decisions.routing import RESULTS, decide
 from tidegate.decisions.rules import BROKEN_RULES, RuleBook
 from tidegate.ingest.requests import REJECTS, accepted_requests, rejected_events, request_intake
+from tidegate.jobs.stores import open_inputs
 from tidegate.operators.keyed import narrowed
 from tidegate.schemas import Schema
 from tidegate.session import run_together
@@ -100,10 +101,19 @@ def decide_all(
 
 
 def run_decisions(
-    spark: SparkSession, input_location: str, output_location: str, review_configured: bool = True
+    spark: SparkSession,
+    input_location: str,
+    output_location: str,
+    *,
+    features_location: str | None = None,
+    replies_location: str | None = None,
+    review_configured: bool = True,
 ) -> DecisionOutputs:
-    """Run the handler over the inputs. A second run adds only what the first did not write."""
-    return decide_all(Tables(spark, input_location), output_location, review_configured)
+    """Decide the trigger events. A second run adds only what the first did not write."""
+    tables = open_inputs(
+        spark, input_location, features=features_location, replies=replies_location
+    )
+    return decide_all(tables, output_location, review_configured)
 
 
 def run_case_export(

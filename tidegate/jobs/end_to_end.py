@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tidegate.jobs.decisions import DecisionOutputs, decide_all
-from tidegate.jobs.enrichment import check_table, refresh_addresses
-from tidegate.jobs.features import checked_lookups, feature_table, upsert_features
+from tidegate.jobs.enrichment import refresh_addresses
+from tidegate.jobs.features import checked_lookups, upsert_features
+from tidegate.jobs.stores import check_table, feature_table
 from tidegate.session import run_together
 from tidegate.sources.tables import Tables
 

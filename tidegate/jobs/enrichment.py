@@ -13,11 +13,10 @@ from tidegate.enrichment.refresh import (
     requested_addresses,
 )
 from tidegate.ingest.triggers import trigger_rows
+from tidegate.jobs.stores import check_table, open_inputs
 from tidegate.operators.keyed import narrowed
-from tidegate.schemas import ADDRESS_CHECKS
 from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import KeyedTable
-from tidegate.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -30,11 +29,6 @@ class EnrichmentRun:
     rows_processed: int
 
 
-def check_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The stored sanctions and wallet-age results."""
-    return KeyedTable(spark, location, ADDRESS_CHECKS)
-
-
 def refresh_addresses(
     events: DataFrame,
     replies: DataFrame,
@@ -65,9 +59,11 @@ def run_enrichment(
     table_location: str,
     as_of: datetime,
     options: RefreshOptions = RefreshOptions(),
+    *,
+    replies_location: str | None = None,
 ) -> EnrichmentRun:
     """Refresh the stored check table, which starts out as the ``address_checks`` input."""
-    tables = Tables(spark, input_location)
+    tables = open_inputs(spark, input_location, replies=replies_location)
     table = check_table(spark, table_location)
     table.seed(tables.address_checks)
     n_rows = refresh_addresses(tables.trigger_events, tables.service_replies, table, as_of, options)

@@ -10,6 +10,7 @@ from tidegate.features.current import last_change_per_transaction, risk_features
 from tidegate.features.history import historical_features
 from tidegate.features.lookups import AGGREGATED, ALWAYS_LIVE, CATALOGUE, SUBJECTS, build_lookups
 from tidegate.ingest.changes import IS_DELETE, SEQUENCE, decode_changes
+from tidegate.jobs.stores import feature_table, open_inputs
 from tidegate.operators.keyed import narrowed
 from tidegate.schemas import FEATURES, INPUTS, Schema
 from tidegate.session import run_together
@@ -22,11 +23,6 @@ HISTORICAL_FEATURES = Schema.of("id", id="bigint", **FEATURES.columns)
 _KEYED_INPUTS = ("accounts", "address_checks", "control_lists")
 
 
-def feature_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The stored feature table. Of two changes to a transaction, the later in the log wins."""
-    return KeyedTable(spark, location, FEATURES, SEQUENCE)
-
-
 def _lookup_table(spark: SparkSession, location: str, name: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{location}/{name}", CATALOGUE[name].schema)
 
@@ -96,10 +92,12 @@ def run_feature_rebuild(
     input_location: str,
     table_location: str,
     as_of: datetime,
+    *,
+    checks_location: str | None = None,
     normalize_chain: bool = False,
 ) -> DataFrame:
     """Replace the feature table by a replay of the whole change log, deletes included."""
-    tables = Tables(spark, input_location)
+    tables = open_inputs(spark, input_location, checks=checks_location)
     changes = last_change_per_transaction(decode_changes(tables.withdraw_cdc))
     lookups = checked_lookups(tables, as_of)
     table = feature_table(spark, table_location)

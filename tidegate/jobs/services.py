@@ -6,13 +6,16 @@ read those records, so a slow or failing service can never hold up or undo a dec
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import review
+from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import due_checks, requested_addresses
 from tidegate.functions.literals import record
 from tidegate.functions.payloads import json_text
 from tidegate.ingest.triggers import trigger_rows
+from tidegate.jobs.decisions import DecisionOutputs
+from tidegate.jobs.stores import open_inputs, reply_log
 from tidegate.operators.frames import derive, stack
 from tidegate.schemas import SERVICE_REPLIES, Schema
 from tidegate.sinks.folders import Scratch
@@ -108,3 +111,45 @@ def deliver_alerts(alerts: DataFrame, webhook: Endpoint | None, log: AppendTable
     calls = pending.selectExpr("event_id", "title", f"{message} AS request_body")
     attempts = call_service(calls, webhook, ALERT_TIMEOUT)
     return log.append(derive(attempts, delivered="(http_status BETWEEN 200 AND 299) IS TRUE"))
+
+
+def run_address_lookup(
+    spark: SparkSession,
+    input_location: str,
+    replies_location: str,
+    as_of: datetime,
+    *,
+    checks_location: str | None = None,
+) -> DataFrame:
+    """Ask the configured ``screening`` and ``explorer`` services about every due address."""
+    tables = open_inputs(spark, input_location, checks=checks_location)
+    return look_up_addresses(
+        tables.trigger_events,
+        tables.address_checks,
+        as_of,
+        Endpoint.from_settings(spark, "screening"),
+        Endpoint.from_settings(spark, "explorer"),
+        reply_log(spark, replies_location),
+    )
+
+
+def run_case_review(
+    spark: SparkSession,
+    input_location: str,
+    replies_location: str,
+    prompt: str,
+    *,
+    features_location: str | None = None,
+) -> DataFrame:
+    """Ask the configured ``review`` service about every held transaction without a verdict."""
+    tables = open_inputs(spark, input_location, features=features_location)
+    cases = review.review_cases(tables.stored_features, RuleBook.load(tables.risk_rules).active())
+    model = Endpoint.from_settings(spark, "review")
+    return request_reviews(cases, prompt, model, reply_log(spark, replies_location))
+
+
+def run_alert_delivery(spark: SparkSession, decisions_location: str) -> DataFrame:
+    """Post the outbox's undelivered alerts to the configured ``webhook``."""
+    outbox = DecisionOutputs(spark, decisions_location).alerts.require()
+    log = AppendTable(spark, f"{decisions_location}/deliveries", DELIVERIES)
+    return deliver_alerts(outbox, Endpoint.from_settings(spark, "webhook"), log)

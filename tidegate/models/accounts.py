@@ -12,7 +12,7 @@ from tidegate.clock import DAY_MS, epoch_ms
 from tidegate.features.definitions import AMOUNT, IS_STRUCTURED, RATE
 from tidegate.features.dimensions import TOTAL_BALANCE
 from tidegate.functions.literals import literal
-from tidegate.models.classifier import TrainingRun, split_name, train_and_score
+from tidegate.models.classifier import split_name
 from tidegate.operators.frames import derive, summarise
 from tidegate.schemas import Schema
 from tidegate.sinks.folders import Scratch
@@ -83,21 +83,16 @@ def _with_activity(accounts: DataFrame, tables: Tables, habits: bool) -> DataFra
     return accounts.fillna(0, list(ACTIVITY_COUNTS))
 
 
-def fraud_inputs(tables: Tables, as_of: datetime) -> DataFrame:
-    """One row per account with the ``FRAUD_INPUTS``, ready for a saved model to score."""
+def fraud_examples(tables: Tables, as_of: datetime) -> DataFrame:
+    """Each account with the ``FRAUD_INPUTS``, its split, and its investigation's ``label``."""
     accounts = tables.accounts.selectExpr(
         "user_code",
         "confirmed_fraud AS label",
         f"({epoch_ms(as_of)}D - create_at) / {DAY_MS} AS age_days",
         f"{TOTAL_BALANCE} AS total_balance",
     )
-    return _with_activity(accounts, tables, habits=True)
-
-
-def train_fraud_model(tables: Tables, as_of: datetime, location: str) -> TrainingRun:
-    """Learn from closed investigations how likely an account is to be fraudulent."""
-    rows = derive(fraud_inputs(tables, as_of), split_name=split_name("label", "user_code % 5 = 0"))
-    return train_and_score(rows, FRAUD_INPUTS, location)
+    rows = _with_activity(accounts, tables, habits=True)
+    return derive(rows, split_name=split_name("label", "user_code % 5 = 0"))
 
 
 def segment_accounts(tables: Tables, n_segments: int = N_SEGMENTS) -> Segmentation:

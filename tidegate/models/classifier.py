@@ -33,6 +33,7 @@ TOLERANCE = 1e-5
 
 # A saved model has one row per input column, and one with a null name for the intercept.
 COEFFICIENTS = Schema.of("input", input="string", weight="double")
+METRICS = Schema.of(n_train_true="bigint", n_train_false="bigint", test_auc="double")
 
 
 def split_name(label: str, is_test: str) -> str:
@@ -58,13 +59,14 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Classifier:
-        weights = dict(SnapshotTable(spark, location, COEFFICIENTS).require().collect())
+        table = SnapshotTable(spark, f"{location}/coefficients", COEFFICIENTS)
+        weights = dict(table.require().collect())
         intercept = weights.pop(None)
         return cls(weights, intercept)
 
     def save(self, spark: SparkSession, location: str) -> None:
         rows = [(None, self.intercept), *self.weights.items()]
-        table = SnapshotTable(spark, location, COEFFICIENTS)
+        table = SnapshotTable(spark, f"{location}/coefficients", COEFFICIENTS)
         table.replace(literal_rows(spark, COEFFICIENTS.ddl, rows))
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -92,8 +94,9 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def train_and_score(rows: DataFrame, inputs: Sequence[str], model_location: str) -> TrainingRun:
-    """Fit on the rows whose ``split_name`` is TRAIN, save the model, and score every row."""
-    rows, counts = Scratch(rows.sparkSession).keep_measured(
+    """Fit on the rows whose ``split_name`` is TRAIN, save model and ``metrics``, and score all."""
+    spark = rows.sparkSession
+    rows, counts = Scratch(spark).keep_measured(
         rows,
         hits="count_if(split_name = 'TRAIN' AND label)",
         misses="count_if(split_name = 'TRAIN' AND NOT label)",
@@ -103,8 +106,10 @@ def train_and_score(rows: DataFrame, inputs: Sequence[str], model_location: str)
     else:
         logger.warning("the training rows lack one of the labels; scoring with the base rate")
         model = Classifier({}, math.log((counts["hits"] + 1) / (counts["misses"] + 1)))
-    model.save(rows.sparkSession, model_location)
+    model.save(spark, model_location)
     scored = model.score(rows)
     test_auc = area_under_roc(scored.where("split_name = 'TEST'"))
+    metrics = literal_rows(spark, METRICS.ddl, [(counts["hits"], counts["misses"], test_auc)])
+    SnapshotTable(spark, f"{model_location}/metrics", METRICS).replace(metrics)
     logger.info("saved a model at %s; its test AUC is %s", model_location, test_auc)
     return TrainingRun(scored, test_auc)

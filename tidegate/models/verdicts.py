@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tidegate.decisions.review import CASE_KEY, settle_cases
-from tidegate.models.classifier import TrainingRun, split_name, train_and_score
+from tidegate.models.classifier import split_name
 from tidegate.operators.frames import derive
 from tidegate.schemas import FEATURES
 
-INPUTS = [name for name, kind in FEATURES.columns.items() if kind in ("int", "double", "boolean")]
+VERDICT_INPUTS = tuple(
+    name for name, kind in FEATURES.columns.items() if kind in ("int", "double", "boolean")
+)
 
 # Whole users are held out, so that the test cannot reward recognising a user.
 _IS_TEST = "right(user_code, 1) IN ('0', '5')"
@@ -17,10 +19,9 @@ _IS_STOPPED = """CASE
     WHEN verdict.final_decision IN ('HOLD', 'REJECT') THEN true END"""
 
 
-def train_verdict_model(features: DataFrame, replies: DataFrame, location: str) -> TrainingRun:
-    """Learn from past verdicts how likely review is to hold or reject a transaction."""
+def verdict_examples(features: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each feature row with its split and its ``label``: whether review held or rejected it."""
     labelled = features.join(settle_cases(replies), CASE_KEY, "left").selectExpr(
-        *CASE_KEY, *INPUTS, f"{_IS_STOPPED} AS label"
+        *CASE_KEY, *VERDICT_INPUTS, f"{_IS_STOPPED} AS label"
     )
-    rows = derive(labelled, split_name=split_name("label", _IS_TEST))
-    return train_and_score(rows, INPUTS, location)
+    return derive(labelled, split_name=split_name("label", _IS_TEST))

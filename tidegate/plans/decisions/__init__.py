@@ -11,10 +11,7 @@ from tidegate.jobs import services
 from tidegate.jobs.decisions import run_case_export, run_decisions
 from tidegate.jobs.end_to_end import run_end_to_end
 from tidegate.plans import DEFAULT_AS_OF
-from tidegate.schemas import SERVICE_REPLIES
 from tidegate.sinks.folders import Scratch
-from tidegate.sinks.tables import AppendTable
-from tidegate.sources.http import Endpoint
 from tidegate.sources.tables import Tables
 
 
@@ -52,9 +49,9 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post each alert to ``spark.tidegate.webhook.url``; without one, all stay undelivered."""
-    log = AppendTable(spark, Scratch(spark).location, services.DELIVERIES)
-    webhook = Endpoint.from_settings(spark, "webhook")
-    return services.deliver_alerts(alert_outbox(spark, data_dir), webhook, log)
+    location = Scratch(spark).location
+    run_decisions(spark, data_dir, location)
+    return services.run_alert_delivery(spark, location)
 
 
 def decide_every_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +125,8 @@ def review_verdicts(spark: SparkSession, data_dir: str, configured: bool = True)
 
 
 def live_case_review(spark: SparkSession, data_dir: str, prompt: str = review.PROMPT) -> DataFrame:
-    """Put each held case to the model at ``spark.tidegate.review.url``; without one, all stay held."""
-    tables = Tables(spark, data_dir)
-    cases = review.review_cases(tables.stored_features, _active_rules(tables))
-    log = AppendTable(spark, Scratch(spark).location, SERVICE_REPLIES)
-    return services.request_reviews(cases, prompt, Endpoint.from_settings(spark, "review"), log)
+    """Put each held case to ``spark.tidegate.review.url``; without one, all stay on hold."""
+    return services.run_case_review(spark, data_dir, Scratch(spark).location, prompt)
 
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:

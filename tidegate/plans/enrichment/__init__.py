@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.enrichment import refresh, replies, reports
 from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs.enrichment import run_enrichment
-from tidegate.jobs.services import look_up_addresses
+from tidegate.jobs.services import run_address_lookup
 from tidegate.plans import DEFAULT_AS_OF
-from tidegate.schemas import ADDRESS_CHECKS, SERVICE_REPLIES
+from tidegate.schemas import ADDRESS_CHECKS
 from tidegate.sinks.folders import Scratch
-from tidegate.sinks.tables import AppendTable
-from tidegate.sources.http import Endpoint
 from tidegate.sources.tables import Tables
 
 
@@ -40,15 +38,7 @@ def live_address_lookup(
 
     A service without a URL is not called, and its rows say so in ``error``.
     """
-    tables = Tables(spark, data_dir)
-    return look_up_addresses(
-        tables.trigger_events,
-        tables.address_checks,
-        as_of,
-        Endpoint.from_settings(spark, "screening"),
-        Endpoint.from_settings(spark, "explorer"),
-        AppendTable(spark, Scratch(spark).location, SERVICE_REPLIES),
-    )
+    return run_address_lookup(spark, data_dir, Scratch(spark).location, as_of)
 
 
 def sanctions_screening(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,38 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions.rules import RuleBook
-from tidegate.models import accounts
+from tidegate.jobs.models import run_fraud_model, run_segmentation, run_verdict_model
 from tidegate.models.anomalies import anomaly_scores
 from tidegate.models.rule_mining import suggest_rules
-from tidegate.models.verdicts import train_verdict_model
 from tidegate.plans import DEFAULT_AS_OF
 from tidegate.sinks.folders import Scratch
-from tidegate.sinks.tables import SnapshotTable
 from tidegate.sources.tables import Tables
 
 
 def reviewer_surrogate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely review is to hold or reject each stored transaction."""
-    tables = Tables(spark, data_dir)
-    location = Scratch(spark).location
-    run = train_verdict_model(tables.stored_features, tables.service_replies, location)
-    return run.scored.selectExpr("user_code", "txn_id", "split_name", "label", "score")
+    folder = Scratch(spark).location
+    return run_verdict_model(spark, data_dir, f"{folder}/scores", f"{folder}/model")
 
 
 def account_fraud_model(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How likely each account is to be fraudulent."""
-    run = accounts.train_fraud_model(Tables(spark, data_dir), as_of, Scratch(spark).location)
-    return run.scored.selectExpr("user_code", "split_name", "score")
+    folder = Scratch(spark).location
+    return run_fraud_model(spark, data_dir, f"{folder}/scores", f"{folder}/model", as_of)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's activity counts and peer group."""
-    segmentation = accounts.segment_accounts(Tables(spark, data_dir))
-    means = SnapshotTable(spark, Scratch(spark).location, accounts.SEGMENT_MEANS)
-    means.replace(segmentation.means)
-    return segmentation.accounts.selectExpr("user_code", *accounts.ACTIVITY_COUNTS, "segment")
+    return run_segmentation(spark, data_dir, Scratch(spark).location)
 
 
 def withdrawal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

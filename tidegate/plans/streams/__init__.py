@@ -6,8 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.jobs.decisions import DecisionOutputs
-from tidegate.jobs.enrichment import check_table
-from tidegate.jobs.features import feature_table
+from tidegate.jobs.stores import check_table, feature_table
 from tidegate.plans import DEFAULT_AS_OF
 from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import KeyedTable

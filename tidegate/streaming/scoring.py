@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import RefreshOptions
 from tidegate.jobs.decisions import DecisionOutputs, decide_events
-from tidegate.jobs.enrichment import check_table, refresh_addresses
-from tidegate.jobs.features import checked_lookups, feature_table, upsert_features
+from tidegate.jobs.enrichment import refresh_addresses
+from tidegate.jobs.features import checked_lookups, upsert_features
+from tidegate.jobs.stores import check_table, feature_table, open_inputs
 from tidegate.sources.tables import Tables
 from tidegate.streaming.runner import StreamOptions, input_stream, start
 
@@ -30,13 +31,15 @@ def start_enrichment_stream(
     as_of: datetime | None = None,
     options: StreamOptions = StreamOptions(),
     refresh: RefreshOptions = RefreshOptions(),
+    *,
+    replies_location: str | None = None,
 ) -> StreamingQuery:
     """Keep the check table current. Each batch judges freshness by what earlier ones stored."""
     table = check_table(spark, table_location)
     table.seed(Tables(spark, input_location).address_checks)
 
     def handle(events: DataFrame) -> None:
-        replies = Tables(spark, input_location).service_replies
+        replies = open_inputs(spark, input_location, replies=replies_location).service_replies
         refresh_addresses(events, replies, table, as_of or datetime.now(UTC), refresh)
 
     events = input_stream(spark, input_location, "trigger_events", options)
@@ -69,9 +72,7 @@ def start_feature_stream(
 
     def handle(batch: DataFrame) -> None:
         now = as_of or datetime.now(UTC)
-        tables = Tables(spark, input_location)
-        if checks_location:
-            tables = tables.replacing(address_checks=check_table(spark, checks_location).require())
+        tables = open_inputs(spark, input_location, checks=checks_location)
         lookups = checked_lookups(tables, now, lookups_location)
         upsert_features(batch, lookups, table, now, apply_deletes, normalize_chain)
 
@@ -101,6 +102,7 @@ def start_decision_stream(
     options: StreamOptions = StreamOptions(),
     *,
     features_location: str | None = None,
+    replies_location: str | None = None,
     review_configured: bool = True,
 ) -> StreamingQuery:
     """Decide trigger events as they arrive. A rule edit applies from the next batch on.
@@ -112,10 +114,9 @@ def start_decision_stream(
 
     def handle(events: DataFrame) -> None:
         nonlocal rules
-        tables = Tables(spark, input_location)
-        if features_location:
-            features = feature_table(spark, features_location).require()
-            tables = tables.replacing(stored_features=features)
+        tables = open_inputs(
+            spark, input_location, features=features_location, replies=replies_location
+        )
         earlier, rules = rules, _reload_rules(tables, rules)
         if rules != earlier:
             outputs.broken_rules.replace(rules.broken_report(spark))
