@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.decisions.review import CASE_KEY, settle_cases
-from tidegate.decisions.rules import RuleBook, with_first_hit
+from tidegate.decisions.review import CASE_KEY, held_rows, replies_about, settle_cases
+from tidegate.decisions.rules import RuleBook
 from tidegate.functions.literals import text
 from tidegate.operators.aggregates import Total
 from tidegate.operators.frames import summarise
@@ -23,9 +23,9 @@ ALIGNMENTS = {
 
 def override_report(features: DataFrame, rules: RuleBook, replies: DataFrame) -> DataFrame:
     """Per holding rule, how often review releases, confirms, rejects, fails or is inconsistent."""
-    held = with_first_hit(features, rules).where("hit.action = 'HOLD'")
+    held = held_rows(features, rules)
     expected = " ".join(f"WHEN '{decision}' THEN '{said}'" for decision, said in ALIGNMENTS.items())
-    cases = held.join(settle_cases(replies), CASE_KEY, "left").selectExpr(
+    cases = held.join(settle_cases(replies_about(replies, held)), CASE_KEY, "left").selectExpr(
         "hit.rule_id AS rule_id",
         "verdict IS NOT NULL AS answered",
         "verdict.final_decision AS decision",

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from tidegate.decisions.rules import RuleBook, with_first_hit
 from tidegate.functions.literals import literal, record, text
 from tidegate.functions.numbers import decimal_number, whole_number
-from tidegate.functions.payloads import as_text, fields, is_filled, is_string, json_text, stripped
+from tidegate.functions.payloads import (
+    as_text,
+    is_filled,
+    is_string,
+    json_text,
+    object_with,
+    stripped,
+)
 from tidegate.operators.frames import aliased, derive, derive_once, parse_json, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.schemas import FEATURES
@@ -26,6 +33,10 @@ PROMPT = (
 # After one of these outcomes a case is not asked again.
 IS_SETTLING = "outcome IN ('VALID', 'NO_CANDIDATES')"
 
+_REPLY_SHAPE = (
+    "struct<candidates: array<struct<content: struct<parts: array<struct<text: variant>>>>>>"
+)
+
 
 class Verdict(NamedTuple):
     """The answer to a case. The defaults stand in for what a reply leaves out."""
@@ -54,9 +65,19 @@ NO_USABLE_REPLY = Verdict(
 )
 
 
+def held_rows(features: DataFrame, rules: RuleBook) -> DataFrame:
+    """The feature rows that a rule holds, with its ``hit``."""
+    return with_first_hit(features, rules).where("hit.action = 'HOLD'")
+
+
+def replies_about(replies: DataFrame, cases: DataFrame) -> DataFrame:
+    """Only the replies to the given cases. Moving a reply costs far less than parsing it."""
+    return lookup(replies, cases.selectExpr(*CASE_KEY), CASE_KEY, "left_semi")
+
+
 def review_cases(features: DataFrame, rules: RuleBook) -> DataFrame:
     """A JSON case file for every feature row that a rule holds."""
-    held = with_first_hit(features, rules).where("hit.action = 'HOLD'")
+    held = held_rows(features, rules)
     rule = {
         "rule_id": "hit.rule_id",
         "rule_name": "hit.rule_name",
@@ -79,15 +100,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """The review replies with their ``outcome`` and, where that is VALID, their ``verdict``."""
     answered = "error IS NULL AND http_status <=> 200"
     rows = replies.where("service = 'REVIEWER'")
-    rows = parse_json(rows, "document", f"CASE WHEN {answered} THEN body END")
-    rows = derive_once(
-        rows,
-        answer=fields("document", "candidates"),
-        written="try_variant_get(document, '$.candidates[0].content.parts[0].text')",
-    )
+    rows = parse_json(rows, f"CASE WHEN {answered} THEN body END", answer=_REPLY_SHAPE)
+    rows = derive_once(rows, written="get(get(answer.candidates, 0).content.parts, 0).text")
     unfenced = f"replace(replace({as_text('written')}, '```json'), '```')"
-    rows = parse_json(rows, "inner", f"IF({is_string('written')}, {stripped(unfenced)}, NULL)")
-    rows = derive_once(rows, said=fields("inner", *Verdict._fields))
+    said = f"CASE WHEN {is_string('written')} THEN {stripped(unfenced)} END"
+    rows = parse_json(rows, said, said=object_with(*Verdict._fields))
 
     defaults = Verdict()
     score, confidence = "said.risk_score", "said.confidence"
@@ -109,12 +126,14 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         for name, default in defaults._asdict().items()
     }
     valid = "said IS NOT NULL AND risk_score IS NOT NULL AND confidence IS NOT NULL"
+    # Only the few replies without a verdict are parsed a second time for this.
+    offered = is_filled("try_variant_get(try_parse_json(body), '$.candidates')")
     judged = derive_once(
         rows,
         outcome=f"""CASE
             WHEN NOT ({answered}) THEN 'FAILED'
             WHEN {valid} THEN 'VALID'
-            WHEN answer IS NOT NULL AND NOT {is_filled("answer.candidates")} THEN 'NO_CANDIDATES'
+            WHEN answer IS NOT NULL AND NOT {offered} THEN 'NO_CANDIDATES'
             ELSE 'INVALID' END""",
         verdict=f"CASE WHEN {valid} THEN {record(**verdict)} END",
     )

@@ -58,16 +58,15 @@ _REVIEW_RULING = _ruling(
 )
 
 
-def route(
-    rows: DataFrame, rules: RuleBook, replies: DataFrame | None, has_features: str = "true"
+def _route(
+    rows: DataFrame,
+    has_features: str,
+    features: DataFrame,
+    rules: RuleBook,
+    replies: DataFrame | None,
 ) -> DataFrame:
-    """Decide rows that carry the feature columns.
-
-    Adds the rule's ``hit`` and the final ``decision``, ``primary_threat``, ``risk_score``,
-    ``confidence``, ``reason``, ``reasons`` and ``source``. ``replies`` holds the recorded reviews;
-    None means that no review service is configured. A verdict is passed on as it came, so
-    ``decision_valid`` marks whether it is one of the three known decisions.
-    """
+    if replies is not None:
+        replies = review.replies_about(replies, review.held_rows(features, rules))
     rows = derive_once(rows, hit=f"CASE WHEN {has_features} THEN {rules.first_hit()} END")
     rows = review.with_verdicts(rows, replies)
     final = f"""CASE
@@ -82,9 +81,20 @@ def route(
     )
 
 
+def rescore(features: DataFrame, rules: RuleBook, replies: DataFrame | None) -> DataFrame:
+    """Decide every feature row.
+
+    Adds the rule's ``hit`` and the final ``decision``, ``primary_threat``, ``risk_score``,
+    ``confidence``, ``reason``, ``reasons`` and ``source``. ``replies`` holds the recorded reviews;
+    None means that no review service is configured. A verdict is passed on as it came, so
+    ``decision_valid`` marks whether it is one of the three known decisions.
+    """
+    return _route(features, "true", features, rules, replies)
+
+
 def decide(
     requests: DataFrame, features: DataFrame, rules: RuleBook, replies: DataFrame | None
 ) -> DataFrame:
-    """Resolve and decide ``(user_code, txn_id)`` requests. A user without features is held."""
+    """As ``rescore``, for ``(user_code, txn_id)`` requests. A user without features is held."""
     resolved = resolve_features(requests, features)
-    return route(resolved, rules, replies, has_features="feature_match <> 'NO_DATA'")
+    return _route(resolved, "feature_match <> 'NO_DATA'", features, rules, replies)

@@ -39,13 +39,14 @@ def rule_validation(features: DataFrame, rules: RuleBook) -> DataFrame:
         ],
     )
     failing = features.selectExpr(f"explode({rules.ids_where('NULL')}) AS rule_id")
-    failures = summarise(failing, ["rule_id"], failed_rows="count(*)")
+    failures = summarise(failing.dropna(), ["rule_id"], failed_rows="count(*)")
     return facts.join(failures, "rule_id", "left").fillna({"failed_rows": 0})
 
 
 def rule_hit_report(features: DataFrame, rules: RuleBook, accounts: DataFrame) -> DataFrame:
     """How often each rule matches, wins and stands alone, and how often its wins are fraud."""
-    matched = derive_once(features, matches=rules.ids_where("TRUE")).where("size(matches) > 0")
+    tested = derive_once(features, outcomes=rules.ids_where("TRUE"))
+    matched = derive_once(tested, matches="array_compact(outcomes)").where("size(matches) > 0")
     hits = with_fraud_labels(matched, accounts).selectExpr(
         "confirmed_fraud", "size(matches) AS n_rules", "posexplode(matches) AS (place, rule_id)"
     )

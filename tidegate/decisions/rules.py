@@ -100,9 +100,9 @@ class RuleBook:
         return f"CAST({chosen} AS {HIT_TYPE})"
 
     def ids_where(self, outcome: str) -> str:
-        """SQL for the ordered ids of the rules whose condition is ``TRUE``, or is ``NULL``."""
+        """SQL for an array with each rule's id if its condition ``IS outcome``, else null."""
         ids = (f"CASE WHEN {rule.condition} IS {outcome} THEN {rule.rule_id}L END" for rule in self)
-        return f"array_compact(CAST(array({', '.join(ids)}) AS array<bigint>))"
+        return f"CAST(array({', '.join(ids)}) AS array<bigint>)"
 
 
 def with_first_hit(features: DataFrame, rules: RuleBook) -> DataFrame:

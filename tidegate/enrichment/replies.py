@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tidegate.clock import HOUR_MS, epoch_micros
-from tidegate.functions.payloads import as_text, elements, fields, first_filled, is_string
+from tidegate.functions.payloads import as_text, fields, first_filled, is_string, object_with
 from tidegate.functions.times import iso_instant, lacks_zone
 from tidegate.operators.frames import derive, derive_once, parse_json
 from tidegate.operators.keyed import latest_per_key
@@ -23,21 +23,18 @@ _CALL_ERROR = f"""CASE
     WHEN http_status <> 200 THEN concat('HTTP_', http_status) END"""
 
 
-def _latest_replies(replies: DataFrame, service: str, key: list[str]) -> DataFrame:
-    """The last reply per key, failed or not, with its ``call_error`` and parsed ``document``."""
+def _latest_replies(replies: DataFrame, service: str, key: list[str], member: str) -> DataFrame:
+    """The last reply per key, failed or not, with its ``call_error`` and its body as ``answer``."""
     answered = replies.where(f"service = '{service}'").dropna(subset=key)
     latest = latest_per_key(answered, key, ["reply_id"])
     calls = latest.selectExpr(*key, "body", f"{_CALL_ERROR} AS call_error")
-    return parse_json(calls, "document", "body")
+    return parse_json(calls, "body", answer=object_with(member))
 
 
 def sanctions_screening(replies: DataFrame) -> DataFrame:
     """Whether each screened address is sanctioned. A failed screening reads as not sanctioned."""
-    screened = derive_once(
-        _latest_replies(replies, "SCREENING", ["address"]),
-        answer=fields("document", "identifications"),
-    )
-    hits = f"array_size({elements('answer.identifications')})"
+    screened = _latest_replies(replies, "SCREENING", ["address"], "identifications")
+    hits = "array_size(try_cast(answer.identifications AS array<variant>))"
     malformed = f"answer IS NULL OR (answer.identifications IS NOT NULL AND {hits} IS NULL)"
     judged = derive(
         screened, last_error=f"coalesce(call_error, CASE WHEN {malformed} THEN '{BAD_BODY}' END)"
@@ -56,10 +53,7 @@ def wallet_age(replies: DataFrame, as_of: datetime) -> DataFrame:
     A wallet that the explorer does not know, or cannot date, counts as brand new. A time without
     a zone is an error, because the age would be a guess.
     """
-    explored = derive_once(
-        _latest_replies(replies, "EXPLORER", ["chain", "address"]),
-        answer=fields("document", "data"),
-    )
+    explored = _latest_replies(replies, "EXPLORER", ["chain", "address"], "data")
     explored = derive_once(explored, wallets="try_cast(answer.data AS map<string, variant>)")
     explored = derive_once(
         explored, wallet=fields("try_element_at(wallets, address)", "address", "address_data")

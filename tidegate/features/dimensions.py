@@ -51,23 +51,30 @@ def sign_ups(accounts: DataFrame) -> DataFrame:
 def device_profile(logins: DataFrame, as_of: datetime) -> DataFrame:
     """Each user's latest login, and whether it was their first with that device and that IP."""
     seen = _so_far(logins, as_of)
-    latest = latest_per_key(seen, ["user_code"], ["ts", "id"]).selectExpr(
+    uses = seen.selectExpr("user_code", "id", "posexplode(array(device_id, ip)) AS (kind, value)")
+    # The latest login is the first with a device or IP exactly if it is the only one with it.
+    only_uses = summarise(
+        uses.where("value IS NOT NULL"),
+        ["user_code", "kind", "value"],
+        only_id="CASE WHEN min(id) = max(id) THEN min(id) END",
+    )
+    novelties = summarise(
+        only_uses.where("only_id IS NOT NULL"),
+        ["only_id AS id"],
+        new_device="any(kind = 0)",
+        new_ip="any(kind = 1)",
+    )
+    latest = latest_per_key(seen, ["user_code"], ["ts", "id"])
+    return latest.join(novelties, "id", "left").selectExpr(
         "user_code",
-        "id AS last_id",
         "ip AS last_ip",
         "device_id AS last_device_id",
         "session_risk_score",
         "is_root",
         "is_emulator",
+        "new_device IS TRUE AS is_new_device",
+        "new_ip IS TRUE AS is_new_ip",
     )
-    compared = lookup(seen.selectExpr("user_code", "id", "ip", "device_id"), latest, ["user_code"])
-
-    def is_new(column: str) -> str:
-        used_before = f"count_if({column} = last_{column} AND id <> last_id) > 0"
-        return f"last_{column} IS NOT NULL AND NOT {used_before}"
-
-    profile = [column for column in latest.columns if column != "last_id"]
-    return summarise(compared, profile, is_new_device=is_new("device_id"), is_new_ip=is_new("ip"))
 
 
 def structuring_24h(withdrawals: DataFrame, as_of: datetime) -> DataFrame:

@@ -80,10 +80,12 @@ def session_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
         ),
     )
     too_fast = geo.too_fast("origin", geo.POSITION)
+    probes = _probes(withdrawals, "user_code")
     found = as_of(
-        _probes(withdrawals, "user_code"),
+        probes,
         events,
         "user_code",
+        like=(probes, logins),
         preceding={"origin": Greatest(f"CASE WHEN {geo.IS_LOCATED} THEN {geo.POSITION} END")},
         aggregates={
             "login": Greatest(f"CASE WHEN kind = 'login' THEN struct({session}) END"),

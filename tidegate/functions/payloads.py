@@ -4,22 +4,22 @@ JSON is held as variants, because they keep apart what a typed schema would merg
 ``"0"``, an absent key (SQL null) and a JSON null, an object and an array around it.
 """
 
-from tidegate.functions.literals import text_list
+from tidegate.functions.literals import text, text_list
 from tidegate.functions.numbers import whole_number
 
 # How the empty JSON values, other than null and the empty string, print as text.
 _EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
-def fields(value: str, *names: str) -> str:
-    """The named members of a JSON object as a struct of variants; null for any other value."""
-    members = ", ".join(f"{name}: variant" for name in names)
-    return f"try_cast({value} AS struct<{members}>)"
+def object_with(*names: str) -> str:
+    """The shape of a JSON object of which only the named members matter."""
+    return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
 
 
-def elements(value: str) -> str:
-    """The elements of a JSON array; null for any other value."""
-    return f"try_cast({value} AS array<variant>)"
+def fields(value: str, *names: str) -> str:
+    """The named members of a JSON object as a struct of variants; null for any other value."""
+    return f"try_cast({value} AS {object_with(*names)})"
 
 
 def as_text(value: str) -> str:
@@ -28,8 +28,8 @@ def as_text(value: str) -> str:
 
 
 def is_string(value: str) -> str:
-    """Whether the value is a JSON string. Containers are ruled out first, without a traversal."""
-    return f"({fields(value, '_')} IS NULL AND schema_of_variant({value}) = 'STRING')"
+    """Whether the value is a JSON string."""
+    return f"(schema_of_variant({value}) = 'STRING')"
 
 
 def is_filled(value: str) -> str:
@@ -37,10 +37,12 @@ def is_filled(value: str) -> str:
 
     The string ``"0"`` is filled. The result is never null.
     """
-    printed = as_text(value)
-    return f"""(
-        coalesce({printed}, '') NOT IN {text_list(("", *_EMPTY_VALUES))}
-        OR coalesce({printed} <> '' AND schema_of_variant({value}) = 'STRING', false))"""
+    return f"coalesce({_is_filled(as_text(value), value)}, false)"
+
+
+def _is_filled(printed: str, value: str) -> str:
+    ambiguous = f"{printed} IN {text_list(_EMPTY_VALUES)}"
+    return f"{printed} <> '' AND (NOT {ambiguous} OR {is_string(value)})"
 
 
 def first_filled(*values: str) -> str:
@@ -49,6 +51,20 @@ def first_filled(*values: str) -> str:
     return f"CASE {branches} END"
 
 
+def printed_fields(value: str, *names: str) -> str:
+    """As ``fields``, with each member as text, which is much cheaper than a variant of each."""
+    return f"try_cast({value} AS struct<{', '.join(f'{name}: string' for name in names)}>)"
+
+
+def first_filled_field(value: str, printed: str, *names: str) -> str:
+    """The first filled one of an object's members, as text, given its ``printed_fields``."""
+    branches = []
+    for name in names:
+        filled = _is_filled(f"{printed}.{name}", f"variant_get({value}, '$.{name}')")
+        branches.append(f"WHEN {filled} THEN {printed}.{name}")
+    return f"CASE {' '.join(branches)} END"
+
+
 def as_integer(value: str) -> str:
     """A JSON integer or a string of digits as a bigint, with no digit lost; else null."""
     integer = whole_number(as_text(value))
@@ -57,7 +73,9 @@ def as_integer(value: str) -> str:
 
 def base64_text(value: str, *, repair: bool = False) -> str:
     """Base64 of UTF-8 as text, else null. ``repair`` drops invalid UTF-8 bytes instead."""
-    decoded = f"CAST(try_to_binary({value}, 'base64') AS string)"
+    # A failed decoding costs an exception, so JSON, the usual alternative, is not even tried.
+    candidate = f"IF(startswith({value}, '{{'), NULL, {value})"
+    decoded = f"CAST(try_to_binary({candidate}, 'base64') AS string)"
     valid = f"try_validate_utf8({decoded})"
     if repair:
         return f"coalesce({valid}, replace(make_valid_utf8({decoded}), '\N{REPLACEMENT CHARACTER}'))"
@@ -83,7 +101,7 @@ def form_value(entries: str, name: str) -> str:
 
 def stripped(value: str) -> str:
     """Text without white space of any script at either end."""
-    return rf"regexp_replace({value}, r'(?U)^\s+|(?<!\s)\s++\z', '')"
+    return f"btrim({value}, {text(_WHITE_SPACE)})"
 
 
 def json_text(value: str) -> str:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tidegate.clock import SECOND_MS
-from tidegate.functions import payloads
 from tidegate.functions.literals import text_list
+from tidegate.functions.payloads import as_integer
 from tidegate.operators.aggregates import Greatest
-from tidegate.operators.frames import aliased, derive, derive_once, parse_json, summarise
+from tidegate.operators.frames import aliased, derive, parse_json, summarise
 from tidegate.operators.keyed import latest_per_key
 from tidegate.operators.ordered import OrderedRows
 from tidegate.schemas import WITHDRAWALS, Schema
@@ -33,19 +33,18 @@ def decode_changes(messages: DataFrame) -> DataFrame:
 
     A field that cannot be read becomes null; a message that cannot be read gives no row.
     """
-    parsed = derive_once(
-        parse_json(messages, "document", "payload"),
-        message="try_cast(document AS struct<type: string, data: array<variant>>)",
-    )
-    elements = parsed.where(f"message.type IN {text_list(OPERATIONS)}").selectExpr(
+    integers = [name for name, kind in WITHDRAWALS.columns.items() if kind == "bigint"]
+    row = WITHDRAWALS.plus(**dict.fromkeys(integers, "variant")).ddl
+    shape = f"struct<type string, data array<struct<{row}>>>"
+    parsed = parse_json(messages, "payload", message=shape)
+    rows = parsed.where(f"message.type IN {text_list(OPERATIONS)}").selectExpr(
         "msg_offset",
         "received_at",
         "message.type AS op",
-        "posexplode(message.data) AS (row_pos, element)",
+        "posexplode(message.data) AS (row_pos, row)",
     )
-    rows = derive_once(elements, row=payloads.fields("element", *WITHDRAWALS.names))
-    readers = {"bigint": payloads.as_integer, "string": payloads.as_text}
-    typed = {name: readers[kind](f"row.{name}") for name, kind in WITHDRAWALS.columns.items()}
+    typed = {name: f"row.{name}" for name in WITHDRAWALS.names}
+    typed |= {name: as_integer(typed[name]) for name in integers}
     return rows.where("row IS NOT NULL").selectExpr(*SEQUENCE, "op", "received_at", *aliased(typed))
 
 

@@ -6,14 +6,15 @@ from tidegate.functions.payloads import (
     as_text,
     base64_text,
     fields,
-    first_filled,
+    first_filled_field,
     form_entries,
     form_value,
     is_filled,
     is_string,
+    printed_fields,
 )
 from tidegate.ingest.triggers import read_message, read_row
-from tidegate.operators.frames import derive_once, parse_json
+from tidegate.operators.frames import derive, derive_once, parse_json
 from tidegate.schemas import Schema
 
 # The field names under which an API call may carry each value, in order of preference.
@@ -21,6 +22,7 @@ API_ALIASES = {
     "user_code": ("user_code",),
     "txn_id": ("txn_id", "txnId", "code", "id"),
 }
+_API_FIELDS = [name for names in API_ALIASES.values() for name in names]
 
 IS_ACCEPTED = "outcome = 'OK'"
 PARSING_FAILED = "Request Parsing Failed"
@@ -37,9 +39,8 @@ REQUESTS = INTAKE.plus(received_at="timestamp")
 REJECTS = REQUESTS.plus(payload="string")
 
 
-def _read_api_call(events: DataFrame) -> DataFrame:
-    """Add ``api_failed``, ``api_user_code`` and ``api_txn_id``, read from ``document``."""
-    calls = derive_once(events, _call=fields("document", "body", "isBase64Encoded"))
+def _read_api_call(calls: DataFrame) -> DataFrame:
+    """Add ``api_failed``, ``api_user_code`` and ``api_txn_id`` to parsed events."""
     written = as_text("_call.body")
     # Null for a body that is there but is no decodable text.
     calls = derive_once(
@@ -49,25 +50,24 @@ def _read_api_call(events: DataFrame) -> DataFrame:
             WHEN {is_filled("_call.isBase64Encoded")} THEN {base64_text(written, repair=True)}
             ELSE {written} END""",
     )
-    calls = parse_json(calls, "_body_json", "_body")
-    json_fields = "IF(_call.body IS NULL, document, _body_json)"
-    calls = derive_once(
-        calls,
-        _fields=fields(json_fields, *(name for names in API_ALIASES.values() for name in names)),
-        _form=f"CASE WHEN _body_json IS NULL THEN {form_entries('_body')} END",
-    )
-
-    def value_of(names: tuple[str, ...]) -> str:
-        from_json = as_text(first_filled(*(f"_fields.{name}" for name in names)))
-        return f"coalesce({from_json}, {', '.join(form_value('_form', name) for name in names)})"
-
-    read = derive_once(
-        calls,
+    calls = parse_json(calls, "_body", _body_json="variant")
+    calls = derive(calls, _json="IF(_call.body IS NULL, _document, _body_json)")
+    calls = derive_once(calls, _fields=printed_fields("_json", *_API_FIELDS))
+    calls = derive_once(calls, _form=f"CASE WHEN _json IS NULL THEN {form_entries('_body')} END")
+    in_form = {
+        f"_form_{value}": f"coalesce({', '.join(form_value('_form', name) for name in names)})"
+        for value, names in API_ALIASES.items()
+    }
+    in_either = {
+        f"api_{value}": f"coalesce({first_filled_field('_json', '_fields', *names)}, _form_{value})"
+        for value, names in API_ALIASES.items()
+    }
+    return derive_once(
+        derive_once(calls, **in_form),
         api_failed=f"""(_body IS NULL AND {is_filled("_call.body")})
-            OR ({json_fields} IS NOT NULL AND _fields IS NULL)""",
-        **{f"api_{value}": value_of(names) for value, names in API_ALIASES.items()},
+            OR (_json IS NOT NULL AND _fields IS NULL)""",
+        **in_either,
     )
-    return read.drop("_call", "_body", "_body_json", "_fields", "_form")
 
 
 def request_intake(events: DataFrame) -> DataFrame:
@@ -76,9 +76,12 @@ def request_intake(events: DataFrame) -> DataFrame:
     A batch asks about the first row of its first record; anything else is read as an API call,
     whose fields come as an object, a JSON body or a form body. Refused events keep their payload.
     """
-    parsed = parse_json(events, "document", "payload")
-    parsed = derive_once(parsed, first_value="try_variant_get(document, '$[0].value')")
-    parsed = read_message(_read_api_call(parsed).drop("document"), "first_value")
+    parsed = derive_once(
+        parse_json(events, "payload", _document="variant"),
+        first_value="try_variant_get(_document, '$[0].value')",
+        _call=fields("_document", "body", "isBase64Encoded"),
+    )
+    parsed = read_message(_read_api_call(parsed), "first_value")
     parsed = read_row(parsed, "get(data, 0)", "user_code", "txn_id")
     judged = derive_once(
         parsed,

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from tidegate.functions.payloads import (
     as_text,
     base64_text,
-    fields,
-    first_filled,
+    first_filled_field,
     is_filled,
-    is_string,
+    printed_fields,
 )
-from tidegate.operators.frames import aliased, derive_once, parse_json, summarise
+from tidegate.operators.frames import aliased, derive, derive_once, parse_json, summarise
 
 # The field names under which a withdrawal row may carry each value, in order of preference.
 ROW_ALIASES = {
@@ -26,20 +25,22 @@ ROW_ALIASES = {
 }
 UNKNOWN_CHAIN = "UNKNOWN"
 
+_BATCH_SHAPE = "array<struct<value: variant>>"
+_MESSAGE_SHAPE = "struct<type: variant, data: array<variant>>"
+
 
 def read_message(records: DataFrame, value: str) -> DataFrame:
     """Decode the JSON ``value`` of each record: an object, JSON text, or base64 of JSON text.
 
     Adds ``encoding``, ``message_outcome`` and ``data``, the message's array of rows.
     """
-    decoded = derive_once(records, _text=f"CASE WHEN {is_string(value)} THEN {as_text(value)} END")
+    decoded = derive_once(records, _object=f"try_cast({value} AS {_MESSAGE_SHAPE})")
+    decoded = derive_once(decoded, _text=f"CASE WHEN _object IS NULL THEN {as_text(value)} END")
     decoded = derive_once(decoded, _unpacked=base64_text("_text"))
-    decoded = parse_json(decoded, "_parsed", "coalesce(_unpacked, _text)")
-    document = f"IF(_text IS NULL, {value}, _parsed)"
-    decoded = derive_once(
-        decoded, _message=f"try_cast({document} AS struct<type: variant, data: array<variant>>)"
-    )
-    unreadable = f"_message IS NULL OR (_message.data IS NULL AND {as_text(document)} = '{{}}')"
+    decoded = parse_json(decoded, "coalesce(_unpacked, _text)", _parsed=_MESSAGE_SHAPE)
+    decoded = derive(decoded, _message="coalesce(_object, _parsed)")
+    is_empty = rf"coalesce(_unpacked, {as_text(value)}) RLIKE r'^\s*\{{\s*\}}'"
+    unreadable = f"_message IS NULL OR (_message.data IS NULL AND {is_empty})"
     judged = derive_once(
         decoded,
         encoding=f"""CASE
@@ -62,18 +63,17 @@ def read_message(records: DataFrame, value: str) -> DataFrame:
 def read_row(rows: DataFrame, element: str, *values: str) -> DataFrame:
     """Add ``is_object`` and the named ``values`` of a JSON withdrawal row, as text."""
     names = [alias for value in values for alias in ROW_ALIASES[value]]
-    chosen = {
-        value: as_text(first_filled(*(f"_row.{alias}" for alias in ROW_ALIASES[value])))
-        for value in values
-    }
-    opened = derive_once(rows, _row=fields(element, *names))
-    return derive_once(opened, is_object="_row IS NOT NULL", **chosen).drop("_row")
+    rows = derive_once(rows, _row=printed_fields(element, *names))
+    # One step per value keeps each generated method small enough for the JVM to compile.
+    for value in values:
+        chosen = first_filled_field(element, "_row", *ROW_ALIASES[value])
+        rows = derive_once(rows, **{value: chosen})
+    return derive(rows, is_object="_row IS NOT NULL").drop("_row")
 
 
 def _records(events: DataFrame) -> DataFrame:
     """One row per record, and one with a null ``record_pos`` for an event without any."""
-    parsed = parse_json(events, "document", "payload")
-    parsed = derive_once(parsed, records="try_cast(document AS array<struct<value: variant>>)")
+    parsed = parse_json(events, "payload", flag="is_json", records=_BATCH_SHAPE)
     # A record that is no object means that the batch is corrupt from there on.
     parsed = derive_once(
         parsed,
@@ -84,7 +84,7 @@ def _records(events: DataFrame) -> DataFrame:
         "event_id",
         "corrupt_from",
         """CASE
-            WHEN document IS NULL THEN 'INVALID_EVENT'
+            WHEN NOT is_json THEN 'INVALID_EVENT'
             WHEN records IS NULL THEN 'SKIP_NOT_LIST'
             WHEN corrupt_from IS NOT NULL THEN 'ERROR'
             ELSE 'PROCESSED' END AS event_outcome""",

@@ -9,7 +9,7 @@ from tidegate.enrichment.reports import sanctions_hits
 from tidegate.features.lists import list_flags
 from tidegate.features.lookups import listed_users
 from tidegate.functions.literals import record
-from tidegate.investigations.links import public_keys
+from tidegate.investigations.links import private_groups, public_keys
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.graph import (
     HOPS_PER_PASS,
@@ -41,13 +41,12 @@ def _sanctioned(checks: DataFrame) -> DataFrame:
 
 def _user_to_user(moves: DataFrame) -> DataFrame:
     """An edge from each user who paid a private wallet to each user whom that wallet funded."""
-    moves = moves.drop("ts").distinct()
-    # Public services are gone before the users are listed, so both lists are short.
-    wallets = summarise(
-        lookup(moves, public_keys(moves, ["address"]), ["address"], "left_anti"),
+    ties = summarise(moves, ["address", "user_code"], paid="any(is_out)", funded="any(NOT is_out)")
+    wallets = private_groups(
+        ties,
         ["address"],
-        payers="collect_list(user_code) FILTER (WHERE is_out)",
-        payees="collect_list(user_code) FILTER (WHERE NOT is_out)",
+        payers="collect_list(user_code) FILTER (WHERE paid)",
+        payees="collect_list(user_code) FILTER (WHERE funded)",
     )
     edges = wallets.selectExpr("explode(payers) AS src", "payees")
     return edges.selectExpr("src", "explode(payees) AS dst").where("src <> dst").distinct()

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from tidegate.operators.frames import stack, summarise
 from tidegate.operators.graph import connected_components
-from tidegate.operators.keyed import lookup
+from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.operators.similarity import similar_sets
-from tidegate.sinks.folders import materialize
 
 # Something used by more people than this is public, like a carrier's IP or an exchange's wallet,
 # and says nothing about a tie between them.
@@ -19,6 +18,7 @@ FOOTPRINT_PUBLIC_ABOVE_USERS = 1000
 FOOTPRINT_MIN_SIZE = 8
 FOOTPRINT_MIN_JACCARD = 0.25
 
+_IDENTIFIER = ["kind", "value"]
 _SHARED_COUNTS = {"n_devices": "DEVICE", "n_ips": "IP", "n_addresses": "ADDRESS"}
 
 
@@ -28,21 +28,30 @@ def public_keys(uses: DataFrame, key: Sequence[str], above: int = PUBLIC_ABOVE_U
     return crowds.where(f"n_users > {above}").drop("n_users")
 
 
-def _private_identifiers(logins: DataFrame, withdrawals: DataFrame, above: int) -> DataFrame:
+def private_groups(uses: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
+    """Aggregate the keys that are not public; ``uses`` has one row per key and user.
+
+    One user beyond the limit proves a key public, so no more of its rows are gathered, while a
+    private key keeps all of its own. Lists built here are short, and pairs from them stay linear.
+    """
+    enough = latest_per_key(uses, key, ["user_code"], count=PUBLIC_ABOVE_USERS + 1)
+    groups = summarise(enough, key, n_users="count(*)", **aggregates)
+    return groups.where(f"n_users <= {PUBLIC_ABOVE_USERS}")
+
+
+def _identifiers(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
     uses = stack(
         logins.selectExpr("user_code", "stack(2, 'DEVICE', device_id, 'IP', ip) AS (kind, value)"),
         withdrawals.selectExpr("user_code", "'ADDRESS' AS kind", "address AS value"),
     )
-    uses = uses.where("user_code IS NOT NULL AND value <> ''").distinct()
-    key = ["kind", "value"]
-    return lookup(uses, public_keys(uses, key, above), key, "left_anti")
+    return uses.where("user_code IS NOT NULL AND kind IS NOT NULL AND value <> ''").distinct()
 
 
 def linked_pairs(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Pairs of users, with how many private identifiers of each kind they share."""
-    identifiers = _private_identifiers(logins, withdrawals, PUBLIC_ABOVE_USERS)
-    # Public identifiers are gone by now, so each list is short and the pairs stay linear in number.
-    groups = summarise(identifiers, ["kind", "value"], users="sort_array(collect_list(user_code))")
+    groups = private_groups(
+        _identifiers(logins, withdrawals), _IDENTIFIER, users="sort_array(collect_list(user_code))"
+    )
     pairs = groups.selectExpr("kind", "users", "posexplode(users) AS (place, user_b)").selectExpr(
         "kind", "explode(slice(users, 1, place)) AS user_a", "user_b"
     )
@@ -60,7 +69,10 @@ def account_rings(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
 
 def similar_accounts(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """Pairs of users whose footprints overlap by a quarter or more; about 1% may be missed."""
-    identifiers = _private_identifiers(logins, withdrawals, FOOTPRINT_PUBLIC_ABOVE_USERS)
-    members = identifiers.selectExpr("user_code AS owner", "concat(kind, ':', value) AS item")
-    pairs = similar_sets(materialize(members), FOOTPRINT_MIN_JACCARD, FOOTPRINT_MIN_SIZE)
+    uses = _identifiers(logins, withdrawals)
+    public = public_keys(uses, _IDENTIFIER, FOOTPRINT_PUBLIC_ABOVE_USERS)
+    members = lookup(uses, public, _IDENTIFIER, "left_anti").selectExpr(
+        "user_code AS owner", "concat(kind, ':', value) AS item"
+    )
+    pairs = similar_sets(members, FOOTPRINT_MIN_JACCARD, FOOTPRINT_MIN_SIZE)
     return pairs.selectExpr("owner_a AS user_a", "owner_b AS user_b", "jaccard")

@@ -54,13 +54,23 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({members})))")
 
 
-def parse_json(rows: DataFrame, name: str, source: str) -> DataFrame:
-    """Add the variant ``name``; it is null unless the text ``source`` is exactly one JSON value.
+def parse_json(
+    rows: DataFrame, source: str, /, *, flag: str | None = None, **shapes: str
+) -> DataFrame:
+    """Parse the text ``source`` once, and add it in each ``name=Spark type`` shape.
+
+    A shape is null unless the text is exactly one JSON value, and so is any part of it that does
+    not fit. ``flag`` names a further column that tells whether the text is JSON at all.
 
     Spark's parser stops after the first value and would accept ``{} junk``. Parsed inside an array
     and ahead of a marker, the text has to be consumed whole.
     """
     framed = f"""try_parse_json(concat('[', {source}, ',"{_END_MARKER}"]'))"""
-    whole = f"try_variant_get(_framed, '$[1]', 'string') = '{_END_MARKER}'"
-    value = f"CASE WHEN {whole} THEN variant_get(_framed, '$[0]') END"
-    return derive_once(derive_once(rows, _framed=framed), **{name: value}).drop("_framed")
+    whole = f"try_variant_get(_framed, '$[1]', 'string') <=> '{_END_MARKER}'"
+    columns = {
+        name: f"CASE WHEN {whole} THEN try_variant_get(_framed, '$[0]', '{shape}') END"
+        for name, shape in shapes.items()
+    }
+    if flag:
+        columns[flag] = whole
+    return derive_once(derive_once(rows, _framed=framed), **columns).drop("_framed")

@@ -79,12 +79,13 @@ def apply_changes(
 ) -> DataFrame:
     """Insert or replace whole rows; both inputs are unique on ``key``.
 
-    A change always wins, unless ``order`` is given: then the row with the greater order does.
-    While the changed keys are few enough to broadcast, ``current`` is not shuffled.
+    A change wins unless ``order`` is given and the current row's is greater. Only keys and order
+    are compared, so while the changed keys are few enough to broadcast, no wide row is shuffled.
     """
     key = list(key)
-    changed_keys = changes.selectExpr(*key)
     if order:
-        contested = current.join(changed_keys, key, "left_semi")
-        changes = latest_per_key(changes.unionByName(contested), key, order)
-    return changes.unionByName(current.join(changed_keys, key, "left_anti"))
+        rank = f"struct({', '.join(order)})"
+        standing = current.where(f"{order[0]} IS NOT NULL").selectExpr(*key, f"{rank} AS _standing")
+        outdated = changes.join(standing, key).where(f"{rank} < _standing").selectExpr(*key)
+        changes = lookup(changes, outdated, key, "left_anti")
+    return changes.unionByName(lookup(current, changes.selectExpr(*key), key, "left_anti"))

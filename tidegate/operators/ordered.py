@@ -3,8 +3,8 @@
 A window partitioned by key sorts all rows of a key in one task. Here a bounded sample first finds
 the keys that are too large for that, and the points at which to cut each into slices. The window
 runs per slice, and every slice then merges in the aggregate of the slices before it. The sample
-only decides where the work is cut: results are exact whatever it holds. Data without a hot key
-gets a plain window and a single shuffle.
+only decides where the work is cut: results are exact whatever it holds. All rows are shuffled once,
+and those of hot keys a second time for the aggregates of their slices.
 """
 
 from __future__ import annotations
@@ -32,10 +32,14 @@ SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class _Cuts:
-    """SQL that tells whether a row's key is cut, and into which slice the row falls."""
+    """SQL that tells whether a row's key is cut, and into which slice the row falls.
+
+    ``has_pile`` says that rows of one key and order, which no cut can part, fill a whole slice.
+    """
 
     is_hot: str
     slice_number: str
+    has_pile: bool
 
 
 def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
@@ -69,7 +73,7 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
     search = f"""aggregate(array({strides}), 0, (_passed, _stride) -> _passed + IF(
         get({cut_points}, _passed + _stride - 1) <= {record(**point)}, _stride, 0))"""
-    return _Cuts(is_hot=f"{point['key_hash']} IN ({hot_keys})", slice_number=search)
+    return _Cuts(f"{point['key_hash']} IN ({hot_keys})", search, len(set(cuts)) < len(cuts))
 
 
 def _nulls_first(values: Sequence) -> list[tuple]:
@@ -120,17 +124,24 @@ class OrderedRows:
         numeric, boolean or text expressions, which ascend with nulls first. Where ``rows`` is
         costly to compute, ``like`` is a cheaper table with about the same spread of keys and order.
         """
-        return cls(rows, keys, order, _plan_cuts(rows if like is None else like, keys, order))
+        cuts = _plan_cuts(rows if like is None else like, keys, order)
+        if cuts:
+            rows = derive(rows, _slice=f"CASE WHEN {cuts.is_hot} THEN {cuts.slice_number} END")
+        return cls(rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_slice")
 
+    @property
+    def _group(self) -> list[str]:
+        return [*self._keys, "_slice"] if self._cuts else list(self._keys)
+
     def distinct(self) -> OrderedRows:
-        """Drop copies of rows. Without a hot key, that rides on the shuffle of the scans."""
-        if self._cuts is None and self._keys:
-            return replace(self, _rows=self._rows.repartition(*self._keys).distinct())
-        return replace(self, _rows=self._rows.distinct())
+        """Drop copies of rows, on the shuffle of the scans unless they would swamp one task."""
+        if not self._group or (self._cuts and self._cuts.has_pile):
+            return replace(self, _rows=self._rows.distinct())
+        return replace(self, _rows=self._rows.repartition(*self._group).distinct())
 
     def scan(
         self,
@@ -145,23 +156,16 @@ class OrderedRows:
             for frame, aggregates in ((_THROUGH, through), (_BEFORE, before), (_AFTER, after))
             for name, aggregate in (aggregates or {}).items()
         }
-        if self._cuts is None:
-            return replace(self, _rows=self._windowed(self._rows, self._keys, wanted))
-        return replace(self, _rows=self._scan_slices(wanted))
-
-    def _windowed(self, rows: DataFrame, partition: Sequence[str], wanted: Mapping) -> DataFrame:
         running = {
-            name: aggregate.of_rows(frame.over(partition, self._order))
+            name: aggregate.of_rows(frame.over(self._group, self._order))
             for name, (aggregate, frame) in wanted.items()
         }
-        return rows.selectExpr("*", *aliased(running))
-
-    def _scan_slices(self, wanted: Mapping) -> DataFrame:
-        rows, cuts = self._rows, self._cuts
-        if "_slice" not in rows.columns:
-            rows = derive(rows, _slice=f"CASE WHEN {cuts.is_hot} THEN {cuts.slice_number} END")
-        group = [*self._keys, "_slice"]
+        scanned = self._rows.selectExpr("*", *aliased(running))
+        return replace(self, _rows=self._join_slices(scanned, wanted) if self._cuts else scanned)
 
+    def _join_slices(self, scanned: DataFrame, wanted: Mapping) -> DataFrame:
+        """Merge into the aggregates within each slice those of the key's other slices."""
+        group, hot_rows = self._group, self._rows.where(self._cuts.is_hot)
         parts = {name: aggregate.of_rows() for name, (aggregate, _) in wanted.items()}
         carries = {
             f"_carry_{name}": aggregate.of_parts(
@@ -171,10 +175,10 @@ class OrderedRows:
         }
         carries |= {f"_carry_{column}": column for column in group}
         # One row per slice of a hot key: about twice MAX_CUTS at the very most.
-        carried = summarise(rows.where(cuts.is_hot), group, **parts).selectExpr(*aliased(carries))
+        carried = summarise(hot_rows, group, **parts).selectExpr(*aliased(carries))
 
         same_slice = F.expr(" AND ".join(f"{column} <=> _carry_{column}" for column in group))
-        joined = self._windowed(rows, group, wanted).join(F.broadcast(carried), same_slice, "left")
+        joined = scanned.join(F.broadcast(carried), same_slice, "left")
         merged = {
             name: f"IF(_slice IS NULL, {name}, {aggregate.merge(f'_carry_{name}', name)})"
             for name, (aggregate, _) in wanted.items()

@@ -4,8 +4,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tidegate.operators.frames import summarise
+from tidegate.operators.frames import derive, summarise
 from tidegate.operators.keyed import lookup
+from tidegate.sinks.folders import materialize
 
 
 def _bands_needed(threshold: float, recall: float) -> int:
@@ -22,19 +23,26 @@ def similar_sets(
 ) -> DataFrame:
     """Pairs ``owner_a < owner_b`` whose sets have an exact ``jaccard`` of at least ``threshold``.
 
-    ``members`` holds distinct ``(owner, item)`` rows and is read several times. A pair right at the
-    threshold is found with probability ``recall``, a closer one more surely. Sets are never
-    gathered into arrays, so an owner may have any number of items.
+    ``members`` holds distinct ``(owner, item)`` rows. A pair right at the threshold is found with
+    probability ``recall``, a closer one more surely. Sets are never gathered into arrays, so an
+    owner may have any number of items. Owners only meet in a bucket if they share an item, so the
+    caller bounds the buckets by leaving out the items that very many own.
     """
-    bands = f"explode(sequence(1, {_bands_needed(threshold, recall)})) AS band"
-    hashed = members.selectExpr("owner", "xxhash64(item) AS item").selectExpr("*", bands)
+    # With an owner's rows together, its signature is all but complete before the next shuffle.
+    members = materialize(members.hint("rebalance", "owner"))
+    buckets = ", ".join(
+        f"xxhash64(min(xxhash64(hashed, {band})), min(xxhash64(hashed, {-band})))"
+        for band in range(1, _bands_needed(threshold, recall) + 1)
+    )
     signatures = summarise(
-        hashed,
-        ["owner", "band"],
-        bucket="xxhash64(min(xxhash64(band, item)), min(xxhash64(-band, item)))",
+        derive(members, hashed="xxhash64(item)"),
+        ["owner"],
         size="count(*)",
-    ).where(f"size >= {min_size}")
-    signatures = signatures.drop("band")
+        buckets=f"array({buckets})",
+    )
+    signatures = materialize(signatures.where(f"size >= {min_size}")).selectExpr(
+        "owner", "size", "explode(buckets) AS bucket"
+    )
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
     candidates = (
         lookup(_as_side(signatures, "a"), _as_side(signatures, "b"), ["bucket"], "inner")

@@ -20,7 +20,7 @@ def _active_rules(tables: Tables) -> rules.RuleBook:
 
 
 def _rescored(tables: Tables) -> DataFrame:
-    return routing.route(tables.stored_features, _active_rules(tables), tables.service_replies)
+    return routing.rescore(tables.stored_features, _active_rules(tables), tables.service_replies)
 
 
 def withdrawal_risk_end_to_end(

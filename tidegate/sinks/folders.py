@@ -34,6 +34,16 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path))
 
 
+def file_sizes(spark: SparkSession, location: str, up_to: int) -> list[int]:
+    """The sizes of the first ``up_to`` non-empty files at or under a location."""
+    files, path = _resolve(spark, location)
+    listing, sizes = files.listFiles(path, True), []
+    while len(sizes) < up_to and listing.hasNext():
+        if size := listing.next().getLen():
+            sizes.append(size)
+    return sizes
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

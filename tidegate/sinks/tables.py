@@ -188,5 +188,4 @@ class KeyedTable(_FolderTable):
             changes = changes.unionByName(pending)
         if len(upserts) + (pending is not None) > 1:
             changes = latest_per_key(changes, self.schema.key, [*self._sequence, "_write"])
-        order = [*self._sequence, "_write"] if self._sequence else []
-        return apply_changes(base, changes, self.schema.key, order)
+        return apply_changes(base, changes, self.schema.key, list(self._sequence))

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.operators.frames import stack, summarise
 from tidegate.schemas import INPUTS, Schema
+from tidegate.sinks import folders
+
+# Tables of JSON text, which take far longer to parse than to read.
+_PARSED_TABLES = ("withdraw_cdc", "trigger_events", "service_replies")
+_STORED_BYTES_PER_PARSING_TASK = 256 * 1024
+_STORED_BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 
 
 class InputError(ValueError):
@@ -39,12 +45,26 @@ class Tables:
         if name not in INPUTS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.path(name), INPUTS[name])
+            rows = read_table(self.spark, self.path(name), INPUTS[name])
+            self._frames[name] = self.spread(name, rows)
         return self._frames[name]
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    def spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal out the rows of a JSON table that is stored in too few files to occupy the cores.
+
+        A table that is large enough to do so by itself is never shuffled for this.
+        """
+        if name not in _PARSED_TABLES:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        sizes = folders.file_sizes(self.spark, self.path(name), up_to=cores)
+        tasks = min(cores, sum(sizes) // _STORED_BYTES_PER_PARSING_TASK)
+        scan_tasks = sum(1 + size // _STORED_BYTES_PER_SCAN_TASK for size in sizes)
+        return rows.repartition(tasks) if scan_tasks < tasks else rows
+
     def replacing(self, **supplied: DataFrame) -> Tables:
         """The same inputs with some tables swapped for the given DataFrames."""
         return Tables(self.spark, self.location, **{**self._frames, **supplied})

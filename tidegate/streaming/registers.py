@@ -142,10 +142,17 @@ def start_fan_in_stream(
         earliest = changed.selectExpr("min(slide_ms)").first()[0]
         if earliest is None:
             return
-        touched = changed.selectExpr(each_window, "address").distinct()
+        first_window = to_instant(f"{earliest - reach}")
         nearby = payments.read().where(f"slide_ms >= {earliest - reach}")
+        # Most addresses have a single payer, and drop out before their rows are repeated.
+        shared = summarise(
+            stack(nearby, derive(changed, is_changed="true")),
+            ["address"],
+            worth_counting="any(is_changed) AND min(user_code) < max(user_code)",
+        )
+        relevant = lookup(nearby, shared.where("worth_counting"), ["address"], "left_semi")
         counted = summarise(
-            lookup(nearby.selectExpr("*", each_window), touched, FAN_IN_WINDOWS.key, "left_semi"),
+            relevant.selectExpr("*", each_window).where(f"window_start >= {first_window}"),
             FAN_IN_WINDOWS.key,
             n_users="count(DISTINCT user_code)",
             n_withdrawals="sum(n_withdrawals)",

@@ -29,8 +29,9 @@ def input_stream(
     spark: SparkSession, input_location: str, name: str, options: StreamOptions
 ) -> DataFrame:
     """An input table as a stream, from its start and with its declared schema."""
-    path = Tables(spark, input_location).path(name)
-    return file_stream(spark, path, INPUTS[name], options.files_per_batch)
+    tables = Tables(spark, input_location)
+    rows = file_stream(spark, tables.path(name), INPUTS[name], options.files_per_batch)
+    return tables.spread(name, rows)
 
 
 def start(
