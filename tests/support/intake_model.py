@@ -26,7 +26,7 @@ def first_of(fields, names):
     return next((str(fields[name]) for name in names.split() if fields.get(name)), None)
 
 
-def judge(value):
+def read_value(value):
     """A record's encoding, outcome and data rows."""
     readings = [("OBJECT", value)]
     if isinstance(value, str):
@@ -46,7 +46,8 @@ def judged_records(payload):
     batch = load(payload)
     if not isinstance(batch, list):
         return []
-    sound = [judge(item.get("value")) for item in takewhile(lambda x: isinstance(x, dict), batch)]
+    objects = takewhile(lambda item: isinstance(item, dict), batch)
+    sound = [read_value(item.get("value")) for item in objects]
     return sound + [(None, "ABANDONED", [])] * (len(batch) - len(sound))
 
 
@@ -119,7 +120,7 @@ def intake(event):
     user = txn = None
     match load(event["payload"]):
         case [{"value": value}, *_]:
-            channel, (_, outcome, data) = "BATCH", judge(value)
+            channel, (_, outcome, data) = "BATCH", read_value(value)
             if data:
                 keys = row_keys(data[0])
                 user, txn = keys["user_code"], keys["txn_id"]

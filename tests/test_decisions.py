@@ -115,7 +115,8 @@ def test_rejects_and_broken_rules_are_reported(outputs, data, decider):
 
 
 def test_decision_stream(spark, data, decided):
-    assert_same(streams.decision_stream(spark, data.path), [pick(r, *RESULTS.names) for r in decided])
+    expected = [pick(row, *RESULTS.names) for row in decided]
+    assert_same(streams.decision_stream(spark, data.path), expected)
 
 
 def test_feature_resolution(spark, data, decided):
@@ -240,7 +241,8 @@ def test_override_report(spark, data, rescored, decider):
     for rule_id, tally in tallies.items():
         answered = tally["n_cases"] - tally["n_fallback"]
         tally["rule_id"] = rule_id
-        tally["override_rate"] = (tally["n_pass"] + tally["n_reject"]) / answered if answered else None
+        overridden = tally["n_pass"] + tally["n_reject"]
+        tally["override_rate"] = overridden / answered if answered else None
     assert_columns_match(decisions.reviewer_override_report(spark, data.path), tallies.values())
 
 

@@ -54,7 +54,8 @@ def test_api_requests(spark, data, events):
 
 
 def test_intake_splits_requests_from_dead_letters(spark, data, events, tmp_path):
-    assert_same(jobs.run_request_intake(spark, data.path, tmp_path), map(intake_model.intake, events))
+    outcomes = jobs.run_request_intake(spark, data.path, tmp_path)
+    assert_same(outcomes, map(intake_model.intake, events))
     judged = [event | intake_model.intake(event) for event in events]
     dead_letters = SnapshotTable(spark, tmp_path / "dead_letters", requests.REJECTS).read()
     assert_same(dead_letters, [event for event in judged if event["outcome"] != "OK"])
@@ -132,7 +133,8 @@ def test_only_well_formed_messages_give_rows(spark):
 
 
 def test_every_message_is_either_decoded_or_set_aside(spark, tiny, tmp_path):
-    decoded = {row["msg_offset"] for row in rows_of(jobs.run_change_decode(spark, tiny.path, tmp_path))}
+    written = jobs.run_change_decode(spark, tiny.path, tmp_path)
+    decoded = {row["msg_offset"] for row in rows_of(written)}
     unreadable = SnapshotTable(spark, tmp_path / "unreadable_messages", WITHDRAW_CDC).read()
     rest = [row for row in tiny.rows("withdraw_cdc") if row["msg_offset"] not in decoded]
     assert_same(unreadable, rest)

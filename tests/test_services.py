@@ -75,7 +75,7 @@ def test_looked_up_replies_feed_the_refresh(spark, tiny, tmp_path):
 def test_reviews_are_retried_until_settled_and_then_not_asked_again(spark, tmp_path):
     def answer(request, timeout):
         prompt = json.loads(request.data)["contents"][0]["parts"][0]["text"]
-        assert (prompt.startswith("Judge this."), timeout) == (True, 30)
+        assert (prompt.startswith("Assess this."), timeout) == (True, 30)
         case = prompt.rpartition("\n")[2]
         asked_before = (tmp_path / case).exists()
         (tmp_path / case).touch()
@@ -89,7 +89,7 @@ def test_reviews_are_retried_until_settled_and_then_not_asked_again(spark, tmp_p
     model = Endpoint("https://model.invalid", tasks=2, transport=answer)
     log = reply_log(spark, tmp_path / "log")
     for calls_while_down in (3, 6):
-        verdicts = rows_of(services.request_reviews(cases, "Judge this.", model, log))
+        verdicts = rows_of(services.request_reviews(cases, "Assess this.", model, log))
         threats = {row["txn_id"]: row["primary_threat"] for row in verdicts}
         assert threats == {"fine": "NONE", "flaky": "NONE", "down": "AI_NET_ERR"}
         calls = Counter(row["txn_id"] for row in by("reply_id", log.read()).values())

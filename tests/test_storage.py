@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from tests.support.rows import arrow_table, frame
 from tidegate.schemas import Schema
 from tidegate.sinks.folders import SHARED_FOLDER_SETTING, Scratch
-from tidegate.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from tidegate.sinks.tables import AppendTable, Journal, KeyedTable, SnapshotTable
 from tidegate.sources.tables import InputError, Tables, require_unique_keys
 
 PAIRS = Schema.of("k", k="int", v="string")
@@ -26,21 +26,21 @@ def content(table):
 
 
 def test_upserts_replace_whole_rows_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, PAIRS, compact_after=2)
+    table = KeyedTable(spark, tmp_path, PAIRS, max_folders=2)
     assert content(table) == []
     table.seed(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
     table.upsert(pairs(spark, (1, None), (4, "d")))
     table.upsert(pairs(spark, (2, "gone")), deleted="true")
     table.seed(pairs(spark, (9, "too late to seed")))
     assert len(table.current_folders()) == 1
-    assert len(table.superseded_folders()) == 3
     table.revise(before=pairs(spark, (3,), (4,)), after=pairs(spark, (4, "e"), (5, "f")))
     assert content(table) == [(1, None), (4, "e"), (5, "f")]
+    assert len(table.superseded_folders()) == 3
 
 
-@pytest.mark.parametrize("compact_after", [1, 10])
-def test_an_older_change_never_wins_or_revives_a_key(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, tmp_path, PAIRS, {"seq": "int"}, compact_after)
+@pytest.mark.parametrize("max_folders", [1, 10])
+def test_an_older_change_never_wins_or_revives_a_key(spark, tmp_path, max_folders):
+    table = KeyedTable(spark, tmp_path, PAIRS, {"seq": "int"}, max_folders)
     table.seed(pairs(spark, (1, "seed"), (2, "seed"), (3, "seed")).drop("seq"))
     table.upsert(pairs(spark, (1, "new", 9), (2, "deleted", 9)), deleted="k = 2")
     table.upsert(pairs(spark, (1, "old", -5), (2, "old", -5), (3, "old", -5)))
@@ -67,6 +67,29 @@ def test_appending_again_adds_only_new_keys(spark, tmp_path):
     assert list(map(json.loads, sorted(lines))) == [{"k": 1, "v": None}, {"k": 2, "v": "b"}]
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, max_folders=2)
+    table.seed(spark.range(5_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    (large,) = table.current_folders()
+    for key in range(3):
+        table.upsert(pairs(spark, (key, "new")), deleted="k = 0")
+    assert table.current_folders()[1:] == [large]
+    assert content(table)[:2] == [(1, "new"), (2, "new")]
+
+
+def test_a_follower_gets_each_journal_row_once_across_a_compaction(spark, tmp_path):
+    journal = Journal(spark, tmp_path / "journal", PAIRS)
+    follower = AppendTable(spark, tmp_path / "follower", PAIRS)
+    journal.append(pairs(spark, (1, "a")))
+    follower.follow(journal, PAIRS.conform)
+    journal.append(pairs(spark, (2, "b")))
+    journal.append(pairs(spark, (3, "c")))
+    journal.compact()
+    for _ in range(2):
+        follower.follow(journal, PAIRS.conform)
+    assert content(follower) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_a_missing_table_does_not_pass_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, tmp_path, PAIRS).require()

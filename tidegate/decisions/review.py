@@ -63,6 +63,9 @@ NO_USABLE_REPLY = Verdict(
     confidence=0.5,
     narrative="AI unavailable or invalid response. Keeping HOLD for manual review.",
 )
+NO_CASE_FILE = NO_USABLE_REPLY._replace(
+    primary_threat="AI_ERR", narrative="AI exception: the case file could not be built"
+)
 
 
 def held_rows(features: DataFrame, rules: RuleBook) -> DataFrame:
@@ -159,8 +162,14 @@ def with_verdicts(cases: DataFrame, replies: DataFrame | None) -> DataFrame:
 
 
 def case_verdicts(cases: DataFrame, replies: DataFrame | None) -> DataFrame:
-    """The verdict on each of ``cases``, answered or not, as columns."""
-    return with_verdicts(cases, replies).selectExpr(*CASE_KEY, "is_fallback", "verdict.*")
+    """The verdict on each of the ``review_cases``, answered or not, as columns."""
+    judged = with_verdicts(cases, None if replies is None else replies_about(replies, cases))
+    judged = derive(
+        judged,
+        is_fallback="is_fallback OR case_json IS NULL",
+        verdict=f"IF(case_json IS NULL, {NO_CASE_FILE.sql}, verdict)",
+    )
+    return judged.selectExpr(*CASE_KEY, "is_fallback", "verdict.*")
 
 
 def review_verdicts(replies: DataFrame, configured: bool = True) -> DataFrame:

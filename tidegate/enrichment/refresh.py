@@ -70,9 +70,10 @@ def refreshed_checks(
         f"IF(check_kind = 'AGE', {options.explorer_configured}, {options.screening_configured})"
     )
     checked = derive(
-        lookup(due, answers.where(configured), asked),
+        lookup(due, answers.where(f"{configured} AND address <> ''"), asked),
         last_error=f"""CASE
             WHEN NOT {configured} THEN '{NOT_CONFIGURED}'
+            WHEN destination_address = '' THEN 'NO_ADDRESS'
             WHEN check_kind = 'AGE' AND explorer_chain IS NULL THEN concat('UNMAPPED_CHAIN_', chain)
             WHEN answer IS NULL THEN '{NO_REPLY}'
             ELSE answer.last_error END""",

@@ -78,7 +78,8 @@ def base64_text(value: str, *, repair: bool = False) -> str:
     decoded = f"CAST(try_to_binary({candidate}, 'base64') AS string)"
     valid = f"try_validate_utf8({decoded})"
     if repair:
-        return f"coalesce({valid}, replace(make_valid_utf8({decoded}), '\N{REPLACEMENT CHARACTER}'))"
+        repaired = f"replace(make_valid_utf8({decoded}), '\N{REPLACEMENT CHARACTER}')"
+        return f"coalesce({valid}, {repaired})"
     return valid
 
 

@@ -76,7 +76,9 @@ def layering_trace(moves: DataFrame, checks: DataFrame) -> DataFrame:
         f"IF(is_out, {user}, {wallet}) AS src", f"IF(is_out, {wallet}, {user}) AS dst", "ts"
     )
     return propagate_least(seeds, edges, "CASE WHEN ts >= label THEN ts END").selectExpr(
-        "IF(node.is_user, 'USER', 'ADDRESS') AS node_type", "node.name AS node", "label AS exposed_ms"
+        "IF(node.is_user, 'USER', 'ADDRESS') AS node_type",
+        "node.name AS node",
+        "label AS exposed_ms",
     )
 
 
@@ -122,9 +124,8 @@ def risk_propagation(
         for _ in range(min(HOPS_PER_PASS, sweeps - done)):
             users = update("user_code", "user_blacklisted", addresses_from(users), "address")
         loop.advance(users)
-    return stack(
-        loop.state.selectExpr("'USER' AS node_type", "string(user_code) AS node", "degree", "score"),
-        addresses_from(loop.state).selectExpr(
-            "'ADDRESS' AS node_type", "address AS node", "degree", "score"
-        ),
+    nodes = stack(
+        derive(loop.state, node_type="'USER'", node="CAST(user_code AS string)"),
+        derive(addresses_from(loop.state), node_type="'ADDRESS'", node="address"),
     )
+    return nodes.selectExpr("node_type", "node", "degree", "score")

@@ -8,7 +8,7 @@ from tidegate.features.history import first_uses
 from tidegate.functions import geo
 from tidegate.functions.times import period_start
 from tidegate.operators.aggregates import Greatest, Total
-from tidegate.operators.frames import derive, summarise
+from tidegate.operators.frames import derive, derive_once, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.operators.ordered import OrderedRows
 from tidegate.operators.temporal import as_of, trailing
@@ -53,17 +53,12 @@ def takeover_sequences(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
 
 def scam_payee_outliers(withdrawals: DataFrame) -> DataFrame:
     """First payments to an address that dwarf all the user's earlier ones in that currency."""
-    payments = (
-        withdrawals.where("address <> ''")
-        .selectExpr(
-            "id", "user_code", "create_at AS ts", "address", "withdraw_currency", f"{AMOUNT} AS amount"
-        )
-        .dropna()
-        .where("amount > 0")
-    )
-    earlier = {"n_earlier": Total("1"), "earlier_max": Greatest("amount")}
-    ordered = OrderedRows.of(payments, ["user_code", "withdraw_currency"], ["ts", "id"])
-    outliers = ordered.distinct().scan(before=earlier).rows.where(
+    columns = ["id", "user_code", "create_at AS ts", "address", "withdraw_currency"]
+    payments = withdrawals.selectExpr(*columns, "withdraw_amount").dropna().where("address <> ''")
+    payments = derive_once(payments, amount=AMOUNT).where("amount > 0").drop("withdraw_amount")
+    ordered = OrderedRows.of(payments, ["user_code", "withdraw_currency"], ["ts", "id"]).distinct()
+    compared = ordered.scan(before={"n_earlier": Total("1"), "earlier_max": Greatest("amount")})
+    outliers = compared.rows.where(
         f"n_earlier >= {SCAM_MIN_HISTORY} AND amount > {SCAM_FACTOR} * earlier_max"
     )
     return outliers.join(first_uses(payments, "address"), "id", "left_semi").drop("ts")
@@ -96,11 +91,15 @@ def located_logins(logins: DataFrame) -> DataFrame:
     return located.selectExpr("id", "user_code", "ts", "lat", "lon")
 
 
-def impossible_journeys(logins: DataFrame) -> DataFrame:
-    """Every login that lies too far from the user's previous located one for the time between."""
+def journeys(logins: DataFrame) -> DataFrame:
+    """Every located login with its ``origin``, the position of the user's previous one."""
     ordered = OrderedRows.of(located_logins(logins), ["user_code"], ["ts", "id"]).distinct()
-    journeys = ordered.scan(before={"origin": Greatest(geo.POSITION)}).rows
-    return journeys.where(geo.too_fast("origin", geo.POSITION)).selectExpr(
+    return ordered.scan(before={"origin": Greatest(geo.POSITION)}).rows
+
+
+def impossible_journeys(travelled: DataFrame) -> DataFrame:
+    """The ``journeys`` that cover too much ground for the time they took."""
+    return travelled.where(geo.too_fast("origin", geo.POSITION)).selectExpr(
         "id",
         "user_code",
         "ts",
@@ -112,8 +111,8 @@ def impossible_journeys(logins: DataFrame) -> DataFrame:
 
 def structured_withdrawals(withdrawals: DataFrame) -> DataFrame:
     """The dated withdrawals of a user that stay just under the reporting limit."""
-    amounts = withdrawals.selectExpr("id", "user_code", "create_at", f"{AMOUNT} AS amount")
-    return amounts.where(f"user_code IS NOT NULL AND create_at IS NOT NULL AND {IS_STRUCTURED}")
+    amounts = derive_once(withdrawals.dropna(subset=["user_code", "create_at"]), amount=AMOUNT)
+    return amounts.where(IS_STRUCTURED).selectExpr("id", "user_code", "create_at", "amount")
 
 
 def structuring_days(structured: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.decisions import records, review
 from tidegate.decisions.routing import RESULTS, decide
 from tidegate.decisions.rules import BROKEN_RULES, RuleBook
+from tidegate.functions.literals import literal
 from tidegate.ingest.requests import REJECTS, accepted_requests, rejected_events, request_intake
+from tidegate.jobs.batches import Batch
 from tidegate.jobs.stores import open_inputs
-from tidegate.operators.keyed import narrowed
 from tidegate.schemas import Schema
 from tidegate.session import run_together
-from tidegate.sinks.folders import Scratch
-from tidegate.sinks.tables import AppendTable, SnapshotTable
+from tidegate.sinks.tables import MAX_FOLDERS, AppendTable, Journal, SnapshotTable
 from tidegate.sources.tables import Tables
 
 CASE_FILES = Schema.of(
@@ -34,70 +34,56 @@ class DecisionOutputs:
     """The tables that the handler keeps under one location."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.journal = AppendTable(spark, f"{location}/journal", records.JOURNAL)
+        self.journal = Journal(spark, f"{location}/journal", records.JOURNAL)
         self.results = AppendTable(spark, f"{location}/results", RESULTS)
         self.audit_log = AppendTable(spark, f"{location}/audit_log", records.AUDIT_LOG)
         self.alerts = AppendTable(spark, f"{location}/alerts", records.ALERTS, "json")
-        self.rejects = AppendTable(spark, f"{location}/rejects", REJECTS)
+        self.rejects = AppendTable(spark, f"{location}/rejects", REJECTS, max_folders=MAX_FOLDERS)
         self.broken_rules = SnapshotTable(spark, f"{location}/broken_rules", BROKEN_RULES)
 
 
+def event_batch(events: DataFrame) -> Batch:
+    """The request or refusal of each trigger event, however often the event was delivered."""
+    intake = request_intake(events).dropDuplicates(["event_id"])
+    return Batch(intake, first_id="min(event_id)", last_id="max(event_id)")
+
+
+def load_rules(tables: Tables, outputs: DecisionOutputs) -> RuleBook:
+    """The active rules. Those that are broken, and will be skipped, are reported."""
+    rules = RuleBook.load(tables.risk_rules).active()
+    outputs.broken_rules.replace(rules.broken_report(tables.spark))
+    return rules
+
+
 def decide_events(
-    events: DataFrame,
-    tables: Tables,
+    batch: Batch,
+    features: DataFrame,
     rules: RuleBook,
+    replies: DataFrame | None,
     outputs: DecisionOutputs,
-    review_configured: bool = True,
 ) -> None:
-    """Decide the events that are not in the journal yet, and bring all outputs up to date."""
-    spark = tables.spark
-    with Scratch(spark) as scratch:
-        intake, batch = scratch.keep_measured(
-            request_intake(events).dropDuplicates(["event_id"]),
-            size="count(*)",
-            first="min(event_id)",
-            last="max(event_id)",
-        )
-        if not batch["size"]:
-            return
-        ids = f"event_id BETWEEN {batch['first']}L AND {batch['last']}L"
-        requests = accepted_requests(intake).selectExpr("event_id", "user_code", "txn_id")
-
-        def of_these_users(table: DataFrame) -> DataFrame:
-            return narrowed(table, "user_code", requests.selectExpr("user_code"), batch["size"])
-
-        def write_journal() -> None:
-            features = of_these_users(tables.stored_features)
-            replies = of_these_users(tables.service_replies) if review_configured else None
-            decided = decide(outputs.journal.missing(requests, ids), features, rules, replies)
-            outputs.journal.append(records.journal_entries(decided))
-
-        run_together(
-            spark,
-            write_journal,
-            lambda: outputs.rejects.append_missing(rejected_events(intake), ids),
-        )
-    journal = outputs.journal.read().where(ids)
+    """Decide the new requests of an ``event_batch``, and bring all outputs up to date."""
+    spark, journal = batch.rows.sparkSession, outputs.journal
+    first, last = batch.measured["first_id"], batch.measured["last_id"]
+    ids = f"event_id BETWEEN {literal(first)} AND {literal(last)}"
+    requests = accepted_requests(batch.rows).selectExpr("event_id", "user_code", "txn_id")
+    decided = decide(
+        journal.missing(requests, ids),
+        batch.narrow(features, "user_code"),
+        rules,
+        None if replies is None else batch.narrow(replies, "user_code"),
+    )
     run_together(
         spark,
-        lambda: outputs.results.append_missing(journal, ids),
-        lambda: outputs.audit_log.append_missing(records.audit_rows(journal), ids),
-        lambda: outputs.alerts.append_missing(records.alerts(journal), ids),
+        lambda: journal.append(records.journal_entries(decided)),
+        lambda: outputs.rejects.append_missing(rejected_events(batch.rows), ids),
     )
-
-
-def decide_all(
-    tables: Tables, output_location: str, review_configured: bool = True
-) -> DecisionOutputs:
-    """Decide all trigger events under the active rules, and report the broken ones among those."""
-    outputs = DecisionOutputs(tables.spark, output_location)
-    rules = RuleBook.load(tables.risk_rules).active()
     run_together(
-        tables.spark,
-        lambda: decide_events(tables.trigger_events, tables, rules, outputs, review_configured),
-        lambda: outputs.broken_rules.replace(rules.broken_report(tables.spark)),
+        spark,
+        lambda: outputs.results.follow(journal, RESULTS.conform),
+        lambda: outputs.audit_log.follow(journal, records.audit_rows),
+        lambda: outputs.alerts.follow(journal, records.alerts),
     )
-    return outputs
 
 
 def run_decisions(
@@ -113,7 +99,14 @@ def run_decisions(
     tables = open_inputs(
         spark, input_location, features=features_location, replies=replies_location
     )
-    return decide_all(tables, output_location, review_configured)
+    outputs = DecisionOutputs(spark, output_location)
+    batch, rules = run_together(
+        spark, lambda: event_batch(tables.trigger_events), lambda: load_rules(tables, outputs)
+    )
+    with batch:
+        replies = tables.service_replies if review_configured else None
+        decide_events(batch, tables.stored_features, rules, replies, outputs)
+    return outputs
 
 
 def run_case_export(

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tidegate.jobs.decisions import DecisionOutputs, decide_all
-from tidegate.jobs.enrichment import refresh_addresses
-from tidegate.jobs.features import checked_lookups, upsert_features
+from tidegate.jobs.decisions import DecisionOutputs, decide_events, event_batch, load_rules
+from tidegate.jobs.enrichment import address_batch, refresh_addresses
+from tidegate.jobs.features import change_batch, upsert_features
 from tidegate.jobs.stores import check_table, feature_table
 from tidegate.session import run_together
 from tidegate.sources.tables import Tables
@@ -22,16 +22,18 @@ def run_end_to_end(
     tables = Tables(spark, input_location)
     checks = check_table(spark, f"{output_location}/address_checks")
     features = feature_table(spark, f"{output_location}/features")
-    run_together(
+    outputs = DecisionOutputs(spark, f"{output_location}/decisions")
+    addresses, changes, events, rules, *_ = run_together(
         spark,
+        lambda: address_batch(tables.trigger_events),
+        lambda: change_batch(tables.withdraw_cdc),
+        lambda: event_batch(tables.trigger_events),
+        lambda: load_rules(tables, outputs),
         lambda: checks.seed(tables.address_checks),
         lambda: features.seed(tables.stored_features),
     )
-
-    refresh_addresses(tables.trigger_events, tables.service_replies, checks, as_of)
-    tables = tables.replacing(address_checks=checks.read())
-
-    upsert_features(tables.withdraw_cdc, checked_lookups(tables, as_of), features, as_of)
-    tables = tables.replacing(stored_features=features.read())
-
-    return decide_all(tables, f"{output_location}/decisions")
+    with addresses, changes, events:
+        refresh_addresses(addresses, tables.service_replies, checks, as_of)
+        upsert_features(changes, tables.replacing(address_checks=checks.read()), features, as_of)
+        decide_events(events, features.read(), rules, tables.service_replies, outputs)
+    return outputs

@@ -13,9 +13,9 @@ from tidegate.enrichment.refresh import (
     requested_addresses,
 )
 from tidegate.ingest.triggers import trigger_rows
+from tidegate.jobs.batches import Batch
 from tidegate.jobs.stores import check_table, open_inputs
-from tidegate.operators.keyed import narrowed
-from tidegate.sinks.folders import Scratch
+from tidegate.session import run_together
 from tidegate.sinks.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
@@ -29,28 +29,24 @@ class EnrichmentRun:
     rows_processed: int
 
 
+def address_batch(events: DataFrame) -> Batch:
+    """The address and chain, where it has them, of every withdrawal row in trigger events."""
+    return Batch(trigger_rows(events).selectExpr("address", "chain"), addressed="count(address)")
+
+
 def refresh_addresses(
-    events: DataFrame,
+    batch: Batch,
     replies: DataFrame,
     table: KeyedTable,
     as_of: datetime,
     options: RefreshOptions = RefreshOptions(),
-) -> int:
-    """Upsert both checks, where due, of the events' destinations; return the rows processed."""
-    with Scratch(table.spark) as scratch:
-        rows, counts = scratch.keep_measured(
-            trigger_rows(events).selectExpr("address", "chain"),
-            processed="count(*)",
-            addressed="count(address)",
-        )
-        if counts["addressed"]:
-            wanted = rows.selectExpr("address").dropna()
-            stored = narrowed(table.read(), "destination_address", wanted, counts["addressed"])
-            answers = narrowed(replies, "address", wanted, counts["addressed"])
-            due = due_checks(requested_addresses(rows), stored, as_of)
-            table.upsert(refreshed_checks(due, answers, as_of, options))
-    logger.info("processed %(processed)d rows, %(addressed)d with an address", counts)
-    return counts["processed"]
+) -> None:
+    """Upsert both checks, where due, of the destinations in an ``address_batch``."""
+    if batch.measured["addressed"]:
+        stored = batch.narrow(table.read(), "destination_address", "address")
+        due = due_checks(requested_addresses(batch.rows), stored, as_of)
+        table.upsert(refreshed_checks(due, batch.narrow(replies, "address"), as_of, options))
+    logger.info("processed %(size)d rows, %(addressed)d with an address", batch.measured)
 
 
 def run_enrichment(
@@ -65,6 +61,11 @@ def run_enrichment(
     """Refresh the stored check table, which starts out as the ``address_checks`` input."""
     tables = open_inputs(spark, input_location, replies=replies_location)
     table = check_table(spark, table_location)
-    table.seed(tables.address_checks)
-    n_rows = refresh_addresses(tables.trigger_events, tables.service_replies, table, as_of, options)
-    return EnrichmentRun(table.read(), n_rows)
+    batch, _ = run_together(
+        spark,
+        lambda: address_batch(tables.trigger_events),
+        lambda: table.seed(tables.address_checks),
+    )
+    with batch:
+        refresh_addresses(batch, tables.service_replies, table, as_of, options)
+    return EnrichmentRun(table.read(), batch.size)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.features.current import last_change_per_transaction, risk_features
 from tidegate.features.history import historical_features
-from tidegate.features.lookups import AGGREGATED, ALWAYS_LIVE, CATALOGUE, SUBJECTS, build_lookups
+from tidegate.features.lookups import AGGREGATED, CATALOGUE, SUBJECTS, Lookup, build_lookups
 from tidegate.ingest.changes import IS_DELETE, SEQUENCE, decode_changes
+from tidegate.jobs.batches import Batch
 from tidegate.jobs.stores import feature_table, open_inputs
-from tidegate.operators.keyed import narrowed
 from tidegate.schemas import FEATURES, INPUTS, Schema
 from tidegate.session import run_together
-from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import KeyedTable, SnapshotTable
 from tidegate.sources.tables import Tables, require_unique_keys
 
@@ -22,6 +21,13 @@ HISTORICAL_FEATURES = Schema.of("id", id="bigint", **FEATURES.columns)
 
 _KEYED_INPUTS = ("accounts", "address_checks", "control_lists")
 
+# For each subject that a withdrawal names itself, the input columns that hold it.
+_SUBJECT_COLUMNS = {
+    "user": dict.fromkeys(("accounts", "withdrawals", "logins", "deposits", "trades"), "user_code"),
+    "address": {"withdrawals": "address", "deposits": "source_address"},
+    "wallet": {"address_checks": "destination_address"},
+}
+
 
 def _lookup_table(spark: SparkSession, location: str, name: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{location}/{name}", CATALOGUE[name].schema)
@@ -39,52 +45,69 @@ def run_lookup_refresh(
     return dict(zip(built, run_together(spark, *writes), strict=True))
 
 
-def checked_lookups(
-    tables: Tables, as_of: datetime, lookups_location: str | None = None
-) -> dict[str, DataFrame]:
-    """All lookup tables, after making sure that none of those read from storage repeats a key.
+def stored_lookups(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The tables that ``run_lookup_refresh`` last wrote at a location."""
+    return {name: _lookup_table(spark, location, name).require() for name in AGGREGATED}
 
-    The aggregated ones come from ``run_lookup_refresh``'s output if its location is given.
-    """
+
+def check_lookup_keys(tables: Tables, supplied: Mapping[str, DataFrame] | None = None) -> None:
+    """Raise ``InputError`` if a keyed input or a ``supplied`` lookup table repeats a key."""
     keyed = {name: (getattr(tables, name), INPUTS[name].key) for name in _KEYED_INPUTS}
-    lookups = build_lookups(tables, as_of, ALWAYS_LIVE if lookups_location else CATALOGUE)
-    for name in AGGREGATED if lookups_location else ():
-        stored = _lookup_table(tables.spark, lookups_location, name)
-        lookups[name] = stored.require()
-        keyed[name] = (lookups[name], stored.schema.key)
+    keyed |= {name: (rows, CATALOGUE[name].schema.key) for name, rows in (supplied or {}).items()}
     require_unique_keys(keyed)
-    return lookups
 
 
-def _for_batch(lookups: Mapping[str, DataFrame], batch: DataFrame, n_rows: int) -> dict:
-    """Cut the lookups down to a small batch's users and addresses, before they are aggregated."""
-    result = dict(lookups)
-    for name, table in lookups.items():
-        entry = CATALOGUE[name]
-        if entry.subject in ("user", "address", "wallet"):
-            wanted = batch.selectExpr(SUBJECTS[entry.subject][-1])
-            result[name] = narrowed(table, entry.schema.key[-1], wanted, n_rows)
-    return result
+def change_batch(messages: DataFrame, apply_deletes: bool = False) -> Batch:
+    """The last change to each transaction among change messages."""
+    changes = decode_changes(messages)
+    if not apply_deletes:
+        changes = changes.where(f"NOT {IS_DELETE}")
+    return Batch(last_change_per_transaction(changes))
+
+
+def lookups_for(
+    batch: Batch, tables: Tables, as_of: datetime, supplied: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Every lookup table, ``supplied`` or built, for just the batch's users and addresses."""
+    inputs = dict.fromkeys(SUBJECTS, tables)
+    for subject, columns in _SUBJECT_COLUMNS.items():
+        narrowed = {
+            name: batch.narrow(getattr(tables, name), column, SUBJECTS[subject][-1])
+            for name, column in columns.items()
+        }
+        inputs[subject] = tables.replacing(**narrowed)
+
+    def table(name: str, entry: Lookup) -> DataFrame:
+        if name not in supplied:
+            return entry.build(inputs[entry.subject], as_of)
+        if entry.subject not in _SUBJECT_COLUMNS:
+            return supplied[name]
+        return batch.narrow(supplied[name], entry.schema.key[-1], SUBJECTS[entry.subject][-1])
+
+    return {name: table(name, entry) for name, entry in CATALOGUE.items()}
 
 
 def upsert_features(
-    messages: DataFrame,
-    lookups: Mapping[str, DataFrame],
+    batch: Batch,
+    tables: Tables,
     table: KeyedTable,
     as_of: datetime,
-    apply_deletes: bool = False,
+    supplied: Mapping[str, DataFrame] | None = None,
     normalize_chain: bool = False,
 ) -> None:
-    """Score the withdrawals in change messages and upsert them. Other rows are left as they are."""
-    changes = decode_changes(messages)
-    if not apply_deletes:
-        changes = changes.where(f"NOT {IS_DELETE}")
-    with Scratch(table.spark) as scratch:
-        batch, measured = scratch.keep_measured(last_change_per_transaction(changes), n="count(*)")
-        if measured["n"]:
-            needed = _for_batch(lookups, batch, measured["n"])
-            scored = risk_features(batch, needed, as_of, [*SEQUENCE, "op"], normalize_chain)
-            table.upsert(scored, deleted=IS_DELETE)
+    """Score the withdrawals of a ``change_batch`` and upsert them. Other rows stay as they are.
+
+    Lookup tables that are not ``supplied`` by name are built from ``tables``.
+    """
+    if not batch.size:
+        return
+
+    def plan_scores() -> DataFrame:
+        lookups = lookups_for(batch, tables, as_of, supplied or {})
+        return risk_features(batch.rows, lookups, as_of, [*SEQUENCE, "op"], normalize_chain)
+
+    scored, _ = run_together(tables.spark, plan_scores, lambda: check_lookup_keys(tables, supplied))
+    table.upsert(scored, deleted=IS_DELETE)
 
 
 def run_feature_rebuild(
@@ -99,7 +122,8 @@ def run_feature_rebuild(
     """Replace the feature table by a replay of the whole change log, deletes included."""
     tables = open_inputs(spark, input_location, checks=checks_location)
     changes = last_change_per_transaction(decode_changes(tables.withdraw_cdc))
-    lookups = checked_lookups(tables, as_of)
+    check_lookup_keys(tables)
+    lookups = build_lookups(tables, as_of)
     table = feature_table(spark, table_location)
     scored = risk_features(changes, lookups, as_of, [*SEQUENCE, "op"], normalize_chain)
     table.replace(scored, deleted=IS_DELETE)

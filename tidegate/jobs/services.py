@@ -60,9 +60,8 @@ def look_up_addresses(
     """
     with Scratch(log.spark) as scratch:
         due = due_checks(requested_addresses(trigger_rows(events)), checks, as_of)
-        due = scratch.keep(
-            due.selectExpr("check_kind", "explorer_chain AS chain", "destination_address AS address")
-        )
+        wallet = ["explorer_chain AS chain", "destination_address AS address"]
+        due = scratch.keep(due.selectExpr("check_kind", *wallet))
         unscreened = due.where("check_kind = 'SANCTIONS'").selectExpr("address").distinct()
         undated = due.where("chain IS NOT NULL").selectExpr("chain", "address")
         replies = stack(
@@ -84,9 +83,10 @@ def request_reviews(
     part = record(text=review.prompted_case(prompt))
     request = record(contents=f"array({record(parts=f'array({part})')})")
     with Scratch(log.spark) as scratch:
-        pending = cases.selectExpr(*review.CASE_KEY, "case_json")
+        pending = cases.selectExpr(*review.CASE_KEY, "case_json").dropna()
         for attempt in range(1, review.MAX_ATTEMPTS + 1):
-            settled = review.settle_cases(log.read()).where("verdict IS NOT NULL")
+            answers = review.replies_about(log.read(), pending)
+            settled = review.settle_cases(answers).where("verdict IS NOT NULL")
             pending, left = scratch.keep_measured(
                 pending.join(settled, review.CASE_KEY, "left_anti"), n="count(*)"
             )

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,48 +14,43 @@ from tidegate.features.definitions import AMOUNT, IS_STRUCTURED, RATE
 from tidegate.features.dimensions import TOTAL_BALANCE
 from tidegate.functions.literals import literal
 from tidegate.models.classifier import split_name
-from tidegate.operators.frames import derive, summarise
+from tidegate.operators.frames import aliased, derive, summarise
 from tidegate.schemas import Schema
 from tidegate.sinks.folders import Scratch
 from tidegate.sources.tables import Tables
 
-# What is measured per user in each activity table, once copies are dropped.
-_COUNTS = {
-    "withdrawals": {"n_withdrawals": "count(*)", "n_addresses": "count(DISTINCT address)"},
-    "deposits": {"n_deposits": "count(*)"},
-    "trades": {"n_trades": "count(*)"},
-    "logins": {"n_logins": "count(*)", "n_devices": "count(DISTINCT device_id)"},
+
+class _Measure(NamedTuple):
+    """A per-user ``aggregate`` of a ``value`` in an activity table; ``{}`` stands for the value."""
+
+    table: str
+    aggregate: str
+    value: str = "true"
+
+
+ACTIVITY_COUNTS = {
+    "n_withdrawals": _Measure("withdrawals", "count({})"),
+    "n_deposits": _Measure("deposits", "count({})"),
+    "n_trades": _Measure("trades", "count({})"),
+    "n_logins": _Measure("logins", "count({})"),
+    "n_addresses": _Measure("withdrawals", "count(DISTINCT {})", "address"),
+    "n_devices": _Measure("logins", "count(DISTINCT {})", "device_id"),
 }
 _HABITS = {
-    "withdrawals": {
-        "mean_withdrawal": "avg(amount * rate)",
-        "n_structured": f"count_if({IS_STRUCTURED})",
-        "structured_share": f"avg(int({IS_STRUCTURED}))",
-    },
-    "deposits": {"mean_deposit": "avg(amount)", "n_sources": "count(DISTINCT source_address)"},
-    "trades": {"mean_trade": "avg(notional)"},
-    "logins": {
-        "mean_session_risk": "avg(session_risk_score)",
-        "rooted_share": "avg(int(is_root))",
-        "emulator_share": "avg(int(is_emulator))",
-    },
-}
-# The columns that those measures read.
-_COUNTED = {"withdrawals": ["address"], "deposits": [], "trades": [], "logins": ["device_id"]}
-_OBSERVED = {
-    "withdrawals": [f"{AMOUNT} AS amount", f"{RATE} AS rate"],
-    "deposits": ["amount", "source_address"],
-    "trades": ["notional"],
-    "logins": ["session_risk_score", "is_root", "is_emulator"],
+    "mean_withdrawal": _Measure("withdrawals", "avg({})", "amount * rate"),
+    "n_structured": _Measure("withdrawals", "count_if({})", IS_STRUCTURED),
+    "structured_share": _Measure("withdrawals", "avg(int({}))", IS_STRUCTURED),
+    "mean_deposit": _Measure("deposits", "avg({})", "amount"),
+    "n_sources": _Measure("deposits", "count(DISTINCT {})", "source_address"),
+    "mean_trade": _Measure("trades", "avg({})", "notional"),
+    "mean_session_risk": _Measure("logins", "avg({})", "session_risk_score"),
+    "rooted_share": _Measure("logins", "avg(int({}))", "is_root"),
+    "emulator_share": _Measure("logins", "avg(int({}))", "is_emulator"),
 }
+FRAUD_INPUTS = ("age_days", "total_balance", *ACTIVITY_COUNTS, *_HABITS)
 
-ACTIVITY_COUNTS = ("n_withdrawals", "n_deposits", "n_trades", "n_logins", "n_addresses", "n_devices")
-FRAUD_INPUTS = (
-    "age_days",
-    "total_balance",
-    *ACTIVITY_COUNTS,
-    *(name for measures in _HABITS.values() for name in measures),
-)
+# One labelled account in five is held out to measure the model.
+_IS_TEST = "user_code % 5 = 0"
 
 N_SEGMENTS = 6
 SEGMENT_MEANS = Schema.of(
@@ -74,12 +70,14 @@ class Segmentation:
     means: DataFrame
 
 
-def _with_activity(accounts: DataFrame, tables: Tables, habits: bool) -> DataFrame:
-    for name, counts in _COUNTS.items():
-        columns = _COUNTED[name] + (_OBSERVED[name] if habits else [])
-        rows = getattr(tables, name).selectExpr("id", "user_code", *columns).distinct()
-        measures = counts | (_HABITS[name] if habits else {})
-        accounts = accounts.join(summarise(rows, ["user_code"], **measures), "user_code", "left")
+def _with_activity(accounts: DataFrame, tables: Tables, measures: dict[str, _Measure]) -> DataFrame:
+    tables = tables.replacing(withdrawals=derive(tables.withdrawals, amount=AMOUNT, rate=RATE))
+    for table in dict.fromkeys(measure.table for measure in measures.values()):
+        own = {name: measure for name, measure in measures.items() if measure.table == table}
+        values = aliased({name: measure.value for name, measure in own.items()})
+        rows = getattr(tables, table).selectExpr("id", "user_code", *values).distinct()
+        aggregates = {name: measure.aggregate.format(name) for name, measure in own.items()}
+        accounts = accounts.join(summarise(rows, ["user_code"], **aggregates), "user_code", "left")
     return accounts.fillna(0, list(ACTIVITY_COUNTS))
 
 
@@ -91,17 +89,18 @@ def fraud_examples(tables: Tables, as_of: datetime) -> DataFrame:
         f"({epoch_ms(as_of)}D - create_at) / {DAY_MS} AS age_days",
         f"{TOTAL_BALANCE} AS total_balance",
     )
-    rows = _with_activity(accounts, tables, habits=True)
+    rows = _with_activity(accounts, tables, ACTIVITY_COUNTS | _HABITS)
     return derive(rows, split_name=split_name("label", "user_code % 5 = 0"))
 
 
 def segment_accounts(tables: Tables, n_segments: int = N_SEGMENTS) -> Segmentation:
     """Cluster accounts by k-means on the standardised logarithms of their activity counts."""
-    counted = _with_activity(tables.accounts.selectExpr("user_code"), tables, habits=False)
+    counted = _with_activity(tables.accounts.selectExpr("user_code"), tables, ACTIVITY_COUNTS)
     statistics = {"n_accounts": "count(*)"}
     for name in ACTIVITY_COUNTS:
         statistics[f"mean_{name}"] = f"avg(log1p({name}))"
-        statistics[f"spread_{name}"] = f"IF(min({name}) < max({name}), stddev_pop(log1p({name})), 0)"
+        varies = f"min({name}) < max({name})"
+        statistics[f"spread_{name}"] = f"IF({varies}, stddev_pop(log1p({name})), 0)"
     accounts, measured = Scratch(tables.spark).keep_measured(counted, **statistics)
 
     def standardised(name: str) -> str:

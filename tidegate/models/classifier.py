@@ -38,7 +38,7 @@ METRICS = Schema.of(n_train_true="bigint", n_train_false="bigint", test_auc="dou
 
 def split_name(label: str, is_test: str) -> str:
     """SQL that sorts a row into TRAIN, TEST or UNLABELLED."""
-    return f"CASE WHEN {label} IS NULL THEN 'UNLABELLED' WHEN {is_test} THEN 'TEST' ELSE 'TRAIN' END"
+    return f"IF({label} IS NULL, 'UNLABELLED', IF({is_test}, 'TEST', 'TRAIN'))"
 
 
 @dataclass(frozen=True)

@@ -120,7 +120,7 @@ def _search(training: DataFrame) -> list[_Candidate]:
 
 
 def suggest_rules(features: DataFrame, rules: RuleBook, accounts: DataFrame) -> DataFrame:
-    """The best candidates as rule conditions, with how each does in training and on unseen users."""
+    """The best candidates as rule conditions, with their precision on seen and unseen users."""
     passed = with_first_hit(features, rules).where("(hit.action IN ('HOLD', 'REJECT')) IS NOT TRUE")
     labelled = materialize(
         with_fraud_labels(passed, accounts, "inner").selectExpr(

@@ -120,6 +120,23 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     return lookup(entered, edges.selectExpr("src").distinct(), {"src": "dst"}, "left_semi")
 
 
+def _least_above_and_below(edges: DataFrame, attempt: int) -> DataFrame:
+    """For each node, the least label among its ancestors and among its descendants."""
+    # The graph and its mirror image are searched together, as two separate halves of one graph.
+    halves = edges.selectExpr(
+        "stack(2, true, src, dst, false, dst, src) AS (forward, tail, head)"
+    ).selectExpr("struct(forward, tail AS id) AS src", "struct(forward, head AS id) AS dst")
+    nodes = halves.selectExpr("explode(array(src, dst)) AS node").distinct()
+    seeds = derive(nodes, label=_shuffled_label("node.id", attempt))
+    return summarise(
+        propagate_least(seeds, halves),
+        ["node.id AS node"],
+        label="""struct(
+            min(label) FILTER (WHERE node.forward) AS above,
+            min(label) FILTER (WHERE NOT node.forward) AS below)""",
+    )
+
+
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """As ``connected_components``, for the sets of two or more nodes that all reach each other.
 
@@ -129,27 +146,13 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     graph = Iteration(edges)
-    graph.advance(edges.where("src <> dst").selectExpr("src", "dst").distinct())
+    n_edges = graph.advance(edges.where("src <> dst").selectExpr("src", "dst").distinct())
     found = [graph.state.selectExpr("src AS node", "src AS label").limit(0)]
     for attempt in count():
-        if not graph.advance(_without_dead_ends(graph.state)):
+        if not n_edges or not graph.advance(_without_dead_ends(graph.state)):
             return _named_by_least_member(stack(*found)).where("size > 1")
-        # The graph and its mirror image are searched together, as two separate halves of one graph.
-        halves = graph.state.selectExpr(
-            "stack(2, true, src, dst, false, dst, src) AS (forward, tail, head)"
-        ).selectExpr("struct(forward, tail AS id) AS src", "struct(forward, head AS id) AS dst")
-        seeds = derive(
-            halves.selectExpr("explode(array(src, dst)) AS node").distinct(),
-            label=_shuffled_label("node.id", attempt),
-        )
-        pairs = summarise(
-            propagate_least(seeds, halves),
-            ["node.id AS node"],
-            label="""struct(
-                min(label) FILTER (WHERE node.forward) AS above,
-                min(label) FILTER (WHERE NOT node.forward) AS below)""",
-        )
-        pairs = scratch.keep(pairs)
-        found.append(pairs.where("label.above = label.below").selectExpr("node", "label.above AS label"))
+        pairs = scratch.keep(_least_above_and_below(graph.state, attempt))
+        agreeing = pairs.where("label.above = label.below")
+        found.append(agreeing.selectExpr("node", "label.above AS label"))
         undecided = _both_ends(graph.state, pairs.where("label.above <> label.below"))
-        graph.advance(undecided.where("src_label = dst_label").selectExpr("src", "dst"))
+        n_edges = graph.advance(undecided.where("src_label = dst_label").selectExpr("src", "dst"))

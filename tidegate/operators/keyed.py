@@ -1,14 +1,17 @@
 """Joins and merges on keys, any one of which may hold a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.operators.frames import derive, stack, summarise
 
-# At eight bytes per hashed key, a batch of this size is cheap to broadcast.
-MAX_NARROWING_ROWS = 1_000_000
+
+def _with_hash(rows: DataFrame, key: Iterable[str], name: str) -> DataFrame:
+    # As text, equal keys hash alike even if one side holds an int and the other a bigint.
+    texts = ", ".join(f"CAST({column} AS string)" for column in key)
+    return rows.selectExpr("*", f"xxhash64({texts}) AS {name}")
 
 
 def lookup(
@@ -28,28 +31,11 @@ def lookup(
     """
     probes = on if isinstance(on, Mapping) else {column: column for column in on}
     renamed = {column: f"_key_{column}" for column in probes}
-
-    def hashed(values) -> str:
-        return f"xxhash64({', '.join(f'CAST({value} AS string)' for value in values)})"
-
-    equalities = [
-        f"{hashed(probes.values())} = {hashed(renamed.values())}",
-        *(f"{probe} = {renamed[column]}" for column, probe in probes.items()),
-    ]
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(equalities)), how)
-    return joined.drop(*renamed.values())
-
-
-def narrowed(table: DataFrame, key: str, batch_keys: DataFrame, n_batch_rows: int) -> DataFrame:
-    """Shed, ahead of any shuffle, the rows of ``table`` that a small batch cannot refer to.
-
-    ``batch_keys`` has one column, of the type of ``key``, and at most ``n_batch_rows`` rows. For a
-    large batch the table is returned whole, so this may only be used to save work.
-    """
-    if n_batch_rows > MAX_NARROWING_ROWS:
-        return table
-    hashes = F.broadcast(batch_keys.selectExpr("xxhash64(*) AS _wanted"))
-    return table.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    left = _with_hash(rows, probes.values(), "_probe_hash")
+    right = _with_hash(table, probes, "_hash").withColumnsRenamed(renamed)
+    equalities = [f"{probe} = {renamed[column]}" for column, probe in probes.items()]
+    joined = left.join(right, F.expr(" AND ".join(["_probe_hash = _hash", *equalities])), how)
+    return joined.drop("_probe_hash", "_hash", *renamed.values())
 
 
 def side_by_side(key: Sequence[str], *tables: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _score_archive(
     lookups: list[str],
     columns: tuple[str, ...],
 ) -> DataFrame:
-    """One family of feature ``columns`` for each archived withdrawal, reading only what it needs."""
+    """One family of feature ``columns`` for each archived withdrawal, from just its inputs."""
     tables = Tables(spark, data_dir)
     withdrawals = tables.withdrawals.selectExpr("id", *fields).distinct()
     rows = attach_lookups(withdrawals, build_lookups(tables, as_of, lookups))

@@ -12,7 +12,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and the location as a path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -34,6 +34,12 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path))
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes stored at or under a location."""
+    files, path = _resolve(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def file_sizes(spark: SparkSession, location: str, up_to: int) -> list[int]:
     """The sizes of the first ``up_to`` non-empty files at or under a location."""
     files, path = _resolve(spark, location)

@@ -1,12 +1,17 @@
-"""Replace, upsert and append on plain files, safe against a stop at any moment.
+"""Replace, append and upsert on plain files, safe against a stop at any moment.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` file
-there. Nothing is overwritten or removed, so a failed run leaves the earlier table readable and
-a running query never loses its files. A table has one writer at a time.
+Writes are numbered. Each goes to a new folder ``FIRST-LAST-ATTEMPT``, named for the writes whose
+rows it holds, and counts only once Spark has put its ``_SUCCESS`` file there. Nothing is
+overwritten or removed, so a failed run leaves the earlier table readable and a running query never
+loses its files. A table has one writer at a time.
 """
 
+from __future__ import annotations
+
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,28 +20,52 @@ from tidegate.operators.keyed import apply_changes, latest_per_key
 from tidegate.schemas import Schema
 from tidegate.sinks import folders
 
-_FULL, _PARTIAL = "full", "part"
-_WRITE_FOLDER = re.compile(rf"(\d{{10}})-({_FULL}|{_PARTIAL})")
+# How many folders a table that is read with every batch may pile up before some are merged.
+MAX_FOLDERS = 32
+
+_FOLDER_NAME = re.compile(r"(\d{10})-(\d{10})-\w+")
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "ignoreNullFields": "false",
+}
+
+
+class _Folder(NamedTuple):
+    """The rows of the writes ``first`` to ``last``. One that starts at 0 holds a whole table."""
+
+    first: int
+    last: int
+    path: str
 
 
 class _FolderTable:
-    """A table made of its latest full write and the partial writes after it."""
+    """What the three kinds of table share."""
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: Schema, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        file_format: str = "parquet",
+        max_folders: int | None = None,
     ) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.schema = schema
         self._stored = schema
         self._format = file_format
+        self._max_folders = max_folders
+
+    def last_write(self) -> int:
+        """The number of the latest finished write; 0 if there is none."""
+        return next((folder.last for folder in self._current()), 0)
 
     def exists(self) -> bool:
-        return bool(self.current_folders())
+        return self.last_write() > 0
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing was written yet."""
-        return self._scan(self.current_folders())
+        return self._combined(list(self._current()))
 
     def require(self) -> DataFrame:
         """As ``read``, for a table that another job keeps: a wrong location must not look empty."""
@@ -45,41 +74,67 @@ class _FolderTable:
         return self.read()
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        current = []
-        for name in reversed(self._folder_names()):
-            if folders.exists(self.spark, f"{self.location}/{name}/_SUCCESS"):
-                current.append(f"{self.location}/{name}")
-                if name.endswith(_FULL):
-                    break
-        return current[::-1]
+        """The folders that make up the table now, newest first."""
+        return [folder.path for folder in self._current()]
 
     def superseded_folders(self) -> list[str]:
         """Replaced and abandoned folders, which a retention policy may clear away."""
-        current = self.current_folders()
-        written = (f"{self.location}/{name}" for name in self._folder_names())
-        return sorted({path for path in written if current and path < current[-1]} - set(current))
-
-    def _folder_names(self) -> list[str]:
-        return list(filter(_WRITE_FOLDER.fullmatch, folders.children(self.spark, self.location)))
-
-    def _next_number(self) -> int:
-        names = self._folder_names()
-        return int(_WRITE_FOLDER.fullmatch(names[-1])[1]) + 1 if names else 1
-
-    def _write(self, rows: DataFrame, extent: str) -> DataFrame:
-        path = f"{self.location}/{self._next_number():010d}-{extent}"
-        options = {
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-            "ignoreNullFields": "false",
-        }
-        self._stored.conform(rows).write.save(path, self._format, **options)
-        return self._scan([path])
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        written, last_write = self._folders(), self.last_write()
+        older = {folder.path for folder in written if folder.last < last_write}
+        return sorted(older - set(self.current_folders()))
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder."""
+        self._merge(list(self._current()))
+
+    def _folders(self) -> list[_Folder]:
+        names = map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.location))
+        found = (_Folder(int(m[1]), int(m[2]), f"{self.location}/{m[0]}") for m in names if m)
+        return sorted(found, key=lambda folder: (-folder.last, folder.first))
+
+    def _current(self) -> Iterator[_Folder]:
+        covered_from = float("inf")
+        for folder in self._folders():
+            if folder.last < covered_from and folders.exists(self.spark, f"{folder.path}/_SUCCESS"):
+                covered_from = folder.first
+                yield folder
+
+    def _scan(self, parts: Sequence[_Folder]) -> DataFrame:
+        if not parts:
             return self._stored.empty(self.spark)
-        return self.spark.read.load(paths, self._format, self._stored.ddl)
+        return self.spark.read.load([part.path for part in parts], self._format, self._stored.ddl)
+
+    def _combined(self, parts: Sequence[_Folder]) -> DataFrame:
+        """The rows that a run of folders amounts to."""
+        return self._scan(parts)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        path = f"{self.location}/{first:010d}-{last:010d}-{uuid.uuid4().hex[:8]}"
+        self._stored.conform(rows).write.save(path, self._format, **_WRITE_OPTIONS)
+        return self._scan([_Folder(first, last, path)])
+
+    def _add(self, rows: DataFrame) -> DataFrame:
+        number = self.last_write() + 1
+        written = self._write(rows, number, number)
+        parts = list(self._current()) if self._max_folders else []
+        if parts and len(parts) > self._max_folders:
+            self._merge(self._newest_run(parts))
+        return written
+
+    def _newest_run(self, parts: Sequence[_Folder]) -> Sequence[_Folder]:
+        """The newer half of the folders, and each older one that is no larger than those after it.
+
+        A large folder is thus rewritten only once as much again has been added.
+        """
+        sizes = [folders.size(self.spark, part.path) for part in parts]
+        length = len(parts) // 2 + 1
+        while length < len(parts) and sizes[length] <= sum(sizes[:length]):
+            length += 1
+        return parts[:length]
+
+    def _merge(self, parts: Sequence[_Folder]) -> None:
+        if len(parts) > 1:
+            self._write(self._combined(parts), parts[-1].first, parts[0].last)
 
 
 class SnapshotTable(_FolderTable):
@@ -87,15 +142,18 @@ class SnapshotTable(_FolderTable):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new content and return them as stored."""
-        return self._write(rows, _FULL)
+        return self._write(rows, 0, self.last_write() + 1)
 
 
 class AppendTable(_FolderTable):
-    """A table whose rows, once written, never change."""
+    """A table whose rows, once written, never change.
+
+    Without ``max_folders`` each row stays in one file for good, so other tools can tail the folder.
+    """
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._write(rows, _PARTIAL)
+        return self._add(rows)
 
     def missing(self, rows: DataFrame, scope: str = "true") -> DataFrame:
         """The rows whose key is not stored yet.
@@ -104,20 +162,39 @@ class AppendTable(_FolderTable):
         scan of a long table skip the files that cannot hold any of them.
         """
         key = list(self.schema.key)
-        return rows.join(self.read().where(scope).select(*key), key, "left_anti")
+        return rows.join(self.read().where(scope).selectExpr(*key), key, "left_anti")
 
     def append_missing(self, rows: DataFrame, scope: str = "true") -> DataFrame:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
         return self.append(self.missing(rows, scope))
 
+    def follow(self, journal: Journal, convert: Callable[[DataFrame], DataFrame]) -> None:
+        """Add, converted, the journal's rows that this table has not had yet.
+
+        The table takes over the journal's write numbers, and so never has to be read for this.
+        """
+        had, available = self.last_write(), journal.last_write()
+        if had < available:
+            news = journal.read().where(f"_write > {had} AND _write <= {available}")
+            self._write(convert(news), had + 1, available)
+
+
+class Journal(AppendTable):
+    """An append table whose rows carry their write's number, so that others can ``follow`` it."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: Schema) -> None:
+        super().__init__(spark, location, schema.plus(_write="bigint"), max_folders=MAX_FOLDERS)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        return super().append(derive(rows, _write=str(self.last_write() + 1)))
+
 
 class KeyedTable(_FolderTable):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only its own rows; they are merged when the table is read, and folded into
-    a new full copy after ``compact_after`` upserts. The later upsert of a key wins, unless the
-    table has ``sequence`` columns (name to type): then the greatest sequence wins, whenever it
-    arrives, and deletions are remembered so that an older change cannot revive a key.
+    An upsert writes only its own rows, which take effect when the table is read. The later upsert
+    of a key wins, unless the table has ``sequence`` columns (name to type): then the greatest
+    sequence wins whenever it arrives, and an older change cannot revive a deleted key.
     """
 
     def __init__(
@@ -126,19 +203,14 @@ class KeyedTable(_FolderTable):
         location: str,
         schema: Schema,
         sequence: Mapping[str, str] | None = None,
-        compact_after: int = 32,
+        max_folders: int = MAX_FOLDERS,
     ) -> None:
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, max_folders=max_folders)
         self._sequence = dict(sequence or {})
-        self._compact_after = compact_after
         self._stored = schema.plus(**self._sequence, _deleted="boolean", _write="bigint")
 
     def read(self) -> DataFrame:
-        return self._visible(self._merged())
-
-    def preview(self, rows: DataFrame, deleted: str = "false") -> DataFrame:
-        """The table as it would be after ``upsert(rows, deleted)``."""
-        return self._visible(self._merged(self._stored.conform(self._stamp(rows, deleted))))
+        return self._visible(super().read())
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first content, older than any change."""
@@ -147,45 +219,40 @@ class KeyedTable(_FolderTable):
 
     def replace(self, rows: DataFrame, deleted: str = "false") -> None:
         """Start over from ``rows``, which are unique on the key."""
-        self._write(self._stamp(rows, deleted), _FULL)
+        self._write(self._stamp(rows, deleted), 0, self.last_write() + 1)
 
     def upsert(self, rows: DataFrame, deleted: str = "false") -> DataFrame:
         """Insert or replace ``rows``; those that meet the condition ``deleted`` remove their key.
 
-        Returns the inserted and replaced rows as stored.
+        ``rows`` are unique on the key. Returns the inserted and replaced ones as stored.
         """
-        written = self._write(self._stamp(rows, deleted), _PARTIAL)
-        if len(self.current_folders()) > self._compact_after:
-            self.compact()
-        return self._visible(written)
+        return self._visible(self._add(self._stamp(rows, deleted)))
+
+    def preview(self, rows: DataFrame, deleted: str = "false") -> DataFrame:
+        """The table as it would be after ``upsert(rows, deleted)``."""
+        changes = self._stored.conform(self._stamp(rows, deleted))
+        return self._visible(self._apply(super().read(), changes))
 
     def revise(self, before: DataFrame, after: DataFrame) -> None:
         """Swap the stored rows ``before`` for ``after`` in one write."""
-        key = list(self.schema.key)
-        vanished = before.select(*key).join(after, key, "left_anti")
-        changes = stack(derive(after, _gone="false"), derive(vanished, _gone="true"))
-        self.upsert(changes, deleted="_gone")
-
-    def compact(self) -> None:
-        """Fold all upserts into one full copy, which reads without a join."""
-        merged = self._merged()
-        self._write(merged if self._sequence else merged.where("NOT _deleted"), _FULL)
+        key = self.schema.key
+        both = stack(derive(after, _stays="true"), before.selectExpr(*key, "false AS _stays"))
+        self.upsert(latest_per_key(both, key, ["_stays"]), deleted="NOT _stays")
 
     def _stamp(self, rows: DataFrame, deleted: str) -> DataFrame:
-        return derive(rows, _deleted=deleted, _write=str(self._next_number()))
+        return derive(rows, _deleted=deleted, _write=str(self.last_write() + 1))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").selectExpr(*self.schema.names)
 
-    def _merged(self, pending: DataFrame | None = None) -> DataFrame:
-        paths = self.current_folders()
-        upserts = [path for path in paths if path.endswith(_PARTIAL)]
-        base = self._scan([path for path in paths if path.endswith(_FULL)])
-        if not upserts and pending is None:
-            return base
-        changes = self._scan(upserts)
-        if pending is not None:
-            changes = changes.unionByName(pending)
-        if len(upserts) + (pending is not None) > 1:
+    def _apply(self, current: DataFrame, changes: DataFrame) -> DataFrame:
+        return apply_changes(current, changes, self.schema.key, list(self._sequence))
+
+    def _combined(self, parts: Sequence[_Folder]) -> DataFrame:
+        oldest, newer = parts[-1:], parts[:-1]
+        if not newer:
+            return self._scan(oldest)
+        changes = self._scan(newer)
+        if len(newer) > 1:
             changes = latest_per_key(changes, self.schema.key, [*self._sequence, "_write"])
-        return apply_changes(base, changes, self.schema.key, list(self._sequence))
+        return self._apply(self._scan(oldest), changes)

@@ -12,11 +12,12 @@ from tidegate.decisions.resolution import DEADLINE, await_features
 from tidegate.features.definitions import RAPID_CYCLING_MS
 from tidegate.ingest.requests import accepted_requests, request_intake
 from tidegate.investigations import sequences
-from tidegate.operators.frames import stack, summarise
-from tidegate.operators.keyed import lookup
+from tidegate.jobs.batches import Batch
+from tidegate.operators.frames import derive, stack, summarise
+from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.schemas import Schema
 from tidegate.sinks.folders import Scratch
-from tidegate.sinks.tables import AppendTable, KeyedTable
+from tidegate.sinks.tables import MAX_FOLDERS, AppendTable, KeyedTable
 from tidegate.sources.streams import first_deliveries
 from tidegate.streaming.runner import StreamOptions, input_stream, start
 
@@ -63,7 +64,10 @@ FEATURE_MATCHES = Schema.of(
 _TRANSFERS = Schema.of(
     user_code="bigint", ts="bigint", is_out="boolean", id="bigint", amount="double"
 )
-_POSITIONS = Schema.of(user_code="bigint", ts="bigint", id="bigint", lat="double", lon="double")
+_POSITIONS = Schema.of(
+    "user_code", user_code="bigint", ts="bigint", id="bigint", lat="double", lon="double"
+)
+_JOURNEYS = _POSITIONS.plus(origin="struct<ts:bigint,id:bigint,lat:double,lon:double>")
 _STRUCTURING_DAYS = Schema.of("user_code", "day", day="bigint", **STRUCTURING_EPISODES.columns)
 # Requests have an event_id and their deadline as ts; feature rows have neither.
 _ARRIVALS = Schema.of(
@@ -71,6 +75,11 @@ _ARRIVALS = Schema.of(
 )
 
 
+def _history(spark: SparkSession, location: str, schema: Schema) -> AppendTable:
+    """A table of past rows. A replayed batch may add copies, which the detectors count once."""
+    return AppendTable(spark, location, schema, max_folders=MAX_FOLDERS)
+
+
 def _of_touched_users(rows: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of users with new arrivals, each with ``since``, its user's earliest new ``ts``."""
     touched = summarise(arrived, ["user_code"], since="min(ts)")
@@ -93,7 +102,7 @@ def start_rapid_cycling_stream(
 ) -> StreamingQuery:
     """Keep the withdrawals that closely follow a deposit in a ``RAPID_CYCLES`` table."""
     findings = KeyedTable(spark, table_location, RAPID_CYCLES)
-    history = AppendTable(spark, f"{table_location}/transfers", _TRANSFERS)
+    history = _history(spark, f"{table_location}/transfers", _TRANSFERS)
 
     def handle(batch: DataFrame) -> None:
         arrived = history.append(batch)
@@ -130,14 +139,29 @@ def start_impossible_travel_stream(
     A late login that falls between two others can undo a finding, which is then removed.
     """
     findings = KeyedTable(spark, table_location, IMPOSSIBLE_JOURNEYS)
-    history = AppendTable(spark, f"{table_location}/positions", _POSITIONS)
-
-    def handle(batch: DataFrame) -> None:
-        arrived = history.append(batch)
-        with Scratch(spark) as scratch:
-            rows = scratch.keep(_from_last_before(_of_touched_users(history.read(), arrived)))
-            in_doubt = _of_touched_users(findings.read(), arrived).where("ts >= since")
-            findings.revise(in_doubt, sequences.impossible_journeys(rows))
+    history = _history(spark, f"{table_location}/journeys", _JOURNEYS)
+    whereabouts = KeyedTable(spark, f"{table_location}/last_positions", _POSITIONS)
+
+    def handle(logins: DataFrame) -> None:
+        with Batch(logins, earliest="min(ts)") as batch, Scratch(spark) as scratch:
+            if not batch.size:
+                return
+            recent = history.read().where(f"ts >= {batch.measured['earliest']}")
+            later = _of_touched_users(recent, batch.rows).where("ts >= since")
+            # The login before a new one is either the user's last position or the origin of a
+            # later journey, so old history is never read.
+            context = stack(
+                batch.rows,
+                later,
+                later.selectExpr("user_code", "origin.*"),
+                _of_touched_users(whereabouts.read(), batch.rows),
+            )
+            redone = _of_touched_users(sequences.journeys(context), batch.rows).where("ts >= since")
+            redone = scratch.keep(redone)
+            in_doubt = _of_touched_users(findings.read(), batch.rows).where("ts >= since")
+            findings.revise(in_doubt, sequences.impossible_journeys(redone))
+            history.append(redone)
+            whereabouts.upsert(latest_per_key(redone, ["user_code"], ["ts", "id"]))
 
     logins = input_stream(spark, input_location, "logins", options)
     return start(sequences.located_logins(logins), handle, checkpoint_location, options)
@@ -181,7 +205,7 @@ def start_await_features_stream(
     written in time shows up later.
     """
     matches = KeyedTable(spark, table_location, FEATURE_MATCHES)
-    history = AppendTable(spark, f"{table_location}/arrivals", _ARRIVALS)
+    history = _history(spark, f"{table_location}/arrivals", _ARRIVALS)
 
     def handle(batch: DataFrame) -> None:
         arrived = history.append(batch)
@@ -193,8 +217,8 @@ def start_await_features_stream(
         )
         with Scratch(spark) as scratch:
             rows = scratch.keep(stack(waiting, asked_for, _from_last_before(written)).distinct())
-            requests = rows.where("event_id IS NOT NULL").selectExpr("*", "arrived_at received_at")
-            features = rows.where("event_id IS NULL").selectExpr("*", "arrived_at update_time")
+            rows = derive(rows, received_at="arrived_at", update_time="arrived_at")
+            requests, features = rows.where("event_id IS NOT NULL"), rows.where("event_id IS NULL")
             matches.upsert(await_features(requests, features))
 
     events = input_stream(spark, input_location, "trigger_events", options)

@@ -40,7 +40,11 @@ def start(
     checkpoint_location: str,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Hand every batch of new or changed rows to ``handle``."""
+    """Hand every batch of new or changed rows to ``handle``.
+
+    Spark turns adaptive execution, and with it the splitting of skewed joins, off for the batches
+    of a stateful stream. Such a handler stores its batch first and joins what it reads back.
+    """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         handle(batch)

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import RefreshOptions
-from tidegate.jobs.decisions import DecisionOutputs, decide_events
-from tidegate.jobs.enrichment import refresh_addresses
-from tidegate.jobs.features import checked_lookups, upsert_features
+from tidegate.jobs.decisions import DecisionOutputs, decide_events, event_batch
+from tidegate.jobs.enrichment import address_batch, refresh_addresses
+from tidegate.jobs.features import change_batch, stored_lookups, upsert_features
 from tidegate.jobs.stores import check_table, feature_table, open_inputs
 from tidegate.sources.tables import Tables
 from tidegate.streaming.runner import StreamOptions, input_stream, start
@@ -40,7 +40,8 @@ def start_enrichment_stream(
 
     def handle(events: DataFrame) -> None:
         replies = open_inputs(spark, input_location, replies=replies_location).service_replies
-        refresh_addresses(events, replies, table, as_of or datetime.now(UTC), refresh)
+        with address_batch(events) as batch:
+            refresh_addresses(batch, replies, table, as_of or datetime.now(UTC), refresh)
 
     events = input_stream(spark, input_location, "trigger_events", options)
     return start(events, handle, checkpoint_location, options)
@@ -70,11 +71,12 @@ def start_feature_stream(
     table = feature_table(spark, table_location)
     table.seed(Tables(spark, input_location).stored_features)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(arrived: DataFrame) -> None:
         now = as_of or datetime.now(UTC)
         tables = open_inputs(spark, input_location, checks=checks_location)
-        lookups = checked_lookups(tables, now, lookups_location)
-        upsert_features(batch, lookups, table, now, apply_deletes, normalize_chain)
+        stored = stored_lookups(spark, lookups_location) if lookups_location else None
+        with change_batch(arrived, apply_deletes) as batch:
+            upsert_features(batch, tables, table, now, stored, normalize_chain)
 
     if messages is None:
         messages = input_stream(spark, input_location, "withdraw_cdc", options)
@@ -120,7 +122,9 @@ def start_decision_stream(
         earlier, rules = rules, _reload_rules(tables, rules)
         if rules != earlier:
             outputs.broken_rules.replace(rules.broken_report(spark))
-        decide_events(events, tables, rules, outputs, review_configured)
+        replies = tables.service_replies if review_configured else None
+        with event_batch(events) as batch:
+            decide_events(batch, tables.stored_features, rules, replies, outputs)
 
     events = input_stream(spark, input_location, "trigger_events", options)
     return start(events, handle, checkpoint_location, options)
