@@ -1,12 +1,15 @@
 """Graph algorithms on random graphs and on shapes that take many passes."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.graph_model import adjacency, distances, memberships, mutual_groups
 from tests.support.rows import assert_same, frame
 from tidegate.operators.graph import (
+    EdgeRule,
+    Iteration,
     connected_components,
     propagate_least,
     strongly_connected_components,
@@ -24,12 +27,15 @@ def random_edges(n_nodes, n_edges):
     return [(draw(-5, n_nodes), draw(-5, n_nodes)) for _ in range(n_edges)]
 
 
-def test_least_labels_travel_any_distance(spark):
-    edges = [(n, n + 1) for n in range(23)] + [(3, 3), (9, 2), (4, 8), (4, 8), (50, 0)]
-    seeds = frame(spark, "node bigint, label int", [(0, 0), (99, 0)])
-    found = propagate_least(seeds, edge_frame(spark, edges), "label + 1")
-    expected = distances(0, adjacency(edges)) | {99: 0}
+def test_least_labels_travel_a_long_chain_in_few_passes(spark):
+    edges = [(n, n + 1) for n in range(1500)] + [(3, 3), (9, 2), (4, 8), (4, 8), (-50, 0)]
+    seeds = frame(spark, "node bigint, label int", [(0, 0), (-99, 0)])
+    steps = edge_frame(spark, edges).selectExpr("*", "1 AS step")
+    with patch.object(Iteration, "advance", autospec=True, side_effect=Iteration.advance) as writes:
+        found = propagate_least(seeds, steps, EdgeRule("label + step", "first + second"))
+    expected = distances(0, adjacency(edges)) | {-99: 0}
     assert_same(found, [dict(node=node, label=hops) for node, hops in expected.items()])
+    assert writes.call_count < 20
 
 
 def test_connected_components_of_a_long_chain_a_star_and_noise(spark):
@@ -40,7 +46,7 @@ def test_connected_components_of_a_long_chain_a_star_and_noise(spark):
 
 
 def test_strong_components_tell_chained_cycles_apart(spark):
-    edges = random_edges(40, 70)
+    edges = random_edges(40, 70) + [(1000 + n, 1000 + (n + 1) % 100) for n in range(100)]
     for n in range(100, 112, 3):
         edges += [(n, n + 1), (n + 1, n + 2), (n + 2, n), (n, n + 3)]
     found = strongly_connected_components(edge_frame(spark, edges))

@@ -90,6 +90,8 @@ def test_odd_events_get_the_right_request(spark):
         ({"body": {}}, missing),
         ({"body": {"user_code": 7}}, failed),
         ({"body": "0"}, failed),
+        ({"body": "e30", "isBase64Encoded": True}, failed),
+        ({"body": "e3\n0=", "isBase64Encoded": True}, missing),
         ({"body": "A", "isBase64Encoded": "no"}, failed),
         ({"body": encoded(b"user_code=7\xff"), "isBase64Encoded": 1}, ("OK", "7", None)),
         ({"body": "user_code=&user%5Fcode=a+%C3%A9&id=1=%&id=2"}, ("OK", "a é", "1=%")),

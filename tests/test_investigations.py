@@ -9,10 +9,11 @@ import pytest
 
 from tests.support.graph_model import adjacency, distances, memberships, mutual_groups
 from tests.support.rows import assert_same, frame, rows_of
+from tidegate.investigations.flows import layering_trace
 from tidegate.investigations.funding import match_deposits
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tidegate.plans import DEFAULT_AS_OF, investigations
-from tidegate.schemas import DEPOSITS, WITHDRAWALS
+from tidegate.schemas import ADDRESS_CHECKS, DEPOSITS, WITHDRAWALS
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,18 @@ def test_layering_trace(spark, data, flows, sanctioned):
     assert_same(investigations.layering_trace(spark, data.path), expected)
 
 
+def test_layering_follows_a_long_trail_until_time_runs_backwards(spark):
+    times = [n if n < 90 else n - 50 for n in range(120)]
+    trail = [(n // 2, f"wallet {(n + 1) // 2}", time, n % 2 == 1) for n, time in enumerate(times)]
+    moves = frame(spark, "user_code bigint, address string, ts bigint, is_out boolean", trail)
+    checks = frame(spark, ADDRESS_CHECKS, [("wallet 0", "BTC", "SANCTIONS", "CHECKED", True)])
+    expected = [
+        dict(node_columns(address if is_out else user), exposed_ms=time)
+        for user, address, time, is_out in trail[:90]
+    ]
+    assert_same(layering_trace(moves, checks), expected)
+
+
 def test_circular_groups(spark, data, flows):
     groups = mutual_groups([move[:2] for move in without_services(flows)])
     users = {

@@ -73,8 +73,9 @@ def as_integer(value: str) -> str:
 
 def base64_text(value: str, *, repair: bool = False) -> str:
     """Base64 of UTF-8 as text, else null. ``repair`` drops invalid UTF-8 bytes instead."""
+    is_padded = rf"(length({value}) - regexp_count({value}, r'\s')) % 4 = 0"
     # A failed decoding costs an exception, so JSON, the usual alternative, is not even tried.
-    candidate = f"IF(startswith({value}, '{{'), NULL, {value})"
+    candidate = f"CASE WHEN NOT startswith({value}, '{{') AND {is_padded} THEN {value} END"
     decoded = f"CAST(try_to_binary({candidate}, 'base64') AS string)"
     valid = f"try_validate_utf8({decoded})"
     if repair:

@@ -13,12 +13,13 @@ from tidegate.investigations.links import private_groups, public_keys
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.graph import (
     HOPS_PER_PASS,
+    EdgeRule,
     Iteration,
     propagate_least,
     strongly_connected_components,
 )
 from tidegate.operators.keyed import lookup
-from tidegate.sinks.folders import materialize
+from tidegate.sinks.folders import Scratch, materialize
 
 TAINTED_PRIOR = 1.0
 CLEAN_PRIOR = 0.01
@@ -56,8 +57,12 @@ def sanctions_hop_distance(moves: DataFrame, checks: DataFrame) -> DataFrame:
     """The fewest deposits between a sanctioned address and each user it reaches, and which one."""
     direct = lookup(moves.where("NOT is_out"), _sanctioned(checks), ["address"], "left_semi")
     seeds = summarise(direct, ["user_code AS node"], label=record(hops=1, origin="min(address)"))
-    one_further = record(hops="label.hops + 1", origin="label.origin")
-    return propagate_least(seeds, _user_to_user(moves), one_further).selectExpr(
+    counting = EdgeRule(
+        offer=record(hops="label.hops + step", origin="label.origin"),
+        # A shortcut that runs in a circle would otherwise grow until its count overflows.
+        chained=f"CASE WHEN first + second < {2**29} THEN first + second END",
+    )
+    return propagate_least(seeds, derive(_user_to_user(moves), step="1"), counting).selectExpr(
         "node AS user_code", "label.hops AS hops", "label.origin AS origin_address"
     )
 
@@ -73,9 +78,16 @@ def layering_trace(moves: DataFrame, checks: DataFrame) -> DataFrame:
     seeds = summarise(direct, [f"{user} AS node"], label="min(ts)")
     closed = stack(public_keys(dated, ["address"]), sanctioned)
     edges = lookup(dated, closed, ["address"], "left_anti").selectExpr(
-        f"IF(is_out, {user}, {wallet}) AS src", f"IF(is_out, {wallet}, {user}) AS dst", "ts"
+        f"IF(is_out, {user}, {wallet}) AS src",
+        f"IF(is_out, {wallet}, {user}) AS dst",
+        f"{record(departs='ts', arrives='ts')} AS step",
+    )
+    forward_in_time = EdgeRule(
+        offer="CASE WHEN label <= step.departs THEN step.arrives END",
+        chained="""CASE WHEN first.arrives <= second.departs
+            THEN struct(first.departs, second.arrives) END""",
     )
-    return propagate_least(seeds, edges, "CASE WHEN ts >= label THEN ts END").selectExpr(
+    return propagate_least(seeds, edges, forward_in_time).selectExpr(
         "IF(node.is_user, 'USER', 'ADDRESS') AS node_type",
         "node.name AS node",
         "label AS exposed_ms",
@@ -88,6 +100,55 @@ def circular_groups(moves: DataFrame) -> DataFrame:
     return groups.selectExpr("node AS user_code", "component AS group_id", "size AS group_size")
 
 
+def _user_equations(ties: DataFrame) -> DataFrame:
+    """Each user's score as ``base + gain *`` the summed scores of their shared addresses.
+
+    An address with a single user only echoes that user's score, so it is solved for here, and the
+    many such addresses stay out of the loop.
+    """
+    own, borrowed = f"{1 - NEIGHBOUR_WEIGHT}D", f"{NEIGHBOUR_WEIGHT}D"
+    users = summarise(
+        ties,
+        ["user_code", "user_prior"],
+        degree="count(*)",
+        echo=f"{borrowed} * {borrowed} * avg(int(NOT is_shared))",
+        lone_priors="avg(IF(is_shared, 0D, address_prior))",
+    )
+    return users.selectExpr(
+        "user_code",
+        "degree",
+        f"{own} * (user_prior + {borrowed} * lone_priors) / (1 - echo) AS base",
+        f"{borrowed} / degree / (1 - echo) AS gain",
+    )
+
+
+def _address_scores(ties: DataFrame, users: DataFrame) -> DataFrame:
+    return summarise(
+        lookup(ties, users.selectExpr("user_code", "score"), ["user_code"], "inner"),
+        ["address", "address_prior"],
+        degree="count(*)",
+        score=f"{1 - NEIGHBOUR_WEIGHT}D * address_prior + {NEIGHBOUR_WEIGHT}D * avg(score)",
+    )
+
+
+def _user_scores(ties: DataFrame, tolerance: float) -> DataFrame:
+    """Update addresses and users in turn. Each turn shrinks every error by ``NEIGHBOUR_WEIGHT``."""
+    loop = Iteration()
+    users = summarise(ties, ["user_code"], score=f"{CLEAN_PRIOR}D")
+    n_sweeps = math.ceil(math.log(tolerance, NEIGHBOUR_WEIGHT**2))
+    for sweep in range(1, n_sweeps + 1):
+        addresses = _address_scores(ties, users).selectExpr("address", "score")
+        users = summarise(
+            lookup(ties, addresses, ["address"], "inner"),
+            ["user_code"],
+            score="max(base) + max(gain) * sum(score)",
+        )
+        if sweep % HOPS_PER_PASS == 0 or sweep == n_sweeps:
+            loop.advance(users)
+            users = loop.state
+    return users
+
+
 def risk_propagation(
     moves: DataFrame,
     checks: DataFrame,
@@ -97,35 +158,29 @@ def risk_propagation(
 ) -> DataFrame:
     """Score every user and address as a blend of its own prior and its neighbours' mean score.
 
-    Sanctioned addresses and denied users start high. Users and addresses are updated in turn; each
-    turn shrinks every error by ``NEIGHBOUR_WEIGHT``, which fixes the turns for ``tolerance``.
+    Sanctioned addresses and denied users have a high prior. No score is off by over ``tolerance``.
     """
     denied = listed_users(list_flags(control_lists, "USER_CODE", as_of))
+    addresses = summarise(moves, ["address"], is_shared="min(user_code) < max(user_code)")
+    addresses = addresses.join(_sanctioned(checks), "address", "left")
     ties = moves.selectExpr("user_code", "address").distinct()
-    ties = lookup(lookup(ties, _sanctioned(checks), ["address"]), denied, ["user_code"])
-    ties = materialize(ties.selectExpr("user_code", "address", "user_blacklisted", "is_sanctioned"))
-
-    def update(node: str, tainted: str, neighbours: DataFrame, neighbour: str) -> DataFrame:
-        prior = f"IF({tainted}, {TAINTED_PRIOR}D, {CLEAN_PRIOR}D)"
-        return summarise(
-            lookup(ties, neighbours.selectExpr(neighbour, "score"), [neighbour], "inner"),
-            [node, tainted],
-            degree="count(*)",
-            score=f"{1 - NEIGHBOUR_WEIGHT}D * {prior} + {NEIGHBOUR_WEIGHT}D * avg(score)",
+    ties = materialize(
+        lookup(lookup(ties, addresses, ["address"]), denied, ["user_code"]).selectExpr(
+            "user_code",
+            "address",
+            "is_shared",
+            f"IF(user_blacklisted, {TAINTED_PRIOR}D, {CLEAN_PRIOR}D) AS user_prior",
+            f"IF(is_sanctioned, {TAINTED_PRIOR}D, {CLEAN_PRIOR}D) AS address_prior",
         )
-
-    def addresses_from(users: DataFrame) -> DataFrame:
-        return update("address", "is_sanctioned", users, "user_code")
-
-    loop = Iteration(summarise(ties, ["user_code"], score=f"{CLEAN_PRIOR}D"))
-    sweeps = math.ceil(math.log(tolerance, NEIGHBOUR_WEIGHT**2))
-    for done in range(0, sweeps, HOPS_PER_PASS):
-        users = loop.state
-        for _ in range(min(HOPS_PER_PASS, sweeps - done)):
-            users = update("user_code", "user_blacklisted", addresses_from(users), "address")
-        loop.advance(users)
+    )
+    equations = _user_equations(ties)
+    with Scratch(moves.sparkSession) as scratch:
+        shared = scratch.keep(lookup(ties.where("is_shared"), equations, ["user_code"]))
+        solved = _user_scores(shared, tolerance)
+    users = derive(equations.join(solved, "user_code", "left"), score="coalesce(score, base)")
     nodes = stack(
-        derive(loop.state, node_type="'USER'", node="CAST(user_code AS string)"),
-        derive(addresses_from(loop.state), node_type="'ADDRESS'", node="address"),
+        derive(users, node_type="'USER'", node="CAST(user_code AS string)"),
+        derive(_address_scores(ties, users), node_type="'ADDRESS'", node="address"),
     )
-    return nodes.selectExpr("node_type", "node", "degree", "score")
+    within_priors = f"least(greatest(score, {CLEAN_PRIOR}D), {TAINTED_PRIOR}D)"
+    return nodes.selectExpr("node_type", "node", "degree", f"{within_priors} AS score")

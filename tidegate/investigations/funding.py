@@ -15,6 +15,7 @@ from tidegate.sinks.folders import materialize
 
 
 def _ledger(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
+    """The dated entries whose value is a positive number of cents that fits 64 bits."""
     entries = stack(
         deposits.selectExpr("user_code", "ts", "false AS is_out", "id", "amount AS dollars"),
         withdrawals.selectExpr(

@@ -5,23 +5,43 @@ the state is then written to shared scratch space, so a lost executor costs one
 """
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tidegate.operators.frames import derive, stack, summarise
-from tidegate.operators.keyed import lookup
+from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.sinks.folders import Scratch
 
 HOPS_PER_PASS = 5
+# Most searches end within this many passes. Only a deeper one pays for shortcuts.
+PASSES_BEFORE_SHORTCUTS = 2
+
+
+class EdgeRule(NamedTuple):
+    """How labels travel over edges, each of which has a value ``step``.
+
+    ``offer`` is what an edge makes of its source's ``label``, or null if it passes nothing on. It
+    must be no less than the label, and never fall as that rises. ``chained`` is the step of the
+    edges ``first`` and ``second`` taken in a row, or null if they cannot be.
+    """
+
+    offer: str = "label"
+    chained: str = "first"
 
 
 class Iteration:
-    """The state of a loop, of which only the latest version stays in scratch space."""
+    """The ``state`` of a loop, of which only the latest version stays in scratch space."""
+
+    state: DataFrame
 
-    def __init__(self, state: DataFrame) -> None:
-        self.state = state
+    def __init__(self) -> None:
         self._scratch: Scratch | None = None
 
+    def discard(self) -> None:
+        if self._scratch is not None:
+            self._scratch.discard()
+
     def advance(self, state: DataFrame, remaining: str = "count(*)") -> int:
         """Store the next state and return the aggregate ``remaining`` over it."""
         earlier, self._scratch = self._scratch, Scratch(state.sparkSession)
@@ -32,8 +52,10 @@ class Iteration:
 
 
 def _with_loops(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add an edge from each node to itself. It carries the node's own label through a hop, so
-    that a hop reads the state once and a pass of many hops stays a straight line of stages."""
+    """Add an edge from each node to itself, which carries the node's own label through a hop.
+
+    A hop then reads the state once, and a pass of many hops stays a straight line of stages.
+    """
     ends = stack(edges.selectExpr("dst"), nodes.selectExpr("node AS dst")).distinct()
     return stack(derive(edges, is_loop="false"), derive(ends, src="dst", is_loop="true"))
 
@@ -53,20 +75,38 @@ def _one_pass(state: DataFrame, links: DataFrame, offer: str) -> DataFrame:
     return state
 
 
-def propagate_least(seeds: DataFrame, edges: DataFrame, offer: str = "label") -> DataFrame:
+def _doubled(shortcuts: DataFrame, rule: EdgeRule) -> DataFrame:
+    """Extend each node's one incoming shortcut backwards by that of its source."""
+    before = shortcuts.selectExpr("src AS start", "dst AS middle", "step AS first")
+    after = shortcuts.selectExpr("src AS middle", "dst", "step AS second")
+    paths = lookup(after, before, ["middle"], "inner")
+    return paths.selectExpr("start AS src", "dst", f"{rule.chained} AS step").dropna()
+
+
+def propagate_least(seeds: DataFrame, edges: DataFrame, rule: EdgeRule = EdgeRule()) -> DataFrame:
     """The least ``label`` that reaches each ``node`` from the ``(node, label)`` seeds.
 
-    ``offer`` is what an edge makes of its source's ``label``, or null if it passes nothing on. It
-    may use the edge's columns, and must be no less than the label and never fall as that rises.
+    In a deep search each node also gets one shortcut from far upstream, which grows fourfold with
+    every pass, so a long chain takes logarithmically many passes. A shortcut stands for a real
+    path, and therefore never changes the result.
     """
-    scratch = Scratch(edges.sparkSession)
-    loop = Iteration(seeds)
-    improving = loop.advance(derive(seeds, improved="true"))
-    links = scratch.keep(_with_loops(edges, loop.state))
-    while improving:
-        improving = loop.advance(_one_pass(loop.state, links, offer), "count_if(improved)")
-    scratch.discard()
-    return loop.state.drop("improved")
+    labels, growing = Iteration(), Iteration()
+    labels.advance(derive(seeds, improved="true"))
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.keep(_with_loops(edges, labels.state))
+        any_order = ["xxhash64(src, dst)", "step"]
+        shortcuts = latest_per_key(links.where("NOT is_loop"), ["dst"], any_order)
+        for n_passes in count():
+            state, ways = labels.state, links
+            if n_passes >= PASSES_BEFORE_SHORTCUTS:
+                growing.advance(_doubled(_doubled(shortcuts, rule), rule))
+                shortcuts = growing.state
+                state = derive(state, improved="true")
+                ways = stack(links, derive(shortcuts, is_loop="false"))
+            if not labels.advance(_one_pass(state, ways, rule.offer), "count_if(improved)"):
+                break
+    growing.discard()
+    return labels.state.drop("improved")
 
 
 def _shuffled_label(node: str, attempt: int) -> str:
@@ -98,7 +138,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return pairs.where(f"{left} <> {right}").selectExpr(both_ways).distinct()
 
     scratch = Scratch(edges.sparkSession)
-    graph = Iteration(edges)
+    graph = Iteration()
     graph.advance(undirected(edges, "src", "dst"))
     members = None
     for attempt in count():
@@ -129,7 +169,7 @@ def _least_above_and_below(edges: DataFrame, attempt: int) -> DataFrame:
     nodes = halves.selectExpr("explode(array(src, dst)) AS node").distinct()
     seeds = derive(nodes, label=_shuffled_label("node.id", attempt))
     return summarise(
-        propagate_least(seeds, halves),
+        propagate_least(seeds, derive(halves, step="true")),
         ["node.id AS node"],
         label="""struct(
             min(label) FILTER (WHERE node.forward) AS above,
@@ -145,7 +185,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     ends learned the same unequal pair, since only those can still lie on a cycle.
     """
     scratch = Scratch(edges.sparkSession)
-    graph = Iteration(edges)
+    graph = Iteration()
     n_edges = graph.advance(edges.where("src <> dst").selectExpr("src", "dst").distinct())
     found = [graph.state.selectExpr("src AS node", "src AS label").limit(0)]
     for attempt in count():

@@ -10,6 +10,7 @@ and those of hot keys a second time for the aggregates of their slices.
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -21,9 +22,11 @@ from tidegate.functions.literals import record, text
 from tidegate.operators.aggregates import Aggregate
 from tidegate.operators.frames import aliased, derive, summarise
 
-# A key is cut once it exceeds both this many rows and an even share of the shuffle partitions.
+# A key is cut once it exceeds both this many rows and an eighth of an average shuffle partition.
+# Slices are that much smaller than partitions because several can hash into the same one.
 MIN_SLICE_ROWS_SETTING = "spark.tidegate.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
+SLICES_PER_PARTITION = 8
 
 # Together these bound the sample to about half a million rows, whatever the size of the input.
 MAX_CUTS = 16_384
@@ -45,9 +48,10 @@ class _Cuts:
 def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     settings = rows.sparkSession.conf
     n_rows = rows.count()
-    n_slices = min(int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    n_slices = min(n_partitions * SLICES_PER_PARTITION, MAX_CUTS)
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, -(-n_rows // n_slices))
+    slice_rows = max(min_rows, math.ceil(n_rows / n_slices))
     if n_rows <= slice_rows:
         return None
 
