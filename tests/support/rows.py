@@ -25,6 +25,10 @@ def rows_of(result) -> list[dict]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def by(key, result) -> dict:
     """Rows by the value of one column, which must be unique."""
     rows = rows_of(result)

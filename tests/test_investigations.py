@@ -3,17 +3,21 @@
 import heapq
 import math
 from collections import defaultdict, deque
+from itertools import combinations
 from statistics import fmean
 
 import pytest
 
 from tests.support.graph_model import adjacency, distances, memberships, mutual_groups
 from tests.support.rows import assert_same, frame, rows_of
+from tidegate.clock import HOUR_MS
 from tidegate.investigations.flows import layering_trace
 from tidegate.investigations.funding import match_deposits
+from tidegate.investigations.links import linked_pairs
+from tidegate.investigations.sequences import takeover_sequences
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tidegate.plans import DEFAULT_AS_OF, investigations
-from tidegate.schemas import ADDRESS_CHECKS, DEPOSITS, WITHDRAWALS
+from tidegate.schemas import ADDRESS_CHECKS, DEPOSITS, LOGINS, WITHDRAWALS
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +110,22 @@ def test_account_rings(spark, data):
     assert_same(investigations.account_rings(spark, data.path), expected)
 
 
+def test_an_identifier_links_twenty_users_but_not_twenty_one(spark):
+    shared = {"private": range(20), "public": range(100, 121), "": range(200, 202)}
+    logins = [dict(user_code=user, ip=ip) for ip, users in shared.items() for user in users]
+    pairs = linked_pairs(frame(spark, LOGINS, logins * 2), frame(spark, WITHDRAWALS, []))
+    assert sorted(pairs.collect()) == [(a, b, 0, 1, 0) for a, b in combinations(range(20), 2)]
+
+
+def test_a_takeover_lasts_exactly_an_hour_from_a_second_device(spark):
+    logins = [(1, 7, -10, None, "own"), (2, 7, 0, None, "strange"), (3, 7, 5, None, "own")]
+    times = [-1, 0, HOUR_MS, HOUR_MS + 1]
+    payments = [dict(id=time, user_code=7, create_at=time, address=str(time)) for time in times]
+    payments.append(dict(id=1, user_code=7, create_at=1, address="-1"))
+    found = takeover_sequences(frame(spark, WITHDRAWALS, payments), frame(spark, LOGINS, logins))
+    assert sorted(found.select("gap_ms", "login_id").collect()) == [(0, 2), (HOUR_MS, 2)]
+
+
 def test_risk_propagation(spark, data, flows, sanctioned):
     denied = {
         row["entity_value"]

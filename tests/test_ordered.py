@@ -5,7 +5,7 @@ import statistics
 
 import pytest
 
-from tests.support.rows import assert_same, by, frame
+from tests.support.rows import assert_same, by, frame, plan_of
 from tidegate.operators.aggregates import Greatest, Least, Moments, Total
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
 from tidegate.operators.temporal import as_of, trailing, trailing_distinct
@@ -139,3 +139,11 @@ def test_a_hot_key_is_spread_over_tasks_even_within_one_instant(spark, configure
     tasks = scanned.selectExpr("n", "spark_partition_id() AS task").toPandas()
     assert tasks.n.max() == 10_000
     assert tasks.task.value_counts().max() < 3_000
+
+
+def test_a_pile_of_copies_is_reduced_before_it_is_shuffled(spark, configure):
+    configure({MIN_SLICE_ROWS_SETTING: "100"})
+    rows = spark.range(3_000).selectExpr("IF(id % 3 = 0, -1, id) AS id", "0 AS key")
+    scanned = OrderedRows.of(rows, ["key"], ["id"]).distinct().scan(through={"n": Total("1")}).rows
+    assert "REPARTITION" not in plan_of(scanned)
+    assert sorted(row.n for row in scanned.collect()) == list(range(1, 2_002))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support.rows import plan_of
 from tidegate.features import dimensions
 from tidegate.ingest.changes import decode_changes
 from tidegate.jobs import batches
@@ -17,10 +18,6 @@ from tidegate.sources.tables import Tables
 from tidegate.streaming.runner import StreamOptions, input_stream, start
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_joined_to_a_fresh_aggregate(spark, configure, how):
     configure(

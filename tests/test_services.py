@@ -8,17 +8,21 @@ import urllib.error
 import urllib.parse
 from collections import Counter
 from io import BytesIO
+from types import SimpleNamespace
 
 from tests.support import enrichment_model
 from tests.support.rows import by, frame, rows_of
 from tidegate.decisions.records import ALERTS
+from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs import services
+from tidegate.jobs.decisions import DecisionOutputs
 from tidegate.jobs.enrichment import run_enrichment
-from tidegate.jobs.stores import reply_log
+from tidegate.jobs.stores import check_table, reply_log
 from tidegate.plans import DEFAULT_AS_OF, decisions, enrichment
 from tidegate.sinks.tables import AppendTable
 from tidegate.sources.http import Endpoint
 from tidegate.sources.tables import Tables
+from tidegate.streaming import scoring
 
 TOKEN = "made-up-token"
 
@@ -52,7 +56,7 @@ def test_looked_up_replies_feed_the_refresh(spark, tiny, tmp_path):
 
     tables = Tables(spark, tiny.path)
     replies = services.look_up_addresses(
-        tables.trigger_events,
+        trigger_rows(tables.trigger_events),
         tables.address_checks,
         DEFAULT_AS_OF,
         Endpoint("https://screening.invalid/{address}", tasks=2, transport=answer),
@@ -96,6 +100,30 @@ def test_reviews_are_retried_until_settled_and_then_not_asked_again(spark, tmp_p
         assert calls == {"fine": 1, "flaky": 2, "down": calls_while_down}
 
 
+def test_streams_call_the_services_themselves(spark, tiny, tmp_path, monkeypatch):
+    def answer(_request, _timeout):
+        content = {"parts": [{"text": '{"final_decision": "REJECT"}'}]}
+        body = {"identifications": [1], "candidates": [{"content": content}]}
+        return 200, json.dumps(body).encode()
+
+    endpoint = Endpoint("https://any.invalid", tasks=2, transport=answer)
+    configured = {"screening": endpoint, "review": endpoint}
+    settings = SimpleNamespace(from_settings=lambda _spark, name: configured.get(name))
+    monkeypatch.setattr(scoring, "Endpoint", settings)
+
+    def run(start):
+        table, checkpoint, log = (tmp_path / start.__name__ / name for name in ("out", "cp", "log"))
+        start(spark, tiny.path, table, checkpoint, replies_location=log).awaitTermination()
+        return table
+
+    checks = check_table(spark, run(scoring.start_enrichment_stream)).read()
+    checks = checks.where("last_checked_at > now() - INTERVAL 1 HOUR")
+    outcomes = checks.select("check_kind", "is_sanctioned", "last_error").distinct().collect()
+    assert sorted(outcomes) == [("AGE", None, "API_KEY_MISSING"), ("SANCTIONS", True, None)]
+    results = rows_of(DecisionOutputs(spark, run(scoring.start_decision_stream)).results.read())
+    assert {row["decision"] for row in results if row["source"] == "AI_AGENT_REVIEW"} == {"REJECT"}
+
+
 def test_only_undelivered_alerts_are_posted_again(spark, tmp_path):
     def answer(request, timeout):
         message = json.loads(request.data)

@@ -4,6 +4,7 @@ The withdrawals, logins, messages and damaged files written out here are made up
 """
 
 import json
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -202,13 +203,48 @@ def test_a_late_withdrawal_joins_two_episodes(spark, tiny, stream):
     assert sizes_after("late", [DAY_MS, 0]) == [7]
 
 
-def test_an_emptied_hour_vanishes_and_an_absurd_time_stops_nothing(spark, tiny, stream):
+def test_a_late_login_takes_over_the_finding_of_the_one_after_it(spark, tiny, stream):
+    run = stream(detectors.start_impossible_travel_stream, tiny, ["logins"])
+    table = KeyedTable(spark, run.location, detectors.IMPOSSIBLE_JOURNEYS)
+
+    def findings_after(name, longitudes):
+        logins = [dict(id=n, user_code=7, ts=n, lat=0.0, lon=lon) for n, lon in longitudes.items()]
+        run.send("logins", name, logins)
+        run.catch_up()
+        return [(row["previous_id"], row["id"]) for row in rows_of(table.read())]
+
+    assert findings_after("early", {1: 0.0, 3: 180.0, 4: 180.0}) == [(1, 3)]
+    assert findings_after("late", {2: 180.0}) == [(1, 2)]
+
+
+def test_a_match_is_upgraded_by_a_row_in_time_and_never_downgraded(spark, tiny, stream):
+    run = stream(detectors.start_await_features_stream, tiny, ["trigger_events", "stored_features"])
+    table = KeyedTable(spark, run.location, detectors.FEATURE_MATCHES)
+    asked = [json.dumps(dict(user_code="7", txn_id=txn)) for txn in ("old", "in time", "too late")]
+    run.send("trigger_events", "all", [(n, DEFAULT_AS_OF, text) for n, text in enumerate(asked)])
+
+    def matches_after(name, seconds):
+        times = {txn: DEFAULT_AS_OF + timedelta(seconds=n) for txn, n in seconds.items()}
+        rows = [dict(user_code="7", txn_id=txn, update_time=time) for txn, time in times.items()]
+        run.send("stored_features", name, rows)
+        run.catch_up()
+        return [(row.txn_id, row.wait_ms) for row in sorted(table.read().collect())]
+
+    first = matches_after("a", {"old": -60, "recent": -30})
+    assert first == [("old", 0), ("recent", None), ("recent", None)]
+    second = matches_after("b", {"in time": 5, "too late": 5.000001})
+    assert second == [("old", 0), ("in time", 5000), ("in time", None)]
+
+
+def test_an_emptied_hour_vanishes_despite_a_crash_and_an_absurd_time(spark, tiny, stream):
     run = stream(registers.start_hourly_outflow_stream, tiny, ["withdraw_cdc"])
     coin = dict(withdraw_currency="BTC", withdraw_amount="2")
     run.send("withdraw_cdc", "a", [change(1, "INSERT", id=1, create_at=0, **coin)])
     run.catch_up()
     moved = change(2, "UPDATE", id=1, create_at=HOUR_MS, **coin)
     run.send("withdraw_cdc", "b", [moved, change(3, "INSERT", id=2, create_at=2**63 - 1, **coin)])
+    with dying_after(1, run.location):
+        run.catch_up()
     run.catch_up()
     (row,) = rows_of(KeyedTable(spark, run.location, registers.HOURLY_OUTFLOW).read())
     assert (row["hour_start"].hour, row["n_withdrawals"], row["total_amount"]) == (1, 1, 2.0)

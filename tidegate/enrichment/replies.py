@@ -9,6 +9,7 @@ from tidegate.functions.payloads import as_text, fields, first_filled, is_string
 from tidegate.functions.times import iso_instant, lacks_zone
 from tidegate.operators.frames import derive, derive_once, parse_json
 from tidegate.operators.keyed import latest_per_key
+from tidegate.sources.http import NOT_CONFIGURED
 
 NO_REPLY = "EXC_no_reply"
 BAD_BODY = "EXC_bad_body"
@@ -17,6 +18,7 @@ NO_ZONE = "EXC_no_zone"
 STATUS = "IF(last_error IS NULL, 'CHECKED', 'ERROR')"
 
 _CALL_ERROR = f"""CASE
+    WHEN error = '{NOT_CONFIGURED}' THEN error
     WHEN error IS NOT NULL THEN concat('EXC_', error)
     WHEN http_status IS NULL THEN '{NO_REPLY}'
     WHEN http_status NOT BETWEEN 200 AND 299 THEN concat('HTTPError_', http_status)

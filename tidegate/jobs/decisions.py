@@ -7,6 +7,7 @@ from there, so they agree with each other even if a run stops halfway and the ru
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import records, review
+from tidegate.decisions.resolution import resolve_features
 from tidegate.decisions.routing import RESULTS, decide
 from tidegate.decisions.rules import BROKEN_RULES, RuleBook
 from tidegate.functions.literals import literal
@@ -55,6 +56,13 @@ def load_rules(tables: Tables, outputs: DecisionOutputs) -> RuleBook:
     return rules
 
 
+def held_cases(batch: Batch, features: DataFrame, rules: RuleBook) -> DataFrame:
+    """The case files of the transactions that the requests of an ``event_batch`` find on hold."""
+    features = batch.narrow(features, "user_code")
+    asked = resolve_features(accepted_requests(batch.rows), features).selectExpr(*review.CASE_KEY)
+    return review.review_cases(features.join(asked.distinct(), review.CASE_KEY), rules)
+
+
 def decide_events(
     batch: Batch,
     features: DataFrame,

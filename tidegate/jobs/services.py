@@ -1,7 +1,7 @@
 """Jobs that talk to the outside: address lookups, case reviews and alert delivery.
 
-Calls are kept apart from scoring. These jobs only record what each service said, and the other jobs
-read those records, so a slow or failing service can never hold up or undo a decision.
+These jobs only record what each service said, and scoring reads those records. A failing service
+therefore never fails a job or undoes a decision, and every decision can be replayed.
 """
 
 from datetime import datetime
@@ -46,20 +46,20 @@ def _record(replies: DataFrame, log: AppendTable) -> DataFrame:
 
 
 def look_up_addresses(
-    events: DataFrame,
+    rows: DataFrame,
     checks: DataFrame,
     as_of: datetime,
     screening: Endpoint | None,
     explorer: Endpoint | None,
     log: AppendTable,
 ) -> DataFrame:
-    """Ask both services about the events' due destinations; return the replies as logged.
+    """Ask both services about the due destinations of trigger rows; return the logged replies.
 
     An address is screened once, however many chains it was seen on. The URLs may use
     ``{address}``, and the explorer's also ``{chain}``.
     """
     with Scratch(log.spark) as scratch:
-        due = due_checks(requested_addresses(trigger_rows(events)), checks, as_of)
+        due = due_checks(requested_addresses(rows), checks, as_of)
         wallet = ["explorer_chain AS chain", "destination_address AS address"]
         due = scratch.keep(due.selectExpr("check_kind", *wallet))
         unscreened = due.where("check_kind = 'SANCTIONS'").selectExpr("address").distinct()
@@ -124,7 +124,7 @@ def run_address_lookup(
     """Ask the configured ``screening`` and ``explorer`` services about every due address."""
     tables = open_inputs(spark, input_location, checks=checks_location)
     return look_up_addresses(
-        tables.trigger_events,
+        trigger_rows(tables.trigger_events),
         tables.address_checks,
         as_of,
         Endpoint.from_settings(spark, "screening"),

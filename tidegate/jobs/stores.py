@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tidegate.ingest.changes import SEQUENCE
 from tidegate.schemas import ADDRESS_CHECKS, FEATURES, SERVICE_REPLIES
-from tidegate.sinks.tables import AppendTable, KeyedTable
+from tidegate.sinks.tables import MAX_FOLDERS, AppendTable, KeyedTable
 from tidegate.sources.tables import Tables
 
 
@@ -20,7 +20,7 @@ def feature_table(spark: SparkSession, location: str) -> KeyedTable:
 
 def reply_log(spark: SparkSession, location: str) -> AppendTable:
     """The replies that live calls to the outside services have brought."""
-    return AppendTable(spark, location, SERVICE_REPLIES)
+    return AppendTable(spark, location, SERVICE_REPLIES, max_folders=MAX_FOLDERS)
 
 
 def open_inputs(

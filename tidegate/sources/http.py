@@ -22,8 +22,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NOT_CONFIGURED = "API_KEY_MISSING"
 
 _OUTCOME = pa.schema(
-    {"ended_us": pa.int64(), "latency_ms": pa.int32(), "http_status": pa.int32()}
-    | {"body": pa.string(), "error": pa.string()}
+    {
+        "ended_us": pa.int64(),
+        "latency_ms": pa.int32(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "error": pa.string(),
+    }
 )
 _OUTCOME_DDL = "ended_us bigint, latency_ms int, http_status int, body string, error string"
 
@@ -96,9 +101,9 @@ class Endpoint:
 
 
 def call_service(calls: DataFrame, endpoint: Endpoint | None, timeout: float) -> DataFrame:
-    """Make one call per row. Adds ``replied_at``, ``latency_ms``, ``http_status``, ``body`` and
-    ``error``, and drops ``request_body``.
+    """Make one call per row, and put its outcome in place of the row's ``request_body``.
 
+    The outcome is ``replied_at``, ``latency_ms``, ``http_status``, ``body`` and ``error``.
     Without an endpoint nothing is sent, and every row gets the error ``API_KEY_MISSING``. Each
     action on the result calls again, as does a retried task, so write it once and read that.
     """

@@ -1,6 +1,8 @@
 """The three stages of scoring as independent streams, which meet only in their stored tables.
 
-A stream given no ``as_of`` reads the wall clock at each batch.
+A stream given no ``as_of`` reads the wall clock at each batch. A stream given a
+``replies_location`` calls the configured outside services itself and logs their replies there;
+without one it reads the recorded ``service_replies``.
 """
 
 import logging
@@ -11,12 +13,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegate.decisions.review import PROMPT
 from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import RefreshOptions
-from tidegate.jobs.decisions import DecisionOutputs, decide_events, event_batch
+from tidegate.jobs.batches import Batch
+from tidegate.jobs.decisions import DecisionOutputs, decide_events, event_batch, held_cases
 from tidegate.jobs.enrichment import address_batch, refresh_addresses
 from tidegate.jobs.features import change_batch, stored_lookups, upsert_features
-from tidegate.jobs.stores import check_table, feature_table, open_inputs
+from tidegate.jobs.services import look_up_addresses, request_reviews
+from tidegate.jobs.stores import check_table, feature_table, open_inputs, reply_log
+from tidegate.sources.http import Endpoint
 from tidegate.sources.tables import Tables
 from tidegate.streaming.runner import StreamOptions, input_stream, start
 
@@ -37,11 +43,21 @@ def start_enrichment_stream(
     """Keep the check table current. Each batch judges freshness by what earlier ones stored."""
     table = check_table(spark, table_location)
     table.seed(Tables(spark, input_location).address_checks)
+    screening = Endpoint.from_settings(spark, "screening") if refresh.screening_configured else None
+    explorer = Endpoint.from_settings(spark, "explorer") if refresh.explorer_configured else None
+    if replies_location:
+        refresh = RefreshOptions(screening is not None, explorer is not None, refresh.keep_on_error)
+
+    def replies_for(batch: Batch, now: datetime) -> DataFrame:
+        if not replies_location:
+            return Tables(spark, input_location).service_replies
+        log = reply_log(spark, replies_location)
+        return look_up_addresses(batch.rows, table.read(), now, screening, explorer, log)
 
     def handle(events: DataFrame) -> None:
-        replies = open_inputs(spark, input_location, replies=replies_location).service_replies
+        now = as_of or datetime.now(UTC)
         with address_batch(events) as batch:
-            refresh_addresses(batch, replies, table, as_of or datetime.now(UTC), refresh)
+            refresh_addresses(batch, replies_for(batch, now), table, now, refresh)
 
     events = input_stream(spark, input_location, "trigger_events", options)
     return start(events, handle, checkpoint_location, options)
@@ -105,6 +121,7 @@ def start_decision_stream(
     *,
     features_location: str | None = None,
     replies_location: str | None = None,
+    prompt: str = PROMPT,
     review_configured: bool = True,
 ) -> StreamingQuery:
     """Decide trigger events as they arrive. A rule edit applies from the next batch on.
@@ -114,16 +131,23 @@ def start_decision_stream(
     outputs = DecisionOutputs(spark, output_location)
     rules = None
 
+    def replies_for(batch: Batch, tables: Tables) -> DataFrame | None:
+        if not replies_location:
+            return tables.service_replies
+        model, log = Endpoint.from_settings(spark, "review"), reply_log(spark, replies_location)
+        if model is None:
+            return None
+        request_reviews(held_cases(batch, tables.stored_features, rules), prompt, model, log)
+        return log.read()
+
     def handle(events: DataFrame) -> None:
         nonlocal rules
-        tables = open_inputs(
-            spark, input_location, features=features_location, replies=replies_location
-        )
+        tables = open_inputs(spark, input_location, features=features_location)
         earlier, rules = rules, _reload_rules(tables, rules)
         if rules != earlier:
             outputs.broken_rules.replace(rules.broken_report(spark))
-        replies = tables.service_replies if review_configured else None
         with event_batch(events) as batch:
+            replies = replies_for(batch, tables) if review_configured else None
             decide_events(batch, tables.stored_features, rules, replies, outputs)
 
     events = input_stream(spark, input_location, "trigger_events", options)
