@@ -186,25 +186,34 @@ def test_rule_validation(spark, data, features, decider):
     assert_same(decisions.rule_validation(spark, data.path), expected)
 
 
-def test_rule_hit_report(spark, data, features, decider):
+def check_hit_report(report, data, features, rules):
     labels = {str(row["user_code"]): row["confirmed_fraud"] for row in data.rows("accounts")}
     tally = Counter()
     for row in features:
-        ids = [rule["rule_id"] for rule in model.matches(decider.rules, row)]
+        ids = [rule["rule_id"] for rule in model.matches(rules, row)]
         tally.update((rule_id, "n_matches") for rule_id in ids)
         for winner in ids[:1]:
             tally[winner, "n_first"] += 1
             tally[winner, "n_only"] += len(ids) == 1
             tally[winner, "n_first_fraud"] += labels.get(row["user_code"]) is True
             tally[winner, "n_first_clean"] += labels.get(row["user_code"]) is False
-    report = decisions.rule_hit_report(spark, data.path)
     expected = [
         {name: tally[rule["rule_id"], name] for name in report.columns} | pick(rule, "rule_id")
-        for rule in decider.rules
+        for rule in rules
     ]
     assert_same(report, expected)
 
 
+def test_rule_hit_report(spark, data, features, decider):
+    check_hit_report(decisions.rule_hit_report(spark, data.path), data, features, decider.rules)
+
+
+def test_historical_rule_backtest(spark, tiny):
+    rules = model.in_order(tiny.rows("risk_rules"), ("ACTIVE", "DRAFT"))
+    report = decisions.historical_rule_backtest(spark, tiny.path)
+    check_hit_report(report, tiny, tiny.stated("feature_backfill"), rules)
+
+
 def test_rule_change_backtest(spark, data, features, decider):
     proposal = model.in_order(data.rows("risk_rules"), ("ACTIVE", "DRAFT"))
     moves = defaultdict(list)

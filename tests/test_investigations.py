@@ -190,6 +190,23 @@ def test_matching_equals_a_queue_per_user(spark, data, configure, slice_rows):
     assert_same(investigations.deposit_withdrawal_matching(spark, data.path), expected)
 
 
+def test_pass_through_accounts(spark, data):
+    stays = defaultdict(list)
+    for match in queue_matches(data.stated("_withdrawal_amounts"), data.rows("deposits")):
+        stays[match["user_code"]].append((match["held_ms"] / HOUR_MS, match["cents"]))
+    users = [
+        dict(
+            user_code=user,
+            matched_cents=sum(cents),
+            quick_share=fmean([held <= 1 for held in hours], cents),
+            mean_held_hours=fmean(hours, cents),
+        )
+        for user, (hours, cents) in ((user, zip(*pairs)) for user, pairs in stays.items())
+    ]
+    expected = [user for user in users if user["quick_share"] > 0.5]
+    assert_same(investigations.pass_through_accounts(spark, data.path), expected)
+
+
 def test_a_shortfall_is_not_taken_from_later_deposits(spark):
     deposits = frame(spark, DEPOSITS, [(1, 7, 10, None, 1.0), (2, 7, 30, None, 5.0)])
     withdrawals = [

@@ -1,6 +1,7 @@
 """Whole jobs: the three stages together, reruns, options and the command line."""
 
-import inspect
+import re
+from unittest.mock import create_autospec, patch
 
 import pytest
 
@@ -60,6 +61,16 @@ def test_a_repeated_account_stops_the_feature_job(spark, tiny, tmp_path):
     assert not feature_table(spark, tmp_path / "out").exists()
 
 
+def test_a_lost_status_column_does_not_switch_off_the_lists_or_the_rules(spark, tiny, tmp_path):
+    inputs = Arrivals(tiny, tmp_path / "in")
+    for name in ("control_lists", "risk_rules"):
+        inputs.put(name, tiny.table(name).drop_columns("status"))
+    with pytest.raises(InputError, match="control_lists.status is missing"):
+        run_feature_rebuild(spark, inputs.path, tmp_path / "features", DEFAULT_AS_OF)
+    with pytest.raises(InputError, match="risk_rules.status is missing"):
+        run_decisions(spark, inputs.path, tmp_path / "decisions")
+
+
 @pytest.mark.parametrize("normalize", [False, True])
 def test_a_lower_case_chain_finds_its_check_only_when_normalized(spark, normalize):
     checks = frame(spark, ADDRESS_CHECKS, [("a", "ETH", "SANCTIONS", "CHECKED", True)])
@@ -90,9 +101,13 @@ def test_command_line_runs_a_query(spark, tiny, tmp_path):
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
-def test_every_command_asks_for_what_its_job_needs(command, capsys):
+def test_the_required_flags_of_every_command_are_enough_for_its_job(command, capsys):
     with pytest.raises(SystemExit):
         cli.main([command])
-    parameters = inspect.signature(cli.COMMANDS[command]).parameters.values()
-    needed = [p for p in parameters if p.default is p.empty and p.name not in ("spark", "as_of")]
-    assert capsys.readouterr().err.partition("required:")[2].count("--") == len(needed)
+    flags = re.findall(r"--[\w-]+", capsys.readouterr().err.partition("required:")[2])
+    values = {"--name": "user_profile", "--prompt-file": __file__}
+    job = create_autospec(cli.COMMANDS[command])
+    job.__doc__ = cli.COMMANDS[command].__doc__
+    with patch.dict(cli.COMMANDS, {command: job}), patch.object(cli, "build_session"):
+        cli.main([command, *(f"{flag}={values.get(flag, 'somewhere')}" for flag in flags)])
+    job.assert_called_once()

@@ -118,10 +118,10 @@ def _add_flags(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_flags(parser, type(parameter.default))
         elif name in _FLAGS:
             flag, purpose, details = _FLAGS[name]
-            default = parameter.default
-            if name == "as_of" and default is parameter.empty:
-                default = datetime.now(UTC)
-            presence = {"required": True} if default is parameter.empty else {"default": default}
+            if parameter.default is not parameter.empty:
+                presence = {"default": argparse.SUPPRESS}
+            else:
+                presence = {"default": datetime.now(UTC)} if name == "as_of" else {"required": True}
             parser.add_argument(flag, dest=name, help=purpose, **presence, **details)
 
 

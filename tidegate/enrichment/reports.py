@@ -9,12 +9,13 @@ from tidegate.enrichment.policy import WORKER_CHAIN
 from tidegate.enrichment.refresh import with_stored_checks
 from tidegate.operators.frames import stack, summarise
 from tidegate.operators.keyed import lookup
+from tidegate.sinks.folders import materialize
 
 
 def sanctions_hits(checks: DataFrame) -> DataFrame:
     """The ``(address, chain)`` of every stored sanctions hit, whatever its status or age."""
     hits = checks.where("check_kind = 'SANCTIONS' AND is_sanctioned")
-    return hits.selectExpr("destination_address AS address", "chain")
+    return materialize(hits.selectExpr("destination_address AS address", "chain"))
 
 
 def sanctions_changes(checks: DataFrame, screening: DataFrame, withdrawals: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def sanctions_changes(checks: DataFrame, screening: DataFrame, withdrawals: Data
     stored = checks.where("check_kind = 'SANCTIONS'").selectExpr(
         "destination_address AS address", "chain", "is_sanctioned IS TRUE AS was_sanctioned"
     )
-    flipped = stored.join(screening, "address").where("is_sanctioned <> was_sanctioned")
+    compared = stored.join(screening, "address")
+    flipped = materialize(compared.where("is_sanctioned <> was_sanctioned"))
     affected = summarise(
         lookup(withdrawals, flipped, ["address"], "left_semi"),
         ["address"],
@@ -47,7 +49,9 @@ def sanctions_lookback(withdrawals: DataFrame, deposits: DataFrame, checks: Data
 
     ``missed_by_lookup`` marks the withdrawals that scoring, which matches exactly, did not see.
     """
-    loose = f"translate(trim(address), '{ascii_uppercase}', '{ascii_lowercase}')"
+    # Only ASCII letters are folded. For pure ASCII text, lower() does that much faster.
+    loose = f"""trim(IF(length(address) = octet_length(address),
+        lower(address), translate(address, '{ascii_uppercase}', '{ascii_lowercase}')))"""
     hits = sanctions_hits(checks)
     transfers = stack(
         withdrawals.selectExpr(

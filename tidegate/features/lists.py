@@ -12,6 +12,7 @@ from tidegate.features.definitions import LIST_FLAGS
 from tidegate.functions.literals import instant
 from tidegate.operators.frames import summarise
 from tidegate.operators.keyed import lookup
+from tidegate.sinks.folders import materialize
 
 _ENTITY = ["entity_type", "entity_value"]
 
@@ -50,13 +51,14 @@ def term_covers(term: str, moment: str) -> str:
 def list_conflicts(control_lists: DataFrame, withdrawals: DataFrame, as_of: datetime) -> DataFrame:
     """Users and addresses that are allowed and also denied or watched, with their withdrawals."""
     entries = live_entries(control_lists, as_of)
-    conflicts = summarise(
+    listings = summarise(
         entries.where("entity_type IN ('USER_CODE', 'DESTINATION_ADDRESS')"),
         _ENTITY,
         on_whitelist="any(list_name = 'WHITE')",
         on_blacklist="any(list_name = 'BLACK')",
         on_greylist="any(list_name = 'GREY')",
-    ).where("on_whitelist AND (on_blacklist OR on_greylist)")
+    )
+    conflicts = materialize(listings.where("on_whitelist AND (on_blacklist OR on_greylist)"))
     parties = withdrawals.selectExpr(
         "id",
         "create_at",

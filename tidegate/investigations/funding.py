@@ -7,12 +7,16 @@ Running aggregates give the stretches, and money moved wherever two of them over
 
 from pyspark.sql import DataFrame
 
+from tidegate.clock import HOUR_MS
 from tidegate.features.definitions import AMOUNT, RATE
 from tidegate.operators.aggregates import Greatest, Least, Total
-from tidegate.operators.frames import derive_once, stack
+from tidegate.operators.frames import derive_once, stack, summarise
 from tidegate.operators.ordered import OrderedRows
 from tidegate.sinks.folders import materialize
 
+QUICK_EXIT_MS = HOUR_MS
+PASS_THROUGH_SHARE = 0.5
+
 
 def _ledger(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
     """The dated entries whose value is a positive number of cents that fits 64 bits."""
@@ -65,3 +69,15 @@ def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
         "least(source.high, use.high) - low AS cents",
         "try_subtract(use.ts, source.ts) AS held_ms",
     )
+
+
+def pass_through_accounts(matches: DataFrame) -> DataFrame:
+    """The users most of whose matched money left within an hour of arriving."""
+    users = summarise(
+        matches,
+        ["user_code"],
+        matched_cents="sum(cents)",
+        quick_share=f"sum(IF(held_ms <= {QUICK_EXIT_MS}, cents, 0)) / sum(cents)",
+        mean_held_hours=f"sum(double(cents) * held_ms) / sum(cents) / {HOUR_MS}",
+    )
+    return users.where(f"quick_share > {PASS_THROUGH_SHARE}")

@@ -8,6 +8,7 @@ from tidegate.operators.frames import stack, summarise
 from tidegate.operators.graph import connected_components
 from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.operators.similarity import similar_sets
+from tidegate.sinks.folders import materialize
 
 # Something used by more people than this is public, like a carrier's IP or an exchange's wallet,
 # and says nothing about a tie between them.
@@ -25,7 +26,7 @@ _SHARED_COUNTS = {"n_devices": "DEVICE", "n_ips": "IP", "n_addresses": "ADDRESS"
 def public_keys(uses: DataFrame, key: Sequence[str], above: int = PUBLIC_ABOVE_USERS) -> DataFrame:
     """The keys that more than ``above`` distinct users have in common."""
     crowds = summarise(uses, key, n_users="count(DISTINCT user_code)")
-    return crowds.where(f"n_users > {above}").drop("n_users")
+    return materialize(crowds.where(f"n_users > {above}").drop("n_users"))
 
 
 def private_groups(uses: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _identifiers(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
         logins.selectExpr("user_code", "stack(2, 'DEVICE', device_id, 'IP', ip) AS (kind, value)"),
         withdrawals.selectExpr("user_code", "'ADDRESS' AS kind", "address AS value"),
     )
-    return uses.where("user_code IS NOT NULL AND kind IS NOT NULL AND value <> ''").distinct()
+    return uses.where("user_code IS NOT NULL AND value <> ''").distinct()
 
 
 def linked_pairs(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:

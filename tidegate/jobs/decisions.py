@@ -49,9 +49,15 @@ def event_batch(events: DataFrame) -> Batch:
     return Batch(intake, first_id="min(event_id)", last_id="max(event_id)")
 
 
+def active_rules(tables: Tables) -> RuleBook:
+    """The rules in force. A folder caught empty in mid-rewrite does not pass for having none."""
+    tables.check_layout("risk_rules", types=False)
+    return RuleBook.load(tables.risk_rules).active()
+
+
 def load_rules(tables: Tables, outputs: DecisionOutputs) -> RuleBook:
-    """The active rules. Those that are broken, and will be skipped, are reported."""
-    rules = RuleBook.load(tables.risk_rules).active()
+    """As ``active_rules``, and report those that are broken and will be skipped."""
+    rules = active_rules(tables)
     outputs.broken_rules.replace(rules.broken_report(tables.spark))
     return rules
 
@@ -122,6 +128,6 @@ def run_case_export(
 ) -> DataFrame:
     """Write one JSON line per held transaction, with its case set after the caller's ``prompt``."""
     tables = Tables(spark, input_location)
-    cases = review.review_cases(tables.stored_features, RuleBook.load(tables.risk_rules).active())
+    cases = review.review_cases(tables.stored_features, active_rules(tables))
     prompted = cases.selectExpr("*", f"{review.prompted_case(prompt)} AS prompted_case")
     return SnapshotTable(spark, output_location, CASE_FILES, "json").replace(prompted)

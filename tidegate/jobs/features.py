@@ -50,8 +50,9 @@ def stored_lookups(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return {name: _lookup_table(spark, location, name).require() for name in AGGREGATED}
 
 
-def check_lookup_keys(tables: Tables, supplied: Mapping[str, DataFrame] | None = None) -> None:
-    """Raise ``InputError`` if a keyed input or a ``supplied`` lookup table repeats a key."""
+def check_lookups(tables: Tables, supplied: Mapping[str, DataFrame] | None = None) -> None:
+    """Raise ``InputError`` if a keyed input lacks a column, or any lookup table repeats a key."""
+    tables.check_layout(*_KEYED_INPUTS, types=False)
     keyed = {name: (getattr(tables, name), INPUTS[name].key) for name in _KEYED_INPUTS}
     keyed |= {name: (rows, CATALOGUE[name].schema.key) for name, rows in (supplied or {}).items()}
     require_unique_keys(keyed)
@@ -106,7 +107,7 @@ def upsert_features(
         lookups = lookups_for(batch, tables, as_of, supplied or {})
         return risk_features(batch.rows, lookups, as_of, [*SEQUENCE, "op"], normalize_chain)
 
-    scored, _ = run_together(tables.spark, plan_scores, lambda: check_lookup_keys(tables, supplied))
+    scored, _ = run_together(tables.spark, plan_scores, lambda: check_lookups(tables, supplied))
     table.upsert(scored, deleted=IS_DELETE)
 
 
@@ -122,8 +123,9 @@ def run_feature_rebuild(
     """Replace the feature table by a replay of the whole change log, deletes included."""
     tables = open_inputs(spark, input_location, checks=checks_location)
     changes = last_change_per_transaction(decode_changes(tables.withdraw_cdc))
-    check_lookup_keys(tables)
-    lookups = build_lookups(tables, as_of)
+    lookups, _ = run_together(
+        spark, lambda: build_lookups(tables, as_of), lambda: check_lookups(tables)
+    )
     table = feature_table(spark, table_location)
     scored = risk_features(changes, lookups, as_of, [*SEQUENCE, "op"], normalize_chain)
     table.replace(scored, deleted=IS_DELETE)

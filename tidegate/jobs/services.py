@@ -9,12 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import review
-from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import due_checks, requested_addresses
 from tidegate.functions.literals import record
 from tidegate.functions.payloads import json_text
 from tidegate.ingest.triggers import trigger_rows
-from tidegate.jobs.decisions import DecisionOutputs
+from tidegate.jobs.decisions import DecisionOutputs, active_rules
 from tidegate.jobs.stores import open_inputs, reply_log
 from tidegate.operators.frames import derive, stack
 from tidegate.schemas import SERVICE_REPLIES, Schema
@@ -143,7 +142,7 @@ def run_case_review(
 ) -> DataFrame:
     """Ask the configured ``review`` service about every held transaction without a verdict."""
     tables = open_inputs(spark, input_location, features=features_location)
-    cases = review.review_cases(tables.stored_features, RuleBook.load(tables.risk_rules).active())
+    cases = review.review_cases(tables.stored_features, active_rules(tables))
     model = Endpoint.from_settings(spark, "review")
     return request_reviews(cases, prompt, model, reply_log(spark, replies_location))
 

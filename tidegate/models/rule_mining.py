@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,9 @@ class _Candidate:
     def expression(self) -> str:
         return " and ".join(self.tests) or "True"
 
+    def resembles(self, other: Self) -> bool:
+        return self.features == other.features or len(self.features & other.features) > 1
+
 
 def _assured_precision(fraud: float, flagged: float, z: float = 1.96) -> float:
     """The lower end of the Wilson interval, which distrusts a rule that flags only a few."""
@@ -96,11 +100,14 @@ def _extensions(
 
 
 def _best(candidates: Sequence[_Candidate]) -> list[_Candidate]:
-    """The strongest candidates, no two of them on the same set of features."""
-    by_features = {}
+    """The strongest candidates, leaving out any that resembles a stronger one."""
+    chosen = []
     for candidate in sorted(candidates, key=lambda c: (-round(c.merit, 9), c.expression)):
-        by_features.setdefault(candidate.features, candidate)
-    return list(by_features.values())[:BEAM_WIDTH]
+        if not any(map(candidate.resembles, chosen)):
+            chosen.append(candidate)
+        if len(chosen) == BEAM_WIDTH:
+            break
+    return chosen
 
 
 def _search(training: DataFrame) -> list[_Candidate]:

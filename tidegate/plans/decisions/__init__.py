@@ -5,22 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import outcome_reports, resolution, review, routing, rule_reports, rules
+from tidegate.features.history import historical_features
 from tidegate.ingest.requests import accepted_requests, request_intake
 from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs import services
-from tidegate.jobs.decisions import run_case_export, run_decisions
+from tidegate.jobs.decisions import active_rules, run_case_export, run_decisions
 from tidegate.jobs.end_to_end import run_end_to_end
 from tidegate.plans import DEFAULT_AS_OF
 from tidegate.sinks.folders import Scratch
 from tidegate.sources.tables import Tables
 
 
-def _active_rules(tables: Tables) -> rules.RuleBook:
-    return rules.RuleBook.load(tables.risk_rules).active()
-
-
 def _rescored(tables: Tables) -> DataFrame:
-    return routing.rescore(tables.stored_features, _active_rules(tables), tables.service_replies)
+    return routing.rescore(tables.stored_features, active_rules(tables), tables.service_replies)
 
 
 def withdrawal_risk_end_to_end(
@@ -62,7 +59,7 @@ def decide_every_row(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = routing.decide(
         requests.selectExpr(*position, "user_code", "txn_id"),
         tables.stored_features,
-        _active_rules(tables),
+        active_rules(tables),
         tables.service_replies,
     )
     return decided.selectExpr(*position, "requested_txn_id", *routing.RESULT_COLUMNS)
@@ -91,7 +88,7 @@ def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_matching_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first active rule that each stored transaction meets."""
     tables = Tables(spark, data_dir)
-    return rules.first_matching_rule(tables.stored_features, _active_rules(tables))
+    return rules.first_matching_rule(tables.stored_features, active_rules(tables))
 
 
 def rescore_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +136,17 @@ def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each active rule matches, wins and catches confirmed fraud."""
     tables = Tables(spark, data_dir)
-    book = _active_rules(tables)
+    book = active_rules(tables)
     return rule_reports.rule_hit_report(tables.stored_features, book, tables.accounts)
 
 
+def historical_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the active and draft rules would have done on the whole archive, without hindsight."""
+    tables = Tables(spark, data_dir)
+    book = rules.RuleBook.load(tables.risk_rules).with_status("ACTIVE", "DRAFT")
+    return rule_reports.rule_hit_report(historical_features(tables), book, tables.accounts)
+
+
 def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How routing would change if the draft rules went live."""
     tables = Tables(spark, data_dir)
@@ -159,7 +163,7 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_override_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What review does with the holds of each rule."""
     tables = Tables(spark, data_dir)
-    book = _active_rules(tables)
+    book = active_rules(tables)
     return outcome_reports.override_report(tables.stored_features, book, tables.service_replies)
 
 

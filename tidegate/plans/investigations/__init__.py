@@ -26,6 +26,11 @@ def deposit_withdrawal_matching(spark: SparkSession, data_dir: str) -> DataFrame
     return funding.match_deposits(tables.withdrawals, tables.deposits)
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that pay most of their deposited money out again within an hour."""
+    return funding.pass_through_accounts(deposit_withdrawal_matching(spark, data_dir))
+
+
 def sanctions_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transfers separate each user from a sanctioned address."""
     tables = Tables(spark, data_dir)

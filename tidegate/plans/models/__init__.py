@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.decisions.rules import RuleBook
+from tidegate.jobs.decisions import active_rules
 from tidegate.jobs.models import run_fraud_model, run_segmentation, run_verdict_model
 from tidegate.models.anomalies import anomaly_scores
 from tidegate.models.rule_mining import suggest_rules
@@ -40,5 +40,4 @@ def withdrawal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best short rules for confirmed fraud that the active rules let pass."""
     tables = Tables(spark, data_dir)
-    rules = RuleBook.load(tables.risk_rules).active()
-    return suggest_rules(tables.stored_features, rules, tables.accounts)
+    return suggest_rules(tables.stored_features, active_rules(tables), tables.accounts)

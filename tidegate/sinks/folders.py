@@ -99,5 +99,9 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several later uses."""
+    """Compute ``rows`` once for several uses, or to let Spark see how few they are.
+
+    Spark sizes a filtered table by the whole of it. Stored, a small result is known to be small,
+    and is broadcast instead of making the large side of a join shuffle.
+    """
     return Scratch(rows.sparkSession).keep(rows)

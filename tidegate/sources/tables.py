@@ -39,15 +39,18 @@ class Tables:
             raise InputError(f"no such input table: {', '.join(unknown)}")
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._frames = supplied
+        self._supplied = supplied
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             raise AttributeError(name)
-        if name not in self._frames:
+        if name in self._supplied:
+            return self._supplied[name]
+        if name not in self._opened:
             rows = read_table(self.spark, self.path(name), INPUTS[name])
-            self._frames[name] = self.spread(name, rows)
-        return self._frames[name]
+            self._opened.setdefault(name, self.spread(name, rows))
+        return self._opened[name]
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
@@ -67,20 +70,25 @@ class Tables:
 
     def replacing(self, **supplied: DataFrame) -> Tables:
         """The same inputs with some tables swapped for the given DataFrames."""
-        return Tables(self.spark, self.location, **{**self._frames, **supplied})
+        other = Tables(self.spark, self.location, **{**self._supplied, **supplied})
+        other._opened = self._opened
+        return other
 
-    def check_layout(self, *names: str) -> None:
-        """Raise ``InputError`` if a stored table lacks a declared column or has another type.
+    def check_layout(self, *names: str, types: bool = True) -> None:
+        """Raise ``InputError`` if a table lacks a declared column or, with ``types``, retypes one.
 
-        Without this check, Parquet would quietly read a missing column as nulls.
+        Without this check, Parquet would quietly read a missing column as nulls, which could switch
+        off a deny list or every rule. A type that cannot be read fails by itself.
         """
         problems = []
         for name in names:
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            supplied = self._supplied.get(name)
+            table = self.spark.read.parquet(self.path(name)) if supplied is None else supplied
+            stored = dict(table.dtypes)
             for column, expected in INPUTS[name].columns.items():
                 if column not in stored:
                     problems.append(f"{name}.{column} is missing, expected {expected}")
-                elif stored[column] != expected:
+                elif types and stored[column] != expected:
                     problems.append(f"{name}.{column} is {stored[column]}, expected {expected}")
         if problems:
             raise InputError("; ".join(problems))

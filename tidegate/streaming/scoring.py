@@ -17,7 +17,13 @@ from tidegate.decisions.review import PROMPT
 from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import RefreshOptions
 from tidegate.jobs.batches import Batch
-from tidegate.jobs.decisions import DecisionOutputs, decide_events, event_batch, held_cases
+from tidegate.jobs.decisions import (
+    DecisionOutputs,
+    active_rules,
+    decide_events,
+    event_batch,
+    held_cases,
+)
 from tidegate.jobs.enrichment import address_batch, refresh_addresses
 from tidegate.jobs.features import change_batch, stored_lookups, upsert_features
 from tidegate.jobs.services import look_up_addresses, request_reviews
@@ -102,9 +108,7 @@ def start_feature_stream(
 def _reload_rules(tables: Tables, last_good: RuleBook | None) -> RuleBook:
     """The active rules now, else the last good ones. With neither, nothing may be decided."""
     try:
-        # A folder caught empty in mid-rewrite must not pass for a table without rules.
-        tables.check_layout("risk_rules")
-        return RuleBook.load(tables.risk_rules).active()
+        return active_rules(tables)
     except (PySparkException, Py4JJavaError, ValueError) as failure:
         if last_good is None:
             raise
