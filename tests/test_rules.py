@@ -45,6 +45,8 @@ CONDITIONS = [
     "chain < 'a' and chain != 0",
     "ip_density in [0, -3, 'x']",
     "  True ",
+    "is_new_ip or 1 / ip_density > 0 or chain == 'BTC' or 1 / withdrawal_amount > 0",
+    "(" * 40 + "1 / ip_density" + " and is_new_ip) or chain)" * 20,
 ]
 
 
@@ -91,7 +93,8 @@ def test_conditions_mean_what_they_mean_in_python(spark):
         "ip_density\0",
         pytest.param("1" + "0" * 400, id="too large a number"),
         pytest.param("not " * 5000 + "True", id="too deep"),
-        pytest.param("(" * 40 + "1 / ip_density" + " and is_new_ip)" * 40, id="too much SQL"),
+        pytest.param(" + ".join(["ip_density"] * 400), id="too deep for Spark"),
+        pytest.param("0 < " + "(" * 40 + "ip_density" + " or 1)" * 40, id="too much SQL"),
     ],
 )
 def test_broken_conditions_are_refused(condition):

@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 from tidegate.functions.literals import literal
 
-# Nested "and" and "or" repeat their operands, so the length of the SQL needs a limit of its own.
-MAX_SQL_LENGTH = 1_000_000
+# A rule beyond these counts as broken, so that it cannot exhaust Spark and stop all decisions.
+MAX_DEPTH = 64
+MAX_SQL_LENGTH = 200_000
 
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _ARITHMETIC = {
@@ -57,11 +58,23 @@ class _Term(NamedTuple):
         return f"CAST({self.sql} AS double)" if self.kind == "flag" else self.sql
 
 
-def _first_that_decides(tests: list[str], values: list[str], decisive: bool) -> str:
-    """The value at the first test that equals ``decisive``, else the last; a null test stops."""
-    goes_on = "FALSE" if decisive else "TRUE"
-    stops = [f"WHEN {test} IS NOT {goes_on} THEN {value}" for test, value in zip(tests, values)]
-    return f"(CASE {' '.join(stops[:-1])} ELSE {values[-1]} END)" if stops[:-1] else values[-1]
+def _depth(node: ast.AST) -> int:
+    return 1 + max(map(_depth, ast.iter_child_nodes(node)), default=0)
+
+
+def _can_fail(node: ast.AST) -> bool:
+    return any(isinstance(part, ast.Div | ast.Mod) for part in ast.walk(node))
+
+
+def _left_to_right(tests: list[str], joiner: str, can_fail: bool) -> str:
+    """Join tests by ``AND`` or ``OR`` so that a failed one counts only if it is reached."""
+    if not can_fail or len(tests) == 1:
+        return f"({f' {joiner} '.join(tests)})"
+    middle = len(tests) // 2
+    left, right = (_left_to_right(half, joiner, True) for half in (tests[:middle], tests[middle:]))
+    # SQL would let the right side overrule a null on the left. Here the left picks the result.
+    if_false_or_true = f"false, {right}" if joiner == "AND" else f"{right}, true"
+    return f"get(array({if_false_or_true}), int({left}))"
 
 
 def _compare(left: _Term, operator: ast.cmpop, right: _Term) -> str:
@@ -83,7 +96,8 @@ class _Translation:
         """SQL for whether the node holds."""
         if isinstance(node, ast.BoolOp):
             tests = [self.test(operand) for operand in node.values]
-            return self._bounded(_first_that_decides(tests, tests, isinstance(node.op, ast.Or)))
+            joiner = "OR" if isinstance(node.op, ast.Or) else "AND"
+            return self._bounded(_left_to_right(tests, joiner, _can_fail(node)))
         return self.term(node).truth()
 
     def term(self, node: ast.expr) -> _Term:
@@ -109,7 +123,7 @@ class _Translation:
             case ast.Compare(first, operators, others):
                 links = zip(pairwise([first, *others]), operators)
                 tests = [self._link(left, operator, right) for (left, right), operator in links]
-                return _Term(self._bounded(_first_that_decides(tests, tests, False)), "flag")
+                return _Term(self._bounded(_left_to_right(tests, "AND", _can_fail(node))), "flag")
             case ast.BoolOp(operator, operands):
                 return self._choice([self.term(operand) for operand in operands], operator)
         raise BrokenCondition(f"uses unsupported syntax: {ast.unparse(node)}")
@@ -130,15 +144,20 @@ class _Translation:
             return _compare(value, operator, self.term(right))
         if not isinstance(right, ast.Tuple | ast.List | ast.Set) or not right.elts:
             raise BrokenCondition("needs a list of values after 'in'")
-        found = " OR ".join(_compare(value, ast.Eq(), self.term(item)) for item in right.elts)
+        items = [self.term(item) for item in right.elts]
+        if all(item.kind == value.kind for item in items):
+            found = f"{value.sql} IN ({', '.join(item.sql for item in items)})"
+        else:
+            found = " OR ".join(_compare(value, ast.Eq(), item) for item in items)
         return f"({found})" if isinstance(operator, ast.In) else f"(NOT ({found}))"
 
     def _choice(self, terms: list[_Term], operator: ast.boolop) -> _Term:
         """``and`` or ``or`` used for its value, as in ``amount / (age or 1)``."""
         if len({term.kind for term in terms}) > 1:
             terms = [_Term(term.number(), "number") for term in terms]
-        tests, values = [term.truth() for term in terms], [term.sql for term in terms]
-        chosen = _first_that_decides(tests, values, isinstance(operator, ast.Or))
+        goes_on = "FALSE" if isinstance(operator, ast.Or) else "TRUE"
+        stops = (f"WHEN {term.truth()} IS NOT {goes_on} THEN {term.sql}" for term in terms[:-1])
+        chosen = f"(CASE {' '.join(stops)} ELSE {terms[-1].sql} END)"
         return _Term(self._bounded(chosen), terms[0].kind)
 
     @staticmethod
@@ -153,6 +172,9 @@ def condition_sql(expression: str | None, columns: Mapping[str, str]) -> str:
     if not expression or not expression.strip():
         raise BrokenCondition("is empty")
     try:
-        return _Translation(columns).test(ast.parse(expression.strip(), mode="eval").body)
-    except (SyntaxError, OverflowError, RecursionError) as error:
+        tree = ast.parse(expression.strip(), mode="eval").body
+        if _depth(tree) > MAX_DEPTH:
+            raise BrokenCondition("is nested too deeply")
+        return _Translation(columns).test(tree)
+    except (SyntaxError, OverflowError, RecursionError, MemoryError) as error:
         raise BrokenCondition(f"is malformed: {error.args[0]}") from error

@@ -66,11 +66,8 @@ def rule_hit_report(features: DataFrame, rules: RuleBook, accounts: DataFrame) -
 
 def rule_change_backtest(features: DataFrame, rules: RuleBook) -> DataFrame:
     """How transactions would move between routes if the DRAFT rules joined the ACTIVE ones."""
-    both = derive_once(
-        features,
-        current=rules.with_status("ACTIVE").first_hit(),
-        proposed=rules.with_status("ACTIVE", "DRAFT").first_hit(),
-    )
+    both = derive_once(features, current=rules.with_status("ACTIVE").first_hit())
+    both = derive_once(both, proposed=rules.with_status("ACTIVE", "DRAFT").first_hit())
     routes = [
         f"IF({hit}.action IN ('HOLD', 'REJECT'), {hit}.action, 'PASS') AS {hit}_route"
         for hit in ("current", "proposed")

@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 ACTIONS = ("PASS", "HOLD", "REJECT")
 
 # Rules become part of the query plan, so a table beyond this size is refused, never cut short.
-MAX_RULES = 5_000
+MAX_RULES = 2_000
 
 BROKEN_RULES = Schema.of(
     "rule_id", rule_id="bigint", rule_name="string", logic_expression="string", problem="string"
@@ -95,9 +95,13 @@ class RuleBook:
 
     def first_hit(self) -> str:
         """SQL for the hit of the first rule that holds on a row; null if none does."""
-        branches = [f"WHEN {rule.condition} THEN {rule.hit}" for rule in self if not rule.problem]
-        chosen = f"CASE {' '.join(branches)} END" if branches else "NULL"
-        return f"CAST({chosen} AS {HIT_TYPE})"
+        sound = [rule for rule in self if not rule.problem]
+        if not sound:
+            return f"CAST(NULL AS {HIT_TYPE})"
+        # The hits fold into one constant, which keeps the code generated per rule small.
+        hits = f"CAST(array({', '.join(rule.hit for rule in sound)}) AS array<{HIT_TYPE}>)"
+        branches = (f"WHEN {rule.condition} THEN {place}" for place, rule in enumerate(sound))
+        return f"get({hits}, CASE {' '.join(branches)} END)"
 
     def ids_where(self, outcome: str) -> str:
         """SQL for an array with each rule's id if its condition ``IS outcome``, else null."""

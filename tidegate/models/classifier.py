@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -41,6 +41,12 @@ def split_name(label: str, is_test: str) -> str:
     return f"IF({label} IS NULL, 'UNLABELLED', IF({is_test}, 'TEST', 'TRAIN'))"
 
 
+def _coordinates(inputs: Iterable[str]) -> str:
+    """The inputs as an array. Written out per column, the code would be too long to compile."""
+    values = f"CAST(array({', '.join(f'double({name})' for name in inputs)}) AS array<double>)"
+    return f"transform({values}, value -> {signed_log('value')})"
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Weights on the signed logarithms of input columns. Scoring is a plain SQL expression."""
@@ -51,7 +57,7 @@ class Classifier:
     @classmethod
     def fit(cls, examples: DataFrame, inputs: Sequence[str]) -> Classifier:
         """Learn the boolean ``label``, of which ``examples`` must hold both values."""
-        vector = array_to_vector(F.expr(f"array({', '.join(map(signed_log, inputs))})"))
+        vector = array_to_vector(F.expr(_coordinates(inputs)))
         training = examples.select(vector.alias("features"), F.expr("double(label) AS label"))
         learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         model = learner.fit(training)
@@ -71,8 +77,9 @@ class Classifier:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the label is true; it is never null."""
-        terms = [f"{literal(weight)} * {signed_log(name)}" for name, weight in self.weights.items()]
-        margin = " + ".join([literal(self.intercept), *terms])
+        weights = f"CAST(array({', '.join(map(literal, self.weights.values()))}) AS array<double>)"
+        terms = f"zip_with({_coordinates(self.weights)}, {weights}, (x, weight) -> x * weight)"
+        margin = f"aggregate({terms}, {literal(self.intercept)}, (total, term) -> total + term)"
         return derive(rows, score=f"1 / (1 + exp(-({margin})))")
 
 

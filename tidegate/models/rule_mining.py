@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tidegate.decisions.conditions import condition_sql
 from tidegate.decisions.rule_reports import with_fraud_labels
 from tidegate.decisions.rules import RuleBook, with_first_hit
+from tidegate.functions.literals import literal
 from tidegate.operators.frames import derive, literal_rows, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.schemas import FEATURES
@@ -113,7 +114,7 @@ def _best(candidates: Sequence[_Candidate]) -> list[_Candidate]:
 def _search(training: DataFrame) -> list[_Candidate]:
     thresholds = _thresholds(training)
     bins = ", ".join(
-        " + ".join(f"int({_value(name)} > {limit!r}D)" for limit in limits)
+        f"size(filter(array({', '.join(map(literal, limits))}), edge -> edge < {_value(name)}))"
         for name, limits in thresholds.items()
     )
     # Labels belong to users, so each user weighs the same however many transactions they made.

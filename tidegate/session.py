@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Split a skewed join even if the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The JVM never compiles a longer method, and a few dozen rules are enough to generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Loops and streams run the same stages again and again; these let them reuse compiled code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
