@@ -11,13 +11,13 @@ import pytest
 from tests.support.graph_model import adjacency, distances, memberships, mutual_groups
 from tests.support.rows import assert_same, frame, rows_of
 from tidegate.clock import HOUR_MS
-from tidegate.investigations.flows import layering_trace
+from tidegate.investigations.flows import layering_trace, risk_propagation, transfers
 from tidegate.investigations.funding import match_deposits
-from tidegate.investigations.links import linked_pairs
+from tidegate.investigations.links import linked_pairs, similar_accounts
 from tidegate.investigations.sequences import takeover_sequences
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tidegate.plans import DEFAULT_AS_OF, investigations
-from tidegate.schemas import ADDRESS_CHECKS, DEPOSITS, LOGINS, WITHDRAWALS
+from tidegate.schemas import ADDRESS_CHECKS, CONTROL_LISTS, DEPOSITS, LOGINS, WITHDRAWALS
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +157,35 @@ def test_similar_accounts_are_exact_and_nearly_complete(spark, data):
     assert len(found) == len(scores(found)) >= 0.9 * len(every) > 0
 
 
+def test_a_farm_right_at_the_threshold_is_found_and_one_just_below_is_not(spark):
+    def farm(first_user, n_shared, n_own):
+        return [
+            dict(user_code=user, device_id=device)
+            for user in range(first_user, first_user + 60)
+            for device in [None, ""]
+            + [f"shared {first_user} {n}" for n in range(n_shared)]
+            + [f"own {user} {n}" for n in range(n_own)]
+        ]
+
+    logins = frame(spark, LOGINS, farm(0, 4, 6) * 2 + farm(100, 4, 7) + farm(200, 7, 0))
+    pairs = rows_of(similar_accounts(logins, frame(spark, WITHDRAWALS, [])))
+    assert {(row["user_b"] < 60, row["jaccard"]) for row in pairs} == {(True, 0.25)}
+    assert len(pairs) >= 0.9 * math.comb(60, 2)
+
+
+def test_risk_spreads_from_a_sanctioned_wallet_as_worked_out_by_hand(spark):
+    paid = [(1, "listed"), (1, "listed"), (2, "other"), (3, "other"), (None, "listed"), (4, "")]
+    withdrawals = frame(spark, WITHDRAWALS, [dict(user_code=u, address=a) for u, a in paid])
+    scores = risk_propagation(
+        transfers(withdrawals, frame(spark, DEPOSITS, [])),
+        frame(spark, ADDRESS_CHECKS, [("listed", "BTC", "SANCTIONS", "ERROR", True)]),
+        frame(spark, CONTROL_LISTS, []),
+        DEFAULT_AS_OF,
+    )
+    expected = {"listed": 0.67, "1": 0.34, "other": 0.01, "2": 0.01, "3": 0.01}
+    assert dict(scores.select("node", "score").collect()) == pytest.approx(expected)
+
+
 def queue_matches(withdrawals, deposits):
     entries = {(d["ts"], False, d["id"], d["user_code"], d["amount"]) for d in deposits}
     entries |= {

@@ -1,5 +1,6 @@
 """Models: held-out accuracy, no leaks from the test set, and scoring with a saved model."""
 
+import math
 from statistics import fmean
 
 import numpy as np
@@ -11,6 +12,7 @@ from tidegate.jobs.models import run_fraud_model, run_segmentation, run_verdict_
 from tidegate.models import accounts, anomalies, classifier
 from tidegate.operators.frames import derive
 from tidegate.plans import DEFAULT_AS_OF, models
+from tidegate.schemas import FEATURES
 from tidegate.sinks.tables import SnapshotTable
 from tidegate.sources.tables import Tables
 
@@ -98,6 +100,15 @@ def test_anomaly_scores_equal_the_textbook_formula(spark, data):
     assert_same(models.withdrawal_anomaly_scores(spark, data.path), expected)
 
 
+def test_one_odd_row_stands_out_among_missing_and_non_finite_values(spark):
+    ratios = [None, 0.0, math.nan, math.inf, -math.inf] * 20 + [-50.0]
+    rows = [dict(txn_id=str(n), withdrawal_ratio=ratio) for n, ratio in enumerate(ratios)]
+    scored = by("txn_id", anomalies.anomaly_scores(frame(spark, FEATURES, rows)))
+    assert scored.pop("100")["is_outlier"]
+    assert len({(row["anomaly_score"], row["is_outlier"]) for row in scored.values()}) == 1
+    assert scored["0"]["anomaly_score"] == pytest.approx(0.01, rel=1e-4)
+
+
 def test_suggested_rules_run_as_rules_and_beat_chance_on_unseen_users(spark, natural):
     active = decision_model.in_order(natural.rows("risk_rules"))
     labels = {str(row["user_code"]): row["confirmed_fraud"] for row in natural.rows("accounts")}

@@ -2,7 +2,11 @@
 
 from bisect import bisect_left, bisect_right
 
-from tests.support.rows import assert_same, by, pick, rows_of
+import pytest
+
+from tests.support.rows import assert_same, by, frame, pick, rows_of
+from tidegate.clock import HOUR_MS
+from tidegate.monitoring.traffic import hourly_ip_density
 from tidegate.plans import monitoring
 from tidegate.plans.statements import statement
 
@@ -69,6 +73,14 @@ def test_ip_density(spark, data):
         assert abs(estimate - row["users"]) <= max(2, 0.1 * row["users"])
 
 
+def test_a_carrier_ip_is_estimated_closely_and_forgotten_after_a_day(spark):
+    crowd = spark.range(200_000).selectExpr("'' AS ip", "id AS user_code", "-1 AS ts")
+    later = [("", -1, 23 * HOUR_MS - 1), ("", -1, 23 * HOUR_MS), ("", None, 0), (None, 1, 0)]
+    logins = crowd.union(frame(spark, "ip string, user_code bigint, ts bigint", later))
+    estimates = [row.approx_users for row in sorted(hourly_ip_density(logins).collect())]
+    assert estimates == pytest.approx([200_000, 200_001, 1], rel=0.1)
+
+
 def test_heavy_destinations(spark, data):
     exact = data.query(
         """SELECT address, count(DISTINCT id) AS approx_count,

@@ -6,6 +6,7 @@ The withdrawals, logins, messages and damaged files written out here are made up
 import json
 from datetime import timedelta
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,6 +16,7 @@ from tests.support.rows import arrow_table, assert_same, by, frame, pick, rows_o
 from tidegate import schemas
 from tidegate.clock import DAY_MS, HOUR_MS
 from tidegate.decisions.routing import RESULTS
+from tidegate.ingest.changes import SEQUENCE
 from tidegate.jobs.decisions import DecisionOutputs
 from tidegate.jobs.stores import check_table, feature_table
 from tidegate.plans import DEFAULT_AS_OF
@@ -176,6 +178,23 @@ def test_rule_edits_apply_and_a_failed_reload_keeps_the_last_good_rules(spark, t
         run.catch_up()
 
 
+def test_a_fresh_request_waits_for_its_feature_row(spark, tiny, stream, tmp_path, monkeypatch):
+    features = feature_table(spark, tmp_path / "features")
+    features.seed(frame(spark, schemas.FEATURES, [("7", "earlier")]))
+
+    def write_the_row_meanwhile(seconds):
+        assert seconds == pytest.approx(3)
+        features.upsert(frame(spark, schemas.FEATURES.plus(**SEQUENCE), [("7", "asked")]))
+
+    now = DEFAULT_AS_OF + timedelta(seconds=2)
+    clock = SimpleNamespace(time=now.timestamp, sleep=write_the_row_meanwhile)
+    monkeypatch.setattr(scoring, "time", clock)
+    run = stream(scoring.start_decision_stream, tiny, ["trigger_events"])
+    run.send("trigger_events", "a", [(1, DEFAULT_AS_OF, '{"user_code": 7, "txn_id": "asked"}')])
+    run.catch_up(features_location=features.location)
+    assert DecisionOutputs(spark, run.location).journal.read().first().feature_match == "EXACT"
+
+
 def test_a_list_edit_reaches_later_rows_and_never_earlier_ones(spark, tiny, stream):
     run = stream(scoring.start_feature_stream, tiny, ["withdraw_cdc", "stored_features"])
     run.send("accounts", "newcomer", [(7,)])

@@ -7,7 +7,7 @@ from there, so they agree with each other even if a run stops halfway and the ru
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import records, review
-from tidegate.decisions.resolution import resolve_features
+from tidegate.decisions.resolution import DEADLINE, resolve_features
 from tidegate.decisions.routing import RESULTS, decide
 from tidegate.decisions.rules import BROKEN_RULES, RuleBook
 from tidegate.functions.literals import literal
@@ -46,7 +46,12 @@ class DecisionOutputs:
 def event_batch(events: DataFrame) -> Batch:
     """The request or refusal of each trigger event, however often the event was delivered."""
     intake = request_intake(events).dropDuplicates(["event_id"])
-    return Batch(intake, first_id="min(event_id)", last_id="max(event_id)")
+    return Batch(
+        intake,
+        first_id="min(event_id)",
+        last_id="max(event_id)",
+        last_deadline_us=f"max({DEADLINE})",
+    )
 
 
 def active_rules(tables: Tables) -> RuleBook:

@@ -8,6 +8,9 @@ from tidegate.operators.frames import derive, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.sinks.folders import materialize
 
+# Pairs that share the same items tend to be missed together, so this needs a wide margin.
+DEFAULT_RECALL = 0.999
+
 
 def _bands_needed(threshold: float, recall: float) -> int:
     """Two hashes make a band, so a pair at the threshold meets in one with chance threshold²."""
@@ -19,7 +22,7 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.99
+    members: DataFrame, threshold: float, min_size: int = 1, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Pairs ``owner_a < owner_b`` whose sets have an exact ``jaccard`` of at least ``threshold``.
 

@@ -6,6 +6,7 @@ without one it reads the recorded ``service_replies``.
 """
 
 import logging
+import time
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegate.decisions.resolution import FEATURE_WAIT_MS
 from tidegate.decisions.review import PROMPT
 from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import RefreshOptions
@@ -116,6 +118,13 @@ def _reload_rules(tables: Tables, last_good: RuleBook | None) -> RuleBook:
         return last_good
 
 
+def _wait_for_features(batch: Batch) -> None:
+    """Give the feature stream until the deadline of the batch's newest request to catch up."""
+    seconds_left = (batch.measured["last_deadline_us"] or 0) / 1e6 - time.time()
+    if seconds_left > 0:
+        time.sleep(min(seconds_left, FEATURE_WAIT_MS / 1000))
+
+
 def start_decision_stream(
     spark: SparkSession,
     input_location: str,
@@ -130,7 +139,8 @@ def start_decision_stream(
 ) -> StreamingQuery:
     """Decide trigger events as they arrive. A rule edit applies from the next batch on.
 
-    ``features_location`` is the table that the feature stream keeps.
+    ``features_location`` is the table that the feature stream keeps. It is read no sooner than five
+    seconds after a request came, so that the request's own row has time to arrive.
     """
     outputs = DecisionOutputs(spark, output_location)
     rules = None
@@ -146,11 +156,13 @@ def start_decision_stream(
 
     def handle(events: DataFrame) -> None:
         nonlocal rules
-        tables = open_inputs(spark, input_location, features=features_location)
-        earlier, rules = rules, _reload_rules(tables, rules)
-        if rules != earlier:
-            outputs.broken_rules.replace(rules.broken_report(spark))
         with event_batch(events) as batch:
+            if features_location:
+                _wait_for_features(batch)
+            tables = open_inputs(spark, input_location, features=features_location)
+            earlier, rules = rules, _reload_rules(tables, rules)
+            if rules != earlier:
+                outputs.broken_rules.replace(rules.broken_report(spark))
             replies = replies_for(batch, tables) if review_configured else None
             decide_events(batch, tables.stored_features, rules, replies, outputs)
 
