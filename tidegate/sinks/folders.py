@@ -26,6 +26,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.isFile(path)
 
 
+def create(spark: SparkSession, location: str) -> str:
+    """Make a folder if it is missing, and return its location with the file system spelled out."""
+    files, path = _resolve(spark, location)
+    files.mkdirs(path)
+    return files.makeQualified(path).toString()
+
+
 def children(spark: SparkSession, location: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, path = _resolve(spark, location)
