@@ -56,3 +56,12 @@ def test_strong_components_tell_chained_cycles_apart(spark):
 @pytest.mark.parametrize("search", [connected_components, strongly_connected_components])
 def test_a_lone_loop_makes_no_group(spark, search):
     assert search(edge_frame(spark, [(1, 1)])).isEmpty()
+
+
+def test_a_long_chain_of_mutual_transfers_takes_few_passes(spark):
+    edges = [edge for n in range(1999) for edge in ((n, n + 1), (n + 1, n))]
+    edges += [(5, 3000), (3000, 3001), (3001, 1500), (7, 4000)]
+    with patch.object(Iteration, "advance", autospec=True, side_effect=Iteration.advance) as writes:
+        found = strongly_connected_components(edge_frame(spark, edges))
+    assert sorted(found.collect()) == [(n, 0, 2002) for n in (*range(2000), 3000, 3001)]
+    assert writes.call_count < 15

@@ -15,6 +15,7 @@ from tidegate.investigations.flows import layering_trace, risk_propagation, tran
 from tidegate.investigations.funding import match_deposits
 from tidegate.investigations.links import linked_pairs, similar_accounts
 from tidegate.investigations.sequences import takeover_sequences
+from tidegate.operators import similarity
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tidegate.plans import DEFAULT_AS_OF, investigations
 from tidegate.schemas import ADDRESS_CHECKS, CONTROL_LISTS, DEPOSITS, LOGINS, WITHDRAWALS
@@ -147,14 +148,14 @@ def test_risk_propagation(spark, data, flows, sanctioned):
     assert_same(investigations.risk_propagation(spark, data.path), expected, tolerance=1e-10)
 
 
-def test_similar_accounts_are_exact_and_nearly_complete(spark, data):
+def test_similar_accounts_are_exact_and_complete(spark, data):
     def scores(rows):
         return {(row["user_a"], row["user_b"]): row["jaccard"] for row in rows}
 
     every = scores(data.stated("_all_similar_accounts"))
     found = rows_of(investigations.approx_similar_accounts(spark, data.path))
-    assert scores(found).items() <= every.items()
-    assert len(found) == len(scores(found)) >= 0.9 * len(every) > 0
+    assert scores(found) == every
+    assert len(found) == len(every) > 0
 
 
 def test_a_farm_right_at_the_threshold_is_found_and_one_just_below_is_not(spark):
@@ -170,7 +171,14 @@ def test_a_farm_right_at_the_threshold_is_found_and_one_just_below_is_not(spark)
     logins = frame(spark, LOGINS, farm(0, 4, 6) * 2 + farm(100, 4, 7) + farm(200, 7, 0))
     pairs = rows_of(similar_accounts(logins, frame(spark, WITHDRAWALS, [])))
     assert {(row["user_b"] < 60, row["jaccard"]) for row in pairs} == {(True, 0.25)}
-    assert len(pairs) >= 0.9 * math.comb(60, 2)
+    assert len(pairs) == math.comb(60, 2)
+
+
+def test_a_large_farm_makes_each_of_its_pairs_once(spark):
+    members = spark.range(8000).selectExpr("id DIV 8 AS owner", "id % 8 AS item")
+    holdings = similarity._shared_bundles(members, min_size=8)
+    assert holdings.count() == 1000
+    assert similarity._meetings(holdings, 0.25).count() == math.comb(1000, 2)
 
 
 def test_risk_spreads_from_a_sanctioned_wallet_as_worked_out_by_hand(spark):
@@ -245,3 +253,16 @@ def test_a_shortfall_is_not_taken_from_later_deposits(spark):
     matches = match_deposits(frame(spark, WITHDRAWALS, withdrawals), deposits)
     moved = {(row["withdrawal_id"], row["deposit_id"], row["cents"]) for row in rows_of(matches)}
     assert moved == {(2, 1, 100), (3, 2, 200)}
+
+
+def test_transfers_beyond_64_bits_still_take_part(spark):
+    paid = {7: 5.0, 8: 5.0, 9: 1e300}
+    deposits = frame(spark, DEPOSITS, [(user, user, 0, None, paid[user]) for user in paid])
+    asked = [(7, "1e18"), (7, "1"), (8, "5e16"), (8, "5e16"), (9, "1e16"), (9, "0.01")]
+    withdrawals = [
+        dict(id=number, user_code=user, create_at=1, withdraw_amount=amount, exchange_rate="1")
+        for number, (user, amount) in enumerate(asked)
+    ]
+    matches = match_deposits(frame(spark, WITHDRAWALS, withdrawals), deposits)
+    cents = {row["withdrawal_id"]: row["cents"] for row in rows_of(matches)}
+    assert cents == {0: 500, 2: 500, 4: 10**18, 5: 1}

@@ -5,6 +5,7 @@ Scoring old withdrawals against today's lookup tables would leak the future into
 under the names that the feature formulas expect. Later activity never changes a row.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -51,13 +52,16 @@ def first_uses(logins: DataFrame, column: str) -> DataFrame:
     return firsts.selectExpr("user_code", column, "first.*")
 
 
+def _activity_times(activity: Mapping[str, DataFrame]) -> tuple[list[DataFrame], dict]:
+    """Each kind of activity as events, and the aggregates that give its ``last_KIND_ts``."""
+    events = [rows.selectExpr("user_code", "ts", f"ts AS {k}_ts") for k, rows in activity.items()]
+    return events, {f"last_{kind}_ts": Greatest(f"{kind}_ts") for kind in activity}
+
+
 def last_activity_at(withdrawals: DataFrame, **activity: DataFrame) -> DataFrame:
     """The user's latest time in every ``KIND=table`` up to the withdrawal, as ``last_KIND_ts``."""
-    events = stack(
-        *(rows.selectExpr("user_code", "ts", f"ts AS {kind}_ts") for kind, rows in activity.items())
-    )
-    latest = {f"last_{kind}_ts": Greatest(f"{kind}_ts") for kind in activity}
-    found = as_of(_probes(withdrawals, "user_code"), events, "user_code", latest)
+    times, latest = _activity_times(activity)
+    found = as_of(_probes(withdrawals, "user_code"), stack(*times), "user_code", latest)
     return found.selectExpr("id", "ts AS create_at", *latest)
 
 
@@ -69,8 +73,12 @@ def last_login_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
     return found.selectExpr("id", "ts", "login.ip AS last_ip", "login.device_id AS last_device_id")
 
 
-def session_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
-    """``last_login_at`` together with that login's score, novelty flags and travel flag."""
+def session_at(withdrawals: DataFrame, logins: DataFrame, **activity: DataFrame) -> DataFrame:
+    """``last_login_at`` together with that login's score, novelty flags and travel flag.
+
+    Further ``KIND=table`` arguments share the timeline, and add their ``last_KIND_ts``.
+    """
+    times, latest = _activity_times(activity)
     session = "ts, id, ip, device_id, session_risk_score"
     events = stack(
         logins.selectExpr("user_code", *session.split(", "), "lat", "lon", "'login' AS kind"),
@@ -78,6 +86,7 @@ def session_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
             first_uses(logins, column).selectExpr("user_code", "ts", "id", f"'{column}' AS kind")
             for column in ("device_id", "ip")
         ),
+        *times,
     )
     too_fast = geo.too_fast("origin", geo.POSITION)
     probes = _probes(withdrawals, "user_code")
@@ -85,7 +94,7 @@ def session_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
         probes,
         events,
         "user_code",
-        like=(probes, logins),
+        like=(probes, stack(logins, *times)),
         preceding={"origin": Greatest(f"CASE WHEN {geo.IS_LOCATED} THEN {geo.POSITION} END")},
         aggregates={
             "login": Greatest(f"CASE WHEN kind = 'login' THEN struct({session}) END"),
@@ -94,6 +103,7 @@ def session_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
             "journey": Greatest(
                 f"CASE WHEN {geo.IS_LOCATED} THEN struct(ts, id, {too_fast} AS too_fast) END"
             ),
+            **latest,
         },
     )
     return found.selectExpr(
@@ -107,6 +117,7 @@ def session_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
         "new_device.id = login.id AS is_new_device",
         "new_ip.id = login.id AS is_new_ip",
         "journey.too_fast AS is_impossible_travel",
+        *latest,
     )
 
 
@@ -211,12 +222,17 @@ def _with_standing_facts(withdrawals: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, wallet_checks(tables.address_checks), wallet)
 
 
-def historical_features(tables: Tables) -> DataFrame:
-    """``id`` and the 43 risk columns of every dated withdrawal of a known account."""
+def historical_features(
+    tables: Tables, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """``id`` and the 43 risk columns of every dated withdrawal of a known account.
+
+    ``keep`` stores the one intermediate table that the result reads.
+    """
     dated = tables.withdrawals.where("create_at IS NOT NULL")
 
     def sessions_and_crowding() -> DataFrame:
-        sessions = materialize(session_at(dated, tables.logins))
+        sessions = keep(session_at(dated, tables.logins, deposit=tables.deposits))
         ip_terms = list_terms(tables.control_lists, "IP_ADDRESS")
         listed = lookup(sessions, ip_terms, {"entity_value": "last_ip"})
         return listed.join(crowding_at(sessions, tables.logins, tables.accounts), "id")
@@ -231,7 +247,6 @@ def historical_features(tables: Tables) -> DataFrame:
         partial(velocity_at, dated, tables.trades),
         partial(market_price_at, dated, tables.trades),
         lambda: baseline_at(dated).drop("amount"),
-        lambda: last_activity_at(dated, deposit=tables.deposits).drop("create_at"),
     )
     rows = reduce(lambda left, right: left.join(right, "id"), parts)
     rows = derive(rows, update_time=to_instant("create_at"))

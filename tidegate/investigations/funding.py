@@ -17,17 +17,23 @@ from tidegate.sinks.folders import materialize
 QUICK_EXIT_MS = HOUR_MS
 PASS_THROUGH_SHARE = 0.5
 
+# A larger value counts as this many cents, which leaves room for sums in 38 digits. It is just as
+# inexhaustible: using it up would take a billion matches of the greatest size a bigint can report.
+_INEXHAUSTIBLE = "1e28D"
+
 
 def _ledger(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
-    """The dated entries whose value is a positive number of cents that fits 64 bits."""
+    """The dated entries whose value is a positive number of cents."""
     entries = stack(
         deposits.selectExpr("user_code", "ts", "false AS is_out", "id", "amount AS dollars"),
         withdrawals.selectExpr(
             "user_code", "create_at AS ts", "true AS is_out", "id", f"{AMOUNT} * {RATE} AS dollars"
         ),
     ).dropna(subset=["user_code", "ts"])
-    valued = derive_once(entries, cents="try_cast(dollars * 100 + 0.5D AS bigint)")
-    return valued.where("cents > 0").drop("dollars")
+    valued = derive_once(entries, value="dollars * 100 + 0.5D").where("nanvl(value, 0D) >= 1")
+    huge = f"CAST(least(value, {_INEXHAUSTIBLE}) AS decimal(38, 0))"
+    cents = f"coalesce(try_cast(value AS bigint), {huge})"
+    return valued.selectExpr("* EXCEPT (dollars, value)", f"{cents} AS cents")
 
 
 def _stretches(ledger: DataFrame) -> DataFrame:
@@ -52,7 +58,10 @@ def _stretches(ledger: DataFrame) -> DataFrame:
 
 
 def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
-    """One row per deposit and withdrawal between which money moved, and how long it had stayed."""
+    """One row per deposit and withdrawal between which money moved, and how long it had stayed.
+
+    Transfers of any size take part. ``cents`` is null only if a single match exceeds a bigint.
+    """
     stretches = materialize(_stretches(_ledger(withdrawals, deposits)))
     stretch = "struct(low, high, id, ts)"
     # Every overlap begins where one of its two stretches begins, so each row yields one at most.
@@ -66,7 +75,7 @@ def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
         "use.id AS withdrawal_id",
         "source.id AS deposit_id",
         "user_code",
-        "least(source.high, use.high) - low AS cents",
+        "try_cast(least(source.high, use.high) - low AS bigint) AS cents",
         "try_subtract(use.ts, source.ts) AS held_ms",
     )
 
@@ -76,8 +85,8 @@ def pass_through_accounts(matches: DataFrame) -> DataFrame:
     users = summarise(
         matches,
         ["user_code"],
-        matched_cents="sum(cents)",
-        quick_share=f"sum(IF(held_ms <= {QUICK_EXIT_MS}, cents, 0)) / sum(cents)",
-        mean_held_hours=f"sum(double(cents) * held_ms) / sum(cents) / {HOUR_MS}",
+        matched_cents="try_sum(cents)",
+        quick_share=f"sum(IF(held_ms <= {QUICK_EXIT_MS}, cents, 0D)) / sum(double(cents))",
+        mean_held_hours=f"sum(double(cents) * held_ms) / sum(double(cents)) / {HOUR_MS}",
     )
     return users.where(f"quick_share > {PASS_THROUGH_SHARE}")

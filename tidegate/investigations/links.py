@@ -69,7 +69,7 @@ def account_rings(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
 
 
 def similar_accounts(logins: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """Pairs of users whose footprints overlap by a quarter or more; a few may be missed."""
+    """Pairs of users whose footprints overlap by a quarter or more."""
     uses = _identifiers(logins, withdrawals)
     public = public_keys(uses, _IDENTIFIER, FOOTPRINT_PUBLIC_ABOVE_USERS)
     members = lookup(uses, public, _IDENTIFIER, "left_anti").selectExpr(

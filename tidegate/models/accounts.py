@@ -90,7 +90,7 @@ def fraud_examples(tables: Tables, as_of: datetime) -> DataFrame:
         f"{TOTAL_BALANCE} AS total_balance",
     )
     rows = _with_activity(accounts, tables, ACTIVITY_COUNTS | _HABITS)
-    return derive(rows, split_name=split_name("label", "user_code % 5 = 0"))
+    return derive(rows, split_name=split_name("label", _IS_TEST))
 
 
 def segment_accounts(tables: Tables, n_segments: int = N_SEGMENTS) -> Segmentation:

@@ -24,7 +24,7 @@ class Aggregate(ABC):
         """The aggregate of two runs of rows, given the aggregate of each."""
 
     def of_parts(self, part: str, over: str) -> str:
-        """The aggregate of many runs of rows, given a column with the aggregate of each."""
+        """The aggregate of the runs before each one, given a column with every run's own."""
         return type(self)(part).of_rows(over)
 
 
@@ -76,17 +76,27 @@ class Moments(Aggregate):
         )
 
     def merge(self, left: str, right: str) -> str:
-        gap = f"{left}.total / {left}.n - {right}.total / {right}.n"
-        between = f"pow({gap}, 2) * {left}.n * {right}.n / ({left}.n + {right}.n)"
         return record(
             n=f"{left}.n + {right}.n",
             total=f"{left}.total + {right}.total",
-            m2=f"{left}.m2 + {right}.m2 + IF({left}.n > 0 AND {right}.n > 0, {between}, 0D)",
+            m2=f"{left}.m2 + {self._added_m2(f'{left}.n', f'{left}.total', right)}",
             low=f"least({left}.low, {right}.low)",
             high=f"greatest({left}.high, {right}.high)",
         )
 
     def of_parts(self, part: str, over: str) -> str:
-        nothing = record(n="0L", total="0D", m2="0D", low="double(NULL)", high="double(NULL)")
-        merge = self.merge("so_far", "run")
-        return f"aggregate(collect_list({part}) {over}, {nothing}, (so_far, run) -> {merge})"
+        n, total = (Total(f"{part}.{name}").of_rows(over) for name in ("n", "total"))
+        return record(
+            n=n,
+            total=total,
+            m2=Total(self._added_m2(n, total, part)).of_rows(over),
+            low=f"min({part}.low) {over}",
+            high=f"max({part}.high) {over}",
+        )
+
+    @staticmethod
+    def _added_m2(n: str, total: str, run: str) -> str:
+        """What a run adds to the squared deviations of ``n`` earlier values with that ``total``."""
+        gap = f"{total} / {n} - {run}.total / {run}.n"
+        between = f"pow({gap}, 2) * {n} * {run}.n / ({n} + {run}.n)"
+        return f"{run}.m2 + IF({n} > 0 AND {run}.n > 0, {between}, 0D)"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.keyed import latest_per_key, lookup
-from tidegate.sinks.folders import Scratch
+from tidegate.sinks.folders import Scratch, materialize
 
 HOPS_PER_PASS = 5
 # Most searches end within this many passes. Only a deeper one pays for shortcuts.
@@ -151,7 +151,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = lookup(members, merged.selectExpr("node", "label AS wider"), {"node": "label"})
             members = moved.selectExpr("node", "coalesce(wider, label) AS label")
         if not graph.advance(undirected(_both_ends(graph.state, merged), "src_label", "dst_label")):
-            return _named_by_least_member(members)
+            break
+    components = materialize(_named_by_least_member(members))
+    graph.discard()
+    scratch.discard()
+    return components
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
@@ -177,22 +181,43 @@ def _least_above_and_below(edges: DataFrame, attempt: int) -> DataFrame:
     )
 
 
-def strongly_connected_components(edges: DataFrame) -> DataFrame:
-    """As ``connected_components``, for the sets of two or more nodes that all reach each other.
+def _cycle_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """A ``label`` for each ``node`` that may lie on a cycle, the same within a strong component.
 
     Each node learns the least label among its ancestors and among its descendants. Where the two
     agree, the node is in the component of that label's owner. The search repeats on the edges whose
     ends learned the same unequal pair, since only those can still lie on a cycle.
     """
-    scratch = Scratch(edges.sparkSession)
     graph = Iteration()
-    n_edges = graph.advance(edges.where("src <> dst").selectExpr("src", "dst").distinct())
-    found = [graph.state.selectExpr("src AS node", "src AS label").limit(0)]
+    n_edges = graph.advance(edges.where("src <> dst").distinct())
+    found = [edges.selectExpr("src AS node", "src AS label").limit(0)]
     for attempt in count():
         if not n_edges or not graph.advance(_without_dead_ends(graph.state)):
-            return _named_by_least_member(stack(*found)).where("size > 1")
+            break
         pairs = scratch.keep(_least_above_and_below(graph.state, attempt))
         agreeing = pairs.where("label.above = label.below")
         found.append(agreeing.selectExpr("node", "label.above AS label"))
         undecided = _both_ends(graph.state, pairs.where("label.above <> label.below"))
         n_edges = graph.advance(undecided.where("src_label = dst_label").selectExpr("src", "dst"))
+    graph.discard()
+    return stack(*found)
+
+
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
+    """As ``connected_components``, for the sets of two or more nodes that all reach each other.
+
+    Nodes that are joined both ways are merged first. That takes few passes even for a long chain,
+    on which the shortcuts of a directed search would only bounce back and forth.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.keep(edges.where("src <> dst").selectExpr("src", "dst").distinct())
+        mutual = edges.intersect(edges.selectExpr("dst AS src", "src AS dst"))
+        nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+        merged = nodes.join(connected_components(mutual), "node", "left")
+        merged = scratch.keep(merged.selectExpr("node", "coalesce(component, node) AS label"))
+        between = _both_ends(edges, merged).selectExpr("src_label AS src", "dst_label AS dst")
+        cycles = _cycle_labels(between, scratch).selectExpr("node", "label AS cycle")
+        members = lookup(merged, cycles, {"node": "label"}).selectExpr(
+            "node", "struct(cycle IS NULL AS alone, coalesce(cycle, label) AS name) AS label"
+        )
+        return materialize(_named_by_least_member(members).where("size > 1"))

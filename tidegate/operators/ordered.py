@@ -71,7 +71,7 @@ def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
         return None
 
     hot_keys = ", ".join(f"{key_hash}L" for key_hash in sorted({row.key_hash for row in cuts}))
-    encoded = text(json.dumps([row.asDict() for row in cuts]))
+    encoded = text(json.dumps([row.asDict() for row in cuts], default=int))
     cut_points = f"from_json({encoded}, 'array<{points.schema.simpleString()}>')"
     # A binary search for the number of cut points at or below the row.
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))

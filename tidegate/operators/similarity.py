@@ -1,60 +1,61 @@
-"""Similar sets by MinHash and banding (Broder, 1997), checked exactly afterwards."""
-
-import math
+"""Similar sets by an exact join on their rarest items (Xiao et al., 2008)."""
 
 from pyspark.sql import DataFrame
 
-from tidegate.operators.frames import derive, summarise
+from tidegate.operators.aggregates import Total
+from tidegate.operators.frames import summarise
 from tidegate.operators.keyed import lookup
-from tidegate.sinks.folders import materialize
-
-# Pairs that share the same items tend to be missed together, so this needs a wide margin.
-DEFAULT_RECALL = 0.999
+from tidegate.operators.ordered import OrderedRows
+from tidegate.sinks.folders import Scratch, materialize
 
-
-def _bands_needed(threshold: float, recall: float) -> int:
-    """Two hashes make a band, so a pair at the threshold meets in one with chance threshold²."""
-    return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**2))) if threshold < 1 else 1
+# Items that have exactly the same owners form a bundle, named by their number and a 128-bit hash.
+_BUNDLE = {
+    "n_owners": "count(*)",
+    "hash_1": "bit_xor(xxhash64(1, owner))",
+    "hash_2": "bit_xor(xxhash64(2, owner))",
+}
 
 
 def _as_side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.withColumnsRenamed({"owner": f"owner_{side}", "size": f"size_{side}"})
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in ("owner", "size", "reach")})
+
+
+def _shared_bundles(members: DataFrame, min_size: int) -> DataFrame:
+    """Each owner's bundles, with the ``reach``: its items in that bundle and all commoner ones."""
+    with Scratch(members.sparkSession) as scratch:
+        members = scratch.keep(members)
+        bundled = lookup(members, summarise(members, ["item"], **_BUNDLE), ["item"])
+        holdings = scratch.keep(summarise(bundled, ["owner", *_BUNDLE], n_items="count(*)"))
+        rarest_first = OrderedRows.of(holdings, ["owner"], list(_BUNDLE)).scan(
+            through={"so_far": Total("n_items")}, after={"rest": Total("n_items")}
+        )
+        sized = rarest_first.rows.selectExpr(
+            *holdings.columns, "so_far + rest AS size", "n_items + rest AS reach"
+        )
+        return materialize(sized.where(f"n_owners > 1 AND size >= {min_size}"))
+
+
+def _meetings(holdings: DataFrame, threshold: float) -> DataFrame:
+    """The pairs in each bundle that could still be similar if it were the rarest they share."""
+    prefixes = holdings.where(f"reach / size >= {threshold}").drop("n_items")
+    most = "least(reach_a, reach_b)"
+    return lookup(_as_side(prefixes, "a"), _as_side(prefixes, "b"), list(_BUNDLE), "inner").where(
+        f"owner_a < owner_b AND {most} / (size_a + size_b - {most}) >= {threshold}"
+    )
 
 
-def similar_sets(
-    members: DataFrame, threshold: float, min_size: int = 1, recall: float = DEFAULT_RECALL
-) -> DataFrame:
-    """Pairs ``owner_a < owner_b`` whose sets have an exact ``jaccard`` of at least ``threshold``.
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """All pairs ``owner_a < owner_b`` whose sets have a ``jaccard`` of at least ``threshold``.
 
-    ``members`` holds distinct ``(owner, item)`` rows. A pair right at the threshold is found with
-    probability ``recall``, a closer one more surely. Sets are never gathered into arrays, so an
-    owner may have any number of items. Owners only meet in a bucket if they share an item, so the
-    caller bounds the buckets by leaving out the items that very many own.
+    ``members`` holds distinct ``(owner, item)`` rows. Items with the same owners are joined as one,
+    so a group of equal sets makes each of its pairs once. Sets are never gathered into arrays, so
+    an owner may have any number of items. The caller leaves out the items that very many own.
     """
-    # With an owner's rows together, its signature is all but complete before the next shuffle.
-    members = materialize(members.hint("rebalance", "owner"))
-    buckets = ", ".join(
-        f"xxhash64(min(xxhash64(hashed, {band})), min(xxhash64(hashed, {-band})))"
-        for band in range(1, _bands_needed(threshold, recall) + 1)
-    )
-    signatures = summarise(
-        derive(members, hashed="xxhash64(item)"),
-        ["owner"],
-        size="count(*)",
-        buckets=f"array({buckets})",
-    )
-    signatures = materialize(signatures.where(f"size >= {min_size}")).selectExpr(
-        "owner", "size", "explode(buckets) AS bucket"
-    )
+    holdings = _shared_bundles(members, min_size)
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    candidates = (
-        lookup(_as_side(signatures, "a"), _as_side(signatures, "b"), ["bucket"], "inner")
-        .where("owner_a < owner_b")
-        .where(f"least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}")
-        .selectExpr(*pair)
-        .distinct()
-    )
-    items_of_a = lookup(candidates, _as_side(members, "a"), ["owner_a"], "inner")
-    shared = lookup(items_of_a, _as_side(members, "b"), ["owner_b", "item"], "left_semi")
-    scored = summarise(shared, pair, jaccard="count(*) / (size_a + size_b - count(*))")
+    candidates = _meetings(holdings, threshold).selectExpr(*pair).distinct()
+    bundles = holdings.drop("size", "reach")
+    held_by_a = lookup(candidates, _as_side(bundles, "a"), ["owner_a"], "inner")
+    shared = lookup(held_by_a, _as_side(bundles, "b"), ["owner_b", *_BUNDLE], "left_semi")
+    scored = summarise(shared, pair, jaccard="sum(n_items) / (size_a + size_b - sum(n_items))")
     return scored.where(f"jaccard >= {threshold}").selectExpr("owner_a", "owner_b", "jaccard")
