@@ -20,15 +20,15 @@ def latest(replies, service, *key):
     return {values: reply for values, reply in keyed.items() if None not in values}
 
 
-def member(reply, name, kind):
-    """One member of a reply's body, which must be of the given kind, and the error if any."""
+def member(reply, name, kind, *other_kinds):
+    """One member of a reply's body, which must be of a given kind, and the error if any."""
     status, body = reply["http_status"], load(reply["body"])
     if reply["error"] is not None or status is None:
         return kind(), "EXC_" + ("no_reply" if reply["error"] is None else reply["error"])
     if status != 200:
         return kind(), ("HTTP_" if status // 100 == 2 else "HTTPError_") + str(status)
     value = body.get(name, kind()) if isinstance(body, dict) else None
-    return (value, None) if isinstance(value, kind) else (kind(), "EXC_bad_body")
+    return (value, None) if isinstance(value, (kind, *other_kinds)) else (kind(), "EXC_bad_body")
 
 
 def outcome(error, **values):
@@ -38,27 +38,29 @@ def outcome(error, **values):
 def screenings(replies):
     found = {}
     for (address,), reply in latest(replies, "SCREENING", "address").items():
-        hits, error = member(reply, "identifications", list)
+        hits, error = member(reply, "identifications", list, dict, str)
         found[address] = outcome(error, is_sanctioned=bool(hits))
     return found
 
 
 def first_seen(value):
+    """The time in a wallet's entry, and the error if any."""
     for names in (("address", "address_data"), ("first_seen_receiving", "first_seen")):
-        value = next(filter(None, map(value.get, names)), None) if isinstance(value, dict) else None
+        if value and not isinstance(value, dict):
+            return None, "EXC_bad_body"
+        value = next(filter(None, map((value or {}).get, names)), None)
     try:
-        return datetime.fromisoformat(value)
+        seen = datetime.fromisoformat(value)
     except (TypeError, ValueError):
-        return None
+        return None, None
+    return (seen, None) if seen.tzinfo else (None, "EXC_no_zone")
 
 
 def ages(replies):
     found = {}
     for key, reply in latest(replies, "EXPLORER", "chain", "address").items():
         wallets, error = member(reply, "data", dict)
-        seen = first_seen(wallets.get(key[1]))
-        if seen and seen.tzinfo is None:
-            seen, error = None, "EXC_no_zone"
+        seen, error = (None, error) if error else first_seen(wallets.get(key[1]))
         hours = None if error else (DEFAULT_AS_OF - (seen or DEFAULT_AS_OF)) / timedelta(hours=1)
         found[key] = outcome(error, destination_age_hours=hours, first_seen_at=seen)
     return found

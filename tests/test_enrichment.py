@@ -18,6 +18,7 @@ from tidegate.plans import DEFAULT_AS_OF, enrichment, streams
 from tidegate.schemas import ADDRESS_CHECKS, SERVICE_REPLIES
 
 WALLETS = "destination_address string, chain string"
+FORGED = '{},"end of document"] junk'
 A_DAY_AGO = DEFAULT_AS_OF - timedelta(days=1)
 
 
@@ -71,6 +72,19 @@ def test_stream_equals_the_job(spark, data, refreshed):
     assert_same(streams.enrichment_stream(spark, data.path), refreshed)
 
 
+def test_a_failed_recheck_can_keep_what_was_known(spark, data, refreshed):
+    stored = {model.check_key(row): row for row in data.rows("address_checks")}
+
+    def kept(row):
+        column = "is_sanctioned" if row["check_kind"] == "SANCTIONS" else "destination_age_hours"
+        known = stored.get(model.check_key(row), {}).get(column)
+        return row | {column: known} if row["status"] == "ERROR" and known is not None else row
+
+    expected = list(map(kept, refreshed))
+    assert expected != refreshed
+    assert_same(enrichment.enrichment_keep_on_error(spark, data.path), expected)
+
+
 def test_sanctions_changes(spark, data, replies):
     screened, withdrawals = model.screenings(replies), data.rows("withdrawals")
     expected = []
@@ -93,11 +107,13 @@ def test_sanctions_changes(spark, data, replies):
 
 
 def test_odd_screening_replies(spark):
-    bodies = [{}, [], "", "{} {}", *({"identifications": x} for x in (None, {}, "x", [], [None]))]
+    values = (None, {}, "x", [], [None], "", " ", "[]", "0", {"a": None}, 0, 1.5, True)
+    bodies = [{}, [], "", "{} {}", FORGED, *({"identifications": value} for value in values)]
     rows = [reply(number, "SCREENING", body) for number, body in enumerate(bodies)]
     hit = {"identifications": [{}]}
     rows += [reply(status, "SCREENING", hit, http_status=status) for status in (199, 204, 300)]
     rows += [reply(50, "SCREENING", hit, error=""), reply(51, "SCREENING", hit, http_status=None)]
+    rows += [reply(52, "SCREENING", hit, error="API_KEY_MISSING")]
     assert_same(sanctions_screening(frame(spark, SERVICE_REPLIES, rows)), screening_rows(rows))
 
 
@@ -121,9 +137,10 @@ def test_odd_first_seen_times(spark):
         {"nested": 1},
     ]
     wallets = [{"address": {}, "address_data": {"first_seen": time}} for time in times]
-    wallets += [None, [], "text", {"address": "text"}]
+    wallets += [None, [], 0, [1], "text", {"address": "text"}, {"address": 0, "address_data": 1}]
     rows = [reply(n, "EXPLORER", {"data": {f"a.{n}": wallet}}) for n, wallet in enumerate(wallets)]
     rows += [reply(50, "EXPLORER", {}), reply(51, "EXPLORER", {"data": None})]
+    rows += [reply(52, "EXPLORER", FORGED)]
     assert_same(wallet_age(frame(spark, SERVICE_REPLIES, rows), DEFAULT_AS_OF), age_rows(rows))
 
 

@@ -16,6 +16,9 @@ from tidegate.plans import DEFAULT_AS_OF, ingest
 from tidegate.schemas import TRIGGER_EVENTS, WITHDRAW_CDC
 from tidegate.sinks.tables import SnapshotTable
 
+LONG = 10**40 + 1
+FORGED_TAIL = ',"end of document"] junk'
+
 
 def numbered(spark, schema, payloads):
     texts = [item if isinstance(item, str | None) else json.dumps(item) for item in payloads]
@@ -86,6 +89,14 @@ def test_odd_events_get_the_right_request(spark):
         ({"userCode": 7}, missing),
         ({"user_code": "false", "txn_id": False, "txnId": [], "id": 5}, ("OK", "false", "5")),
         ({"user_code": 10**30}, ("OK", str(10**30), None)),
+        ({"a": '"', "user_code": LONG, "id": -LONG}, ("OK", str(LONG), str(-LONG))),
+        ({"user_code": f" {LONG},", "x": 1e300}, ("OK", f" {LONG},", None)),
+        ({"body": json.dumps({"user_code": LONG})}, ("OK", str(LONG), None)),
+        ([{"value": encoded(json.dumps(insert({"userCode": LONG})))}], ("OK", str(LONG), None)),
+        (f'{{"user_code": 7, {LONG}: 1}}', missing),
+        ('{"user_code": 7}' + FORGED_TAIL, missing),
+        ({"body": '{"user_code": 7}' + FORGED_TAIL}, missing),
+        ([{"value": message + FORGED_TAIL}], ("SKIPPED_INVALID_VALUE", None, None)),
         ({"user_code": 7, "body": None}, missing),
         ({"body": {}}, missing),
         ({"body": {"user_code": 7}}, failed),
@@ -112,6 +123,13 @@ def test_a_record_that_is_no_object_abandons_the_rest_of_its_batch(spark):
     assert [row["chain"] for row in rows_of(triggers.trigger_rows(batch))] == ["TRX"]
 
 
+def test_a_batch_keeps_every_digit_and_is_refused_with_a_forged_tail(spark):
+    payload = json.dumps([{"value": insert({"remark": "x" * 100_000, "user_code": LONG})}])
+    batches = numbered(spark, TRIGGER_EVENTS, [payload, payload + FORGED_TAIL])
+    assert [row["user_code"] for row in rows_of(triggers.trigger_rows(batches))] == [str(LONG)]
+    assert by("event_id", triggers.batch_outcomes(batches))[1]["outcome"] == "INVALID_EVENT"
+
+
 def test_ids_are_read_without_losing_a_digit(spark):
     cases = [
         (2**63 - 1, 2**63 - 1),
@@ -128,6 +146,7 @@ def test_ids_are_read_without_losing_a_digit(spark):
 def test_only_well_formed_messages_give_rows(spark):
     good = insert("no object", {"id": 1})
     bad = [None, "", [good], json.dumps(good) + "]", good | {"type": "insert"}, good | {"data": {}}]
+    bad.append(json.dumps(good) + FORGED_TAIL)
     messages = numbered(spark, WITHDRAW_CDC, [good, *bad])
     decoded = changes.decode_changes(messages)
     assert [(row["msg_offset"], row["row_pos"]) for row in rows_of(decoded)] == [(0, 1)]

@@ -87,7 +87,7 @@ def refreshed_checks(
         checked,
         status=STATUS,
         is_sanctioned=flag,
-        destination_age_hours=new_value("destination_age_hours"),
+        destination_age_hours=f"IF(check_kind = 'AGE', {new_value('destination_age_hours')}, NULL)",
         first_seen_at="IF(check_kind = 'AGE', coalesce(first_seen_at, answer.first_seen_at), NULL)",
         last_checked_at=instant(as_of),
     )

@@ -5,11 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tidegate.clock import HOUR_MS, epoch_micros
-from tidegate.functions.payloads import as_text, fields, first_filled, is_string, object_with
+from tidegate.functions.payloads import (
+    as_text,
+    fields,
+    first_filled,
+    is_filled,
+    is_string,
+    object_with,
+)
 from tidegate.functions.times import iso_instant, lacks_zone
 from tidegate.operators.frames import derive, derive_once, parse_json
 from tidegate.operators.keyed import latest_per_key
-from tidegate.sources.http import NOT_CONFIGURED
 
 NO_REPLY = "EXC_no_reply"
 BAD_BODY = "EXC_bad_body"
@@ -18,7 +24,6 @@ NO_ZONE = "EXC_no_zone"
 STATUS = "IF(last_error IS NULL, 'CHECKED', 'ERROR')"
 
 _CALL_ERROR = f"""CASE
-    WHEN error = '{NOT_CONFIGURED}' THEN error
     WHEN error IS NOT NULL THEN concat('EXC_', error)
     WHEN http_status IS NULL THEN '{NO_REPLY}'
     WHEN http_status NOT BETWEEN 200 AND 299 THEN concat('HTTPError_', http_status)
@@ -36,14 +41,14 @@ def _latest_replies(replies: DataFrame, service: str, key: list[str], member: st
 def sanctions_screening(replies: DataFrame) -> DataFrame:
     """Whether each screened address is sanctioned. A failed screening reads as not sanctioned."""
     screened = _latest_replies(replies, "SCREENING", ["address"], "identifications")
-    hits = "array_size(try_cast(answer.identifications AS array<variant>))"
-    malformed = f"answer IS NULL OR (answer.identifications IS NOT NULL AND {hits} IS NULL)"
+    hits = "answer.identifications"
+    malformed = f"answer IS NULL OR schema_of_variant({hits}) NOT RLIKE '^(ARRAY|OBJECT|STRING)'"
     judged = derive(
         screened, last_error=f"coalesce(call_error, CASE WHEN {malformed} THEN '{BAD_BODY}' END)"
     )
     return judged.selectExpr(
         "address",
-        f"(last_error IS NULL AND {hits} > 0) IS TRUE AS is_sanctioned",
+        f"last_error IS NULL AND {is_filled(hits)} AS is_sanctioned",
         f"{STATUS} AS status",
         "last_error",
     )
@@ -57,9 +62,8 @@ def wallet_age(replies: DataFrame, as_of: datetime) -> DataFrame:
     """
     explored = _latest_replies(replies, "EXPLORER", ["chain", "address"], "data")
     explored = derive_once(explored, wallets="try_cast(answer.data AS map<string, variant>)")
-    explored = derive_once(
-        explored, wallet=fields("try_element_at(wallets, address)", "address", "address_data")
-    )
+    entry = "try_element_at(wallets, address)"
+    explored = derive_once(explored, wallet=fields(entry, "address", "address_data"))
     details = first_filled("wallet.address", "wallet.address_data")
     explored = derive_once(explored, details=fields(details, "first_seen_receiving", "first_seen"))
     explored = derive_once(
@@ -74,6 +78,8 @@ def wallet_age(replies: DataFrame, as_of: datetime) -> DataFrame:
         last_error=f"""CASE
             WHEN call_error IS NOT NULL THEN call_error
             WHEN answer IS NULL OR (answer.data IS NOT NULL AND wallets IS NULL) THEN '{BAD_BODY}'
+            WHEN wallet IS NULL AND {is_filled(entry)} THEN '{BAD_BODY}'
+            WHEN details IS NULL AND {details} IS NOT NULL THEN '{BAD_BODY}'
             WHEN moment IS NOT NULL AND {lacks_zone("written")} THEN '{NO_ZONE}' END""",
     )
     hours = f"({epoch_micros(as_of)} - unix_micros(moment)) / {HOUR_MS * 1000}D"

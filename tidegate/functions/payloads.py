@@ -11,6 +11,15 @@ from tidegate.functions.numbers import whole_number
 _EMPTY_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
+_LONG_INTEGER = r"(?<![\w.+-])-?[1-9]\d{38,}+(?=\s*[,}\]])"
+_UP_TO_LONG_INTEGER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_INTEGER})[^"])*+)({_LONG_INTEGER})'
+
+
+def with_all_digits(json: str) -> str:
+    """JSON text in which integers of over 38 digits are quoted, as a variant would round them."""
+    quoted = f"regexp_replace({json}, r'{_UP_TO_LONG_INTEGER}', '$1\"$2\"')"
+    return f"IF({json} RLIKE '[0-9]{{39}}', {quoted}, {json})"
+
 
 def object_with(*names: str) -> str:
     """The shape of a JSON object of which only the named members matter."""

@@ -12,6 +12,7 @@ from tidegate.functions.payloads import (
     is_filled,
     is_string,
     printed_fields,
+    with_all_digits,
 )
 from tidegate.ingest.triggers import read_message, read_row
 from tidegate.operators.frames import derive, derive_once, parse_json
@@ -50,7 +51,7 @@ def _read_api_call(calls: DataFrame) -> DataFrame:
             WHEN {is_filled("_call.isBase64Encoded")} THEN {base64_text(written, repair=True)}
             ELSE {written} END""",
     )
-    calls = parse_json(calls, "_body", _body_json="variant")
+    calls = parse_json(calls, with_all_digits("_body"), _body_json="variant")
     calls = derive(calls, _json="IF(_call.body IS NULL, _document, _body_json)")
     calls = derive_once(calls, _fields=printed_fields("_json", *_API_FIELDS))
     calls = derive_once(calls, _form=f"CASE WHEN _json IS NULL THEN {form_entries('_body')} END")
@@ -77,7 +78,7 @@ def request_intake(events: DataFrame) -> DataFrame:
     whose fields come as an object, a JSON body or a form body. Refused events keep their payload.
     """
     parsed = derive_once(
-        parse_json(events, "payload", _document="variant"),
+        parse_json(events, with_all_digits("payload"), _document="variant"),
         first_value="try_variant_get(_document, '$[0].value')",
         _call=fields("_document", "body", "isBase64Encoded"),
     )

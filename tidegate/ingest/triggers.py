@@ -13,6 +13,7 @@ from tidegate.functions.payloads import (
     first_filled_field,
     is_filled,
     printed_fields,
+    with_all_digits,
 )
 from tidegate.operators.frames import aliased, derive, derive_once, parse_json, summarise
 
@@ -37,7 +38,8 @@ def read_message(records: DataFrame, value: str) -> DataFrame:
     decoded = derive_once(records, _object=f"try_cast({value} AS {_MESSAGE_SHAPE})")
     decoded = derive_once(decoded, _text=f"CASE WHEN _object IS NULL THEN {as_text(value)} END")
     decoded = derive_once(decoded, _unpacked=base64_text("_text"))
-    decoded = parse_json(decoded, "coalesce(_unpacked, _text)", _parsed=_MESSAGE_SHAPE)
+    written = with_all_digits("coalesce(_unpacked, _text)")
+    decoded = parse_json(decoded, written, _parsed=_MESSAGE_SHAPE)
     decoded = derive(decoded, _message="coalesce(_object, _parsed)")
     is_empty = rf"coalesce(_unpacked, {as_text(value)}) RLIKE r'^\s*\{{\s*\}}'"
     unreadable = f"_message IS NULL OR (_message.data IS NULL AND {is_empty})"
@@ -71,9 +73,9 @@ def read_row(rows: DataFrame, element: str, *values: str) -> DataFrame:
     return derive(rows, is_object="_row IS NOT NULL").drop("_row")
 
 
-def _records(events: DataFrame) -> DataFrame:
+def _records(events: DataFrame, *carried: str) -> DataFrame:
     """One row per record, and one with a null ``record_pos`` for an event without any."""
-    parsed = parse_json(events, "payload", flag="is_json", records=_BATCH_SHAPE)
+    parsed = parse_json(events, with_all_digits("payload"), flag="is_json", records=_BATCH_SHAPE)
     # A record that is no object means that the batch is corrupt from there on.
     parsed = derive_once(
         parsed,
@@ -82,6 +84,7 @@ def _records(events: DataFrame) -> DataFrame:
     )
     records = parsed.selectExpr(
         "event_id",
+        *carried,
         "corrupt_from",
         """CASE
             WHEN NOT is_json THEN 'INVALID_EVENT'
@@ -98,7 +101,7 @@ def _records(events: DataFrame) -> DataFrame:
         "data": f"CASE WHEN {outcome} = 'OK' THEN data END",
     }
     return read_message(records, "record.value").selectExpr(
-        "event_id", "event_outcome", "record_pos", *aliased(columns)
+        "event_id", *carried, "event_outcome", "record_pos", *aliased(columns)
     )
 
 
@@ -110,10 +113,13 @@ def trigger_records(events: DataFrame) -> DataFrame:
     )
 
 
-def trigger_rows(events: DataFrame) -> DataFrame:
-    """The request key and the address key of every row in the records that insert withdrawals."""
-    rows = _records(events).selectExpr(
-        "event_id", "record_pos", "posexplode(data) AS (row_pos, element)"
+def trigger_rows(events: DataFrame, *carried: str) -> DataFrame:
+    """The request key and the address key of every row in the records that insert withdrawals.
+
+    ``carried`` names further columns of the events to keep.
+    """
+    rows = _records(events, *carried).selectExpr(
+        "event_id", *carried, "record_pos", "posexplode(data) AS (row_pos, element)"
     )
     return read_row(rows, "element", *ROW_ALIASES).selectExpr(
         "event_id",
@@ -124,6 +130,7 @@ def trigger_rows(events: DataFrame) -> DataFrame:
         "txn_id",
         "address",
         f"CASE WHEN is_object THEN upper(coalesce(chain, '{UNKNOWN_CHAIN}')) END AS chain",
+        *carried,
     )
 
 

@@ -1,5 +1,6 @@
 """Shorthands for DataFrame steps whose columns are given as Spark SQL text."""
 
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.literals import literal
 
-_END_MARKER = "end of document"
+# Drawn anew by every process, so that no payload can contain it.
+_END_MARKER = secrets.token_hex(16)
 
 
 def aliased(columns: Mapping[str, str]) -> list[str]:

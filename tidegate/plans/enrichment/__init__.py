@@ -21,6 +21,14 @@ def enrichment_job(
     return run_enrichment(spark, data_dir, Scratch(spark).location, as_of).checks
 
 
+def enrichment_keep_on_error(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """As ``enrichment_job``, but a failed recheck keeps the known sanctions flag and age."""
+    options = refresh.RefreshOptions(keep_on_error=True)
+    return run_enrichment(spark, data_dir, Scratch(spark).location, as_of, options).checks
+
+
 def address_refresh_due(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
