@@ -3,13 +3,16 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support import layouts
 from tests.support.datasets import DataSet, roughen
+from tests.support.rows import arrow_table
+from tidegate.cli import named_queries
+from tidegate.schemas import INPUTS
 from tidegate.session import build_session
 
-pytest.register_assert_rewrite("tests.support.rows")
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -35,6 +38,15 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def documented_layouts():
+    """Check the columns of a ready-made query whenever a test calls it."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, query in named_queries().items():
+            patch.setattr(f"{query.__module__}.{name}", layouts.checked(query))
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings for the length of one test."""
@@ -55,6 +67,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,3 +89,16 @@ def data(request, natural, tmp_path_factory):
     if request.config.getoption("--tables"):
         return natural
     return roughen(natural, tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture
+def inputs(spark, tmp_path_factory):
+    """Make a folder of input tables that hold just the given rows, and return its path."""
+
+    def write(**tables):
+        folder = tmp_path_factory.mktemp("inputs")
+        for name, schema in INPUTS.items():
+            pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        return str(folder)
+
+    return write

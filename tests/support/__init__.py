@@ -1 +1,5 @@
 """Helpers shared by the tests, and row-by-row models of what the queries should return."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.rows")

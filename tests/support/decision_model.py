@@ -46,7 +46,7 @@ def holds(expression, row):
     values = {name: row.get(name) or BLANKS.get(kind, 0) for name, kind in FEATURES.columns.items()}
     try:
         return bool(eval(compiled(expression), {}, values))
-    except ZeroDivisionError:
+    except (ZeroDivisionError, TypeError):
         return None
 
 

@@ -296,3 +296,27 @@ def test_review_queue(spark, data, rescored, configure, slice_rows):
     users.sort(key=lambda user: (-user["top_score"], user["oldest_update"], user["user_code"]))
     expected = [dict(user, queue_position=n) for n, user in enumerate(users, start=1)]
     assert_same(decisions.manual_review_queue(spark, data.path), expected)
+
+
+def test_reconciliation(spark, data, features):
+    events, key = data.rows("trigger_events"), model.case_key
+    asked = defaultdict(list)
+    for request in intake_model.requests(events):
+        asked[key(request)].append(request["event_id"])
+    mentioned, stored = set(map(key, intake_model.rows(events))), set(map(key, features))
+    users = {str(row["user_code"]) for row in data.rows("accounts")}
+    expected = {}
+    for change in sorted(data.stated("cdc_decode"), key=lambda c: (c["msg_offset"], c["row_pos"])):
+        numbers = change["user_code"], change["id"] if change["code"] is None else change["code"]
+        user, txn = own = tuple(None if number is None else str(number) for number in numbers)
+        ids = [] if None in own else asked[own]
+        has_features = None not in own and (user in users or own in stored)
+        outcome = "PASSED_OVER" if own in mentioned else "NOT_REQUESTED"
+        if ids:
+            outcome = "DECIDED" if has_features else "DECIDED_WITHOUT_FEATURES"
+        row = dict(pick(change, "msg_offset", "row_pos"), user_code=user, txn_id=txn)
+        row |= dict(has_features=has_features, outcome="NO_KEY" if None in own else outcome)
+        row |= dict(n_requests=len(ids), first_event_id=min(ids, default=None))
+        if change["op"] == "INSERT":
+            expected.setdefault(object() if None in own else own, row)
+    assert_same(decisions.decision_reconciliation(spark, data.path), expected.values())

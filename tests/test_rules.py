@@ -47,6 +47,16 @@ CONDITIONS = [
     "  True ",
     "is_new_ip or 1 / ip_density > 0 or chain == 'BTC' or 1 / withdrawal_amount > 0",
     "(" * 40 + "1 / ip_density" + " and is_new_ip) or chain)" * 20,
+    "chain > 1",
+    "is_new_ip or chain > 1",
+    "chain > 1 or is_new_ip",
+    "0 < 6 / ip_density < 4 in (4, 'x')",
+    "ip_density not in ('a', 'b')",
+    "withdrawal_amount < 1" + "0" * 400,
+    " + ".join(["ip_density"] * 1000) + " == 2000",
+    "1e16" + " + 1" * 200 + " - 1e16 + withdrawal_amount / ip_density > 0",
+    "0 < " + "(" * 20 + "ip_density" + " or 1)" * 20,
+    "7 % (" * 20 + "ip_density" + " + 9)" * 20 + " == 7",
 ]
 
 
@@ -85,16 +95,11 @@ def test_conditions_mean_what_they_mean_in_python(spark):
         "true",
         "True or no_such_column",
         "IP_DENSITY > 1",
-        "chain > 1",
         "chain in 'BTC'",
         "chain.lower() == 'btc'",
         "__import__('os').getcwd()",
         "reflect('java.util.UUID', 'randomUUID')",
         "ip_density\0",
-        pytest.param("1" + "0" * 400, id="too large a number"),
-        pytest.param("not " * 5000 + "True", id="too deep"),
-        pytest.param(" + ".join(["ip_density"] * 400), id="too deep for Spark"),
-        pytest.param("0 < " + "(" * 40 + "ip_density" + " or 1)" * 40, id="too much SQL"),
     ],
 )
 def test_broken_conditions_are_refused(condition):
@@ -108,10 +113,27 @@ def test_rules_go_by_priority_then_id_and_unranked_ones_last(spark):
     assert [rule.rule_id for rule in loaded] == [3, 2, 4, 0, 1]
 
 
-def test_an_oversized_rule_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_RULES", 1)
-    with pytest.raises(ValueError, match="more than 1 rows"):
-        book(spark, (1,), (2,))
+def test_a_rule_too_deep_to_read_stops_the_job_instead_of_being_skipped(spark):
+    with pytest.raises(ValueError, match="rule 1 is nested too deeply"):
+        book(spark, (1, "deep", "not " * 5000 + "True"))
+
+
+def test_a_long_list_still_rejects(spark):
+    listed = tuple(f"address {n}" for n in range(10_000))
+    loaded = book(spark, (1, "deny", f"destination_address in {(*listed, 0)}", "REJECT"))
+    rows = [dict(txn_id=address, destination_address=address) for address in (listed[-1], "other")]
+    found = by("txn_id", rules.first_matching_rule(frame(spark, FEATURES, rows), loaded))
+    assert (found[listed[-1]]["action"], found["other"]["action"]) == ("REJECT", None)
+
+
+def test_a_rule_book_keeps_its_order_across_projections(spark, monkeypatch):
+    monkeypatch.setattr(rules, "RULES_PER_PROJECTION", 2)
+    loaded = book(spark, *((n, "", f"ip_density <= {n}") for n in range(7)))
+    features = frame(spark, FEATURES, [dict(ip_density=n) for n in range(8)])
+    tested = rules.with_rule_ids(rules.with_first_hit(features, loaded), loaded, "TRUE")
+    for n, row in by("ip_density", tested).items():
+        assert row["rule_ids"] == list(range(n, 7))
+        assert row["hit"] is None if n == 7 else row["hit"]["rule_id"] == n
 
 
 def test_rule_texts_are_passed_on_untouched(spark):
@@ -145,11 +167,12 @@ def review_reply(number, said, **fields):
 
 def test_odd_review_replies(spark):
     sayings = [{}, [], " ```json\n{}\n``` ", "{} I hope this helps.", {"narrative": "a```b"}]
-    sayings += [{"final_decision": None, "narrative": ""}]
+    sayings += [{"final_decision": None, "narrative": ""}, '{},"end of document"] junk']
     sayings += [{"risk_score": x} for x in (-7.9, " 12 ", "0", "7.5", True, [], [1], {"a": 1}, 1e3)]
     sayings += [{"confidence": x} for x in (0, "0", "1e-1", 5, "sure", True, None, [0.5])]
     replies = [review_reply(number, said) for number, said in enumerate(sayings)]
     bodies = ["[]", '{"candidates": ""}', '{"candidates": [{}]}', '{"candidates": 1}', None]
+    bodies += ['{},"end of document"] junk']
     bodies += ['{"candidates": [{"content": {"parts": [{"text": {}}]}}]}']
     replies += [review_reply(100 + n, {}, body=body) for n, body in enumerate(bodies)]
     parsed = by("reply_id", review.parse_replies(frame(spark, SERVICE_REPLIES, replies)))

@@ -6,9 +6,11 @@ import pytest
 
 from tests.support.rows import plan_of
 from tidegate.features import dimensions
+from tidegate.features.current import risk_features
+from tidegate.features.lookups import build_lookups
 from tidegate.ingest.changes import decode_changes
 from tidegate.jobs import batches
-from tidegate.jobs.features import change_batch, lookups_for
+from tidegate.jobs.features import BatchLookups, change_batch, run_lookup_refresh, stored_lookups
 from tidegate.operators.frames import summarise
 from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.plans import DEFAULT_AS_OF, decisions, features, investigations
@@ -43,8 +45,9 @@ def test_latest_rows_are_picked_before_the_shuffle(spark):
 
 def test_a_batch_is_broadcast_only_while_small_and_then_before_shuffles(spark, tiny, monkeypatch):
     tables = Tables(spark, tiny.path)
+    monkeypatch.setattr(batches, "MAX_LISTED_KEYS", 0)
     with change_batch(tables.withdraw_cdc) as batch:
-        lookups = lookups_for(batch, tables, DEFAULT_AS_OF, {})
+        lookups = BatchLookups(batch, tables, DEFAULT_AS_OF, {}).all()
         for name in ("withdrawal_stats_90d", "last_journey", "fan_in_24h"):
             plan = plan_of(lookups[name])
             assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
@@ -52,6 +55,25 @@ def test_a_batch_is_broadcast_only_while_small_and_then_before_shuffles(spark, t
         assert batch.narrow(tables.logins, "user_code") is tables.logins
 
 
+def test_a_small_batch_reads_only_its_own_keys_of_every_lookup(spark, tiny, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    tables = Tables(spark, tiny.path)
+    run_lookup_refresh(spark, tiny.path, tmp_path, DEFAULT_AS_OF)
+    stored = stored_lookups(spark, tmp_path)
+    with change_batch(tables.withdraw_cdc.limit(8)) as batch:
+        for name, rows in BatchLookups(batch, tables, DEFAULT_AS_OF, stored).all().items():
+            scans = [line for line in plan_of(rows).splitlines() if "FileScan" in line]
+            assert scans and all(re.search(r"PushedFilters: .*\bIn\(", scan) for scan in scans)
+            assert name not in stored or "PartitionFilters: [(_bucket" in scans[0]
+
+
+def test_scoring_scans_the_logins_four_times_at_most(spark, tiny):
+    tables = Tables(spark, tiny.path)
+    scored = risk_features(tables.withdrawals, build_lookups(tables, DEFAULT_AS_OF), DEFAULT_AS_OF)
+    relations = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation .*device_id", relations)) == 4
+
+
 def test_stream_handlers_join_under_adaptive_execution(spark, tiny, tmp_path):
     plans = []
 

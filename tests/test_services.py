@@ -10,17 +10,22 @@ from collections import Counter
 from io import BytesIO
 from types import SimpleNamespace
 
+import pytest
+
 from tests.support import enrichment_model
+from tests.support.arrivals import dying_after
 from tests.support.rows import by, frame, rows_of
 from tidegate.decisions.records import ALERTS
 from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs import services
-from tidegate.jobs.decisions import DecisionOutputs
+from tidegate.jobs.decisions import DELIVERIES, DecisionOutputs
 from tidegate.jobs.enrichment import run_enrichment
 from tidegate.jobs.stores import check_table, reply_log
 from tidegate.plans import DEFAULT_AS_OF, decisions, enrichment
+from tidegate.schemas import ADDRESS_CHECKS, TRIGGER_EVENTS
 from tidegate.sinks.tables import AppendTable
 from tidegate.sources.http import Endpoint
+from tidegate.sources.streams import file_stream
 from tidegate.sources.tables import Tables
 from tidegate.streaming import scoring
 
@@ -76,7 +81,10 @@ def test_looked_up_replies_feed_the_refresh(spark, tiny, tmp_path):
         assert row["destination_age_hours"] == (24.0 if work["explorer_chain"] else None)
 
 
-def test_reviews_are_retried_until_settled_and_then_not_asked_again(spark, tmp_path):
+def test_reviews_are_retried_until_settled_and_then_not_asked_again(spark, tmp_path, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(services, "time", SimpleNamespace(sleep=pauses.append))
+
     def answer(request, timeout):
         prompt = json.loads(request.data)["contents"][0]["parts"][0]["text"]
         assert (prompt.startswith("Assess this."), timeout) == (True, 30)
@@ -98,6 +106,38 @@ def test_reviews_are_retried_until_settled_and_then_not_asked_again(spark, tmp_p
         assert threats == {"fine": "NONE", "flaky": "NONE", "down": "AI_NET_ERR"}
         calls = Counter(row["txn_id"] for row in by("reply_id", log.read()).values())
         assert calls == {"fine": 1, "flaky": 2, "down": calls_while_down}
+    assert pauses == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("work", ["lookups", "reviews", "alerts"])
+def test_a_stopped_run_does_not_repeat_the_chunks_it_stored(spark, tmp_path, work):
+    def answer(request, _timeout):
+        with (tmp_path / "calls").open("a") as calls:
+            print(request.full_url, file=calls)
+        return 200, b"{}"
+
+    endpoint = Endpoint("https://any.invalid/", tasks=1, chunk=3, transport=answer)
+    replies = reply_log(spark, tmp_path / "log")
+    numbers = spark.range(8).selectExpr("id", "string(id) AS name")
+
+    def run():
+        if work == "lookups":
+            rows = numbers.selectExpr("name AS address", "'UNKNOWN' AS chain")
+            checks = ADDRESS_CHECKS.empty(spark)
+            services.look_up_addresses(rows, checks, DEFAULT_AS_OF, endpoint, None, replies)
+        elif work == "reviews":
+            cases = numbers.selectExpr("'1' AS user_code", "name AS txn_id", "name AS case_json")
+            services.request_reviews(cases, "", endpoint, replies)
+        else:
+            alerts = frame(spark, ALERTS, zip(range(8)))
+            log = AppendTable(spark, tmp_path / "log", DELIVERIES)
+            services.deliver_alerts(alerts, endpoint, log)
+
+    with dying_after(2, tmp_path / "log"):
+        run()
+    assert len((tmp_path / "calls").read_text().splitlines()) == 6
+    run()
+    assert len((tmp_path / "calls").read_text().splitlines()) == 8
 
 
 def test_streams_call_the_services_themselves(spark, tiny, tmp_path, monkeypatch):
@@ -107,20 +147,25 @@ def test_streams_call_the_services_themselves(spark, tiny, tmp_path, monkeypatch
         return 200, json.dumps(body).encode()
 
     endpoint = Endpoint("https://any.invalid", tasks=2, transport=answer)
-    configured = {"screening": endpoint, "review": endpoint}
+    configured = {"screening": endpoint, "review": endpoint, "webhook": endpoint}
     settings = SimpleNamespace(from_settings=lambda _spark, name: configured.get(name))
     monkeypatch.setattr(scoring, "Endpoint", settings)
 
     def run(start):
         table, checkpoint, log = (tmp_path / start.__name__ / name for name in ("out", "cp", "log"))
-        start(spark, tiny.path, table, checkpoint, replies_location=log).awaitTermination()
+        events = file_stream(spark, f"{tiny.path}/trigger_events.parquet", TRIGGER_EVENTS)
+        query = start(spark, tiny.path, table, checkpoint, replies_location=log, events=events)
+        query.awaitTermination()
         return table
 
     checks = check_table(spark, run(scoring.start_enrichment_stream)).read()
     checks = checks.where("last_checked_at > now() - INTERVAL 1 HOUR")
     outcomes = checks.select("check_kind", "is_sanctioned", "last_error").distinct().collect()
     assert sorted(outcomes) == [("AGE", None, "API_KEY_MISSING"), ("SANCTIONS", True, None)]
-    results = rows_of(DecisionOutputs(spark, run(scoring.start_decision_stream)).results.read())
+    outputs = DecisionOutputs(spark, run(scoring.start_decision_stream))
+    delivered = by("event_id", outputs.deliveries.read().where("delivered"))
+    assert delivered.keys() == by("event_id", outputs.alerts.read()).keys()
+    results = rows_of(outputs.results.read())
     assert {row["decision"] for row in results if row["source"] == "AI_AGENT_REVIEW"} == {"REJECT"}
 
 
@@ -132,7 +177,7 @@ def test_only_undelivered_alerts_are_posted_again(spark, tmp_path):
 
     alerts = frame(spark, ALERTS, [(number, "Risk Decision: HOLD") for number in (1, 2)])
     webhook = Endpoint("https://chat.invalid", tasks=2, transport=answer)
-    log = AppendTable(spark, tmp_path, services.DELIVERIES)
+    log = AppendTable(spark, tmp_path, DELIVERIES)
     for expected in ({1: True, 2: False}, {2: False}):
         attempts = rows_of(services.deliver_alerts(alerts, webhook, log))
         assert {row["event_id"]: row["delivered"] for row in attempts} == expected

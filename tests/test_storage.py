@@ -2,14 +2,16 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.support.rows import arrow_table, frame
+from tests.support.rows import arrow_table, frame, plan_of
 from tidegate.schemas import Schema
+from tidegate.sinks import folders
 from tidegate.sinks.folders import SHARED_FOLDER_SETTING, Scratch
 from tidegate.sinks.tables import AppendTable, Journal, KeyedTable, SnapshotTable
 from tidegate.sources.tables import InputError, Tables, require_unique_keys
@@ -90,6 +92,32 @@ def test_a_follower_gets_each_journal_row_once_across_a_compaction(spark, tmp_pa
     assert content(follower) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_long_history_is_not_listed_unless_the_pointer_is_torn(spark, tmp_path):
+    for number in range(1, 5001):
+        (tmp_path / f"{0:010d}-{number:010d}-old").mkdir()
+    (tmp_path / f"{0:010d}-{5000:010d}-old" / "_SUCCESS").touch()
+    table = KeyedTable(spark, tmp_path, PAIRS)
+    table.upsert(pairs(spark, (1, "a")))
+    with patch.object(folders, "children", side_effect=AssertionError("listed")):
+        table.upsert(pairs(spark, (2, "b")))
+        assert (table.last_write(), content(table)) == (5002, [(1, "a"), (2, "b")])
+    (tmp_path / "_current").write_text("00000")
+    assert (table.last_write(), content(table)) == (5002, [(1, "a"), (2, "b")])
+
+
+def test_a_few_keys_are_read_from_their_own_buckets_only(spark, tmp_path, configure):
+    table = KeyedTable(spark, tmp_path, PAIRS, bucket_by="k")
+    table.seed(spark.range(-500, 500).selectExpr("id AS k", "'old' AS v"))
+    table.upsert(pairs(spark, (2, "new"), (3, "new")))
+    configure({"spark.sql.shuffle.partitions": "3"})
+    found = table.read({-1, 2, 9999})
+    assert sorted(found.collect()) == [(-1, "old"), (2, "new")]
+    assert "PartitionFilters: [(_bucket" in plan_of(found)
+    assert len(list(tmp_path.glob("*/_bucket=*"))) == 8
+    assert table.read(set()).isEmpty()
+    assert KeyedTable(spark, tmp_path, PAIRS).read().count() == 1000
+
+
 def test_a_missing_table_does_not_pass_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, tmp_path, PAIRS).require()

@@ -18,10 +18,11 @@ from tidegate.clock import DAY_MS, HOUR_MS
 from tidegate.decisions.routing import RESULTS
 from tidegate.ingest.changes import SEQUENCE
 from tidegate.jobs.decisions import DecisionOutputs
-from tidegate.jobs.stores import check_table, feature_table
+from tidegate.jobs.features import run_lookup_refresh
+from tidegate.jobs.stores import LAST_ACTIVITY, activity_table, check_table, feature_table
 from tidegate.plans import DEFAULT_AS_OF
 from tidegate.sinks.tables import KeyedTable
-from tidegate.sources.streams import kafka_messages
+from tidegate.sources.streams import file_stream, kafka_messages, with_event_time
 from tidegate.streaming import detectors, registers, scoring
 from tidegate.streaming.runner import StreamOptions
 
@@ -29,7 +30,7 @@ from tidegate.streaming.runner import StreamOptions
 STATED_STREAMS = {
     "last_activity_stream": (
         registers.start_last_activity_stream,
-        registers.LAST_ACTIVITY,
+        LAST_ACTIVITY,
         ["deposits", "trades", "logins"],
     ),
     "known_devices_stream": (
@@ -63,6 +64,13 @@ STATED_STREAMS = {
         ["withdrawals"],
     ),
 }
+WRITES_PER_BATCH = {
+    "fan_in_window_stream": 2,
+    "hourly_outflow_stream": 3,
+    "rapid_cycling_stream": 2,
+    "impossible_travel_stream": 3,
+    "structuring_episode_stream": 2,
+}
 
 
 class Run:
@@ -76,13 +84,14 @@ class Run:
     def catch_up(self, **options):
         self.start(**options).awaitTermination()
 
-    def through_a_crash(self):
-        """The first part goes well; the second is cut short after one write, then replayed."""
+    def through_a_crash(self, n_writes=1):
+        """The first part goes well; the second is cut short after each write, then replayed."""
         self.inputs.deliver()
         self.catch_up()
         self.inputs.deliver()
-        with dying_after(1, self.location):
-            self.catch_up()
+        for write in range(n_writes):
+            with dying_after(write + 1, self.location):
+                self.catch_up()
         self.catch_up()
 
     def send(self, name, file_name, rows):
@@ -107,13 +116,13 @@ def decider_of(data):
 def test_arrival_order_and_a_crash_change_nothing(spark, data, stream, name):
     start, schema, streamed = STATED_STREAMS[name]
     run = stream(start, data, streamed)
-    run.through_a_crash()
+    run.through_a_crash(WRITES_PER_BATCH.get(name, 1))
     assert_same(KeyedTable(spark, run.location, schema).read().drop("ts"), data.stated(name))
 
 
 def test_feature_matches_survive_a_crash(spark, data, stream):
     run = stream(detectors.start_await_features_stream, data, ["trigger_events", "stored_features"])
-    run.through_a_crash()
+    run.through_a_crash(n_writes=2)
     expected = map(decider_of(data).awaited, intake_model.requests(data.rows("trigger_events")))
     assert_same(KeyedTable(spark, run.location, detectors.FEATURE_MATCHES).read(), expected)
 
@@ -154,6 +163,7 @@ def test_decision_stream_survives_a_crash_and_a_repeated_file(spark, tiny, strea
 def test_rule_edits_apply_and_a_failed_reload_keeps_the_last_good_rules(spark, tiny, stream):
     run = stream(scoring.start_decision_stream, tiny, ["trigger_events"])
     request = json.dumps(pick(tiny.rows("stored_features")[0], "user_code", "txn_id"))
+    misses = [(n, "", f"ip_density == -{n}", "HOLD", "", 0, "ACTIVE") for n in range(1, 5000)]
     query = run.start(options=StreamOptions(interval="100 milliseconds"))
 
     def ask(event_id):
@@ -164,7 +174,7 @@ def test_rule_edits_apply_and_a_failed_reload_keeps_the_last_good_rules(spark, t
 
     try:
         for event_id, action in enumerate(["PASS", "REJECT"]):
-            run.send("risk_rules", "whole", [(1, "all", "True", action, "", 1, "ACTIVE")])
+            run.send("risk_rules", "whole", [*misses, (0, "all", "True", action, "", 1, "ACTIVE")])
             ask(event_id)
         (run.inputs.folder / "risk_rules.parquet" / "whole.parquet").write_text("half written")
         ask(2)
@@ -269,13 +279,39 @@ def test_an_emptied_hour_vanishes_despite_a_crash_and_an_absurd_time(spark, tiny
     assert (row["hour_start"].hour, row["n_withdrawals"], row["total_amount"]) == (1, 1, 2.0)
 
 
-def test_a_lateness_limit_drops_only_what_is_later(spark, tiny, stream):
+def test_a_row_counts_however_late_it_comes(spark, tiny, stream):
     run = stream(registers.start_known_devices_stream, tiny, ["logins"])
-    for name, days in {"a": [10], "b": [10, 11], "c": [1, 9]}.items():
+    for name, days in {"a": [1000], "b": [1000, 1001], "c": [1, 1000]}.items():
         run.send("logins", name, [(day, 7, day * DAY_MS, "ip") for day in days])
-        run.catch_up(options=StreamOptions(max_lateness="3 days"))
+        run.catch_up()
     (row,) = rows_of(KeyedTable(spark, run.location, registers.KNOWN_DEVICES).read())
-    assert (row["first_ms"], row["n_logins"]) == (9 * DAY_MS, 3)
+    assert (row["first_ms"], row["n_logins"]) == (DAY_MS, 3)
+
+
+def test_a_deposit_after_the_lookup_refresh_raises_rapid_cycling(spark, tiny, stream, tmp_path):
+    lookups, activity = tmp_path / "lookups", activity_table(spark, tmp_path / "activity")
+    start = partial(scoring.start_feature_stream, lookups_location=lookups)
+    run = stream(start, tiny, ["withdraw_cdc", "stored_features"])
+    run.send("accounts", "newcomers", [(7,), (8,)])
+    run_lookup_refresh(spark, run.inputs.path, lookups, DEFAULT_AS_OF)
+    run.send("deposits", "since", [(-1, 7, 1000)])
+    run.send("withdraw_cdc", "first", [change(1, "INSERT", id=1, user_code=7, create_at=2000)])
+    run.catch_up()
+    activity.upsert(frame(spark, LAST_ACTIVITY, [(8, 1000)]))
+    run.send("withdraw_cdc", "second", [change(2, "INSERT", id=2, user_code=8, create_at=2000)])
+    supplied = file_stream(spark, f"{run.inputs.path}/withdraw_cdc.parquet", schemas.WITHDRAW_CDC)
+    messages = with_event_time(supplied, "msg_offset")
+    run.catch_up(activity_location=activity.location, messages=messages)
+    rows = rows_of(feature_table(spark, run.location).read())
+    assert [row["rapid_cycling"] for row in rows] == [True, True]
+
+
+def test_small_batches_are_scored_like_a_large_one(spark, tiny, stream):
+    start = partial(scoring.start_feature_stream, as_of=DEFAULT_AS_OF)
+    run = stream(start, tiny, ["withdraw_cdc"])
+    run.inputs.put("withdraw_cdc", tiny.table("withdraw_cdc").slice(0, 40))
+    run.catch_up()
+    assert_same(feature_table(spark, run.location).read(), run.inputs.stated("feature_stream"))
 
 
 def test_kafka_offsets_stay_unique_and_ordered_within_a_partition(spark):

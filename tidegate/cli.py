@@ -14,9 +14,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegate import plans
-from tidegate.jobs import decisions, end_to_end, enrichment, features, ingest, models, services
+from tidegate.jobs import (
+    decisions,
+    end_to_end,
+    enrichment,
+    features,
+    ingest,
+    maintenance,
+    models,
+    services,
+)
 from tidegate.session import build_session
-from tidegate.streaming import detectors, registers, scoring
+from tidegate.streaming import detectors, registers, scoring, service
 
 
 def named_queries() -> dict[str, Callable]:
@@ -42,6 +51,7 @@ def run_query(
 COMMANDS = {
     "query": run_query,
     "end-to-end": end_to_end.run_end_to_end,
+    "stream-all": service.start_risk_service,
     "decode-changes": ingest.run_change_decode,
     "merge-archive": ingest.run_archive_merge,
     "take-in-requests": ingest.run_request_intake,
@@ -49,6 +59,8 @@ COMMANDS = {
     "refresh-lookups": features.run_lookup_refresh,
     "rebuild-features": features.run_feature_rebuild,
     "backfill-features": features.run_feature_backfill,
+    "add-hourly-count": maintenance.run_column_rollout,
+    "repair-checks": maintenance.run_check_repair,
     "decide": decisions.run_decisions,
     "export-cases": decisions.run_case_export,
     "look-up-addresses": services.run_address_lookup,
@@ -95,13 +107,16 @@ _FLAGS = {
     "features_location": ("--features", "a maintained feature table to read instead", {}),
     "replies_location": ("--replies", "the log of live service replies", {}),
     "lookups_location": ("--lookups", "the output of refresh-lookups", {}),
+    "activity_location": ("--activity", "the output of stream-last-activity", {}),
     "decisions_location": ("--decisions", "the output of decide or stream-decisions", {}),
     "model_location": ("--model", "where the model is saved", {}),
     "as_of": ("--as-of", "the clock, in ISO 8601 with a zone; default now", {"type": _zoned_time}),
     "prompt": ("--prompt-file", "text to set before each case", {"type": _file_text}),
     "interval": ("--interval", "run until stopped, with a batch every '10 seconds' or so", {}),
     "files_per_batch": ("--files-per-batch", "new files to take per batch", {"type": int}),
-    "max_lateness": ("--max-lateness", "forget ids and drop rows after this, as '3 days'", {}),
+    "kafka_servers": ("--kafka-servers", "the brokers that hold the topics", {}),
+    "changes_topic": ("--changes-topic", "a topic to read instead of withdraw_cdc", {}),
+    "events_topic": ("--events-topic", "a topic to read instead of trigger_events", {}),
     "apply_deletes": ("--apply-deletes", "let deletes remove feature rows", _ON),
     "normalize_chain": ("--normalize-chain", "find address checks in any chain spelling", _ON),
     "keep_on_error": ("--keep-on-error", "keep the known value when a recheck fails", _ON),
@@ -157,3 +172,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     outcome = function(spark, **_arguments_for(function, given))
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
+    elif isinstance(outcome, service.RiskService):
+        outcome.await_termination()

@@ -1,24 +1,21 @@
 """Rule conditions as Spark SQL.
 
 Analysts write conditions in Python's expression syntax, such as ``amount / age > 40 and not vip``.
-The standard library reads the text, and only the constructs below become SQL. Rule text is never
-executed and never reaches Spark as it was typed, so it cannot call functions or read other tables.
+The standard library reads the text, and only the constructs below become SQL, whose size is linear
+in that of the rule. Rule text is never executed and never reaches Spark as it was typed, so it
+cannot call functions or read other tables.
 
-Missing values read as 0, false or empty text. The only null left is that of a division by zero,
-so a condition is null exactly on the rows where it cannot be evaluated.
+Missing values read as 0, false or empty text. The only nulls left come from dividing by zero and
+from using text as a number, so a condition is null exactly where it cannot be evaluated.
 """
 
 import ast
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from tidegate.functions.literals import literal
 
-# A rule beyond these counts as broken, so that it cannot exhaust Spark and stop all decisions.
-MAX_DEPTH = 64
-MAX_SQL_LENGTH = 200_000
-
 _NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 _ARITHMETIC = {
     ast.Add: "({0} + {1})",
@@ -26,7 +23,7 @@ _ARITHMETIC = {
     ast.Mult: "({0} * {1})",
     ast.Div: "try_divide({0}, {1})",
     # The remainder takes the sign of the divisor.
-    ast.Mod: "try_mod(try_mod({0}, {1}) + {1}, {1})",
+    ast.Mod: "transform(array({1}), _by -> try_mod(try_mod({0}, _by) + _by, _by))[0]",
 }
 _COMPARISONS = {
     ast.Eq: "=",
@@ -36,10 +33,12 @@ _COMPARISONS = {
     ast.Gt: ">",
     ast.GtE: ">=",
 }
+# A longer chain of arithmetic is folded over an array instead, which needs no deep expression.
+_NESTED_STEPS = 16
 
 
 class BrokenCondition(ValueError):
-    """A condition that cannot be evaluated on any row."""
+    """A condition that is empty or malformed, or names an unknown column."""
 
 
 class _Term(NamedTuple):
@@ -47,134 +46,182 @@ class _Term(NamedTuple):
 
     sql: str
     kind: str
+    can_fail: bool = False
+    is_leaf: bool = False
 
-    def truth(self) -> str:
+    def truth(self) -> "_Term":
         empty = {"number": "0D", "text": "''"}
-        return self.sql if self.kind == "flag" else f"({self.sql} <> {empty[self.kind]})"
+        return self if self.kind == "flag" else _flag(f"({self.sql} <> {empty[self.kind]})", self)
 
-    def number(self) -> str:
+    def number(self) -> "_Term":
         if self.kind == "text":
-            raise BrokenCondition("uses text as a number")
-        return f"CAST({self.sql} AS double)" if self.kind == "flag" else self.sql
+            return _Term("double(NULL)", "number", can_fail=True, is_leaf=True)
+        sql = f"CAST({self.sql} AS double)" if self.kind == "flag" else self.sql
+        return self._replace(sql=sql, kind="number")
 
 
-def _depth(node: ast.AST) -> int:
-    return 1 + max(map(_depth, ast.iter_child_nodes(node)), default=0)
+def _flag(sql: str, *operands: _Term) -> _Term:
+    return _Term(sql, "flag", any(operand.can_fail for operand in operands))
 
 
-def _can_fail(node: ast.AST) -> bool:
-    return any(isinstance(part, ast.Div | ast.Mod) for part in ast.walk(node))
+def _bound(terms: Sequence[_Term], use: Callable[[Sequence[_Term]], _Term]) -> _Term:
+    """Let ``use`` mention terms several times, without repeating the SQL of compound ones."""
+    if all(term.is_leaf for term in terms):
+        return use(terms)
+    names = [term._replace(sql=f"_terms.v{n}", is_leaf=True) for n, term in enumerate(terms)]
+    values = ", ".join(f"{term.sql} AS v{n}" for n, term in enumerate(terms))
+    result = use(names)
+    return result._replace(sql=f"transform(array(struct({values})), _terms -> {result.sql})[0]")
 
 
-def _left_to_right(tests: list[str], joiner: str, can_fail: bool) -> str:
+def _left_to_right(tests: Sequence[_Term], joiner: str) -> _Term:
     """Join tests by ``AND`` or ``OR`` so that a failed one counts only if it is reached."""
-    if not can_fail or len(tests) == 1:
-        return f"({f' {joiner} '.join(tests)})"
+    if not any(test.can_fail for test in tests[:-1]):
+        return _flag(f"({f' {joiner} '.join(test.sql for test in tests)})", *tests)
     middle = len(tests) // 2
-    left, right = (_left_to_right(half, joiner, True) for half in (tests[:middle], tests[middle:]))
+    left, right = (_left_to_right(half, joiner).sql for half in (tests[:middle], tests[middle:]))
     # SQL would let the right side overrule a null on the left. Here the left picks the result.
     if_false_or_true = f"false, {right}" if joiner == "AND" else f"{right}, true"
-    return f"get(array({if_false_or_true}), int({left}))"
+    return _flag(f"get(array({if_false_or_true}), int({left}))", *tests)
 
 
-def _compare(left: _Term, operator: ast.cmpop, right: _Term) -> str:
+def _compare(left: _Term, operator: ast.cmpop, right: _Term) -> _Term:
     if type(operator) not in _COMPARISONS:
         raise BrokenCondition("uses an unsupported comparison")
     symbol = _COMPARISONS[type(operator)]
-    if left.kind == right.kind:
-        return f"({left.sql} {symbol} {right.sql})"
-    if "text" in (left.kind, right.kind) and symbol in ("=", "<>"):
-        return f"IF({left.sql} IS NULL OR {right.sql} IS NULL, NULL, {symbol == '<>'})"
-    return f"({left.number()} {symbol} {right.number()})"
+    if left.kind != right.kind:
+        if "text" in (left.kind, right.kind) and symbol in ("=", "<>"):
+            failed = f"{left.sql} IS NULL OR {right.sql} IS NULL"
+            return _flag(f"IF({failed}, NULL, {symbol == '<>'})", left, right)
+        left, right = left.number(), right.number()
+    return _flag(f"({left.sql} {symbol} {right.sql})", left, right)
+
+
+def _membership(value: _Term, operator: ast.cmpop, items: Sequence[_Term]) -> _Term:
+    """One ``IN``, however long the list. Text never equals a number."""
+    items = [item for item in items if (item.kind == "text") == (value.kind == "text")]
+    if value.kind != "text":
+        value, items = value.number(), [item.number() for item in items]
+    is_negated = isinstance(operator, ast.NotIn)
+    if not items:
+        return _flag(f"IF({value.sql} IS NULL, NULL, {is_negated})", value)
+    listed = ", ".join(item.sql for item in items)
+    return _flag(f"({value.sql} {'NOT IN' if is_negated else 'IN'} ({listed}))", value, *items)
+
+
+def _choice(terms: Sequence[_Term], operator: ast.boolop) -> _Term:
+    """``and`` or ``or`` used for its value, as in ``amount / (age or 1)``."""
+    if len({term.kind for term in terms}) > 1:
+        terms = [term.number() for term in terms]
+    goes_on = "FALSE" if isinstance(operator, ast.Or) else "TRUE"
+    stops = (f"WHEN {term.truth().sql} IS NOT {goes_on} THEN {term.sql}" for term in terms[:-1])
+    chosen = f"(CASE {' '.join(stops)} ELSE {terms[-1].sql} END)"
+    return _Term(chosen, terms[0].kind, any(term.can_fail for term in terms))
+
+
+def _calculation(first: _Term, steps: Sequence[tuple[type, _Term]]) -> _Term:
+    """Apply ``(operator, operand)`` steps from left to right."""
+    sql = first.sql
+    if len(steps) <= _NESTED_STEPS:
+        for operator, operand in steps:
+            sql = _ARITHMETIC[operator].format(sql, operand.sql)
+    else:
+        listed = ", ".join(f"struct('{op.__name__}' AS op, {term.sql} AS x)" for op, term in steps)
+        cases = " ".join(
+            f"WHEN '{operator.__name__}' THEN {template.format('_so_far', '_step.x')}"
+            for operator, template in _ARITHMETIC.items()
+        )
+        sql = f"aggregate(array({listed}), {sql}, (_so_far, _step) -> CASE _step.op {cases} END)"
+    fails = (operator in (ast.Div, ast.Mod) or operand.can_fail for operator, operand in steps)
+    return _Term(sql, "number", first.can_fail or any(fails))
 
 
 class _Translation:
     def __init__(self, columns: Mapping[str, str]) -> None:
         self._columns = columns
 
-    def test(self, node: ast.expr) -> str:
-        """SQL for whether the node holds."""
+    def test(self, node: ast.expr) -> _Term:
+        """Whether the node holds."""
         if isinstance(node, ast.BoolOp):
-            tests = [self.test(operand) for operand in node.values]
             joiner = "OR" if isinstance(node.op, ast.Or) else "AND"
-            return self._bounded(_left_to_right(tests, joiner, _can_fail(node)))
+            return _left_to_right([self.test(operand) for operand in node.values], joiner)
         return self.term(node).truth()
 
     def term(self, node: ast.expr) -> _Term:
-        """SQL for the value of the node."""
+        """The value of the node."""
         match node:
             case ast.Constant(bool() as flag):
-                return _Term(literal(flag), "flag")
+                return _Term(literal(flag), "flag", is_leaf=True)
             case ast.Constant(int() | float() as number):
-                return _Term(literal(float(number)), "number")
+                return _Term(literal(float(Decimal(number))), "number", is_leaf=True)
             case ast.Constant(str() as value):
-                return _Term(literal(value), "text")
+                return _Term(literal(value), "text", is_leaf=True)
             case ast.Name(name):
-                return self._column(name)
+                return _Term(*self._column(name), is_leaf=True)
             case ast.UnaryOp(ast.Not(), operand):
-                return _Term(f"(NOT {self.test(operand)})", "flag")
+                test = self.test(operand)
+                return _flag(f"(NOT {test.sql})", test)
             case ast.UnaryOp(ast.UAdd(), operand):
-                return _Term(self.term(operand).number(), "number")
+                return self.term(operand).number()
             case ast.UnaryOp(ast.USub(), operand):
-                return _Term(f"negative({self.term(operand).number()})", "number")
-            case ast.BinOp(left, operator, right) if type(operator) in _ARITHMETIC:
-                operands = self.term(left).number(), self.term(right).number()
-                return _Term(self._bounded(_ARITHMETIC[type(operator)].format(*operands)), "number")
+                value = self.term(operand).number()
+                return value._replace(sql=f"negative({value.sql})")
+            case ast.BinOp(_, operator, _) if type(operator) in _ARITHMETIC:
+                return self._arithmetic(node)
             case ast.Compare(first, operators, others):
-                links = zip(pairwise([first, *others]), operators)
-                tests = [self._link(left, operator, right) for (left, right), operator in links]
-                return _Term(self._bounded(_left_to_right(tests, "AND", _can_fail(node))), "flag")
+                return self._comparisons([first, *others], operators)
             case ast.BoolOp(operator, operands):
-                return self._choice([self.term(operand) for operand in operands], operator)
+                return _bound(list(map(self.term, operands)), lambda each: _choice(each, operator))
         raise BrokenCondition(f"uses unsupported syntax: {ast.unparse(node)}")
 
-    def _column(self, name: str) -> _Term:
+    def _column(self, name: str) -> tuple[str, str]:
         if name not in self._columns:
             raise BrokenCondition(f"names the unknown column {name}")
         kind = self._columns[name].partition("(")[0]
         if kind == "boolean":
-            return _Term(f"coalesce(`{name}`, false)", "flag")
+            return f"coalesce(`{name}`, false)", "flag"
         if kind in _NUMERIC_TYPES:
-            return _Term(f"coalesce(CAST(`{name}` AS double), 0D)", "number")
-        return _Term(f"coalesce(CAST(`{name}` AS string), '')", "text")
-
-    def _link(self, left: ast.expr, operator: ast.cmpop, right: ast.expr) -> str:
-        value = self.term(left)
-        if not isinstance(operator, ast.In | ast.NotIn):
-            return _compare(value, operator, self.term(right))
-        if not isinstance(right, ast.Tuple | ast.List | ast.Set) or not right.elts:
-            raise BrokenCondition("needs a list of values after 'in'")
-        items = [self.term(item) for item in right.elts]
-        if all(item.kind == value.kind for item in items):
-            found = f"{value.sql} IN ({', '.join(item.sql for item in items)})"
-        else:
-            found = " OR ".join(_compare(value, ast.Eq(), item) for item in items)
-        return f"({found})" if isinstance(operator, ast.In) else f"(NOT ({found}))"
-
-    def _choice(self, terms: list[_Term], operator: ast.boolop) -> _Term:
-        """``and`` or ``or`` used for its value, as in ``amount / (age or 1)``."""
-        if len({term.kind for term in terms}) > 1:
-            terms = [_Term(term.number(), "number") for term in terms]
-        goes_on = "FALSE" if isinstance(operator, ast.Or) else "TRUE"
-        stops = (f"WHEN {term.truth()} IS NOT {goes_on} THEN {term.sql}" for term in terms[:-1])
-        chosen = f"(CASE {' '.join(stops)} ELSE {terms[-1].sql} END)"
-        return _Term(self._bounded(chosen), terms[0].kind)
-
-    @staticmethod
-    def _bounded(sql: str) -> str:
-        if len(sql) > MAX_SQL_LENGTH:
-            raise BrokenCondition("is too large")
-        return sql
+            return f"coalesce(CAST(`{name}` AS double), 0D)", "number"
+        return f"coalesce(CAST(`{name}` AS string), '')", "text"
+
+    def _arithmetic(self, node: ast.expr) -> _Term:
+        steps = []
+        while isinstance(node, ast.BinOp) and type(node.op) in _ARITHMETIC:
+            steps.append((type(node.op), self.term(node.right).number()))
+            node = node.left
+        return _calculation(self.term(node).number(), steps[::-1])
+
+    def _comparisons(self, operands: list[ast.expr], operators: list[ast.cmpop]) -> _Term:
+        """A chain such as ``0 < a <= b``, whose last link may be ``in``."""
+        items = None
+        if isinstance(operators[-1], ast.In | ast.NotIn):
+            *operands, listed = operands
+            if not isinstance(listed, ast.Tuple | ast.List | ast.Set) or not listed.elts:
+                raise BrokenCondition("needs a list of values after 'in'")
+            items = list(map(self.term, listed.elts))
+
+        def chain(terms: Sequence[_Term]) -> _Term:
+            tests = list(map(_compare, terms, operators, terms[1:]))
+            if items:
+                tests.append(_membership(terms[-1], operators[-1], items))
+            return _left_to_right(tests, "AND") if len(tests) > 1 else tests[0]
+
+        terms = list(map(self.term, operands))
+        return _bound(terms, chain) if len(operators) > 1 else chain(terms)
 
 
 def condition_sql(expression: str | None, columns: Mapping[str, str]) -> str:
-    """The SQL for a condition over ``columns`` (name to Spark type), or ``BrokenCondition``."""
+    """The SQL for a condition over ``columns`` (name to Spark type), or ``BrokenCondition``.
+
+    Size never makes a condition broken, since skipping it could let money through. One that is
+    nested too deeply to be read raises ``RecursionError``.
+    """
     if not expression or not expression.strip():
         raise BrokenCondition("is empty")
     try:
         tree = ast.parse(expression.strip(), mode="eval").body
-        if _depth(tree) > MAX_DEPTH:
-            raise BrokenCondition("is nested too deeply")
-        return _Translation(columns).test(tree)
-    except (SyntaxError, OverflowError, RecursionError, MemoryError) as error:
-        raise BrokenCondition(f"is malformed: {error.args[0]}") from error
+    except (SyntaxError, MemoryError) as error:
+        if isinstance(error, MemoryError) or error.msg == "too many nested parentheses":
+            raise RecursionError("the condition is nested too deeply") from error
+        raise BrokenCondition(f"is malformed: {error.msg}") from error
+    return _Translation(columns).test(tree).sql

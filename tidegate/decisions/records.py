@@ -1,11 +1,14 @@
 """What a decision leaves behind: a journal entry, and the audit rows and alert made from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tidegate.decisions.routing import BY_MISSING_DATA, BY_RULE, RESULTS, RULE_RULING
+from tidegate.decisions.routing import BY_MISSING_DATA, BY_RULE, HAS_FEATURES, RESULTS, RULE_RULING
 from tidegate.decisions.rules import HIT_TYPE
+from tidegate.functions.literals import struct_of
 from tidegate.functions.payloads import json_text
-from tidegate.operators.frames import derive
+from tidegate.operators.frames import derive, summarise
 from tidegate.schemas import FEATURES, Schema
 
 # Fixed texts of the audit trail and of alerts.
@@ -14,9 +17,13 @@ MISSING_TXN_ID = "None"
 ALERT_TITLE = "Risk Decision: "
 NO_REASON = "No details provided"
 
+_RAISES_ALERT = "decision IN ('HOLD', 'REJECT')"
+
 JOURNAL = RESULTS.plus(
     requested_txn_id="string",
     feature_match="string",
+    update_time="timestamp",
+    rapid_cycling="boolean",
     sanctions_status="string",
     confidence="double",
     decision_valid="boolean",
@@ -55,11 +62,11 @@ ALERTS = Schema.of(
 )
 
 
-def journal_entries(decisions: DataFrame) -> DataFrame:
-    """All that must be remembered about each decided event, including the features it saw."""
-    seen = json_text(f"struct({', '.join(FEATURES.names)})")
-    snapshot = f"IF(source = '{BY_MISSING_DATA}', '{{}}', {seen})"
-    return JOURNAL.conform(derive(decisions, features_snapshot=snapshot))
+def with_snapshot(resolved: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """Add all features that a request saw as JSON, the only place where further ones are kept."""
+    snapshot = f"IF({HAS_FEATURES}, {json_text(struct_of(feature_names))}, '{{}}')"
+    further = (name for name in feature_names if name not in FEATURES.columns)
+    return derive(resolved, features_snapshot=snapshot).drop(*further)
 
 
 def audit_rows(journal: DataFrame) -> DataFrame:
@@ -86,7 +93,7 @@ def audit_rows(journal: DataFrame) -> DataFrame:
 
 def alerts(results: DataFrame) -> DataFrame:
     """An alert for each result whose final decision is HOLD or REJECT."""
-    return results.where("decision IN ('HOLD', 'REJECT')").selectExpr(
+    return results.where(_RAISES_ALERT).selectExpr(
         "event_id",
         f"concat('{ALERT_TITLE}', decision) AS title",
         "user_code",
@@ -98,3 +105,11 @@ def alerts(results: DataFrame) -> DataFrame:
         "source",
         f"coalesce(get(reasons, 0), '{NO_REASON}') AS reason",
     )
+
+
+def with_alert_status(results: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add ``alert_status``: DELIVERED, FAILED or QUEUED where there is an alert, else null."""
+    posted = summarise(deliveries, ["event_id"], delivered="any(delivered)")
+    status = "CASE delivered WHEN true THEN 'DELIVERED' WHEN false THEN 'FAILED' ELSE 'QUEUED' END"
+    joined = results.join(posted, "event_id", "left")
+    return derive(joined, alert_status=f"IF({_RAISES_ALERT}, {status}, NULL)").drop("delivered")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tidegate.clock import SECOND_MS
 from tidegate.operators.aggregates import Greatest
-from tidegate.operators.frames import derive
+from tidegate.operators.frames import derive, summarise
 from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.operators.temporal import as_of
 from tidegate.schemas import FEATURES
@@ -70,3 +70,33 @@ def await_features(requests: DataFrame, features: DataFrame) -> DataFrame:
         "timestamp_micros(IF(own_ts <= ts, own_ts, latest.ts)) AS update_time",
         f"CASE WHEN own_ts <= ts THEN {waited} END AS wait_ms",
     )
+
+
+def resolve_at_deadline(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """As ``resolve_features``, against the feature table as it stood at each request's deadline.
+
+    ``versions`` may hold several rows of a transaction, each in force from its ``update_time``.
+    """
+    # Every request and version appears on two timelines: its transaction's and its user's.
+    scopes = "posexplode(array(array(user_code, txn_id), array(user_code))) AS (is_wide, scope)"
+    probes = requests.selectExpr("event_id AS id", f"{DEADLINE} AS ts", scopes)
+    writes = versions.selectExpr(
+        "unix_micros(update_time) AS ts",
+        "xxhash64(txn_id) AS id",
+        "struct(update_time, txn_id) AS version",
+        scopes,
+    )
+    found = summarise(
+        as_of(probes, writes, "scope", {"latest": Greatest("version")}),
+        ["id AS event_id"],
+        _own="max(latest) FILTER (WHERE is_wide = 0)",
+        _any="max(latest)",
+    )
+    chosen = derive(
+        requests.join(found, "event_id"),
+        requested_txn_id="txn_id",
+        txn_id="coalesce(_own.txn_id, _any.txn_id, txn_id)",
+        update_time="coalesce(_own, _any).update_time",
+        feature_match="nvl2(_own, 'EXACT', nvl2(_any, 'FALLBACK', 'NO_DATA'))",
+    )
+    return lookup(chosen.drop("_own", "_any"), versions, [*FEATURES.key, "update_time"])

@@ -1,11 +1,12 @@
 """Second opinions on held transactions: cases go out to a language model and verdicts come back."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tidegate.decisions.rules import RuleBook, with_first_hit
-from tidegate.functions.literals import literal, record, text
+from tidegate.functions.literals import literal, record, struct_of, text
 from tidegate.functions.numbers import decimal_number, whole_number
 from tidegate.functions.payloads import (
     as_text,
@@ -17,10 +18,11 @@ from tidegate.functions.payloads import (
 )
 from tidegate.operators.frames import aliased, derive, derive_once, parse_json, summarise
 from tidegate.operators.keyed import lookup
-from tidegate.schemas import FEATURES
 
 MAX_ATTEMPTS = 3
+RETRY_PAUSE_SECONDS = 1
 CASE_KEY = ["user_code", "txn_id"]
+IS_HELD = "hit.action = 'HOLD'"
 
 # A minimal prompt that asks for the reply format; a deployment supplies its own policy text.
 PROMPT = (
@@ -70,7 +72,7 @@ NO_CASE_FILE = NO_USABLE_REPLY._replace(
 
 def held_rows(features: DataFrame, rules: RuleBook) -> DataFrame:
     """The feature rows that a rule holds, with its ``hit``."""
-    return with_first_hit(features, rules).where("hit.action = 'HOLD'")
+    return with_first_hit(features, rules).where(IS_HELD)
 
 
 def replies_about(replies: DataFrame, cases: DataFrame) -> DataFrame:
@@ -80,14 +82,18 @@ def replies_about(replies: DataFrame, cases: DataFrame) -> DataFrame:
 
 def review_cases(features: DataFrame, rules: RuleBook) -> DataFrame:
     """A JSON case file for every feature row that a rule holds."""
-    held = held_rows(features, rules)
+    return case_files(held_rows(features, rules), features.columns)
+
+
+def case_files(held: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """As ``review_cases``, for rows that already carry the ``hit`` that holds them."""
     rule = {
         "rule_id": "hit.rule_id",
         "rule_name": "hit.rule_name",
         "rule_narrative": "hit.narrative",
     }
     case = record(
-        features=f"struct({', '.join(FEATURES.names)})",
+        features=struct_of(feature_names),
         rule_engine=record(initial_decision="hit.action", **rule),
     )
     return held.selectExpr(*CASE_KEY, *aliased(rule), f"{json_text(case)} AS case_json")

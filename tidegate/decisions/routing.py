@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from tidegate.decisions import review
 from tidegate.decisions.resolution import resolve_features
-from tidegate.decisions.rules import ACTIONS, RuleBook
+from tidegate.decisions.rules import ACTIONS, RuleBook, with_first_hit
 from tidegate.functions.literals import record, text, text_list
-from tidegate.operators.frames import derive, derive_once
+from tidegate.operators.frames import derive
 from tidegate.schemas import Schema
+from tidegate.sinks.folders import materialize
 
 # Who made a decision, and the fixed reasons. Downstream systems match on these texts.
 BY_MISSING_DATA = "NO_DATA"
@@ -17,6 +18,8 @@ BY_DEFAULT = "RULE_ENGINE_DEFAULT_PASS"
 NO_DATA_REASON = "Risk Data Not Found"
 DEFAULT_REASON = "No whitelist/blacklist/greylist or dynamic rule triggered. Default PASS."
 
+HAS_FEATURES = "feature_match <> 'NO_DATA'"
+
 RESULT_COLUMNS = {
     "user_code": "string",
     "txn_id": "string",
@@ -58,16 +61,12 @@ _REVIEW_RULING = _ruling(
 )
 
 
-def _route(
-    rows: DataFrame,
-    has_features: str,
-    features: DataFrame,
-    rules: RuleBook,
-    replies: DataFrame | None,
+def route(
+    rows: DataFrame, replies: DataFrame | None, has_features: str = HAS_FEATURES
 ) -> DataFrame:
+    """Turn each row's rule ``hit`` into the final word. The held rows are read a second time."""
     if replies is not None:
-        replies = review.replies_about(replies, review.held_rows(features, rules))
-    rows = derive_once(rows, hit=f"CASE WHEN {has_features} THEN {rules.first_hit()} END")
+        replies = review.replies_about(replies, rows.where(review.IS_HELD))
     rows = review.with_verdicts(rows, replies)
     final = f"""CASE
         WHEN NOT ({has_features}) THEN {_NO_DATA_RULING}
@@ -89,12 +88,12 @@ def rescore(features: DataFrame, rules: RuleBook, replies: DataFrame | None) ->
     None means that no review service is configured. A verdict is passed on as it came, so
     ``decision_valid`` marks whether it is one of the three known decisions.
     """
-    return _route(features, "true", features, rules, replies)
+    return route(with_first_hit(features, rules), replies, has_features="true")
 
 
 def decide(
     requests: DataFrame, features: DataFrame, rules: RuleBook, replies: DataFrame | None
 ) -> DataFrame:
     """As ``rescore``, for ``(user_code, txn_id)`` requests. A user without features is held."""
-    resolved = resolve_features(requests, features)
-    return _route(resolved, "feature_match <> 'NO_DATA'", features, rules, replies)
+    judged = with_first_hit(resolve_features(requests, features), rules, applies=HAS_FEATURES)
+    return route(judged if replies is None else materialize(judged), replies)

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidegate.decisions.rules import ACTIONS, RuleBook
+from tidegate.decisions.rules import ACTIONS, RuleBook, with_first_hit, with_rule_ids
 from tidegate.operators.aggregates import Total
-from tidegate.operators.frames import derive_once, literal_rows, long_form, stack, summarise
+from tidegate.operators.frames import literal_rows, long_form, stack, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.operators.ordered import OrderedRows
 from tidegate.sinks.folders import materialize
@@ -38,17 +38,16 @@ def rule_validation(features: DataFrame, rules: RuleBook) -> DataFrame:
             for rule in rules
         ],
     )
-    failing = features.selectExpr(f"explode({rules.ids_where('NULL')}) AS rule_id")
-    failures = summarise(failing.dropna(), ["rule_id"], failed_rows="count(*)")
+    failing = with_rule_ids(features, rules, "NULL").selectExpr("explode(rule_ids) AS rule_id")
+    failures = summarise(failing, ["rule_id"], failed_rows="count(*)")
     return facts.join(failures, "rule_id", "left").fillna({"failed_rows": 0})
 
 
 def rule_hit_report(features: DataFrame, rules: RuleBook, accounts: DataFrame) -> DataFrame:
     """How often each rule matches, wins and stands alone, and how often its wins are fraud."""
-    tested = derive_once(features, outcomes=rules.ids_where("TRUE"))
-    matched = derive_once(tested, matches="array_compact(outcomes)").where("size(matches) > 0")
+    matched = with_rule_ids(features, rules, "TRUE").where("size(rule_ids) > 0")
     hits = with_fraud_labels(matched, accounts).selectExpr(
-        "confirmed_fraud", "size(matches) AS n_rules", "posexplode(matches) AS (place, rule_id)"
+        "confirmed_fraud", "size(rule_ids) AS n_rules", "posexplode(rule_ids) AS (place, rule_id)"
     )
     every_rule = literal_rows(
         features.sparkSession, "rule_id bigint", [(rule.rule_id,) for rule in rules]
@@ -64,14 +63,16 @@ def rule_hit_report(features: DataFrame, rules: RuleBook, accounts: DataFrame) -
     )
 
 
+def route_of(hit: str) -> str:
+    """Where a hit sends a transaction before any review: HOLD, REJECT or else PASS."""
+    return f"IF({hit}.action IN ('HOLD', 'REJECT'), {hit}.action, 'PASS')"
+
+
 def rule_change_backtest(features: DataFrame, rules: RuleBook) -> DataFrame:
     """How transactions would move between routes if the DRAFT rules joined the ACTIVE ones."""
-    both = derive_once(features, current=rules.with_status("ACTIVE").first_hit())
-    both = derive_once(both, proposed=rules.with_status("ACTIVE", "DRAFT").first_hit())
-    routes = [
-        f"IF({hit}.action IN ('HOLD', 'REJECT'), {hit}.action, 'PASS') AS {hit}_route"
-        for hit in ("current", "proposed")
-    ]
+    both = with_first_hit(features, rules.with_status("ACTIVE"), "current")
+    both = with_first_hit(both, rules.with_status("ACTIVE", "DRAFT"), "proposed")
+    routes = [f"{route_of(hit)} AS {hit}_route" for hit in ("current", "proposed")]
     return summarise(
         both,
         routes,

@@ -1,15 +1,17 @@
-"""The prioritised rule table, folded into one expression that needs no join and no shuffle."""
+"""The prioritised rule table, folded into projections that need no join and no shuffle."""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions.conditions import BrokenCondition, condition_sql
-from tidegate.functions.literals import record, text
+from tidegate.functions.literals import text, text_list
 from tidegate.operators.frames import derive_once, literal_rows
 from tidegate.schemas import FEATURES, Schema
 
@@ -17,8 +19,8 @@ logger = logging.getLogger(__name__)
 
 ACTIONS = ("PASS", "HOLD", "REJECT")
 
-# Rules become part of the query plan, so a table beyond this size is refused, never cut short.
-MAX_RULES = 2_000
+# A longer rule book is evaluated in successive projections, each small enough to compile.
+RULES_PER_PROJECTION = 250
 
 BROKEN_RULES = Schema.of(
     "rule_id", rule_id="bigint", rule_name="string", logic_expression="string", problem="string"
@@ -41,14 +43,14 @@ class Rule:
     problem: str | None = None
 
     @property
-    def hit(self) -> str:
+    def hit(self) -> dict:
         """What a row that this rule decides carries along."""
-        return record(
-            rule_id=f"{self.rule_id}L",
-            rule_name=text(self.rule_name),
-            action=text(self.action),
-            narrative=text(f"[Rule #{self.rule_id}] {self.narrative}"),
-        )
+        return {
+            "rule_id": self.rule_id,
+            "rule_name": self.rule_name,
+            "action": self.action,
+            "narrative": f"[Rule #{self.rule_id}] {self.narrative}",
+        }
 
 
 @dataclass(frozen=True)
@@ -58,17 +60,22 @@ class RuleBook:
     rules: tuple[Rule, ...]
 
     @classmethod
-    def load(cls, table: DataFrame, columns: Mapping[str, str] = FEATURES.columns) -> RuleBook:
-        """Read all rules, whatever their status, for rows with the given ``columns``."""
-        rows = table.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"the rule table has more than {MAX_RULES} rows")
+    def load(
+        cls,
+        table: DataFrame,
+        columns: Mapping[str, str] = FEATURES.columns,
+        statuses: Sequence[str] = (),
+    ) -> RuleBook:
+        """Read the rules with one of the ``statuses``, or all, for rows with these ``columns``."""
+        rows = (table.where(f"status IN {text_list(statuses)}") if statuses else table).collect()
         rules = []
         for row in sorted(rows, key=lambda row: (row.priority is None, row.priority, row.rule_id)):
             try:
                 outcome = {"condition": condition_sql(row.logic_expression, columns)}
             except BrokenCondition as problem:
                 outcome = {"problem": f"the condition {problem}"}
+            except RecursionError as error:
+                raise ValueError(f"rule {row.rule_id} is nested too deeply to be read") from error
             rules.append(Rule(**row.asDict(), **outcome))
         return cls(tuple(rules))
 
@@ -93,25 +100,37 @@ class RuleBook:
         rows = [[getattr(rule, name) for name in BROKEN_RULES.names] for rule in self.broken()]
         return literal_rows(spark, BROKEN_RULES.ddl, rows)
 
-    def first_hit(self) -> str:
-        """SQL for the hit of the first rule that holds on a row; null if none does."""
-        sound = [rule for rule in self if not rule.problem]
-        if not sound:
-            return f"CAST(NULL AS {HIT_TYPE})"
-        # The hits fold into one constant, which keeps the code generated per rule small.
-        hits = f"CAST(array({', '.join(rule.hit for rule in sound)}) AS array<{HIT_TYPE}>)"
-        branches = (f"WHEN {rule.condition} THEN {place}" for place, rule in enumerate(sound))
-        return f"get({hits}, CASE {' '.join(branches)} END)"
-
-    def ids_where(self, outcome: str) -> str:
-        """SQL for an array with each rule's id if its condition ``IS outcome``, else null."""
-        ids = (f"CASE WHEN {rule.condition} IS {outcome} THEN {rule.rule_id}L END" for rule in self)
-        return f"CAST(array({', '.join(ids)}) AS array<bigint>)"
-
-
-def with_first_hit(features: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add the struct ``hit`` of the first matching rule, null without one."""
-    return derive_once(features, hit=rules.first_hit())
+
+def _accumulate(rows: DataFrame, name: str, combine: str, parts: Iterable[str]) -> DataFrame:
+    """Add the column ``name``: all parts under the function ``combine``, one per projection."""
+    first, *others = parts
+    rows = derive_once(rows, **{name: first})
+    for part in others:
+        rows = derive_once(rows, _combined=f"{combine}({name}, {part})")
+        rows = rows.selectExpr(f"* EXCEPT ({name}, _combined)", f"_combined AS {name}")
+    return rows
+
+
+def with_first_hit(
+    features: DataFrame, rules: RuleBook, name: str = "hit", applies: str = "true"
+) -> DataFrame:
+    """Add the struct ``name`` of the first matching rule; null without one or unless it applies."""
+    sound = [rule for rule in rules if not rule.problem]
+    branches = (f"WHEN {rule.condition} THEN {place}" for place, rule in enumerate(sound))
+    cases = [f"CASE {' '.join(some)} END" for some in batched(branches, RULES_PER_PROJECTION)]
+    placed = _accumulate(features, "_place", "coalesce", cases or ["int(NULL)"])
+    # The hits fold into one constant, which keeps the plan and the code per rule small.
+    hits = f"from_json({text(json.dumps([rule.hit for rule in sound]))}, 'array<{HIT_TYPE}>')"
+    hit = f"get({hits}, IF({applies}, _place, NULL))"
+    return placed.selectExpr("* EXCEPT (_place)", f"{hit} AS {name}")
+
+
+def with_rule_ids(features: DataFrame, rules: RuleBook, outcome: str) -> DataFrame:
+    """Add ``rule_ids``: in order, the rules whose condition ``IS outcome`` on the row."""
+    ids = (f"CASE WHEN {rule.condition} IS {outcome} THEN {rule.rule_id}L END" for rule in rules)
+    lists = [f"array({', '.join(some)})" for some in batched(ids, RULES_PER_PROJECTION)]
+    tested = _accumulate(features, "_ids", "concat", lists or ["array(bigint(NULL))"])
+    return derive_once(tested, rule_ids="array_compact(_ids)").drop("_ids")
 
 
 def first_matching_rule(features: DataFrame, rules: RuleBook) -> DataFrame:

@@ -15,6 +15,8 @@ from tidegate.operators.frames import derive
 from tidegate.operators.keyed import latest_per_key, lookup, side_by_side
 from tidegate.schemas import FEATURES
 
+HAS_FEATURE_KEY = f"user_code IS NOT NULL AND {FORMULAS['txn_id']} IS NOT NULL"
+
 
 def attach_lookups(
     withdrawals: DataFrame, lookups: Mapping[str, DataFrame], normalize_chain: bool = False
@@ -73,6 +75,5 @@ def risk_features(
 
 def last_change_per_transaction(changes: DataFrame) -> DataFrame:
     """The one change per feature key that is worth scoring, since it supersedes the others."""
-    txn_id = FORMULAS["txn_id"]
-    identified = changes.where(f"user_code IS NOT NULL AND {txn_id} IS NOT NULL")
-    return latest_per_key(identified, ["user_code", txn_id], list(SEQUENCE))
+    key = ["user_code", FORMULAS["txn_id"]]
+    return latest_per_key(changes.where(HAS_FEATURE_KEY), key, list(SEQUENCE))

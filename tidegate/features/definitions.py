@@ -114,6 +114,11 @@ def _elapsed_since(time: str) -> str:
     return f"try_subtract(create_at, {time})"
 
 
+def rapid_cycling(deposit_time: str) -> str:
+    """Whether the withdrawal closely follows a deposit at the given time."""
+    return f"({_elapsed_since(deposit_time)} BETWEEN 0 AND {RAPID_CYCLING_MS}) IS TRUE"
+
+
 FORMULAS = {
     "user_code": "user_code",
     "txn_id": "coalesce(code, id)",
@@ -131,8 +136,7 @@ FORMULAS = {
     "arbitrage_flag": "IF(avg_price > 0, (rate - avg_price) / avg_price, 0D)",
     "hours_since_fiat_deposit": f"""IF(last_deposit_ts IS NULL,
         {NO_DEPOSIT_HOURS}D, {_elapsed_since("last_deposit_ts")} / {HOUR_MS}D)""",
-    "rapid_cycling": f"""
-        ({_elapsed_since("last_deposit_ts")} BETWEEN 0 AND {RAPID_CYCLING_MS}) IS TRUE""",
+    "rapid_cycling": rapid_cycling("last_deposit_ts"),
     "time_since_user_login": f"""IF(last_login_ts IS NULL OR last_login_ts >= create_at,
         {NO_LOGIN_MINUTES}, {_elapsed_since("last_login_ts")} DIV {MINUTE_MS})""",
     **{name: f"coalesce({value}, {default})" for name, (value, default) in _LOOKED_UP.items()},

@@ -48,35 +48,42 @@ def sign_ups(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr("user_code", "create_at AS signup_at")
 
 
-def device_profile(logins: DataFrame, as_of: datetime) -> DataFrame:
-    """Each user's latest login, and whether it was their first with that device and that IP."""
-    seen = _so_far(logins, as_of)
-    uses = seen.selectExpr("user_code", "id", "posexplode(array(device_id, ip)) AS (kind, value)")
+def last_session(logins: DataFrame, as_of: datetime) -> DataFrame:
+    """``device_profile`` together with that login's time, from one scan of the logins."""
+    details = ("session_risk_score", "is_root", "is_emulator")
+    uses = _so_far(logins, as_of).selectExpr(
+        "user_code", "ts", "id", *details, "posexplode(array(device_id, ip)) AS (kind, value)"
+    )
     # The latest login is the first with a device or IP exactly if it is the only one with it.
-    only_uses = summarise(
-        uses.where("value IS NOT NULL"),
+    last_uses = summarise(
+        uses,
         ["user_code", "kind", "value"],
-        only_id="CASE WHEN min(id) = max(id) THEN min(id) END",
+        login=f"max(struct(ts, id, {', '.join(details)}))",
+        is_only="min(id) = max(id)",
     )
-    novelties = summarise(
-        only_uses.where("only_id IS NOT NULL"),
-        ["only_id AS id"],
-        new_device="any(kind = 0)",
-        new_ip="any(kind = 1)",
+    use = "struct(login, value, is_only AND value IS NOT NULL AS is_new)"
+    latest = summarise(
+        last_uses,
+        ["user_code"],
+        device=f"max({use}) FILTER (WHERE kind = 0)",
+        ip=f"max({use}) FILTER (WHERE kind = 1)",
     )
-    latest = latest_per_key(seen, ["user_code"], ["ts", "id"])
-    return latest.join(novelties, "id", "left").selectExpr(
+    return latest.selectExpr(
         "user_code",
-        "ip AS last_ip",
-        "device_id AS last_device_id",
-        "session_risk_score",
-        "is_root",
-        "is_emulator",
-        "new_device IS TRUE AS is_new_device",
-        "new_ip IS TRUE AS is_new_ip",
+        "ip.value AS last_ip",
+        "device.value AS last_device_id",
+        *(f"ip.login.{name} AS {name}" for name in details),
+        "device.is_new AS is_new_device",
+        "ip.is_new AS is_new_ip",
+        "ip.login.ts AS last_login_ts",
     )
 
 
+def device_profile(logins: DataFrame, as_of: datetime) -> DataFrame:
+    """Each user's latest login, and whether it was their first with that device and that IP."""
+    return last_session(logins, as_of).drop("last_login_ts")
+
+
 def structuring_24h(withdrawals: DataFrame, as_of: datetime) -> DataFrame:
     """How many withdrawals just under the reporting limit each user made in the last day."""
     recent = _last_day(withdrawals, as_of, "user_code", time="create_at")
@@ -132,17 +139,23 @@ def device_density_24h(logins: DataFrame, as_of: datetime) -> DataFrame:
     return _users_per(logins, as_of, "device_id", "user_count", "ts")
 
 
-def ip_newness_24h(logins: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
-    """The share of each IP's users of the last day whose account was new when they logged in."""
+def ip_crowding_24h(logins: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """``ip_density_24h`` and ``ip_newness_24h`` from one scan of the logins."""
     recent = _last_day(logins, as_of, "ip", "user_code")
     visitors = summarise(recent, ["ip", "user_code"], ts="min(ts)")
     return summarise(
         lookup(visitors, sign_ups(accounts), ["user_code"]),
         ["ip"],
+        distinct_users_24h="CAST(count(*) AS int)",
         cluster_newness_ratio=f"count_if({IS_NEW_ACCOUNT}) / count(*)",
     )
 
 
+def ip_newness_24h(logins: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """The share of each IP's users of the last day whose account was new when they logged in."""
+    return ip_crowding_24h(logins, accounts, as_of).drop("distinct_users_24h")
+
+
 def last_activity(as_of: datetime | None = None, **activity: DataFrame) -> DataFrame:
     """Each user's latest ``ts`` in every ``KIND=table``, as ``last_KIND_ts``. Works on streams."""
     times = stack(

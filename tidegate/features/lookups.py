@@ -70,7 +70,7 @@ CATALOGUE = {
             "create_at", "signup_at"
         ),
     ),
-    "device_profile": Lookup(
+    "last_session": Lookup(
         "user",
         _by_user(
             last_ip="string",
@@ -78,8 +78,9 @@ CATALOGUE = {
             session_risk_score="int",
             is_new_device="boolean",
             is_new_ip="boolean",
+            last_login_ts="bigint",
         ),
-        lambda t, as_of: dimensions.device_profile(t.logins, as_of),
+        lambda t, as_of: dimensions.last_session(t.logins, as_of),
     ),
     "structuring_24h": Lookup(
         "user",
@@ -101,11 +102,6 @@ CATALOGUE = {
         _by_user(last_deposit_ts="bigint"),
         lambda t, as_of: dimensions.last_activity(as_of, deposit=t.deposits),
     ),
-    "last_login": Lookup(
-        "user",
-        _by_user(last_login_ts="bigint"),
-        lambda t, as_of: dimensions.last_activity(as_of, login=t.logins),
-    ),
     "last_journey": Lookup(
         "user",
         _by_user(is_impossible_travel="boolean"),
@@ -116,15 +112,10 @@ CATALOGUE = {
         _by_user(**_flags("USER_CODE")),
         lambda t, as_of: listed_users(list_flags(t.control_lists, "USER_CODE", as_of)),
     ),
-    "ip_density_24h": Lookup(
-        "ip",
-        _by_text("ip", distinct_users_24h="int"),
-        lambda t, as_of: dimensions.ip_density_24h(t.logins, as_of),
-    ),
-    "ip_newness_24h": Lookup(
+    "ip_crowding_24h": Lookup(
         "ip",
-        _by_text("ip", cluster_newness_ratio="double"),
-        lambda t, as_of: dimensions.ip_newness_24h(t.logins, t.accounts, as_of),
+        _by_text("ip", distinct_users_24h="int", cluster_newness_ratio="double"),
+        lambda t, as_of: dimensions.ip_crowding_24h(t.logins, t.accounts, as_of),
     ),
     "listed_ips": Lookup(
         "ip",
@@ -172,8 +163,16 @@ CATALOGUE = {
     ),
 }
 
-# These mirror tables that people and the address worker edit, and must never be served stale.
-ALWAYS_LIVE = ("user_profile", "listed_users", "listed_ips", "listed_addresses", "wallet_checks")
+# These must never be served stale. Most mirror tables that people and the address worker edit, and
+# the last deposit feeds a signal that lasts five minutes.
+ALWAYS_LIVE = (
+    "user_profile",
+    "listed_users",
+    "listed_ips",
+    "listed_addresses",
+    "wallet_checks",
+    "last_deposit",
+)
 # These aggregate the activity tables, and are worth storing between batches.
 AGGREGATED = tuple(name for name in CATALOGUE if name not in ALWAYS_LIVE)
 

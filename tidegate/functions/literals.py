@@ -45,3 +45,13 @@ def record(**fields: object) -> str:
     """A struct of the given SQL expressions."""
     pairs = ", ".join(f"'{name}', {value}" for name, value in fields.items())
     return f"named_struct({pairs})"
+
+
+def quoted(name: str) -> str:
+    """A column name that is safe whatever it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def struct_of(names: Iterable[str]) -> str:
+    """A struct of the named columns."""
+    return f"struct({', '.join(map(quoted, names))})"

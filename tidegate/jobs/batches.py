@@ -1,10 +1,12 @@
 """The decoded input of one run of a job, or of one micro-batch of a stream."""
 
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidegate.operators.buckets import MAX_LISTED_KEYS, Keys, among
 from tidegate.sinks.folders import Scratch
 
 # At eight bytes per hashed key, a batch of this size is cheap to broadcast.
@@ -28,12 +30,27 @@ class Batch:
     def __exit__(self, *_) -> None:
         self._scratch.discard()
 
+    @cached_property
+    def _listed(self) -> list[Row]:
+        kinds = ("bigint", "string")
+        names = [name for name, kind in self.rows.dtypes if kind in kinds and name != "payload"]
+        return self.rows.selectExpr(*names).collect()
+
+    def keys(self, column: str) -> Keys:
+        """The non-null values of a column, if the batch is small enough to list them."""
+        if self.size > MAX_LISTED_KEYS:
+            return None
+        return {row[column] for row in self._listed} - {None}
+
     def narrow(self, table: DataFrame, key: str, own_key: str | None = None) -> DataFrame:
         """Shed the rows of ``table`` whose ``key`` the batch lacks, before they reach a shuffle.
 
-        ``own_key`` is the batch's name for that column, if it has another. For a large batch the
-        table comes back whole, so this only ever saves work and never decides a result.
+        ``own_key`` is the batch's name for that column, if it has another. A small batch's keys
+        are pushed into the scan, and a middling one's are broadcast. For a large batch the table
+        comes back whole, so this only ever saves work and never decides a result.
         """
+        if (keys := self.keys(own_key or key)) is not None:
+            return table.where(among(key, keys))
         if self.size > MAX_BROADCAST_KEYS:
             return table
         wanted = self.rows.selectExpr(f"xxhash64(string({own_key or key})) AS _wanted")

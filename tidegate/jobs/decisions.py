@@ -4,18 +4,21 @@ An event is decided once. Its decision goes into a journal first, and the other
 from there, so they agree with each other even if a run stops halfway and the rules then change.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import records, review
 from tidegate.decisions.resolution import DEADLINE, resolve_features
-from tidegate.decisions.routing import RESULTS, decide
-from tidegate.decisions.rules import BROKEN_RULES, RuleBook
+from tidegate.decisions.routing import HAS_FEATURES, RESULTS, route
+from tidegate.decisions.rules import BROKEN_RULES, RuleBook, with_first_hit
 from tidegate.functions.literals import literal
 from tidegate.ingest.requests import REJECTS, accepted_requests, rejected_events, request_intake
 from tidegate.jobs.batches import Batch
-from tidegate.jobs.stores import open_inputs
-from tidegate.schemas import Schema
+from tidegate.jobs.stores import open_inputs, read_features
+from tidegate.schemas import FEATURES, Schema
 from tidegate.session import run_together
+from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import MAX_FOLDERS, AppendTable, Journal, SnapshotTable
 from tidegate.sources.tables import Tables
 
@@ -30,6 +33,21 @@ CASE_FILES = Schema.of(
     prompted_case="string",
 )
 
+DELIVERIES = Schema.of(
+    "event_id",
+    event_id="bigint",
+    title="string",
+    delivered="boolean",
+    http_status="int",
+    error="string",
+    replied_at="timestamp",
+)
+
+# Takes the case files of held transactions, and gives review replies, or None without a service.
+Reviewer = Callable[[DataFrame], DataFrame | None]
+# Takes requests and a feature table, and adds to each request the row that it is scored on.
+Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class DecisionOutputs:
     """The tables that the handler keeps under one location."""
@@ -41,6 +59,9 @@ class DecisionOutputs:
         self.alerts = AppendTable(spark, f"{location}/alerts", records.ALERTS, "json")
         self.rejects = AppendTable(spark, f"{location}/rejects", REJECTS, max_folders=MAX_FOLDERS)
         self.broken_rules = SnapshotTable(spark, f"{location}/broken_rules", BROKEN_RULES)
+        self.deliveries = AppendTable(
+            spark, f"{location}/deliveries", DELIVERIES, max_folders=MAX_FOLDERS
+        )
 
 
 def event_batch(events: DataFrame) -> Batch:
@@ -54,49 +75,56 @@ def event_batch(events: DataFrame) -> Batch:
     )
 
 
-def active_rules(tables: Tables) -> RuleBook:
-    """The rules in force. A folder caught empty in mid-rewrite does not pass for having none."""
+def id_range(batch: Batch) -> str:
+    """A condition that all events of an ``event_batch`` meet, by which scans can skip files."""
+    first, last = batch.measured["first_id"], batch.measured["last_id"]
+    return f"event_id BETWEEN {literal(first)} AND {literal(last)}"
+
+
+def active_rules(tables: Tables, features: DataFrame | None = None) -> RuleBook:
+    """The rules in force, on the columns of ``features`` or else on the standard ones.
+
+    A folder caught empty in mid-rewrite does not pass for having no rules.
+    """
     tables.check_layout("risk_rules", types=False)
-    return RuleBook.load(tables.risk_rules).active()
+    columns = FEATURES.columns if features is None else dict(features.dtypes)
+    return RuleBook.load(tables.risk_rules, columns, ["ACTIVE"]).active()
 
 
-def load_rules(tables: Tables, outputs: DecisionOutputs) -> RuleBook:
+def load_rules(tables: Tables, features: DataFrame, outputs: DecisionOutputs) -> RuleBook:
     """As ``active_rules``, and report those that are broken and will be skipped."""
-    rules = active_rules(tables)
+    rules = active_rules(tables, features)
     outputs.broken_rules.replace(rules.broken_report(tables.spark))
     return rules
 
 
-def held_cases(batch: Batch, features: DataFrame, rules: RuleBook) -> DataFrame:
-    """The case files of the transactions that the requests of an ``event_batch`` find on hold."""
-    features = batch.narrow(features, "user_code")
-    asked = resolve_features(accepted_requests(batch.rows), features).selectExpr(*review.CASE_KEY)
-    return review.review_cases(features.join(asked.distinct(), review.CASE_KEY), rules)
+def recorded_reviews(batch: Batch, replies: DataFrame | None) -> Reviewer:
+    """A reviewer that asks nobody, and answers from the given replies."""
+    return lambda _cases: None if replies is None else batch.narrow(replies, "user_code")
 
 
 def decide_events(
     batch: Batch,
     features: DataFrame,
     rules: RuleBook,
-    replies: DataFrame | None,
+    reviewer: Reviewer,
     outputs: DecisionOutputs,
+    resolve: Resolver = resolve_features,
 ) -> None:
     """Decide the new requests of an ``event_batch``, and bring all outputs up to date."""
-    spark, journal = batch.rows.sparkSession, outputs.journal
-    first, last = batch.measured["first_id"], batch.measured["last_id"]
-    ids = f"event_id BETWEEN {literal(first)} AND {literal(last)}"
-    requests = accepted_requests(batch.rows).selectExpr("event_id", "user_code", "txn_id")
-    decided = decide(
-        journal.missing(requests, ids),
-        batch.narrow(features, "user_code"),
-        rules,
-        None if replies is None else batch.narrow(replies, "user_code"),
-    )
-    run_together(
-        spark,
-        lambda: journal.append(records.journal_entries(decided)),
-        lambda: outputs.rejects.append_missing(rejected_events(batch.rows), ids),
-    )
+    spark, journal, ids = batch.rows.sparkSession, outputs.journal, id_range(batch)
+
+    def write_journal() -> None:
+        requests = journal.missing(accepted_requests(batch.rows), ids).drop("channel", "outcome")
+        resolved = resolve(requests, batch.narrow(features, "user_code"))
+        with Scratch(spark) as scratch:
+            judged = scratch.keep(with_first_hit(resolved, rules, applies=HAS_FEATURES))
+            held = judged.where(review.IS_HELD).dropDuplicates(review.CASE_KEY)
+            replies = reviewer(review.case_files(held, features.columns))
+            journal.append(route(records.with_snapshot(judged, features.columns), replies))
+
+    rejected = rejected_events(batch.rows)
+    run_together(spark, write_journal, lambda: outputs.rejects.append_missing(rejected, ids))
     run_together(
         spark,
         lambda: outputs.results.follow(journal, RESULTS.conform),
@@ -114,17 +142,21 @@ def run_decisions(
     replies_location: str | None = None,
     review_configured: bool = True,
 ) -> DecisionOutputs:
-    """Decide the trigger events. A second run adds only what the first did not write."""
-    tables = open_inputs(
-        spark, input_location, features=features_location, replies=replies_location
-    )
+    """Decide the trigger events. A second run adds only what the first did not write.
+
+    Rules may read any column of the feature table, also beyond the standard ones.
+    """
+    tables = open_inputs(spark, input_location, replies=replies_location)
+    features = read_features(tables, features_location)
     outputs = DecisionOutputs(spark, output_location)
     batch, rules = run_together(
-        spark, lambda: event_batch(tables.trigger_events), lambda: load_rules(tables, outputs)
+        spark,
+        lambda: event_batch(tables.trigger_events),
+        lambda: load_rules(tables, features, outputs),
     )
     with batch:
-        replies = tables.service_replies if review_configured else None
-        decide_events(batch, tables.stored_features, rules, replies, outputs)
+        reviewer = recorded_reviews(batch, tables.service_replies if review_configured else None)
+        decide_events(batch, features, rules, reviewer, outputs)
     return outputs
 
 
@@ -133,6 +165,7 @@ def run_case_export(
 ) -> DataFrame:
     """Write one JSON line per held transaction, with its case set after the caller's ``prompt``."""
     tables = Tables(spark, input_location)
-    cases = review.review_cases(tables.stored_features, active_rules(tables))
+    features = read_features(tables)
+    cases = review.review_cases(features, active_rules(tables, features))
     prompted = cases.selectExpr("*", f"{review.prompted_case(prompt)} AS prompted_case")
     return SnapshotTable(spark, output_location, CASE_FILES, "json").replace(prompted)

@@ -4,7 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tidegate.jobs.decisions import DecisionOutputs, decide_events, event_batch, load_rules
+from tidegate.jobs.decisions import (
+    DecisionOutputs,
+    decide_events,
+    event_batch,
+    load_rules,
+    recorded_reviews,
+)
 from tidegate.jobs.enrichment import address_batch, refresh_addresses
 from tidegate.jobs.features import change_batch, upsert_features
 from tidegate.jobs.stores import check_table, feature_table
@@ -28,12 +34,13 @@ def run_end_to_end(
         lambda: address_batch(tables.trigger_events),
         lambda: change_batch(tables.withdraw_cdc),
         lambda: event_batch(tables.trigger_events),
-        lambda: load_rules(tables, outputs),
+        lambda: load_rules(tables, features.schema.empty(spark), outputs),
         lambda: checks.seed(tables.address_checks),
         lambda: features.seed(tables.stored_features),
     )
     with addresses, changes, events:
         refresh_addresses(addresses, tables.service_replies, checks, as_of)
         upsert_features(changes, tables.replacing(address_checks=checks.read()), features, as_of)
-        decide_events(events, features.read(), rules, tables.service_replies, outputs)
+        reviewer = recorded_reviews(events, tables.service_replies)
+        decide_events(events, features.read(), rules, reviewer, outputs)
     return outputs

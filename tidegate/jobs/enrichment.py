@@ -43,7 +43,7 @@ def refresh_addresses(
 ) -> None:
     """Upsert both checks, where due, of the destinations in an ``address_batch``."""
     if batch.measured["addressed"]:
-        stored = batch.narrow(table.read(), "destination_address", "address")
+        stored = batch.narrow(table.read(batch.keys("address")), "destination_address", "address")
         due = due_checks(requested_addresses(batch.rows), stored, as_of)
         table.upsert(refreshed_checks(due, batch.narrow(replies, "address"), as_of, options))
     logger.info("processed %(size)d rows, %(addressed)d with an address", batch.measured)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.features.current import last_change_per_transaction, risk_features
 from tidegate.features.history import historical_features
-from tidegate.features.lookups import AGGREGATED, CATALOGUE, SUBJECTS, Lookup, build_lookups
+from tidegate.features.lookups import AGGREGATED, CATALOGUE, SUBJECTS, build_lookups
 from tidegate.ingest.changes import IS_DELETE, SEQUENCE, decode_changes
 from tidegate.jobs.batches import Batch
 from tidegate.jobs.stores import feature_table, open_inputs
+from tidegate.operators.buckets import Keys, among
+from tidegate.operators.frames import derive
 from tidegate.schemas import FEATURES, INPUTS, Schema
 from tidegate.session import run_together
+from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import KeyedTable, SnapshotTable
 from tidegate.sources.tables import Tables, require_unique_keys
 
@@ -21,16 +24,24 @@ HISTORICAL_FEATURES = Schema.of("id", id="bigint", **FEATURES.columns)
 
 _KEYED_INPUTS = ("accounts", "address_checks", "control_lists")
 
-# For each subject that a withdrawal names itself, the input columns that hold it.
+# For each subject, the input columns that hold it.
 _SUBJECT_COLUMNS = {
     "user": dict.fromkeys(("accounts", "withdrawals", "logins", "deposits", "trades"), "user_code"),
     "address": {"withdrawals": "address", "deposits": "source_address"},
     "wallet": {"address_checks": "destination_address"},
+    "currency": {"trades": "symbol"},
+    "ip": {"logins": "ip"},
+    "device": {"logins": "device_id"},
 }
+# For a batch too large to list its keys, only these subjects are worth narrowing by a join.
+_SELECTIVE_SUBJECTS = ("user", "address", "wallet")
+
+StoredLookups = Mapping[str, SnapshotTable | KeyedTable]
 
 
 def _lookup_table(spark: SparkSession, location: str, name: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{location}/{name}", CATALOGUE[name].schema)
+    schema = CATALOGUE[name].schema
+    return SnapshotTable(spark, f"{location}/{name}", schema, bucket_by=schema.key[-1])
 
 
 def run_lookup_refresh(
@@ -45,17 +56,19 @@ def run_lookup_refresh(
     return dict(zip(built, run_together(spark, *writes), strict=True))
 
 
-def stored_lookups(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The tables that ``run_lookup_refresh`` last wrote at a location."""
-    return {name: _lookup_table(spark, location, name).require() for name in AGGREGATED}
+def stored_lookups(spark: SparkSession, location: str) -> dict[str, SnapshotTable]:
+    """The tables that ``run_lookup_refresh`` keeps. As aggregates they cannot repeat a key."""
+    return {name: _lookup_table(spark, location, name) for name in AGGREGATED}
 
 
-def check_lookups(tables: Tables, supplied: Mapping[str, DataFrame] | None = None) -> None:
-    """Raise ``InputError`` if a keyed input lacks a column, or any lookup table repeats a key."""
-    tables.check_layout(*_KEYED_INPUTS, types=False)
-    keyed = {name: (getattr(tables, name), INPUTS[name].key) for name in _KEYED_INPUTS}
-    keyed |= {name: (rows, CATALOGUE[name].schema.key) for name, rows in (supplied or {}).items()}
-    require_unique_keys(keyed)
+def check_lookups(tables: Tables, relevant: Tables | None = None) -> None:
+    """Raise ``InputError`` if a keyed input lacks a column or repeats a ``relevant`` key."""
+    keyed = {name: (getattr(relevant or tables, name), INPUTS[name].key) for name in _KEYED_INPUTS}
+    run_together(
+        tables.spark,
+        lambda: tables.check_layout(*_KEYED_INPUTS, types=False),
+        lambda: require_unique_keys(keyed),
+    )
 
 
 def change_batch(messages: DataFrame, apply_deletes: bool = False) -> Batch:
@@ -66,26 +79,55 @@ def change_batch(messages: DataFrame, apply_deletes: bool = False) -> Batch:
     return Batch(last_change_per_transaction(changes))
 
 
-def lookups_for(
-    batch: Batch, tables: Tables, as_of: datetime, supplied: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Every lookup table, ``supplied`` or built, for just the batch's users and addresses."""
-    inputs = dict.fromkeys(SUBJECTS, tables)
-    for subject, columns in _SUBJECT_COLUMNS.items():
-        narrowed = {
-            name: batch.narrow(getattr(tables, name), column, SUBJECTS[subject][-1])
-            for name, column in columns.items()
-        }
-        inputs[subject] = tables.replacing(**narrowed)
+class BatchLookups:
+    """The lookup tables, ``stored`` or built from ``tables``, for just the subjects of a batch.
 
-    def table(name: str, entry: Lookup) -> DataFrame:
-        if name not in supplied:
-            return entry.build(inputs[entry.subject], as_of)
-        if entry.subject not in _SUBJECT_COLUMNS:
-            return supplied[name]
-        return batch.narrow(supplied[name], entry.schema.key[-1], SUBJECTS[entry.subject][-1])
+    A small batch's keys become filters on the scans. For that, its users' last IPs and devices are
+    fetched first.
+    """
 
-    return {name: table(name, entry) for name, entry in CATALOGUE.items()}
+    def __init__(
+        self, batch: Batch, tables: Tables, as_of: datetime, stored: StoredLookups
+    ) -> None:
+        self._batch, self._tables, self._as_of, self._stored = batch, tables, as_of, stored
+        self._keys: dict[str, Keys] = dict.fromkeys(SUBJECTS)
+        self._lists = tables.control_lists
+        for subject in (*_SELECTIVE_SUBJECTS, "currency"):
+            self._keys[subject] = batch.keys(SUBJECTS[subject][-1])
+        if self._keys["user"] is not None:
+            sessions = self.table("last_session").collect()
+            for subject in ("ip", "device"):
+                self._keys[subject] = {row[SUBJECTS[subject][-1]] for row in sessions} - {None}
+            entities = {str(key) for kind in ("user", "address", "ip") for key in self._keys[kind]}
+            self._lists = self._lists.where(among("entity_value", entities))
+
+    def table(self, name: str) -> DataFrame:
+        subject, key = CATALOGUE[name].subject, CATALOGUE[name].schema.key[-1]
+        if name in self._stored:
+            return self._narrow(self._stored[name].require(self._keys[subject]), key, subject)
+        return CATALOGUE[name].build(self._inputs(subject), self._as_of)
+
+    def all(self) -> dict[str, DataFrame]:
+        plans = (partial(self.table, name) for name in CATALOGUE)
+        return dict(zip(CATALOGUE, run_together(self._tables.spark, *plans), strict=True))
+
+    def check(self) -> None:
+        """``check_lookups`` for the keys that the batch can meet."""
+        check_lookups(self._tables, self._inputs("user", "wallet"))
+
+    def _narrow(self, rows: DataFrame, column: str, subject: str) -> DataFrame:
+        if self._keys[subject] is None and subject in _SELECTIVE_SUBJECTS:
+            return self._batch.narrow(rows, column, SUBJECTS[subject][-1])
+        return rows.where(among(column, self._keys[subject]))
+
+    def _inputs(self, *subjects: str) -> Tables:
+        return self._tables.replacing(control_lists=self._lists).filtered(
+            {
+                name: partial(self._narrow, column=column, subject=subject)
+                for subject in subjects
+                for name, column in _SUBJECT_COLUMNS[subject].items()
+            }
+        )
 
 
 def upsert_features(
@@ -93,22 +135,28 @@ def upsert_features(
     tables: Tables,
     table: KeyedTable,
     as_of: datetime,
-    supplied: Mapping[str, DataFrame] | None = None,
+    stored: StoredLookups | None = None,
     normalize_chain: bool = False,
 ) -> None:
     """Score the withdrawals of a ``change_batch`` and upsert them. Other rows stay as they are.
 
-    Lookup tables that are not ``supplied`` by name are built from ``tables``.
+    Lookup tables that are not ``stored`` are built from ``tables``. Columns that were added to the
+    feature table from outside are null in the new rows.
     """
     if not batch.size:
         return
+    lookups = BatchLookups(batch, tables, as_of, stored or {})
 
     def plan_scores() -> DataFrame:
-        lookups = lookups_for(batch, tables, as_of, supplied or {})
-        return risk_features(batch.rows, lookups, as_of, [*SEQUENCE, "op"], normalize_chain)
+        return risk_features(batch.rows, lookups.all(), as_of, [*SEQUENCE, "op"], normalize_chain)
+
+    scored, _ = run_together(tables.spark, plan_scores, lookups.check)
+    table.upsert(padded(scored, table), deleted=IS_DELETE)
+
 
-    scored, _ = run_together(tables.spark, plan_scores, lambda: check_lookups(tables, supplied))
-    table.upsert(scored, deleted=IS_DELETE)
+def padded(scored: DataFrame, table: KeyedTable) -> DataFrame:
+    """Feature rows with nulls in the further columns of a widened table."""
+    return derive(scored, **dict.fromkeys(table.schema.columns.keys() - FEATURES.names, "NULL"))
 
 
 def run_feature_rebuild(
@@ -137,4 +185,5 @@ def run_feature_backfill(
 ) -> DataFrame:
     """Replace the historical feature table: every archived withdrawal as it stood at its time."""
     table = SnapshotTable(spark, output_location, HISTORICAL_FEATURES)
-    return table.replace(historical_features(Tables(spark, input_location)))
+    with Scratch(spark) as scratch:
+        return table.replace(historical_features(Tables(spark, input_location), scratch.keep))

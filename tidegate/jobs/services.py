@@ -4,44 +4,61 @@ These jobs only record what each service said, and scoring reads those records.
 therefore never fails a job or undoes a decision, and every decision can be replayed.
 """
 
-from datetime import datetime
+import time
+from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import review
 from tidegate.enrichment.refresh import due_checks, requested_addresses
-from tidegate.functions.literals import record
+from tidegate.enrichment.replies import sanctions_screening, wallet_age
+from tidegate.functions.literals import instant, record
 from tidegate.functions.payloads import json_text
 from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs.decisions import DecisionOutputs, active_rules
-from tidegate.jobs.stores import open_inputs, reply_log
+from tidegate.jobs.stores import open_inputs, read_features, reply_log
 from tidegate.operators.frames import derive, stack
-from tidegate.schemas import SERVICE_REPLIES, Schema
+from tidegate.schemas import SERVICE_REPLIES
 from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import AppendTable
 from tidegate.sources.http import Endpoint, call_service
+from tidegate.sources.tables import Tables, read_table
 
 # Seconds to wait for each kind of call.
 LOOKUP_TIMEOUT = 5
 REVIEW_TIMEOUT = 30
 ALERT_TIMEOUT = 2
 
-DELIVERIES = Schema.of(
-    "event_id",
-    event_id="bigint",
-    title="string",
-    delivered="boolean",
-    http_status="int",
-    error="string",
-    replied_at="timestamp",
-)
+# A usable lookup reply this young is not asked for again, so a stopped run resumes where it was.
+REUSE_REPLIES_FOR = timedelta(hours=1)
 
 
-def _record(replies: DataFrame, log: AppendTable) -> DataFrame:
+def _call_in_chunks(
+    calls: DataFrame, endpoint: Endpoint | None, timeout: float
+) -> Iterator[DataFrame]:
+    """The outcomes of all calls, one chunk at a time. Each must be stored before the next."""
+    if endpoint is None:
+        yield call_service(calls, None, timeout)
+        return
+    with Scratch(calls.sparkSession) as scratch:
+        for chunk in scratch.keep_in_chunks(calls, endpoint.chunk):
+            yield call_service(chunk, endpoint, timeout)
+
+
+def _last_reply_id(log: AppendTable) -> int:
+    """Ids rise with each write, so the newest folder with any row holds the greatest."""
+    for folder in log.current_folders():
+        (last_id,) = read_table(log.spark, folder, log.schema).selectExpr("max(reply_id)").first()
+        if last_id is not None:
+            return last_id
+    return 0
+
+
+def _record(replies: DataFrame, log: AppendTable) -> None:
     """Append replies to a log laid out like ``service_replies``, under ids above all earlier."""
-    last_id = log.read().selectExpr("coalesce(max(reply_id), 0)").first()[0]
-    padded = stack(SERVICE_REPLIES.empty(log.spark), replies)
-    return log.append(derive(padded, reply_id=f"{last_id + 1} + monotonically_increasing_id()"))
+    reply_id = f"{_last_reply_id(log) + 1} + monotonically_increasing_id()"
+    log.append(derive(stack(SERVICE_REPLIES.empty(log.spark), replies), reply_id=reply_id))
 
 
 def look_up_addresses(
@@ -52,22 +69,29 @@ def look_up_addresses(
     explorer: Endpoint | None,
     log: AppendTable,
 ) -> DataFrame:
-    """Ask both services about the due destinations of trigger rows; return the logged replies.
+    """Ask both services about the due destinations of trigger rows; return their recent replies.
 
     An address is screened once, however many chains it was seen on. The URLs may use
     ``{address}``, and the explorer's also ``{chain}``.
     """
+    is_recent = f"replied_at >= {instant(datetime.now(UTC) - REUSE_REPLIES_FOR)}"
+    recent = log.read().where(is_recent)
+    screened = sanctions_screening(recent)
+    dated = wallet_age(recent, as_of).withColumnRenamed("explorer_chain", "chain")
     with Scratch(log.spark) as scratch:
         due = due_checks(requested_addresses(rows), checks, as_of)
         wallet = ["explorer_chain AS chain", "destination_address AS address"]
         due = scratch.keep(due.selectExpr("check_kind", *wallet))
         unscreened = due.where("check_kind = 'SANCTIONS'").selectExpr("address").distinct()
         undated = due.where("chain IS NOT NULL").selectExpr("chain", "address")
-        replies = stack(
-            derive(call_service(unscreened, screening, LOOKUP_TIMEOUT), service="'SCREENING'"),
-            derive(call_service(undated, explorer, LOOKUP_TIMEOUT), service="'EXPLORER'"),
-        )
-        return _record(derive(replies, attempt="1"), log)
+        for service, endpoint, calls, answered in (
+            ("SCREENING", screening, unscreened, screened),
+            ("EXPLORER", explorer, undated, dated),
+        ):
+            calls = calls.join(answered.where("last_error IS NULL"), calls.columns, "left_anti")
+            for replies in _call_in_chunks(calls, endpoint, LOOKUP_TIMEOUT):
+                _record(derive(replies, service=f"'{service}'", attempt="1"), log)
+    return log.read().where(f"{is_recent} AND service <> 'REVIEWER'")
 
 
 def request_reviews(
@@ -75,7 +99,8 @@ def request_reviews(
 ) -> DataFrame:
     """Put each case to the model up to three times, log the replies, and return all verdicts.
 
-    A case that the log already settles is not asked again, so a stopped run resumes where it was.
+    Attempts are a second apart. A case that the log already settles is not asked again, so a
+    stopped run resumes where it was.
     """
     if model is None:
         return review.case_verdicts(cases, None)
@@ -85,31 +110,38 @@ def request_reviews(
         pending = cases.selectExpr(*review.CASE_KEY, "case_json").dropna()
         for attempt in range(1, review.MAX_ATTEMPTS + 1):
             answers = review.replies_about(log.read(), pending)
-            settled = review.settle_cases(answers).where("verdict IS NOT NULL")
+            settled = review.parse_replies(answers).where(review.IS_SETTLING)
             pending, left = scratch.keep_measured(
                 pending.join(settled, review.CASE_KEY, "left_anti"), n="count(*)"
             )
             if not left["n"]:
                 break
+            if attempt > 1:
+                time.sleep(review.RETRY_PAUSE_SECONDS)
             calls = pending.selectExpr(*review.CASE_KEY, f"to_json({request}) AS request_body")
-            replies = call_service(calls, model, REVIEW_TIMEOUT)
-            _record(derive(replies, service="'REVIEWER'", attempt=str(attempt)), log)
+            for replies in _call_in_chunks(calls, model, REVIEW_TIMEOUT):
+                _record(derive(replies, service="'REVIEWER'", attempt=str(attempt)), log)
     return review.case_verdicts(cases, log.read())
 
 
-def deliver_alerts(alerts: DataFrame, webhook: Endpoint | None, log: AppendTable) -> DataFrame:
-    """Post each alert that the ``DELIVERIES`` log does not show as delivered; return the attempts.
+def post_alerts(alerts: DataFrame, webhook: Endpoint | None, log: AppendTable) -> None:
+    """Post each alert once, and note the outcome in a ``DELIVERIES`` log.
 
-    A failed post is logged and tried again by the next run. Delivery is at least once, and the
-    message carries the ``event_id`` by which a receiver can drop a repeat.
+    The message carries the ``event_id``, by which a receiver can drop a retried task's repeat.
     """
-    pending = alerts.join(log.read().where("delivered"), "event_id", "left_anti")
     summary = """format_string('%s%nUser %s, transaction %s: %s %s%nThreat %s, score %s, by %s%n%s',
         title, user_code, txn_id, amount, token, primary_threat, risk_score, source, reason)"""
     message = json_text(record(text=summary, alert="struct(*)"))
-    calls = pending.selectExpr("event_id", "title", f"{message} AS request_body")
-    attempts = call_service(calls, webhook, ALERT_TIMEOUT)
-    return log.append(derive(attempts, delivered="(http_status BETWEEN 200 AND 299) IS TRUE"))
+    calls = alerts.selectExpr("event_id", "title", f"{message} AS request_body")
+    for attempts in _call_in_chunks(calls, webhook, ALERT_TIMEOUT):
+        log.append(derive(attempts, delivered="(http_status BETWEEN 200 AND 299) IS TRUE"))
+
+
+def deliver_alerts(alerts: DataFrame, webhook: Endpoint | None, log: AppendTable) -> DataFrame:
+    """Post each alert that the log does not show as delivered; return this run's attempts."""
+    earlier = log.read()
+    post_alerts(alerts.join(earlier.where("delivered"), "event_id", "left_anti"), webhook, log)
+    return log.read().join(earlier, ["event_id", "replied_at"], "left_anti").select(earlier.columns)
 
 
 def run_address_lookup(
@@ -141,14 +173,15 @@ def run_case_review(
     features_location: str | None = None,
 ) -> DataFrame:
     """Ask the configured ``review`` service about every held transaction without a verdict."""
-    tables = open_inputs(spark, input_location, features=features_location)
-    cases = review.review_cases(tables.stored_features, active_rules(tables))
+    tables = Tables(spark, input_location)
+    features = read_features(tables, features_location)
+    cases = review.review_cases(features, active_rules(tables, features))
     model = Endpoint.from_settings(spark, "review")
     return request_reviews(cases, prompt, model, reply_log(spark, replies_location))
 
 
 def run_alert_delivery(spark: SparkSession, decisions_location: str) -> DataFrame:
     """Post the outbox's undelivered alerts to the configured ``webhook``."""
-    outbox = DecisionOutputs(spark, decisions_location).alerts.require()
-    log = AppendTable(spark, f"{decisions_location}/deliveries", DELIVERIES)
-    return deliver_alerts(outbox, Endpoint.from_settings(spark, "webhook"), log)
+    outputs = DecisionOutputs(spark, decisions_location)
+    webhook = Endpoint.from_settings(spark, "webhook")
+    return deliver_alerts(outputs.alerts.require(), webhook, outputs.deliveries)

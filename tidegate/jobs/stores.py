@@ -1,21 +1,53 @@
 """The tables that one job maintains and other jobs read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.ingest.changes import SEQUENCE
-from tidegate.schemas import ADDRESS_CHECKS, FEATURES, SERVICE_REPLIES
+from tidegate.operators.buckets import Keys
+from tidegate.schemas import ADDRESS_CHECKS, FEATURES, SERVICE_REPLIES, Schema
+from tidegate.sinks import folders
 from tidegate.sinks.tables import MAX_FOLDERS, AppendTable, KeyedTable
-from tidegate.sources.tables import Tables
+from tidegate.sources.tables import Tables, read_table
+
+LAST_ACTIVITY = Schema.of(
+    "user_code",
+    user_code="bigint",
+    last_deposit_ts="bigint",
+    last_trade_ts="bigint",
+    last_login_ts="bigint",
+)
 
 
 def check_table(spark: SparkSession, location: str) -> KeyedTable:
     """The stored sanctions and wallet-age results."""
-    return KeyedTable(spark, location, ADDRESS_CHECKS)
+    return KeyedTable(spark, location, ADDRESS_CHECKS, bucket_by="destination_address")
+
+
+def feature_table(spark: SparkSession, location: str, schema: Schema = FEATURES) -> KeyedTable:
+    """The stored feature table. Of two changes to a transaction, the later in the log wins.
+
+    Columns beyond ``schema`` that the table was written with stay part of it.
+    """
+    parts = KeyedTable(spark, location, schema).current_folders()
+    # A partitioned write of no rows leaves only its marker, and so no columns to read.
+    if parts and len(folders.children(spark, parts[0])) > 1:
+        stored = spark.read.parquet(parts[0])
+        internal = [name for name in stored.columns if name.startswith("_")]
+        schema = schema.widened(stored.drop(*SEQUENCE, *internal))
+    return KeyedTable(spark, location, schema, SEQUENCE, bucket_by="user_code")
+
+
+def activity_table(spark: SparkSession, location: str) -> KeyedTable:
+    """Each user's latest deposit, trade and login time."""
+    return KeyedTable(spark, location, LAST_ACTIVITY, bucket_by="user_code")
 
 
-def feature_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The stored feature table. Of two changes to a transaction, the later in the log wins."""
-    return KeyedTable(spark, location, FEATURES, SEQUENCE)
+def read_features(tables: Tables, location: str | None = None, users: Keys = None) -> DataFrame:
+    """The maintained feature table, else the input one, with every column that it has by now."""
+    if location:
+        return feature_table(tables.spark, location).require(users)
+    path = tables.path("stored_features")
+    return read_table(tables.spark, path, FEATURES.widened(tables.spark.read.parquet(path)))
 
 
 def reply_log(spark: SparkSession, location: str) -> AppendTable:

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.decisions import outcome_reports, resolution, review, routing, rule_reports, rules
+from tidegate.decisions.reconciliation import reconcile
 from tidegate.features.history import historical_features
+from tidegate.ingest.changes import decode_changes
 from tidegate.ingest.requests import accepted_requests, request_intake
 from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs import services
@@ -65,6 +67,13 @@ def decide_every_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.selectExpr(*position, "requested_txn_id", *routing.RESULT_COLUMNS)
 
 
+def decision_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new withdrawal got features and a decision of its own, and if not, why."""
+    tables = Tables(spark, data_dir)
+    changes = decode_changes(tables.withdraw_cdc)
+    return reconcile(changes, tables.trigger_events, tables.accounts, tables.stored_features)
+
+
 def feature_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature row that each request is scored on."""
     tables = Tables(spark, data_dir)
@@ -143,15 +152,15 @@ def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the active and draft rules would have done on the whole archive, without hindsight."""
     tables = Tables(spark, data_dir)
-    book = rules.RuleBook.load(tables.risk_rules).with_status("ACTIVE", "DRAFT")
+    book = rules.RuleBook.load(tables.risk_rules, statuses=("ACTIVE", "DRAFT"))
     return rule_reports.rule_hit_report(historical_features(tables), book, tables.accounts)
 
 
 def rule_change_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How routing would change if the draft rules went live."""
     tables = Tables(spark, data_dir)
-    every_rule = rules.RuleBook.load(tables.risk_rules)
-    return rule_reports.rule_change_backtest(tables.stored_features, every_rule)
+    book = rules.RuleBook.load(tables.risk_rules, statuses=("ACTIVE", "DRAFT"))
+    return rule_reports.rule_change_backtest(tables.stored_features, book)
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

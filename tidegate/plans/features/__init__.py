@@ -10,6 +10,7 @@ from tidegate.features.definitions import select_features
 from tidegate.features.lists import list_conflicts
 from tidegate.features.lookups import build_lookups
 from tidegate.jobs.features import run_feature_backfill, run_feature_rebuild
+from tidegate.jobs.maintenance import run_check_repair, run_column_rollout
 from tidegate.plans import DEFAULT_AS_OF
 from tidegate.sinks.folders import Scratch, materialize
 from tidegate.sources.tables import Tables
@@ -59,14 +60,7 @@ def session_features(
 ) -> DataFrame:
     """Each withdrawal with its user's present session and the crowding of that IP and device."""
     fields = ["user_code", "create_at"]
-    lookups = [
-        "device_profile",
-        "last_login",
-        "last_journey",
-        "ip_density_24h",
-        "ip_newness_24h",
-        "device_density_24h",
-    ]
+    lookups = ["last_session", "last_journey", "ip_crowding_24h", "device_density_24h"]
     return _score_archive(spark, data_dir, as_of, fields, lookups, definitions.SESSION_COLUMNS)
 
 
@@ -84,7 +78,7 @@ def control_list_flags(
 ) -> DataFrame:
     """Whether each withdrawal's user, destination and last IP are allowed, denied or watched."""
     fields = ["user_code", "address"]
-    lookups = ["device_profile", "listed_users", "listed_addresses", "listed_ips"]
+    lookups = ["last_session", "listed_users", "listed_addresses", "listed_ips"]
     return _score_archive(spark, data_dir, as_of, fields, lookups, definitions.LIST_COLUMNS)
 
 
@@ -108,6 +102,16 @@ def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_backfill(spark, data_dir, Scratch(spark).location)
 
 
+def feature_column_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's first matching rule, before and after a new column is added."""
+    return run_column_rollout(spark, data_dir, Scratch(spark).location)
+
+
+def pending_check_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions whose address results came after scoring, and what the rules say now."""
+    return run_check_repair(spark, data_dir, Scratch(spark).location)
+
+
 def asof_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's latest deposit, trade and login at each past withdrawal."""
     tables = Tables(spark, data_dir)

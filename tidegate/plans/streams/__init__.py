@@ -2,15 +2,18 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.decisions.records import with_alert_status
+from tidegate.decisions.routing import RESULTS
 from tidegate.jobs.decisions import DecisionOutputs
-from tidegate.jobs.stores import check_table, feature_table
+from tidegate.jobs.stores import activity_table, check_table, feature_table
 from tidegate.plans import DEFAULT_AS_OF
 from tidegate.sinks.folders import Scratch
 from tidegate.sinks.tables import KeyedTable
-from tidegate.streaming import detectors, registers, scoring
+from tidegate.streaming import detectors, registers, scoring, service
 
 
 def _run_to_end(start: Callable, spark: SparkSession, data_dir: str, *arguments: object) -> str:
@@ -28,6 +31,28 @@ def feature_stream(
     return feature_table(spark, location).read()
 
 
+def feature_stream_with_deletes(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """As ``feature_stream``, with deletes applied and checks found under the normalised chain."""
+    start = partial(scoring.start_feature_stream, apply_deletes=True, normalize_chain=True)
+    return feature_table(spark, _run_to_end(start, spark, data_dir, as_of)).read()
+
+
+def withdrawal_risk_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each decision of the three programs run side by side, with the row it used and its alert."""
+    folder = Scratch(spark).location
+    running = service.start_risk_service(
+        spark, data_dir, f"{folder}/tables", f"{folder}/checkpoints", as_of
+    )
+    running.await_termination()
+    used = ("feature_match", "update_time", "rapid_cycling", "sanctions_status")
+    results = running.outputs.journal.read().select(*RESULTS.names, *used)
+    return with_alert_status(results, running.outputs.deliveries.read())
+
+
 def enrichment_stream(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -69,7 +94,7 @@ def structuring_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest deposit, trade and login time."""
     location = _run_to_end(registers.start_last_activity_stream, spark, data_dir)
-    return KeyedTable(spark, location, registers.LAST_ACTIVITY).read()
+    return activity_table(spark, location).read()
 
 
 def known_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.functions.literals import quoted
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -24,23 +26,30 @@ class Schema:
     def names(self) -> list[str]:
         return list(self.columns)
 
+    @property
+    def _quoted(self) -> list[tuple[str, str]]:
+        return [(quoted(name), kind) for name, kind in self.columns.items()]
+
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"{name} {kind}" for name, kind in self._quoted)
 
     def plus(self, **columns: str) -> Schema:
         """The same table with further columns."""
         return Schema(self.key, {**self.columns, **columns})
 
+    def widened(self, rows: DataFrame) -> Schema:
+        """The same table with the further columns that ``rows`` has."""
+        further = {name: kind for name, kind in rows.dtypes if name not in self.columns}
+        return Schema(self.key, {**self.columns, **further})
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of ``rows``, in order and with the declared types."""
-        return rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        )
+        return rows.selectExpr([f"CAST({name} AS {kind}) AS {name}" for name, kind in self._quoted])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """A table without rows, which the optimizer removes from joins and unions."""
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._quoted)
         return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 

@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,24 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(path))
 
 
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small file; empty if it is missing or cannot be read just now."""
+    files, path = _resolve(spark, location)
+    try:
+        if not files.exists(path):
+            return ""
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode(errors="replace")
+    except Py4JJavaError:
+        return ""
+
+
+def write_note(spark: SparkSession, location: str, content: str) -> None:
+    files, path = _resolve(spark, location)
+    with closing(files.create(path)) as stream:
+        stream.write(content.encode())
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes stored at or under a location."""
     files, path = _resolve(spark, location)
@@ -93,6 +114,14 @@ class Scratch:
         rows.write.parquet(table)
         return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
+    def keep_in_chunks(self, rows: DataFrame, size: int) -> Iterator[DataFrame]:
+        """Write ``rows``, and read them back at most ``size`` at a time."""
+        table = f"{self.location}/{uuid.uuid4().hex}"
+        rows.hint("rebalance").write.option("maxRecordsPerFile", size).parquet(table)
+        reader = rows.sparkSession.read.schema(rows.schema)
+        names = children(rows.sparkSession, table)
+        return (reader.parquet(f"{table}/{name}") for name in names if name.startswith("part-"))
+
     def keep_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """As ``keep``, and also return aggregates of the rows, taken during the same write."""
         observation = Observation()

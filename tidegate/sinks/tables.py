@@ -1,9 +1,12 @@
 """Replace, append and upsert on plain files, safe against a stop at any moment.
 
 Writes are numbered. Each goes to a new folder ``FIRST-LAST-ATTEMPT``, named for the writes whose
-rows it holds, and counts only once Spark has put its ``_SUCCESS`` file there. Nothing is
+rows it holds, and counts only once Spark has put its ``_SUCCESS`` file there. No rows are
 overwritten or removed, so a failed run leaves the earlier table readable and a running query never
 loses its files. A table has one writer at a time.
+
+Before a write, a small pointer file names its folder and the current ones, which spares listing the
+table's history. It is only a shortcut: without it the listing gives the same answer.
 """
 
 from __future__ import annotations
@@ -11,10 +14,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.operators.buckets import BUCKET, Keys, among, bucketed, in_buckets_of
 from tidegate.operators.frames import derive, stack
 from tidegate.operators.keyed import apply_changes, latest_per_key
 from tidegate.schemas import Schema
@@ -23,6 +28,8 @@ from tidegate.sinks import folders
 # How many folders a table that is read with every batch may pile up before some are merged.
 MAX_FOLDERS = 32
 
+_POINTER = "_current"
+_POINTER_END = "end"
 _FOLDER_NAME = re.compile(r"(\d{10})-(\d{10})-\w+")
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -36,10 +43,15 @@ class _Folder(NamedTuple):
     first: int
     last: int
     path: str
+    is_known_finished: bool = False
 
 
 class _FolderTable:
-    """What the three kinds of table share."""
+    """What the three kinds of table share.
+
+    ``bucket_by`` names an integer or text column that the table is looked up by. A whole table is
+    then partitioned by its bucket, and merged folders are sorted by it.
+    """
 
     def __init__(
         self,
@@ -48,10 +60,12 @@ class _FolderTable:
         schema: Schema,
         file_format: str = "parquet",
         max_folders: int | None = None,
+        bucket_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.schema = schema
+        self.bucket_by = bucket_by
         self._stored = schema
         self._format = file_format
         self._max_folders = max_folders
@@ -63,15 +77,15 @@ class _FolderTable:
     def exists(self) -> bool:
         return self.last_write() > 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if nothing was written yet."""
-        return self._combined(list(self._current()))
+    def read(self, keys: Keys = None) -> DataFrame:
+        """The table as it is now, or just its rows for some ``keys`` of ``bucket_by``."""
+        return self._combined(list(self._current()), keys)
 
-    def require(self) -> DataFrame:
+    def require(self, keys: Keys = None) -> DataFrame:
         """As ``read``, for a table that another job keeps: a wrong location must not look empty."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.location}")
-        return self.read()
+        return self.read(keys)
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now, newest first."""
@@ -87,30 +101,58 @@ class _FolderTable:
         """Rewrite the table as one folder."""
         self._merge(list(self._current()))
 
+    def _named(self, names: Sequence[str], finished: bool = False) -> list[_Folder]:
+        found = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        return [_Folder(int(m[1]), int(m[2]), f"{self.location}/{m[0]}", finished) for m in found]
+
     def _folders(self) -> list[_Folder]:
-        names = map(_FOLDER_NAME.fullmatch, folders.children(self.spark, self.location))
-        found = (_Folder(int(m[1]), int(m[2]), f"{self.location}/{m[0]}") for m in names if m)
+        found = self._named(folders.children(self.spark, self.location))
         return sorted(found, key=lambda folder: (-folder.last, folder.first))
 
+    def _candidates(self) -> Iterator[_Folder]:
+        """The folders that a complete pointer names, and only if more are asked for, all."""
+        names = folders.read_note(self.spark, f"{self.location}/{_POINTER}").split()
+        if names[-1:] == [_POINTER_END]:
+            yield from self._named(names[:1]) + self._named(names[1:], True)
+        yield from self._folders()
+
     def _current(self) -> Iterator[_Folder]:
         covered_from = float("inf")
-        for folder in self._folders():
-            if folder.last < covered_from and folders.exists(self.spark, f"{folder.path}/_SUCCESS"):
-                covered_from = folder.first
+        for folder in self._candidates():
+            if folder.last < covered_from and (
+                folder.is_known_finished or folders.exists(self.spark, f"{folder.path}/_SUCCESS")
+            ):
                 yield folder
-
-    def _scan(self, parts: Sequence[_Folder]) -> DataFrame:
-        if not parts:
-            return self._stored.empty(self.spark)
-        return self.spark.read.load([part.path for part in parts], self._format, self._stored.ddl)
-
-    def _combined(self, parts: Sequence[_Folder]) -> DataFrame:
+                if (covered_from := folder.first) <= 1:
+                    return
+
+    def _scan(self, parts: Sequence[_Folder], keys: Keys = None) -> DataFrame:
+        def load(paths: list[str], schema: Schema) -> DataFrame:
+            return self.spark.read.load(paths, self._format, schema.ddl)
+
+        added = [part.path for part in parts if part.first]
+        frames = [load(added, self._stored)] if added else []
+        if len(added) < len(parts):
+            whole = load([parts[-1].path], self._stored.plus(**{BUCKET: "int"}))
+            frames.append((whole.where(in_buckets_of(keys)) if keys else whole).drop(BUCKET))
+        rows = stack(*frames) if frames else self._stored.empty(self.spark)
+        return rows if keys is None else rows.where(among(self.bucket_by, keys))
+
+    def _combined(self, parts: Sequence[_Folder], keys: Keys = None) -> DataFrame:
         """The rows that a run of folders amounts to."""
-        return self._scan(parts)
+        return self._scan(parts, keys)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         path = f"{self.location}/{first:010d}-{last:010d}-{uuid.uuid4().hex[:8]}"
-        self._stored.conform(rows).write.save(path, self._format, **_WRITE_OPTIONS)
+        recent = (folder.path for folder in islice(self._current(), 2 * MAX_FOLDERS))
+        names = [each.rpartition("/")[2] for each in (path, *recent, _POINTER_END)]
+        folders.write_note(self.spark, f"{self.location}/{_POINTER}", "\n".join(names))
+        rows, options = self._stored.conform(rows), _WRITE_OPTIONS
+        if self.bucket_by and not first:
+            rows, options = bucketed(rows, self.bucket_by), {**options, "partitionBy": BUCKET}
+        elif self.bucket_by and first < last:
+            rows = rows.sortWithinPartitions(self.bucket_by)
+        rows.write.save(path, self._format, **options)
         return self._scan([_Folder(first, last, path)])
 
     def _add(self, rows: DataFrame) -> DataFrame:
@@ -134,7 +176,8 @@ class _FolderTable:
 
     def _merge(self, parts: Sequence[_Folder]) -> None:
         if len(parts) > 1:
-            self._write(self._combined(parts), parts[-1].first, parts[0].last)
+            first = parts[-1].first
+            self._write(self._combined(parts), first if first > 1 else 0, parts[0].last)
 
 
 class SnapshotTable(_FolderTable):
@@ -194,7 +237,8 @@ class KeyedTable(_FolderTable):
 
     An upsert writes only its own rows, which take effect when the table is read. The later upsert
     of a key wins, unless the table has ``sequence`` columns (name to type): then the greatest
-    sequence wins whenever it arrives, and an older change cannot revive a deleted key.
+    sequence wins whenever it arrives, and an older change cannot revive a deleted key. All versions
+    of a key must agree in the ``bucket_by`` column.
     """
 
     def __init__(
@@ -204,13 +248,14 @@ class KeyedTable(_FolderTable):
         schema: Schema,
         sequence: Mapping[str, str] | None = None,
         max_folders: int = MAX_FOLDERS,
+        bucket_by: str | None = None,
     ) -> None:
-        super().__init__(spark, location, schema, max_folders=max_folders)
+        super().__init__(spark, location, schema, max_folders=max_folders, bucket_by=bucket_by)
         self._sequence = dict(sequence or {})
         self._stored = schema.plus(**self._sequence, _deleted="boolean", _write="bigint")
 
-    def read(self) -> DataFrame:
-        return self._visible(super().read())
+    def read(self, keys: Keys = None) -> DataFrame:
+        return self._visible(super().read(keys))
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first content, older than any change."""
@@ -228,10 +273,10 @@ class KeyedTable(_FolderTable):
         """
         return self._visible(self._add(self._stamp(rows, deleted)))
 
-    def preview(self, rows: DataFrame, deleted: str = "false") -> DataFrame:
-        """The table as it would be after ``upsert(rows, deleted)``."""
+    def preview(self, rows: DataFrame, deleted: str = "false", keys: Keys = None) -> DataFrame:
+        """``read(keys)`` as it would be after ``upsert(rows, deleted)``."""
         changes = self._stored.conform(self._stamp(rows, deleted))
-        return self._visible(self._apply(super().read(), changes))
+        return self._visible(self._apply(super().read(keys), changes))
 
     def revise(self, before: DataFrame, after: DataFrame) -> None:
         """Swap the stored rows ``before`` for ``after`` in one write."""
@@ -243,16 +288,16 @@ class KeyedTable(_FolderTable):
         return derive(rows, _deleted=deleted, _write=str(self.last_write() + 1))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").selectExpr(*self.schema.names)
+        return rows.where("NOT _deleted").drop(*self._sequence, "_deleted", "_write")
 
     def _apply(self, current: DataFrame, changes: DataFrame) -> DataFrame:
         return apply_changes(current, changes, self.schema.key, list(self._sequence))
 
-    def _combined(self, parts: Sequence[_Folder]) -> DataFrame:
+    def _combined(self, parts: Sequence[_Folder], keys: Keys = None) -> DataFrame:
         oldest, newer = parts[-1:], parts[:-1]
         if not newer:
-            return self._scan(oldest)
-        changes = self._scan(newer)
+            return self._scan(oldest, keys)
+        changes = self._scan(newer, keys)
         if len(newer) > 1:
             changes = latest_per_key(changes, self.schema.key, [*self._sequence, "_write"])
-        return self._apply(self._scan(oldest), changes)
+        return self._apply(self._scan(oldest, keys), changes)

@@ -51,7 +51,8 @@ class Endpoint:
 
     ``url`` may hold ``{column}`` placeholders, filled from each row, and ``{token}``. With a
     ``token_header`` the token is sent as that header. At most ``tasks * connections`` calls are
-    under way at once, whatever the size of the cluster.
+    under way at once, whatever the size of the cluster. Replies are stored after every ``chunk``
+    calls, which is thus the most that a stopped job has to repeat.
     """
 
     url: str = field(repr=False)
@@ -59,6 +60,7 @@ class Endpoint:
     token_header: str | None = None
     tasks: int = 8
     connections: int = 8
+    chunk: int = 2000
     transport: Transport = send
 
     @classmethod
@@ -76,6 +78,7 @@ class Endpoint:
             token_header=setting("tokenHeader"),
             tasks=int(setting("tasks", str(cls.tasks))),
             connections=int(setting("connections", str(cls.connections))),
+            chunk=int(setting("chunk", str(cls.chunk))),
         )
 
     def call(self, row: dict, timeout: float) -> dict:

@@ -56,13 +56,6 @@ def with_event_time(rows: DataFrame, time: str, delay: str = "10 seconds") -> Da
     return derive(rows, event_time=to_instant(time)).withWatermark("event_time", delay)
 
 
-def first_deliveries(rows: DataFrame, time: str, max_lateness: str | None = None) -> DataFrame:
-    """Drop the copies of each ``id`` from a stream.
-
-    By default every id is remembered, so no copy and no late row is ever miscounted. A
-    ``max_lateness`` such as ``"3 days"`` bounds that state, and drops the rows that come later.
-    """
-    if max_lateness is None:
-        return rows.dropDuplicates(["id"])
-    timed = with_event_time(rows, time, max_lateness)
-    return timed.dropDuplicates(["id", "event_time"]).drop("event_time")
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Drop the copies of each ``id``. Every id is remembered, so no late row is ever miscounted."""
+    return rows.dropDuplicates(["id"])

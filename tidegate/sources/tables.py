@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +41,15 @@ class Tables:
         self.location = str(location).rstrip("/")
         self._supplied = supplied
         self._opened: dict[str, DataFrame] = {}
+        self._filters: Mapping[str, Callable[[DataFrame], DataFrame]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUTS:
             raise AttributeError(name)
+        rows = self._whole(name)
+        return self._filters[name](rows) if name in self._filters else rows
+
+    def _whole(self, name: str) -> DataFrame:
         if name in self._supplied:
             return self._supplied[name]
         if name not in self._opened:
@@ -71,7 +76,13 @@ class Tables:
     def replacing(self, **supplied: DataFrame) -> Tables:
         """The same inputs with some tables swapped for the given DataFrames."""
         other = Tables(self.spark, self.location, **{**self._supplied, **supplied})
-        other._opened = self._opened
+        other._opened, other._filters = self._opened, self._filters
+        return other
+
+    def filtered(self, filters: Mapping[str, Callable[[DataFrame], DataFrame]]) -> Tables:
+        """The same inputs, with some tables passed through a function whenever they are used."""
+        other = self.replacing()
+        other._filters = filters
         return other
 
     def check_layout(self, *names: str, types: bool = True) -> None:

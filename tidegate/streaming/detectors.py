@@ -13,6 +13,7 @@ from tidegate.features.definitions import RAPID_CYCLING_MS
 from tidegate.ingest.requests import accepted_requests, request_intake
 from tidegate.investigations import sequences
 from tidegate.jobs.batches import Batch
+from tidegate.operators.buckets import few_keys
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.keyed import latest_per_key, lookup
 from tidegate.schemas import Schema
@@ -77,7 +78,12 @@ _ARRIVALS = Schema.of(
 
 def _history(spark: SparkSession, location: str, schema: Schema) -> AppendTable:
     """A table of past rows. A replayed batch may add copies, which the detectors count once."""
-    return AppendTable(spark, location, schema, max_folders=MAX_FOLDERS)
+    return AppendTable(spark, location, schema, max_folders=MAX_FOLDERS, bucket_by="user_code")
+
+
+def _by_user(spark: SparkSession, location: str, schema: Schema) -> KeyedTable:
+    """A keyed table of which a small batch reads only the buckets of its own users."""
+    return KeyedTable(spark, location, schema, bucket_by="user_code")
 
 
 def _of_touched_users(rows: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -109,7 +115,8 @@ def start_rapid_cycling_stream(
         earliest = arrived.selectExpr("min(ts)").first()[0]
         if earliest is None:
             return
-        recent = history.read().where(f"ts >= {earliest - RAPID_CYCLING_MS}")
+        users = few_keys(arrived, "user_code")
+        recent = history.read(users).where(f"ts >= {earliest - RAPID_CYCLING_MS}")
         with Scratch(spark) as scratch:
             nearby = f"ts >= try_subtract(since, IF(is_out, 0, {RAPID_CYCLING_MS}))"
             rows = scratch.keep(_of_touched_users(recent, arrived).where(nearby))
@@ -138,15 +145,16 @@ def start_impossible_travel_stream(
 
     A late login that falls between two others can undo a finding, which is then removed.
     """
-    findings = KeyedTable(spark, table_location, IMPOSSIBLE_JOURNEYS)
+    findings = _by_user(spark, table_location, IMPOSSIBLE_JOURNEYS)
     history = _history(spark, f"{table_location}/journeys", _JOURNEYS)
-    whereabouts = KeyedTable(spark, f"{table_location}/last_positions", _POSITIONS)
+    whereabouts = _by_user(spark, f"{table_location}/last_positions", _POSITIONS)
 
     def handle(logins: DataFrame) -> None:
         with Batch(logins, earliest="min(ts)") as batch, Scratch(spark) as scratch:
             if not batch.size:
                 return
-            recent = history.read().where(f"ts >= {batch.measured['earliest']}")
+            users = batch.keys("user_code")
+            recent = history.read(users).where(f"ts >= {batch.measured['earliest']}")
             later = _of_touched_users(recent, batch.rows).where("ts >= since")
             # The login before a new one is either the user's last position or the origin of a
             # later journey, so old history is never read.
@@ -154,11 +162,11 @@ def start_impossible_travel_stream(
                 batch.rows,
                 later,
                 later.selectExpr("user_code", "origin.*"),
-                _of_touched_users(whereabouts.read(), batch.rows),
+                _of_touched_users(whereabouts.read(users), batch.rows),
             )
             redone = _of_touched_users(sequences.journeys(context), batch.rows).where("ts >= since")
             redone = scratch.keep(redone)
-            in_doubt = _of_touched_users(findings.read(), batch.rows).where("ts >= since")
+            in_doubt = _of_touched_users(findings.read(users), batch.rows).where("ts >= since")
             findings.revise(in_doubt, sequences.impossible_journeys(redone))
             history.append(redone)
             whereabouts.upsert(latest_per_key(redone, ["user_code"], ["ts", "id"]))
@@ -178,17 +186,20 @@ def start_structuring_stream(
 
     A late withdrawal can bridge two episodes, which then become one.
     """
-    episodes = KeyedTable(spark, table_location, STRUCTURING_EPISODES)
-    days = KeyedTable(spark, f"{table_location}/days", _STRUCTURING_DAYS)
+    episodes = _by_user(spark, table_location, STRUCTURING_EPISODES)
+    days = _by_user(spark, f"{table_location}/days", _STRUCTURING_DAYS)
 
     def handle(changed_days: DataFrame) -> None:
         users = days.upsert(changed_days).selectExpr("user_code")
-        chained = sequences.structuring_episodes(days.read().join(users, "user_code", "left_semi"))
-        episodes.revise(episodes.read().join(users, "user_code", "left_semi"), chained)
+        keys = few_keys(users, "user_code")
+        own_days, before = (
+            table.read(keys).join(users, "user_code", "left_semi") for table in (days, episodes)
+        )
+        episodes.revise(before, sequences.structuring_episodes(own_days))
 
     withdrawals = input_stream(spark, input_location, "withdrawals", options)
     structured = sequences.structured_withdrawals(withdrawals)
-    distinct = first_deliveries(structured, "create_at", options.max_lateness)
+    distinct = first_deliveries(structured)
     return start(sequences.structuring_days(distinct), handle, checkpoint_location, options)
 
 
@@ -209,7 +220,7 @@ def start_await_features_stream(
 
     def handle(batch: DataFrame) -> None:
         arrived = history.append(batch)
-        rows = _of_touched_users(history.read(), arrived)
+        rows = _of_touched_users(history.read(few_keys(arrived, "user_code")), arrived)
         waiting = rows.where("event_id IS NOT NULL AND ts >= since")
         written = rows.where("event_id IS NULL")
         asked_for = written.join(

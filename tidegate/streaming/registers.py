@@ -8,6 +8,9 @@ from tidegate.features.definitions import AMOUNT
 from tidegate.features.dimensions import last_activity
 from tidegate.functions.times import period_start, to_instant
 from tidegate.ingest.changes import IS_DELETE, SEQUENCE, decode_changes, last_change_per_id
+from tidegate.jobs.batches import Batch
+from tidegate.jobs.stores import activity_table
+from tidegate.operators.buckets import few_keys
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.schemas import Schema
@@ -20,14 +23,6 @@ FAN_IN_WINDOW_MS = DAY_MS
 FAN_IN_SLIDE_MS = 6 * HOUR_MS
 FAN_IN_MIN_USERS = 3
 
-LAST_ACTIVITY = Schema.of(
-    "user_code",
-    user_code="bigint",
-    last_deposit_ts="bigint",
-    last_trade_ts="bigint",
-    last_login_ts="bigint",
-)
-
 KNOWN_DEVICES = Schema.of(
     "user_code",
     "kind",
@@ -71,6 +66,7 @@ _PAYMENTS_PER_SLIDE = Schema.of(
 _OUTFLOW_ITEMS = Schema.of(
     "id", id="bigint", hour_start="timestamp", withdraw_currency="string", amount="double"
 )
+_ITEMS_BY_HOUR = Schema.of("hour_ms", "id", hour_ms="bigint", **_OUTFLOW_ITEMS.columns)
 
 
 def start_last_activity_stream(
@@ -85,7 +81,7 @@ def start_last_activity_stream(
         kind: input_stream(spark, input_location, f"{kind}s", options)
         for kind in ("deposit", "trade", "login")
     }
-    table = KeyedTable(spark, table_location, LAST_ACTIVITY)
+    table = activity_table(spark, table_location)
     return start(last_activity(**streams), table.upsert, checkpoint_location, options)
 
 
@@ -102,7 +98,7 @@ def start_known_devices_stream(
         .dropna(subset=["user_code", "ts"])
         .selectExpr("id", "user_code", "ts", "device_id", "ip")
     )
-    uses = first_deliveries(logins, "ts", options.max_lateness).selectExpr(
+    uses = first_deliveries(logins).selectExpr(
         "user_code", "ts", "stack(2, 'DEVICE', device_id, 'IP', ip) AS (kind, device_or_ip)"
     )
     register = summarise(
@@ -165,7 +161,7 @@ def start_fan_in_stream(
         .selectExpr("id", "user_code", "create_at", "address")
     )
     per_slide = summarise(
-        first_deliveries(withdrawals, "create_at", options.max_lateness),
+        first_deliveries(withdrawals),
         [f"{period_start('create_at', FAN_IN_SLIDE_MS)} AS slide_ms", "address", "user_code"],
         n_withdrawals="count(*)",
     )
@@ -182,26 +178,41 @@ def start_hourly_outflow_stream(
     """Keep outflow per hour and currency in an ``HOURLY_OUTFLOW`` table, through edits and deletes.
 
     The groups that a withdrawal left or entered are summed afresh, so corrections never drift.
+    Withdrawals are kept both by id and by hour, so a small batch reads only its own of either.
     """
     totals = KeyedTable(spark, table_location, HOURLY_OUTFLOW)
-    items = KeyedTable(spark, f"{table_location}/withdrawals", _OUTFLOW_ITEMS, SEQUENCE)
+    items = KeyedTable(
+        spark, f"{table_location}/withdrawals", _OUTFLOW_ITEMS, SEQUENCE, bucket_by="id"
+    )
+    by_hour = KeyedTable(spark, f"{table_location}/by_hour", _ITEMS_BY_HOUR, bucket_by="hour_ms")
     group = HOURLY_OUTFLOW.key
 
+    def counted(rows: DataFrame) -> DataFrame:
+        return derive(rows.dropna(subset=group), hour_ms="unix_millis(hour_start)")
+
     def handle(changes: DataFrame) -> None:
-        with Scratch(spark) as scratch:
-            latest = scratch.keep(last_change_per_id(changes))
-            replaced = items.read().join(latest, "id", "left_semi")
-            touched = scratch.keep(stack(replaced, latest).selectExpr(*group).distinct())
+        with Batch(last_change_per_id(changes)) as batch, Scratch(spark) as scratch:
+            ids = batch.keys("id")
+            states = stack(
+                derive(items.read(ids), is_new="false"),
+                derive(items.preview(batch.rows, IS_DELETE, ids), is_new="true"),
+            )
+            moved = scratch.keep(counted(states.join(batch.rows, "id", "left_semi")))
+            by_hour.revise(moved.where("NOT is_new"), moved.where("is_new"))
+            hours = few_keys(moved.select("hour_ms").distinct(), "hour_ms")
+            touched = moved.selectExpr(*group).distinct()
             summed = summarise(
-                lookup(items.preview(latest, IS_DELETE), touched, group, "left_semi"),
+                lookup(by_hour.read(hours), touched, group, "left_semi"),
                 group,
                 n_withdrawals="count(*)",
                 total_amount="coalesce(sum(amount), 0D)",
             )
-            # Totals go first: a replay can then still see which groups the withdrawals left.
-            totals.revise(lookup(totals.read(), touched, group, "left_semi"), summed)
-            items.upsert(latest, IS_DELETE)
+            totals.revise(touched, summed)
+            # This goes last: a replay can then still see which groups the withdrawals left.
+            items.upsert(batch.rows, IS_DELETE)
 
+    if items.exists():
+        by_hour.seed(counted(items.read()))
     changes = derive(
         decode_changes(input_stream(spark, input_location, "withdraw_cdc", options)),
         hour_start=to_instant(period_start("create_at", HOUR_MS)),

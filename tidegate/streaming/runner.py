@@ -7,28 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegate.schemas import INPUTS
-from tidegate.sources.streams import file_stream
+from tidegate.sources.streams import file_stream, kafka_stream
 from tidegate.sources.tables import Tables
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream is paced.
+    """How a stream is paced, and where its messages come from.
 
     With an ``interval`` such as ``"10 seconds"`` it runs until it is stopped; without, it works off
-    what has arrived and ends. ``max_lateness`` bounds the state of the streams that remember ids,
-    at the price of dropping rows that come later than that.
+    what has arrived and ends. A topic on ``kafka_servers`` takes the place of the files of
+    ``withdraw_cdc`` or of ``trigger_events``.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    max_lateness: str | None = None
+    kafka_servers: str | None = None
+    changes_topic: str | None = None
+    events_topic: str | None = None
 
 
 def input_stream(
     spark: SparkSession, input_location: str, name: str, options: StreamOptions
 ) -> DataFrame:
     """An input table as a stream, from its start and with its declared schema."""
+    topics = {"withdraw_cdc": options.changes_topic, "trigger_events": options.events_topic}
+    if topic := topics.get(name):
+        if not options.kafka_servers:
+            raise ValueError(f"reading the topic {topic} needs kafka_servers")
+        return kafka_stream(spark, options.kafka_servers, topic).toDF(*INPUTS[name].names)
     tables = Tables(spark, input_location)
     rows = file_stream(spark, tables.path(name), INPUTS[name], options.files_per_batch)
     return tables.spread(name, rows)

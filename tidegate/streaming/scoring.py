@@ -8,28 +8,38 @@ without one it reads the recorded ``service_replies``.
 import logging
 import time
 from datetime import UTC, datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegate.decisions.resolution import FEATURE_WAIT_MS
+from tidegate.decisions import records
+from tidegate.decisions.resolution import FEATURE_WAIT_MS, resolve_features
 from tidegate.decisions.review import PROMPT
 from tidegate.decisions.rules import RuleBook
 from tidegate.enrichment.refresh import RefreshOptions
 from tidegate.jobs.batches import Batch
 from tidegate.jobs.decisions import (
     DecisionOutputs,
+    Resolver,
     active_rules,
     decide_events,
     event_batch,
-    held_cases,
+    id_range,
+    recorded_reviews,
 )
 from tidegate.jobs.enrichment import address_batch, refresh_addresses
 from tidegate.jobs.features import change_batch, stored_lookups, upsert_features
-from tidegate.jobs.services import look_up_addresses, request_reviews
-from tidegate.jobs.stores import check_table, feature_table, open_inputs, reply_log
+from tidegate.jobs.services import look_up_addresses, post_alerts, request_reviews
+from tidegate.jobs.stores import (
+    activity_table,
+    check_table,
+    feature_table,
+    read_features,
+    reply_log,
+)
 from tidegate.sources.http import Endpoint
 from tidegate.sources.tables import Tables
 from tidegate.streaming.runner import StreamOptions, input_stream, start
@@ -37,6 +47,40 @@ from tidegate.streaming.runner import StreamOptions, input_stream, start
 logger = logging.getLogger(__name__)
 
 
+class AddressWorker:
+    """Refreshes the check table batch by batch, from recorded or live replies."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_location: str,
+        table_location: str,
+        refresh: RefreshOptions,
+        replies_location: str | None,
+    ) -> None:
+        self._open_inputs = partial(Tables, spark, input_location)
+        self.table = check_table(spark, table_location)
+        self.table.seed(self._open_inputs().address_checks)
+        self._refresh, self._log = refresh, None
+        if replies_location:
+            wanted = (refresh.screening_configured, refresh.explorer_configured)
+            self._endpoints = [
+                Endpoint.from_settings(spark, name) if is_wanted else None
+                for name, is_wanted in zip(("screening", "explorer"), wanted, strict=True)
+            ]
+            self._refresh = RefreshOptions(*map(bool, self._endpoints), refresh.keep_on_error)
+            self._log = reply_log(spark, replies_location)
+
+    def refresh(self, batch: Batch, now: datetime) -> None:
+        """Upsert the due checks of an ``address_batch``."""
+        if self._log is None:
+            replies = self._open_inputs().service_replies
+        else:
+            checks = self.table.read(batch.keys("address"))
+            replies = look_up_addresses(batch.rows, checks, now, *self._endpoints, self._log)
+        refresh_addresses(batch, replies, self.table, now, self._refresh)
+
+
 def start_enrichment_stream(
     spark: SparkSession,
     input_location: str,
@@ -47,27 +91,20 @@ def start_enrichment_stream(
     refresh: RefreshOptions = RefreshOptions(),
     *,
     replies_location: str | None = None,
+    events: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep the check table current. Each batch judges freshness by what earlier ones stored."""
-    table = check_table(spark, table_location)
-    table.seed(Tables(spark, input_location).address_checks)
-    screening = Endpoint.from_settings(spark, "screening") if refresh.screening_configured else None
-    explorer = Endpoint.from_settings(spark, "explorer") if refresh.explorer_configured else None
-    if replies_location:
-        refresh = RefreshOptions(screening is not None, explorer is not None, refresh.keep_on_error)
-
-    def replies_for(batch: Batch, now: datetime) -> DataFrame:
-        if not replies_location:
-            return Tables(spark, input_location).service_replies
-        log = reply_log(spark, replies_location)
-        return look_up_addresses(batch.rows, table.read(), now, screening, explorer, log)
-
-    def handle(events: DataFrame) -> None:
-        now = as_of or datetime.now(UTC)
-        with address_batch(events) as batch:
-            refresh_addresses(batch, replies_for(batch, now), table, now, refresh)
+    """Keep the check table current. Each batch judges freshness by what earlier ones stored.
+
+    ``events`` replaces the input by any other stream laid out like ``trigger_events``.
+    """
+    worker = AddressWorker(spark, input_location, table_location, refresh, replies_location)
+
+    def handle(arrived: DataFrame) -> None:
+        with address_batch(arrived) as batch:
+            worker.refresh(batch, as_of or datetime.now(UTC))
 
-    events = input_stream(spark, input_location, "trigger_events", options)
+    if events is None:
+        events = input_stream(spark, input_location, "trigger_events", options)
     return start(events, handle, checkpoint_location, options)
 
 
@@ -81,6 +118,7 @@ def start_feature_stream(
     *,
     checks_location: str | None = None,
     lookups_location: str | None = None,
+    activity_location: str | None = None,
     apply_deletes: bool = False,
     normalize_chain: bool = False,
     messages: DataFrame | None = None,
@@ -90,16 +128,22 @@ def start_feature_stream(
     Each batch reads the lookup tables as they are then, and earlier rows are never revised.
     ``checks_location`` is the table that the enrichment stream keeps. ``lookups_location`` holds
     stored activity aggregates; without it each batch rebuilds them for its own users and
-    addresses. ``messages`` replaces the file input by another stream, such as ``kafka_stream``.
+    addresses. Deposit times are always live: from ``activity_location``, which the last-activity
+    stream keeps, or else from the deposits. ``messages`` replaces the input by any other stream.
     """
     table = feature_table(spark, table_location)
     table.seed(Tables(spark, input_location).stored_features)
+    stored = stored_lookups(spark, lookups_location) if lookups_location else {}
+    if activity_location:
+        stored["last_deposit"] = activity_table(spark, activity_location)
 
     def handle(arrived: DataFrame) -> None:
         now = as_of or datetime.now(UTC)
-        tables = open_inputs(spark, input_location, checks=checks_location)
-        stored = stored_lookups(spark, lookups_location) if lookups_location else None
         with change_batch(arrived, apply_deletes) as batch:
+            tables = Tables(spark, input_location)
+            if checks_location:
+                checks = check_table(spark, checks_location).require(batch.keys("address"))
+                tables = tables.replacing(address_checks=checks)
             upsert_features(batch, tables, table, now, stored, normalize_chain)
 
     if messages is None:
@@ -107,24 +151,72 @@ def start_feature_stream(
     return start(messages, handle, checkpoint_location, options)
 
 
-def _reload_rules(tables: Tables, last_good: RuleBook | None) -> RuleBook:
-    """The active rules now, else the last good ones. With neither, nothing may be decided."""
-    try:
-        return active_rules(tables)
-    except (PySparkException, Py4JJavaError, ValueError) as failure:
-        if last_good is None:
-            raise
-        logger.warning("keeping the last good rules, since the reload failed: %s", failure)
-        return last_good
-
-
-def _wait_for_features(batch: Batch) -> None:
-    """Give the feature stream until the deadline of the batch's newest request to catch up."""
+def wait_for_deadlines(batch: Batch) -> None:
+    """Give the features until the deadline of the batch's newest request to arrive."""
     seconds_left = (batch.measured["last_deadline_us"] or 0) / 1e6 - time.time()
     if seconds_left > 0:
         time.sleep(min(seconds_left, FEATURE_WAIT_MS / 1000))
 
 
+class DecisionHandler:
+    """Decides batch by batch under the latest rules, and posts alerts if there is a webhook."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_location: str,
+        replies_location: str | None,
+        prompt: str,
+        review_configured: bool,
+    ) -> None:
+        self.outputs = DecisionOutputs(spark, output_location)
+        self._log = reply_log(spark, replies_location) if replies_location else None
+        self._model = Endpoint.from_settings(spark, "review")
+        self._webhook = Endpoint.from_settings(spark, "webhook")
+        self._prompt, self._review_configured = prompt, review_configured
+        self._rules: RuleBook | None = None
+
+    def decide(
+        self,
+        batch: Batch,
+        tables: Tables,
+        features: DataFrame,
+        resolve: Resolver = resolve_features,
+    ) -> None:
+        """Decide an ``event_batch``. A failed post is logged, and is not tried again here."""
+        self._reload_rules(tables, features)
+        if not self._review_configured:
+            reviewer = recorded_reviews(batch, None)
+        elif self._log is None:
+            reviewer = recorded_reviews(batch, tables.service_replies)
+        else:
+            reviewer = self._ask_model
+        decide_events(batch, features, self._rules, reviewer, self.outputs, resolve)
+        if self._webhook is not None:
+            ids, log = id_range(batch), self.outputs.deliveries
+            alerts = records.alerts(self.outputs.journal.read().where(ids))
+            post_alerts(log.missing(alerts, ids), self._webhook, log)
+
+    def _ask_model(self, cases: DataFrame) -> DataFrame | None:
+        if self._model is None:
+            return None
+        request_reviews(cases, self._prompt, self._model, self._log)
+        return self._log.read()
+
+    def _reload_rules(self, tables: Tables, features: DataFrame) -> None:
+        """Take the active rules now, else keep the last good ones. With neither, stop."""
+        try:
+            rules = active_rules(tables, features)
+        except (PySparkException, Py4JJavaError, ValueError) as failure:
+            if self._rules is None:
+                raise
+            logger.warning("keeping the last good rules, since the reload failed: %s", failure)
+            return
+        if rules != self._rules:
+            self.outputs.broken_rules.replace(rules.broken_report(tables.spark))
+            self._rules = rules
+
+
 def start_decision_stream(
     spark: SparkSession,
     input_location: str,
@@ -136,35 +228,24 @@ def start_decision_stream(
     replies_location: str | None = None,
     prompt: str = PROMPT,
     review_configured: bool = True,
+    events: DataFrame | None = None,
 ) -> StreamingQuery:
     """Decide trigger events as they arrive. A rule edit applies from the next batch on.
 
     ``features_location`` is the table that the feature stream keeps. It is read no sooner than five
-    seconds after a request came, so that the request's own row has time to arrive.
+    seconds after a request came, so that the request's own row has time to arrive. ``events``
+    replaces the input by any other stream laid out like ``trigger_events``.
     """
-    outputs = DecisionOutputs(spark, output_location)
-    rules = None
-
-    def replies_for(batch: Batch, tables: Tables) -> DataFrame | None:
-        if not replies_location:
-            return tables.service_replies
-        model, log = Endpoint.from_settings(spark, "review"), reply_log(spark, replies_location)
-        if model is None:
-            return None
-        request_reviews(held_cases(batch, tables.stored_features, rules), prompt, model, log)
-        return log.read()
+    handler = DecisionHandler(spark, output_location, replies_location, prompt, review_configured)
 
-    def handle(events: DataFrame) -> None:
-        nonlocal rules
-        with event_batch(events) as batch:
+    def handle(arrived: DataFrame) -> None:
+        with event_batch(arrived) as batch:
             if features_location:
-                _wait_for_features(batch)
-            tables = open_inputs(spark, input_location, features=features_location)
-            earlier, rules = rules, _reload_rules(tables, rules)
-            if rules != earlier:
-                outputs.broken_rules.replace(rules.broken_report(spark))
-            replies = replies_for(batch, tables) if review_configured else None
-            decide_events(batch, tables.stored_features, rules, replies, outputs)
-
-    events = input_stream(spark, input_location, "trigger_events", options)
+                wait_for_deadlines(batch)
+            tables = Tables(spark, input_location)
+            features = read_features(tables, features_location, batch.keys("user_code"))
+            handler.decide(batch, tables, features)
+
+    if events is None:
+        events = input_stream(spark, input_location, "trigger_events", options)
     return start(events, handle, checkpoint_location, options)
