@@ -23,7 +23,7 @@ from tidegate.operators.frames import summarise
 
 _COLUMNS = ("sequence_id", "offset", "doc_id", "doc_tokens", "start", "length", "ids")
 _PIECES = ", ".join(f"{name} {'binary' if name == 'ids' else 'bigint'}" for name in _COLUMNS)
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _SEQUENCE_BITS = 33
 

@@ -1,6 +1,7 @@
 """Token ids for batches of texts, encoding each distinct word of a batch only once."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import batched, chain
 
@@ -14,7 +15,8 @@ TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 64
 _WORDS_AT_ONCE = 1 << 17
-_SPACE = ord(" ")
+_SPACING, _PUNCTUATION = list(b" \n"), list(b".,")
+_MAY_START_TOKEN = np.isin(np.arange(256), _SPACING + _PUNCTUATION)
 
 
 def splits_at_spaces(definition: str) -> bool:
@@ -23,6 +25,7 @@ def splits_at_spaces(definition: str) -> bool:
     splitter = parts.get("pre_tokenizer") or {}
     return (
         not parts.get("normalizer")
+        and parts["model"].get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -31,24 +34,40 @@ def splits_at_spaces(definition: str) -> bool:
     )
 
 
-def _ends_word(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the character before each end is surely no white space.
+def _starts_token(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a token surely starts at each place. A missed border only costs time.
 
-    That holds for printable ASCII and for U+00C0 to U+07FF. A missed border only costs time.
+    One does at spacing after printable ASCII or U+00C0 to U+07FF, none of which is white space, and
+    at punctuation after an ASCII letter.
     """
-    last, before = data[ends - 1], data[np.maximum(ends - 2, 0)]
-    return ((last > _SPACE) & (last < 0x7F)) | ((before >= 0xC3) & (before <= 0xDF))
+    here, last, before = (data[np.maximum(places - back, 0)] for back in range(3))
+    after_word = ((last > 0x20) & (last < 0x7F)) | ((before >= 0xC3) & (before <= 0xDF))
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    return _MAY_START_TOKEN[here] & np.where(here <= max(_SPACING), after_word, after_letter)
+
+
+def _word_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    is_border = np.append(_MAY_START_TOKEN[data], False)
+    candidates = np.flatnonzero(is_border)
+    is_border[candidates] = _starts_token(data, candidates)
+    is_border[text_offsets] = True
+    return np.flatnonzero(is_border)
 
 
 class Encoder:
     """A ``tokenizers`` definition. The strings of special tokens in a text are ordinary text."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # A task has one core. More threads would only add their own heaps and caches.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        if by_word:
+            # The model's word cache could only miss, as it is shown each word once.
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -63,7 +82,7 @@ class Encoder:
         """The ids of all words, and each word's offset. Neighbours share a call where safe."""
         data, offsets = raw_bytes(words)
         apart = np.ones(len(offsets), bool)
-        apart[1:-1] = (data[offsets[1:-1]] != _SPACE) | ~_ends_word(data, offsets[1:-1])
+        apart[1:-1] = ~_starts_token(data, offsets[1:-1])
         apart[::_WORDS_PER_CALL] = True
         encoded = self._encode_each(binary_column(data, offsets[apart]))
         ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
@@ -75,11 +94,7 @@ class Encoder:
         if not self._by_word or not len(data):
             yield from (np.array(ids, TOKEN_ID) for ids in self._encode_each(texts))
             return
-        is_border = np.append(data == _SPACE, False)
-        spaces = np.flatnonzero(is_border)
-        is_border[spaces] = _ends_word(data, spaces)
-        is_border[offsets] = True
-        borders = np.flatnonzero(is_border)
+        borders = _word_borders(data, offsets)
         distinct = binary_column(data, borders).dictionary_encode()
         ids, id_offsets = self._encode_words(distinct.dictionary)
         words, id_counts = distinct.indices.to_numpy(), np.diff(id_offsets)
