@@ -11,7 +11,7 @@ One earlier match removes a line. So each line first tries only its likeliest pa
 large groups of copies without listing their pairs, and only the lines still standing try all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 
 import numpy as np
@@ -28,21 +28,24 @@ from tidegate.llm.batches import (
     index_pairs,
     map_batches,
     ranges,
+    run_numbers,
     runs,
     whole_groups,
 )
 from tidegate.llm.counters import count_slots
+from tidegate.llm.parcels import PARCELS, as_records, bucket_count, deliver, pack, unpack
 from tidegate.llm.rows import keyed, unwrapped
-from tidegate.llm.staging import Workspace, spread, stage
+from tidegate.llm.staging import Workspace, stage
 from tidegate.llm.tiles import tiled
 from tidegate.operators.frames import derive, derive_once, stack, summarise
 from tidegate.operators.keyed import lookup
 
 # One word of a line's prefix. With it, ``reach`` is the most words that the line can still share.
-_ENTRY = (
-    "token int, line_id bigint, key bigint, line_no int, size int, reach int, "
-    "low_bits bigint, high_bits bigint"
-)
+_NARROW = ("token", "line_no", "size", "reach")
+_WIDE = ("line_id", "key", "low_bits", "high_bits")
+_ENTRY = ", ".join([*(f"{name} int" for name in _NARROW), *(f"{name} bigint" for name in _WIDE)])
+_PACKED = np.dtype([(name, "<i4") for name in (*_NARROW, "slice")] + [(n, "<i8") for n in _WIDE])
+
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_EXTRA_MATCH = 64
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -68,9 +71,9 @@ def _tally_words(batches: Batches, n_slots: int) -> Iterator[tuple]:
 
 
 def _prefix_entries(
-    batches: Batches, frequencies: Broadcast, threshold: Fraction, tile_rows: int
+    batches: Batches, frequencies: Broadcast, threshold: Fraction, tile_rows: int, n_buckets: int
 ) -> Iterator[dict]:
-    """The entries of each line's prefix. Those of a frequent word are dealt to slices from 1 up."""
+    """Parcels of each line's prefix, by word. A frequent word is dealt to slices from 1 up."""
     for batch in by_size(batches, "line", _TEXT_BYTES_AT_ONCE):
         lines, words, hashes = _words(batch["line"])
         counts = frequencies.value[hashes % len(frequencies.value)].astype(np.uint64)
@@ -90,30 +93,35 @@ def _prefix_entries(
         places = ranges(starts, np.minimum(first_reach - least_overlap + 1, sizes))
         places = places[counts[words[places]] > 1]
         lines, words = members[places] >> 32, words[places]
-        identity = batch.select(["line_id", "key", "line_no"]).take(lines)
-        salt = (identity["line_id"].to_numpy().view(np.uint64) ^ hashes[words]) * _MULTIPLIER >> 32
+        line_ids, keys, numbers = arrays(batch, "line_id", "key", "line_no")
+        salt = (line_ids[lines].view(np.uint64) ^ hashes[words]) * _MULTIPLIER >> 32
         n_slices = (counts[words] - 1) // tile_rows + 1
-        yield {
-            **dict(zip(identity.schema.names, identity.columns)),
-            "token": hashes[words].astype(np.int32),
-            "size": sizes[lines],
-            "reach": first_reach[lines] - (places - starts[lines]),
-            "low_bits": low_bits[lines],
-            "high_bits": high_bits[lines],
-            "slice": np.where(n_slices > 1, 1 + salt % n_slices, 0),
-        }
+        slices = np.where(n_slices > 1, 1 + salt % n_slices, 0)
+        entries = as_records(
+            _PACKED,
+            token=hashes[words],
+            slice=slices,
+            line_id=line_ids[lines],
+            key=keys[lines],
+            line_no=numbers[lines],
+            size=sizes[lines],
+            reach=first_reach[lines] - (places - starts[lines]),
+            low_bits=low_bits[lines],
+            high_bits=high_bits[lines],
+        )
+        yield pack(entries, hashes[words] + slices, n_buckets)
 
 
 def _filtered_pairs(
-    entries: pa.RecordBatch, groups: np.ndarray, threshold: Fraction
+    entries: Mapping[str, np.ndarray], groups: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """``(later, earlier, signature distance)`` for the pairs in a group that no filter excludes."""
     p, q = threshold.numerator, threshold.denominator
-    by_size_in_group = groups << 32 | entries["size"].to_numpy()
+    by_size_in_group = groups << 32 | entries["size"]
     order = np.argsort(by_size_in_group)
     places, groups = by_size_in_group[order], groups[order] << 32
-    columns = arrays(entries, "key", "line_no", "size", "reach", "low_bits", "high_bits")
-    keys, numbers, sizes, reaches, low, high = (c[order].astype(np.int64) for c in columns)
+    names = ("key", "line_no", "size", "reach", "low_bits", "high_bits")
+    keys, numbers, sizes, reaches, low, high = (entries[n].astype(np.int64)[order] for n in names)
 
     # A pair needs t / (1 + t) of both sizes in common. The larger line looks for the smaller, among
     # the sizes that the length filter and its own position allow.
@@ -136,24 +144,27 @@ def _filtered_pairs(
 
 def _sift(batches: Batches, threshold: Fraction) -> Iterator[dict]:
     """Keep the entries that have a partner, or may have one in another slice of their word."""
-    for entries, groups in whole_groups(batches, ["token", "slice"]):
-        line_ids, slices = arrays(entries, "line_id", "slice")
-        needed, best = slices > 0, np.full(len(entries), _NO_PARTNER)
+    for entries in unpack(batches, _PACKED):
+        lists = entries["token"].astype(np.int64) << 32 | entries["slice"]
+        order = np.argsort(lists)
+        entries, groups = entries.take(order), run_numbers(lists[order])
+        needed, best = entries["slice"] > 0, np.full(len(entries), _NO_PARTNER)
         for later, earlier, distances in _filtered_pairs(entries, groups, threshold):
             needed[later] = needed[earlier] = True
             np.minimum.at(best, later, distances << 32 | earlier)
-        entries, best = entries.filter(needed), best[needed]
+        line_ids, best = entries["line_id"], best[needed]
         alone = best == _NO_PARTNER
         yield {
-            **dict(zip(entries.schema.names, entries.columns)),
+            **{name: entries[name][needed] for name in (*_NARROW, *_WIDE)},
             "partner": pa.array(line_ids[np.where(alone, 0, best & _LOW_HALF)], mask=alone),
             "distance": pa.array((best >> 32).astype(np.int32), mask=alone),
         }
 
 
 def _remaining_candidates(batches: Batches, threshold: Fraction) -> Iterator[dict]:
-    for entries, tiles in whole_groups(batches, ["token", "tile"]):
-        ids, sizes, resident, visitor = arrays(entries, "line_id", "size", "resident", "visitor")
+    for batch, tiles in whole_groups(batches, ["token", "tile"]):
+        entries = {name: batch[name].to_numpy() for name in (*_NARROW, *_WIDE)}
+        ids, sizes, resident, visitor = arrays(batch, "line_id", "size", "resident", "visitor")
         for later, earlier, _ in _filtered_pairs(entries, tiles, threshold):
             wanted = visitor[later] & resident[earlier] & (ids[later] != ids[earlier])
             later, earlier = later[wanted], earlier[wanted]
@@ -188,12 +199,13 @@ def _similar_to_earlier(
     n_slots = 1 << frequency_bits
     counts = count_slots(lines.select("line"), n_slots, _tally_words, n_slots)
     frequencies = lines.sparkSession.sparkContext.broadcast(counts.clip(0, _LOW_HALF).astype("u4"))
-    entries = map_batches(
-        lines, f"{_ENTRY}, slice int", _prefix_entries, frequencies, threshold, tile_rows
+    # No line has more entries than words.
+    n_buckets = bucket_count(lines.sparkSession, int(counts.sum()))
+    parcels = map_batches(
+        lines, PARCELS, _prefix_entries, frequencies, threshold, tile_rows, n_buckets
     )
-    by_word = spread(entries, "token", "slice").sortWithinPartitions("token", "slice")
     entries = work.keep(
-        map_batches(by_word, f"{_ENTRY}, partner bigint, distance int", _sift, threshold)
+        map_batches(deliver(parcels), f"{_ENTRY}, partner bigint, distance int", _sift, threshold)
     )
     frequencies.unpersist()
 

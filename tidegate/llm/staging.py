@@ -1,6 +1,6 @@
 """Tables between the steps of an operator, in the folder that the whole cluster shares."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.sinks.folders import Scratch
 
@@ -31,6 +31,10 @@ def stage(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).keep(rows)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows to all shuffle partitions, for work that is far larger than their bytes suggest."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
