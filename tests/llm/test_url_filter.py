@@ -8,7 +8,7 @@ from tests.llm.support import cluttered
 from tests.support.rows import frame, plan_of, rows_of
 from tidegate.llm.boosting import Boosting
 from tidegate.llm.queries import URL_RULES
-from tidegate.llm.url_filter import judge_urls, label_by_rules, train_url_model
+from tidegate.llm.url_filter import judge_urls, label_by_words, train_url_model
 
 LABELLED = "url string, blocked boolean"
 
@@ -41,8 +41,11 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
     for row in found:
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == CASES[row["url"]]
         assert (row["block_score"], row["domain"]) == (0.5, "extra")
-    labels = dict(label_by_rules(pages, URL_RULES).collect())
-    assert labels == {url: case[3] == "block" for url, case in CASES.items() if case[2]}
+
+
+def test_only_a_whole_word_of_the_host_labels_a_url_as_junk(spark):
+    labels = {"x://Big-Casino7.test": True, "x://roads.test": False, "x://a.test/casino": False}
+    assert dict(label_by_words(frame(spark, "url string", zip(labels))).collect()) == labels
 
 
 def test_a_block_wins_a_tie_and_no_pages_give_no_rows(spark, untrained):

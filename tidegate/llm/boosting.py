@@ -17,6 +17,8 @@ from tidegate.operators.frames import derive, long_form, summarise
 
 # Gradients are summed as whole numbers, so that the order of the rows cannot change a tree.
 _SCALE = 1 << 20
+# With a rare class the curvature is tiny, and a full Newton step would overshoot by far.
+_MAX_STEP = 4.0
 
 
 class Boosting(NamedTuple):
@@ -90,7 +92,10 @@ def _grow(examples: DataFrame, features: Sequence[str], terms: list[str], how: B
 
 
 def _term(splits: dict[int, Split], rate: float) -> str:
-    return _tree(splits, lambda leaf: literal(rate * splits[leaf // 2].steps[leaf % 2]))
+    def value(leaf: int) -> str:
+        return literal(rate * max(-_MAX_STEP, min(splits[leaf // 2].steps[leaf % 2], _MAX_STEP)))
+
+    return _tree(splits, value)
 
 
 def fit_boosted_trees(

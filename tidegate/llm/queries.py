@@ -17,7 +17,7 @@ from tidegate.llm.packing import default_tokenizer, pack_documents
 from tidegate.llm.simhash import mark_near_duplicates
 from tidegate.llm.staging import Workspace
 from tidegate.llm.suffix_dedup import remove_repeated_passages
-from tidegate.llm.url_filter import ALLOW, BLOCK, judge_urls, label_by_rules, train_url_model
+from tidegate.llm.url_filter import ALLOW, BLOCK, judge_urls, label_by_words, train_url_model
 from tidegate.operators.frames import derive
 
 URL_RULES = {
@@ -85,9 +85,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page allowed or blocked, by a rule or by trees learned from the URLs the rules label."""
+    """Each page allowed or blocked, by a rule or by trees that learned to spot junk sites."""
     pages = _table(spark, data_dir, "pages")
-    judged = judge_urls(pages, URL_RULES, train_url_model(label_by_rules(pages, URL_RULES)))
+    judged = judge_urls(pages, URL_RULES, train_url_model(label_by_words(pages)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -3,7 +3,7 @@
 Parsing, features, training statistics and scoring are all Spark SQL; no task runs Python.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,12 @@ from tidegate.operators.frames import derive, summarise
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that commonly mark the host of a gambling, adult, drug, piracy or advertising site.
+JUNK_WORDS = (
+    "bet bets betting casino lottery poker slots adult escort porn xxx pharma pills viagra "
+    "torrent warez ads payday spam"
+).split()
+
 _PARTS = "'://([^/?#]*)([^?#]*)[?]?([^#]*)'"
 # The block rate of a rarer suffix would mostly hand a training example its own label.
 _MIN_SUFFIX_EXAMPLES = 20
@@ -102,10 +108,14 @@ def _fitting_rule(rules: Mapping[str, str]) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def label_by_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """The ``url`` of each page that a rule fits, with ``blocked``: examples for a model."""
-    rows = derive(_parsed(pages), fit=_fitting_rule(rules))
-    return rows.selectExpr("url", f"fit.verdict = '{BLOCK}' AS blocked").dropna()
+def label_by_words(pages: DataFrame, words: Collection[str] = JUNK_WORDS) -> DataFrame:
+    """Examples for want of labelled ones: each ``url``, ``blocked`` if its host has such a word.
+
+    The model never sees the words. It learns what else such URLs have in common.
+    """
+    listed = f"array({', '.join(map(text, words))})"
+    blocked = f"arrays_overlap(split(host, '[^a-z]+'), {listed})"
+    return _parsed(pages).selectExpr("url", f"{blocked} AS blocked")
 
 
 def train_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlModel:
