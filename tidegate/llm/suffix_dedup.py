@@ -31,7 +31,7 @@ from tidegate.llm.batches import (
     runs,
 )
 from tidegate.llm.rows import keyed
-from tidegate.llm.staging import Workspace, spread, stage
+from tidegate.llm.staging import Workspace, shuffle_partitions, spread, stage
 from tidegate.llm.suffix_arrays import (
     MAX_SHARD_BYTES,
     common_prefixes,
@@ -236,8 +236,9 @@ def _recurring_regions(
     texts: DataFrame, length: int, shard_bytes: int, work: Workspace
 ) -> DataFrame:
     """The stretches of text under the windows whose anchor occurs more than once."""
+    # Sorted, the rows make the same shards, and so the same salts, if a task is run again.
     anchored = map_batches(
-        texts.selectExpr("key", "0 AS start", "data"),
+        texts.selectExpr("key", "0 AS start", "data").sortWithinPartitions("key"),
         f"{_WINDOWS}, anchor bigint, salt bigint, recurs boolean",
         _anchored_windows,
         length,
@@ -272,8 +273,9 @@ def remove_repeated_passages(
     )
     with Workspace(spark) as work:
         regions = _recurring_regions(texts, min_bytes, shard_bytes, work)
-        alike = ("anchor", "key", "start")
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Long regions have the least anchors. Hashing again keeps them from meeting in one task.
+        regions, alike = derive(regions, anchor="xxhash64(anchor)"), ("anchor", "key", "start")
+        n_tasks = shuffle_partitions(spark)
         indexed = map_batches(
             regions.repartitionByRange(n_tasks, *alike).sortWithinPartitions(*alike),
             f"{_WINDOWS}, anchor bigint, data binary, suffixes array<int>",
