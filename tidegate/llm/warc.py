@@ -1,8 +1,8 @@
 """WARC archives as a chunked record table.
 
 A payload travels as rows of a record identifier and a chunk number, both into an archive and out of
-it. Neither the writer nor the reader ever holds a whole record, so its size is not limited by
-memory or by that of a Spark row. Tasks stream files through ``pyarrow.fs``.
+it. Files are written and read a chunk at a time, so a record that is read may exceed both memory
+and the size of a Spark row. Tasks stream files through ``pyarrow.fs``.
 """
 
 import base64
