@@ -32,8 +32,7 @@ class Batch:
 
     @cached_property
     def _listed(self) -> list[Row]:
-        kinds = ("bigint", "string")
-        names = [name for name, kind in self.rows.dtypes if kind in kinds and name != "payload"]
+        names = [name for name, kind in self.rows.dtypes if kind in ("bigint", "string")]
         return self.rows.selectExpr(*names).collect()
 
     def keys(self, column: str) -> Keys:

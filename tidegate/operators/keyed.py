@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.literals import quoted
 from tidegate.operators.frames import derive, stack, summarise
 
 
@@ -68,10 +69,11 @@ def apply_changes(
     A change wins unless ``order`` is given and the current row's is greater. Only keys and order
     are compared, so while the changed keys are few enough to broadcast, no wide row is shuffled.
     """
-    key = list(key)
+    key, columns = list(key), list(map(quoted, changes.columns))
     if order:
         rank = f"struct({', '.join(order)})"
         standing = current.where(f"{order[0]} IS NOT NULL").selectExpr(*key, f"{rank} AS _standing")
         outdated = changes.join(standing, key).where(f"{rank} < _standing").selectExpr(*key)
-        changes = lookup(changes, outdated, key, "left_anti")
-    return changes.unionByName(lookup(current, changes.selectExpr(*key), key, "left_anti"))
+        changes = changes.join(outdated, key, "left_anti")
+    unchanged = current.join(changes.selectExpr(*key), key, "left_anti")
+    return changes.unionByName(unchanged).selectExpr(*columns)

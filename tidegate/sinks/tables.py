@@ -143,6 +143,8 @@ class _FolderTable:
         return self._scan(parts, keys)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        if self.bucket_by and first == 1:
+            first = 0
         path = f"{self.location}/{first:010d}-{last:010d}-{uuid.uuid4().hex[:8]}"
         recent = (folder.path for folder in islice(self._current(), 2 * MAX_FOLDERS))
         names = [each.rpartition("/")[2] for each in (path, *recent, _POINTER_END)]
@@ -176,8 +178,7 @@ class _FolderTable:
 
     def _merge(self, parts: Sequence[_Folder]) -> None:
         if len(parts) > 1:
-            first = parts[-1].first
-            self._write(self._combined(parts), first if first > 1 else 0, parts[0].last)
+            self._write(self._combined(parts), parts[-1].first, parts[0].last)
 
 
 class SnapshotTable(_FolderTable):
