@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.rows import arrow_table, frame, plan_of
+from tidegate.operators.buckets import BUCKET_BYTES_SETTING
 from tidegate.schemas import Schema
 from tidegate.sinks import folders
 from tidegate.sinks.folders import SHARED_FOLDER_SETTING, Scratch
@@ -106,6 +107,7 @@ def test_a_long_history_is_not_listed_unless_the_pointer_is_torn(spark, tmp_path
 
 
 def test_a_few_keys_are_read_from_their_own_buckets_only(spark, tmp_path, configure):
+    configure({BUCKET_BYTES_SETTING: "100"})
     table = KeyedTable(spark, tmp_path, PAIRS, bucket_by="k")
     table.seed(spark.range(-500, 500).selectExpr("id AS k", "'old' AS v"))
     table.upsert(pairs(spark, (2, "new"), (3, "new")))

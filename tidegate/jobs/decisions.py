@@ -147,12 +147,14 @@ def run_decisions(
     Rules may read any column of the feature table, also beyond the standard ones.
     """
     tables = open_inputs(spark, input_location, replies=replies_location)
-    features = read_features(tables, features_location)
     outputs = DecisionOutputs(spark, output_location)
-    batch, rules = run_together(
-        spark,
-        lambda: event_batch(tables.trigger_events),
-        lambda: load_rules(tables, features, outputs),
+
+    def features_and_rules() -> tuple[DataFrame, RuleBook]:
+        features = read_features(tables, features_location)
+        return features, load_rules(tables, features, outputs)
+
+    batch, (features, rules) = run_together(
+        spark, lambda: event_batch(tables.trigger_events), features_and_rules
     )
     with batch:
         reviewer = recorded_reviews(batch, tables.service_replies if review_configured else None)

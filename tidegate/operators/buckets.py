@@ -10,9 +10,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tidegate.functions.literals import literal
-from tidegate.operators.frames import derive
 
 BUCKET = "_bucket"
+BUCKET_BYTES_SETTING = "spark.tidegate.bucketBytes"
+DEFAULT_BUCKET_BYTES = 16 * 1024 * 1024
 # More keys than this would touch nearly every file anyway, and are left to a join.
 MAX_LISTED_KEYS = 256
 
@@ -22,12 +23,24 @@ Keys = Collection[int | str] | None
 _BUCKET_COUNTS = [1 << bits for bits in range(13)]
 
 
+def _largest_input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(inputs.apply(n).computeStats().sizeInBytes()) for n in range(inputs.size()))
+
+
 def bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``BUCKET``, with about one per shuffle partition, and sort each file to be by the key."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(count for count in _BUCKET_COUNTS if count <= n_partitions)
-    rows = derive(rows, **{BUCKET: f"int({count} + crc32(string({key})) % {count})"})
-    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, key)
+    """Add ``BUCKET`` and sort each file to be by the key.
+
+    The number of buckets follows the size of the inputs, up to one per shuffle partition. A small
+    table gets a single bucket and needs no shuffle.
+    """
+    settings = rows.sparkSession.conf
+    bucket_bytes = int(settings.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    wanted = 1 + _largest_input_bytes(rows) // bucket_bytes
+    most = min(wanted, int(settings.get("spark.sql.shuffle.partitions")))
+    count = max(count for count in _BUCKET_COUNTS if count <= most)
+    rows = rows.selectExpr("*", f"int({count} + crc32(string({key})) % {count}) AS {BUCKET}")
+    return (rows.hint("rebalance", BUCKET) if count > 1 else rows).sortWithinPartitions(BUCKET, key)
 
 
 def few_keys(rows: DataFrame, column: str) -> Keys:

@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # By default a full description of a wide plan is rendered anew after each of its stages.
     "spark.sql.ui.explainMode": "simple",
+    # By default every column operation walks the Python stack and reports it to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

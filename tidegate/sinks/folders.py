@@ -4,19 +4,27 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from functools import lru_cache
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and the location as a path on it."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    new_path, configuration = _hadoop(spark.sparkContext)
+    path = new_path(location)
+    return path.getFileSystem(configuration), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
