@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tidegate.llm.components import LINKS, component_roots
 from tidegate.llm.rows import keyed, unwrapped
 from tidegate.llm.staging import Workspace
 from tidegate.llm.tiles import tiled
+from tidegate.llm.words import hashed_words
 
 
 def test_every_visitor_meets_every_resident_once_in_a_small_tile(spark):
@@ -69,3 +71,13 @@ def test_a_workspace_leaves_the_session_settings_alone(spark):
     with Workspace(spark) as work:
         work.keep(spark.range(1))
     assert spark.conf.get("spark.sql.parquet.compression.codec") == before
+
+
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("aaaaaaAb\x00é \x0b", k=rng.randrange(90))) for _ in range(5000)]
+    hashes, counts = hashed_words(pa.array(texts))
+    words = [text.encode().lower().split() for text in texts]
+    pairs = set(zip(chain.from_iterable(words), hashes.tolist(), strict=True))
+    assert counts.tolist() == list(map(len, words))
+    assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))

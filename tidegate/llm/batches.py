@@ -46,6 +46,12 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:
+    """The eight bytes from each position as a little-endian number, with zeros past the end."""
+    padded = np.concatenate((data, np.zeros(beyond + 8, np.uint8)))
+    return np.ndarray(len(data) + beyond, "<u8", padded, strides=1)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of several adjoining runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))

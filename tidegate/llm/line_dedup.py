@@ -16,10 +16,8 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from tidegate.llm.batches import (
     Batches,
@@ -37,6 +35,7 @@ from tidegate.llm.parcels import PARCELS, as_records, bucket_count, deliver, pac
 from tidegate.llm.rows import keyed, unwrapped
 from tidegate.llm.staging import Workspace, stage
 from tidegate.llm.tiles import tiled
+from tidegate.llm.words import hashed_words
 from tidegate.operators.frames import derive, derive_once, stack, summarise
 from tidegate.operators.keyed import lookup
 
@@ -47,6 +46,7 @@ _ENTRY = ", ".join([*(f"{name} int" for name in _NARROW), *(f"{name} bigint" for
 _PACKED = np.dtype([(name, "<i4") for name in (*_NARROW, "slice")] + [(n, "<i8") for n in _WIDE])
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_CACHED_BYTES = 1 << 18
 _WORDS_PER_EXTRA_MATCH = 64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _LOW_HALF = (1 << 32) - 1
@@ -55,61 +55,70 @@ _LINES = r"split(row_text, '\n')"
 _HAS_WORD = r"line RLIKE '\\S'"
 
 
-def _words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line and the number of every word, and the hash of each numbered word."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_trim_whitespace(lines)))
-    numbered = words.flatten().cast(pa.large_binary()).dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return pc.list_parent_indices(words).to_numpy(), numbered.indices.to_numpy(), hashes
+def _tally_words(batches: Batches, n_slots: int) -> Iterator[tuple]:
+    for batch in by_size(batches, "line", _CACHED_BYTES):
+        yield (hashed_words(batch["line"])[0] & (n_slots - 1)).view(np.int64), 1
 
 
-def _tally_words(batches: Batches, n_slots: int) -> Iterator[tuple]:
-    for batch in by_size(batches, "line", _TEXT_BYTES_AT_ONCE):
-        _, words, hashes = _words(batch["line"])
-        yield (hashes % n_slots).astype(np.int64), np.bincount(words)
+def _ranked(hashes: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each word's rank by frequency and then by hash, and the hash and frequency at each rank."""
+    by_hash = np.argsort(hashes)
+    firsts, repeats = runs(hashes[by_hash])
+    distinct = hashes[by_hash[firsts]]
+    counts = frequencies[distinct & (len(frequencies) - 1)].astype(np.uint64)
+    numbers = np.arange(len(distinct))
+    by_rarity = np.sort(counts << 32 | numbers.view(np.uint64)).view(np.int64) & _LOW_HALF
+    rarity, ranks = np.empty_like(by_rarity), np.empty_like(by_hash)
+    rarity[by_rarity] = numbers
+    ranks[by_hash] = np.repeat(rarity, repeats)
+    return ranks, distinct[by_rarity], counts[by_rarity]
 
 
 def _prefix_entries(
+    batch: pa.RecordBatch, frequencies: np.ndarray, threshold: Fraction, tile_rows: int
+) -> np.ndarray:
+    """The entries of each line's prefix. Those of a frequent word are dealt to slices from 1 up."""
+    hashes, n_words = hashed_words(batch["line"])
+    words, hashes, counts = _ranked(hashes, frequencies)
+    members = np.sort(np.repeat(np.arange(len(batch)) << 32, n_words) | words)
+    members = members[runs(members)[0]]
+    (starts, sizes), words = runs(members >> 32), members & _LOW_HALF
+
+    bits, upper = np.uint64(1) << (hashes >> 58), hashes >> 57 & 1
+    low_bits = np.bitwise_xor.reduceat((bits * (1 - upper))[words], starts)
+    high_bits = np.bitwise_xor.reduceat((bits * upper)[words], starts)
+
+    first_reach = sizes + sizes // _WORDS_PER_EXTRA_MATCH
+    least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
+    places = ranges(starts, np.minimum(first_reach - least_overlap + 1, sizes))
+    places = places[counts[words[places]] > 1]
+    lines, words = members[places] >> 32, words[places]
+    line_ids, keys, numbers = arrays(batch, "line_id", "key", "line_no")
+    salt = (line_ids[lines].view(np.uint64) ^ hashes[words]) * _MULTIPLIER >> 32
+    n_slices = (counts[words] - 1) // tile_rows + 1
+    return as_records(
+        _PACKED,
+        token=hashes[words],
+        slice=np.where(n_slices > 1, 1 + salt % n_slices, 0),
+        line_id=line_ids[lines],
+        key=keys[lines],
+        line_no=numbers[lines],
+        size=sizes[lines],
+        reach=first_reach[lines] - (places - starts[lines]),
+        low_bits=low_bits[lines],
+        high_bits=high_bits[lines],
+    )
+
+
+def _prefix_parcels(
     batches: Batches, frequencies: Broadcast, threshold: Fraction, tile_rows: int, n_buckets: int
 ) -> Iterator[dict]:
-    """Parcels of each line's prefix, by word. A frequent word is dealt to slices from 1 up."""
     for batch in by_size(batches, "line", _TEXT_BYTES_AT_ONCE):
-        lines, words, hashes = _words(batch["line"])
-        counts = frequencies.value[hashes % len(frequencies.value)].astype(np.uint64)
-        by_rarity = np.lexsort((hashes, counts))
-        hashes, counts, rarity = hashes[by_rarity], counts[by_rarity], np.empty_like(by_rarity)
-        rarity[by_rarity] = np.arange(len(by_rarity))
-        members = np.sort(lines << 32 | rarity[words])
-        members = members[runs(members)[0]]
-        (starts, sizes), words = runs(members >> 32), members & _LOW_HALF
-
-        bits, upper = np.uint64(1) << (hashes >> 58), hashes >> 57 & 1
-        low_bits = np.bitwise_xor.reduceat((bits * (1 - upper))[words], starts).view(np.int64)
-        high_bits = np.bitwise_xor.reduceat((bits * upper)[words], starts).view(np.int64)
-
-        first_reach = sizes + sizes // _WORDS_PER_EXTRA_MATCH
-        least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-        places = ranges(starts, np.minimum(first_reach - least_overlap + 1, sizes))
-        places = places[counts[words[places]] > 1]
-        lines, words = members[places] >> 32, words[places]
-        line_ids, keys, numbers = arrays(batch, "line_id", "key", "line_no")
-        salt = (line_ids[lines].view(np.uint64) ^ hashes[words]) * _MULTIPLIER >> 32
-        n_slices = (counts[words] - 1) // tile_rows + 1
-        slices = np.where(n_slices > 1, 1 + salt % n_slices, 0)
-        entries = as_records(
-            _PACKED,
-            token=hashes[words],
-            slice=slices,
-            line_id=line_ids[lines],
-            key=keys[lines],
-            line_no=numbers[lines],
-            size=sizes[lines],
-            reach=first_reach[lines] - (places - starts[lines]),
-            low_bits=low_bits[lines],
-            high_bits=high_bits[lines],
+        parts = by_size([batch], "line", _CACHED_BYTES)
+        entries = np.concatenate(
+            [_prefix_entries(part, frequencies.value, threshold, tile_rows) for part in parts]
         )
-        yield pack(entries, hashes[words] + slices, n_buckets)
+        yield pack(entries, entries["token"].astype(np.int64) + entries["slice"], n_buckets)
 
 
 def _filtered_pairs(
@@ -202,7 +211,7 @@ def _similar_to_earlier(
     # No line has more entries than words.
     n_buckets = bucket_count(lines.sparkSession, int(counts.sum()))
     parcels = map_batches(
-        lines, PARCELS, _prefix_entries, frequencies, threshold, tile_rows, n_buckets
+        lines, PARCELS, _prefix_parcels, frequencies, threshold, tile_rows, n_buckets
     )
     entries = work.keep(
         map_batches(deliver(parcels), f"{_ENTRY}, partner bigint, distance int", _sift, threshold)

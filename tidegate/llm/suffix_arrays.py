@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tidegate.llm.batches import run_numbers, runs
+from tidegate.llm.batches import eight_bytes, run_numbers, runs
 
 # Two ranks and a position share one 64-bit sort key.
 _BITS = 21
@@ -13,12 +13,6 @@ _FIRST_DEPTH = 4
 _LANE_LENGTH = 64
 
 
-def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:
-    """The eight bytes from each position as a little-endian number, with zeros past the end."""
-    padded = np.concatenate((data, np.zeros(beyond + 8, np.uint8)))
-    return np.ndarray(len(data) + beyond, "<u8", padded, strides=1).copy()
-
-
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The positions of all suffixes, sorted by at least their first ``depth`` bytes.
 
@@ -60,7 +54,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     (Kasai et al., 2001). The text is cut into lanes, which all take their steps together.
     """
     size = len(data)
-    words, places = eight_bytes(data, depth), np.append(inverse(order), -1)
+    words, places = eight_bytes(data, depth).copy(), np.append(inverse(order), -1)
     before = np.concatenate(([size], order))[places[:size]]
     found = np.zeros(size, np.int32)
     shared = np.zeros(-(-size // _LANE_LENGTH), np.int64)

@@ -24,6 +24,7 @@ from tidegate.llm.batches import (
     arrays,
     binary_column,
     by_size,
+    eight_bytes,
     map_batches,
     offsets_of,
     ranges,
@@ -35,7 +36,6 @@ from tidegate.llm.staging import Workspace, shuffle_partitions, spread, stage
 from tidegate.llm.suffix_arrays import (
     MAX_SHARD_BYTES,
     common_prefixes,
-    eight_bytes,
     inverse,
     merge_sorted_runs,
     suffix_array,
