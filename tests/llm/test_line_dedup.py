@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import DOCS, cluttered, edited, prose
 from tests.support.rows import by, frame, rows_of
+from tidegate.llm import line_dedup
 from tidegate.llm.line_dedup import dedup_lines
 
 
@@ -50,10 +51,19 @@ def test_removals_match_brute_force(spark, threshold, tile_rows, bits):
     assert result[1000]["line"] == "extra"
 
 
-def test_one_line_of_a_large_group_of_near_copies_stays(spark):
+@pytest.mark.parametrize("tile_rows", [256, 8])
+def test_a_large_group_of_near_copies_is_settled_without_its_pairs(spark, monkeypatch, tile_rows):
+    verify, n_pairs = line_dedup._verified, []
+
+    def counting(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
     docs = spark.range(6000).selectExpr("id AS doc_id", "'a b c d e f g h i j no' || id AS text")
-    kept = dedup_lines(docs, tile_rows=256).where("text <> ''")
+    kept = dedup_lines(docs, tile_rows=tile_rows).where("text <> ''")
     assert [row["doc_id"] for row in rows_of(kept)] == [0]
+    assert sum(n_pairs) < 7000
 
 
 def test_repeated_rows_and_null_ids_are_later_documents(spark):

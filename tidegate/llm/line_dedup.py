@@ -110,6 +110,10 @@ def _prefix_entries(
     )
 
 
+def _by_word(entries: np.ndarray, n_buckets: int) -> dict:
+    return pack(entries, entries["token"].astype(np.int64) + entries["slice"], n_buckets)
+
+
 def _prefix_parcels(
     batches: Batches, frequencies: Broadcast, threshold: Fraction, tile_rows: int, n_buckets: int
 ) -> Iterator[dict]:
@@ -118,7 +122,7 @@ def _prefix_parcels(
         entries = np.concatenate(
             [_prefix_entries(part, frequencies.value, threshold, tile_rows) for part in parts]
         )
-        yield pack(entries, entries["token"].astype(np.int64) + entries["slice"], n_buckets)
+        yield _by_word(entries, n_buckets)
 
 
 def _filtered_pairs(
@@ -170,6 +174,19 @@ def _sift(batches: Batches, threshold: Fraction) -> Iterator[dict]:
         }
 
 
+def _resliced(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """The entries of the words that have more than ``tile_rows``, dealt to new slices."""
+    sizes = summarise(entries, ["token"], n_slices=f"ceil(count(*) / {tile_rows})")
+    crowded = lookup(entries, sizes.where("n_slices > 1"), ["token"], "inner")
+    return derive(crowded, slice="pmod(xxhash64(token, line_id), n_slices)").select(*_PACKED.names)
+
+
+def _repack(batches: Batches, n_buckets: int) -> Iterator[dict]:
+    for batch in batches:
+        columns = dict(zip(_PACKED.names, arrays(batch, *_PACKED.names)))
+        yield _by_word(as_records(_PACKED, **columns), n_buckets)
+
+
 def _remaining_candidates(batches: Batches, threshold: Fraction) -> Iterator[dict]:
     for batch, tiles in whole_groups(batches, ["token", "tile"]):
         entries = {name: batch[name].to_numpy() for name in (*_NARROW, *_WIDE)}
@@ -213,15 +230,27 @@ def _similar_to_earlier(
     parcels = map_batches(
         lines, PARCELS, _prefix_parcels, frequencies, threshold, tile_rows, n_buckets
     )
-    entries = work.keep(
-        map_batches(deliver(parcels), f"{_ENTRY}, partner bigint, distance int", _sift, threshold)
-    )
-    frequencies.unpersist()
 
+    def sifted(parcels: DataFrame) -> DataFrame:
+        ddl = f"{_ENTRY}, partner bigint, distance int"
+        return map_batches(deliver(parcels), ddl, _sift, threshold)
+
+    def matching_likeliest(entries: DataFrame) -> DataFrame:
+        likeliest = summarise(entries.dropna(), ["line_id"], partner="min_by(partner, distance)")
+        return work.keep(_verified(likeliest, texts, threshold))
+
+    entries = work.keep(sifted(parcels))
+    frequencies.unpersist()
     involved = lines.join(entries.select("line_id").distinct(), "line_id", "left_semi")
     texts = work.keep(involved.selectExpr("line_id", "CAST(line AS binary) AS line"))
-    likeliest = summarise(entries.dropna(), ["line_id"], partner="min_by(partner, distance)")
-    settled = work.keep(_verified(likeliest, texts, threshold))
+    settled = newly = matching_likeliest(entries)
+    # Of a huge group, the first line of each slice still stands. While many do, they meet again.
+    while newly.count() > tile_rows:
+        crowded = work.keep(_resliced(entries.join(settled, "line_id", "left_anti"), tile_rows))
+        if crowded.isEmpty():
+            break
+        newly = matching_likeliest(sifted(map_batches(crowded, PARCELS, _repack, n_buckets)))
+        settled = stack(settled, newly)
 
     members = entries.drop("partner", "distance").join(
         derive(settled, visitor="false"), "line_id", "left"
