@@ -9,6 +9,7 @@ On all 64 bits at once that would take about 130,000 copies of a fingerprint. Th
 cut into blocks that share the threshold: close fingerprints must be closer still in one block.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import combinations, repeat
@@ -29,6 +30,8 @@ from tidegate.operators.keyed import lookup
 COVERING_RADIUS = 1
 
 _HASH_SEED = 42
+# About how many comparisons take as long as shuffling one copy.
+_COMPARISONS_PER_COPY = 200
 _TEXT_BYTES_AT_ONCE = 1 << 20
 _SPACE = re.compile(rb"\s")
 
@@ -65,6 +68,10 @@ def _fingerprints(batches: Batches, shingle_words: int) -> Iterator[dict]:
         yield {"key": batch["key"], "doc_id": batch["doc_id"], "fingerprint": found}
 
 
+def _n_syndromes(width: int) -> int:
+    return 1 << ((width + 1).bit_length() - 1)
+
+
 class AnchorCode:
     """A lengthened Hamming code on ``width`` bits of a fingerprint, from bit ``shift`` upwards.
 
@@ -74,7 +81,7 @@ class AnchorCode:
 
     def __init__(self, shift: int, width: int, threshold: int) -> None:
         self.shift, self.width = shift, width
-        self._n_syndromes = 1 << ((width + 1).bit_length() - 1)
+        self._n_syndromes = _n_syndromes(width)
         weights = range(COVERING_RADIUS + threshold + 1)
         choices = (bits for weight in weights for bits in combinations(range(width), weight))
         flips = np.array([sum(1 << bit for bit in bits) for bits in choices], np.uint64)
@@ -98,13 +105,29 @@ class AnchorCode:
             yield rows, (words[rows] ^ self._flips[flips]).view(np.int64), flips == lightest[rows]
 
 
-def anchor_codes(max_distance: int, n_blocks: int) -> list[AnchorCode]:
-    """One code per block; exceeding every block's threshold takes over ``max_distance`` bits."""
-    if not 1 <= n_blocks <= max_distance + 1 <= 64:
-        raise ValueError("need 1 <= n_blocks <= max_distance + 1 <= 64")
+def _blocks(max_distance: int, n_blocks: int) -> list[tuple[int, int, int]]:
+    """Each block's shift, width and threshold; exceeding all takes over ``max_distance`` bits."""
     blocks = np.array_split(np.arange(64), n_blocks)
     shares = np.array_split(np.arange(max_distance + 1), n_blocks)
-    return [AnchorCode(int(b[0]), len(b), len(share) - 1) for b, share in zip(blocks, shares)]
+    return [(int(bits[0]), len(bits), len(share) - 1) for bits, share in zip(blocks, shares)]
+
+
+def cheapest_split(n_fingerprints: int, max_distance: int) -> int:
+    """The number of blocks that makes the least work. Fewer mean more copies and fewer comparisons.
+
+    At distance 4, three blocks make 32 copies and compare one pair in 2,700, while two make 188 and
+    compare one in 360,000. Thresholds are kept at 1 or more, but for that of the last block.
+    """
+
+    def work(n_blocks: int) -> float:
+        total = 0.0
+        for _, width, threshold in _blocks(max_distance, n_blocks):
+            ball = sum(math.comb(width, n) for n in range(COVERING_RADIUS + threshold + 1))
+            copies, comparisons = ball / _n_syndromes(width), n_fingerprints * ball / 2**width
+            total += _COMPARISONS_PER_COPY * copies + comparisons
+        return total
+
+    return min(range(1, max_distance // 2 + 2), key=work)
 
 
 def _replicate(batches: Batches, codes: list[AnchorCode]) -> Iterator[dict]:
@@ -136,14 +159,17 @@ def group_fingerprints(
 ) -> DataFrame:
     """For rows of ``key``, ``doc_id`` and ``fingerprint``: their ``component_id`` and ``kept``.
 
-    No link is missed, whatever the last two arguments are. Fewer blocks mean more copies and fewer
-    comparisons: at distance 4, the default of three makes 32 copies and compares one pair in 2,700,
-    and two, which suits billions of documents, make 188 and compare one in 360,000.
+    No link is missed, whatever the last two arguments are.
     """
-    codes = anchor_codes(max_distance, n_blocks or max_distance // 2 + 1)
+    if not 1 <= (n_blocks or 1) <= max_distance + 1 <= 64:
+        raise ValueError("need 1 <= n_blocks <= max_distance + 1 <= 64")
     with Workspace(prints.sparkSession) as work:
-        prints = work.keep(prints)
-        distinct = spread(prints.select("fingerprint").distinct(), "fingerprint")
+        prints, measured = work.keep_measured(prints, n="count(*)")
+        blocks = _blocks(max_distance, n_blocks or cheapest_split(measured["n"], max_distance))
+        codes = [AnchorCode(*block) for block in blocks]
+        # Dealt out by a new key, as Spark would otherwise reuse the few partitions of ``distinct``.
+        distinct = derive(prints.select("fingerprint").distinct(), lot="xxhash64(fingerprint)")
+        distinct = spread(distinct, "lot")
         copies = map_batches(
             distinct, "anchor bigint, fingerprint bigint, resident boolean", _replicate, codes
         )
@@ -160,9 +186,7 @@ def group_fingerprints(
         )
 
 
-def _with_components(
-    docs: DataFrame, shingle_words: int, max_distance: int, n_blocks: int | None
-) -> DataFrame:
+def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     rows = keyed(docs)
@@ -172,11 +196,11 @@ def _with_components(
         _fingerprints,
         shingle_words,
     )
-    return rows.join(group_fingerprints(prints, max_distance, n_blocks), "key")
+    return rows.join(group_fingerprints(prints, max_distance), "key")
 
 
 def mark_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, n_blocks: int | None = None
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Every document with its hexadecimal ``fingerprint``, ``component_id`` and ``kept``.
 
@@ -188,7 +212,7 @@ def mark_near_duplicates(
     give no rows.
     """
     return unwrapped(
-        _with_components(docs, shingle_words, max_distance, n_blocks),
+        _with_components(docs, shingle_words, max_distance),
         fingerprint="lower(lpad(hex(fingerprint), 16, '0'))",
         component_id="component_id",
         kept="kept",
@@ -196,7 +220,7 @@ def mark_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4, n_blocks: int | None = None
+    docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, with their own columns unchanged."""
-    return unwrapped(_with_components(docs, shingle_words, max_distance, n_blocks).where("kept"))
+    return unwrapped(_with_components(docs, shingle_words, max_distance).where("kept"))

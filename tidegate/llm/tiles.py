@@ -39,4 +39,6 @@ def tiled(
     placed = members.join(crowded, list(bucket), "left").selectExpr(
         *carried, f"inline({_PLACES.format(identity=identity)})"
     )
-    return spread(placed, *bucket, "tile").sortWithinPartitions(*bucket, "tile")
+    # In a total order, a task that is run again sees the same batches and gives the same rows.
+    order = (*bucket, "tile", identity, "resident")
+    return spread(placed, *bucket, "tile").sortWithinPartitions(*order)
