@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.support import DOCS, cluttered
 from tests.support.rows import frame, rows_of
-from tidegate.llm import exact_dedup
+from tidegate.llm import exact_dedup, screens
 from tidegate.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 
 LONG = "long " * 400_000
@@ -37,5 +37,32 @@ def test_one_of_repeated_rows_stays_and_null_ids_lose(spark, keep, winner):
     assert kept.orderBy("text").collect() == [(winner, "a"), (None, "b")]
 
 
+@pytest.mark.parametrize(
+    "max_words, least, most", [(screens.MAX_WORDS, 1000, 1100), (32, 2000, 8000), (8, 9000, 9000)]
+)
+def test_a_fuller_filter_compares_more_texts_and_finds_the_same_groups(
+    spark, monkeypatch, max_words, least, most
+):
+    compare, n_compared = exact_dedup._compared, []
+
+    def counting(rows):
+        n_compared.append(rows.count())
+        return compare(rows)
+
+    monkeypatch.setattr(exact_dedup, "_compared", counting)
+    monkeypatch.setattr(screens, "MAX_WORDS", max_words)
+    docs = spark.range(9000).selectExpr("id AS doc_id", "string(id % 8500) AS text")
+    expected = [(i % 8500, 2 if i % 8500 < 500 else 1) for i in range(9000)]
+    assert groups(mark_exact_duplicates(docs)) == expected
+    assert least <= sum(n_compared) <= most
+
+
+def test_texts_without_any_copy_all_stay_with_their_columns(spark):
+    docs = cluttered(spark, DOCS, [(1, "a"), (2, None), (3, "b")], "word", "mask", "bits")
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert kept.orderBy("doc_id").collect() == docs.orderBy("doc_id").collect()
+
+
 def test_no_documents(spark):
     assert not rows_of(mark_exact_duplicates(frame(spark, DOCS, [])))

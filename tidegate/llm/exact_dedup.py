@@ -1,11 +1,15 @@
-"""Exact deduplication by a 128-bit content hash, confirmed byte for byte."""
+"""Exact deduplication by a 128-bit content hash, confirmed byte for byte.
+
+The hashes are grouped first, on their own. A text is shuffled only if it may share its hash.
+"""
 
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tidegate.llm.rows import ascii_lower, keyed, unwrapped
-from tidegate.llm.staging import stage
+from tidegate.llm.screens import screen
+from tidegate.llm.staging import Workspace, stage
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.keyed import lookup
 
@@ -20,6 +24,20 @@ def normalised(text: str, fold_case: bool) -> str:
     return f"coalesce({ascii_lower(text) if fold_case else text}, '')"
 
 
+def _hashed(rows: DataFrame, fold_case: bool) -> DataFrame:
+    rows = derive(rows, content=normalised("row_text", fold_case))
+    return derive(rows, content_hash=CONTENT_HASH)
+
+
+def _suspected_and_unique(rows: DataFrame, fold_case: bool) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their hash with another, and those that surely do not."""
+    with Workspace(rows.sparkSession) as work:
+        hashes = work.keep(_hashed(rows, fold_case).select("key", "content_hash"))
+        shared = summarise(hashes, ["content_hash"], n="count(*)").where("n > 1")
+        sharing = lookup(hashes, shared, ["content_hash"], "left_semi")
+        return screen(rows, work.keep(sharing.select("key")))
+
+
 def _groups(rows: DataFrame) -> DataFrame:
     """Rows meet by their hash and are merged, also before the shuffle, if their bytes agree."""
     return summarise(
@@ -31,11 +49,8 @@ def _groups(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_groups(docs: DataFrame, fold_case: bool, keep: str) -> DataFrame:
-    if keep not in _RANKS:
-        raise ValueError(f"keep must be one of {', '.join(_RANKS)}")
-    rows = derive(keyed(docs), rank=_RANKS[keep], content=normalised("row_text", fold_case))
-    rows = derive(rows, content_hash=CONTENT_HASH)
+def _compared(rows: DataFrame) -> DataFrame:
+    """Hashed rows, each with the group that has the same bytes."""
     groups = stage(_groups(rows).drop("content"))
     collided = summarise(groups, ["content_hash"], n="count(*)").where("n > 1").drop("n")
     if collided.isEmpty():
@@ -48,6 +63,16 @@ def _with_groups(docs: DataFrame, fold_case: bool, keep: str) -> DataFrame:
     )
 
 
+def _with_groups(docs: DataFrame, fold_case: bool, keep: str) -> DataFrame:
+    if keep not in _RANKS:
+        raise ValueError(f"keep must be one of {', '.join(_RANKS)}")
+    suspected, unique = _suspected_and_unique(derive(keyed(docs), rank=_RANKS[keep]), fold_case)
+    return stack(
+        _compared(_hashed(suspected, fold_case)),
+        derive(unique, best="rank", keep_id="row_doc_id", group_size="1L"),
+    )
+
+
 def mark_exact_duplicates(
     docs: DataFrame, *, fold_case: bool = False, keep: Literal["smallest", "largest"] = "smallest"
 ) -> DataFrame:
