@@ -9,12 +9,13 @@ import json
 import pytest
 
 from tests.support import intake_model
-from tests.support.rows import assert_same, by, frame, pick, rows_of
+from tests.support.rows import assert_same, by, frame, pick, plan_of, rows_of
 from tidegate.ingest import changes, requests, triggers
 from tidegate.jobs import ingest as jobs
 from tidegate.plans import DEFAULT_AS_OF, ingest
 from tidegate.schemas import TRIGGER_EVENTS, WITHDRAW_CDC
 from tidegate.sinks.tables import SnapshotTable
+from tidegate.sources.tables import Tables
 
 LONG = 10**40 + 1
 FORGED_TAIL = ',"end of document"] junk'
@@ -33,6 +34,16 @@ def insert(*rows):
     return {"type": "INSERT", "data": list(rows)}
 
 
+def assert_one_parse_serves_both(events):
+    both = requests.requests_and_addresses(events)
+    intake = requests.request_intake(events)
+    assert_same(both.where("is_request")[intake.columns], rows_of(intake))
+    destinations = triggers.trigger_rows(events)["event_id", "address", "chain"]
+    assert_same(both.where("is_withdrawal")[destinations.columns], rows_of(destinations))
+    # Once each for the payload, the body of a call and the message of a record.
+    assert plan_of(both).count("parseJson") == 3
+
+
 @pytest.fixture(scope="module")
 def events(data):
     return data.rows("trigger_events")
@@ -64,6 +75,10 @@ def test_intake_splits_requests_from_dead_letters(spark, data, events, tmp_path)
     assert_same(dead_letters, [event for event in judged if event["outcome"] != "OK"])
 
 
+def test_requests_and_addresses_come_from_one_parse(spark, data):
+    assert_one_parse_serves_both(Tables(spark, data.path).trigger_events)
+
+
 def test_odd_events_get_the_right_request(spark):
     failed, missing = ("Request Parsing Failed", None, None), ("Missing user_code", None, None)
     message = json.dumps(insert({"userCode": 7, "code": 0, "transaction_id": "", "id": "0"}))
@@ -107,11 +122,12 @@ def test_odd_events_get_the_right_request(spark):
         ({"body": encoded(b"user_code=7\xff"), "isBase64Encoded": 1}, ("OK", "7", None)),
         ({"body": "user_code=&user%5Fcode=a+%C3%A9&id=1=%&id=2"}, ("OK", "a é", "1=%")),
     ]
-    intake = requests.request_intake(numbered(spark, TRIGGER_EVENTS, [case for case, _ in cases]))
-    judged = by("event_id", intake)
+    odd_events = numbered(spark, TRIGGER_EVENTS, [case for case, _ in cases])
+    judged = by("event_id", requests.request_intake(odd_events))
     for number, (payload, expected) in enumerate(cases):
         got = pick(judged[number], "outcome", "user_code", "txn_id")
         assert tuple(got.values()) == expected, payload
+    assert_one_parse_serves_both(odd_events)
 
 
 def test_a_record_that_is_no_object_abandons_the_rest_of_its_batch(spark):

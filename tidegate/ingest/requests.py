@@ -14,7 +14,14 @@ from tidegate.functions.payloads import (
     printed_fields,
     with_all_digits,
 )
-from tidegate.ingest.triggers import read_message, read_row
+from tidegate.ingest.triggers import (
+    ROW_ALIASES,
+    ROW_CHAIN,
+    parse_events,
+    read_message,
+    read_records,
+    read_row,
+)
 from tidegate.operators.frames import derive, derive_once, parse_json
 from tidegate.schemas import Schema
 
@@ -24,6 +31,7 @@ API_ALIASES = {
     "txn_id": ("txn_id", "txnId", "code", "id"),
 }
 _API_FIELDS = [name for names in API_ALIASES.values() for name in names]
+_CALL_COLUMNS = ("is_api_call", "api_failed", "api_user_code", "api_txn_id")
 
 IS_ACCEPTED = "outcome = 'OK'"
 PARSING_FAILED = "Request Parsing Failed"
@@ -41,7 +49,12 @@ REJECTS = REQUESTS.plus(payload="string")
 
 
 def _read_api_call(calls: DataFrame) -> DataFrame:
-    """Add ``api_failed``, ``api_user_code`` and ``api_txn_id`` to parsed events."""
+    """Add the ``_CALL_COLUMNS`` to parsed events, and the ``first_value`` that marks a batch."""
+    calls = derive_once(
+        calls,
+        first_value="try_variant_get(_document, '$[0].value')",
+        _call=fields("_document", "body", "isBase64Encoded"),
+    )
     written = as_text("_call.body")
     # Null for a body that is there but is no decodable text.
     calls = derive_once(
@@ -65,30 +78,20 @@ def _read_api_call(calls: DataFrame) -> DataFrame:
     }
     return derive_once(
         derive_once(calls, **in_form),
+        is_api_call="first_value IS NULL",
         api_failed=f"""(_body IS NULL AND {is_filled("_call.body")})
             OR (_json IS NOT NULL AND _fields IS NULL)""",
         **in_either,
     )
 
 
-def request_intake(events: DataFrame) -> DataFrame:
-    """Give every event its one scoring request, or the reason why it has none.
-
-    A batch asks about the first row of its first record; anything else is read as an API call,
-    whose fields come as an object, a JSON body or a form body. Refused events keep their payload.
-    """
-    parsed = derive_once(
-        parse_json(events, with_all_digits("payload"), _document="variant"),
-        first_value="try_variant_get(_document, '$[0].value')",
-        _call=fields("_document", "body", "isBase64Encoded"),
-    )
-    parsed = read_message(_read_api_call(parsed), "first_value")
-    parsed = read_row(parsed, "get(data, 0)", "user_code", "txn_id")
+def _intake(calls: DataFrame, *further: str) -> DataFrame:
+    """The request or refusal of events that were read both as a call and as a first row."""
     judged = derive_once(
-        parsed,
-        channel="IF(first_value IS NULL, 'API', 'BATCH')",
+        calls,
+        channel="IF(is_api_call, 'API', 'BATCH')",
         outcome=f"""CASE
-            WHEN first_value IS NULL THEN CASE
+            WHEN is_api_call THEN CASE
                 WHEN api_failed THEN '{PARSING_FAILED}'
                 WHEN api_user_code IS NULL THEN 'Missing user_code'
                 ELSE 'OK' END
@@ -105,9 +108,49 @@ def request_intake(events: DataFrame) -> DataFrame:
         f"CASE WHEN {IS_ACCEPTED} THEN coalesce(txn_id, api_txn_id) END AS txn_id",
         "received_at",
         f"IF({IS_ACCEPTED}, NULL, payload) AS payload",
+        *further,
     )
 
 
+def request_intake(events: DataFrame) -> DataFrame:
+    """Give every event its one scoring request, or the reason why it has none.
+
+    A batch asks about the first row of its first record; anything else is read as an API call,
+    whose fields come as an object, a JSON body or a form body. Refused events keep their payload.
+    """
+    parsed = parse_json(events, with_all_digits("payload"), _document="variant")
+    parsed = read_message(_read_api_call(parsed), "first_value")
+    return _intake(read_row(parsed, "get(data, 0)", "user_code", "txn_id"))
+
+
+def requests_and_addresses(events: DataFrame) -> DataFrame:
+    """What the decision handler and the address worker need, from one parse of each payload.
+
+    The rows that are ``is_request`` are those of ``request_intake``. The rows that are
+    ``is_withdrawal`` have the ``address`` and ``chain`` of ``trigger_rows``. A row may be both.
+    """
+    calls = _read_api_call(parse_events(events, _document="variant"))
+    # Only the first record, and only its first row, is paired with the event's long payload.
+    event = f"struct(received_at, payload, {', '.join(_CALL_COLUMNS)})"
+    records = _explode_beside(calls, "records", event, "record", "event_id", "corrupt_from")
+    records = read_records(records, "event").withColumnRenamed("outcome", "message_outcome")
+    rows = _explode_beside(records, "data", "event", "element", "event_id", "message_outcome")
+    return _intake(
+        read_row(rows, "element", *ROW_ALIASES).selectExpr("*", "event.*"),
+        "event IS NOT NULL AS is_request",
+        "message_outcome = 'OK' AS is_withdrawal",
+        "address",
+        f"{ROW_CHAIN} AS chain",
+    )
+
+
+def _explode_beside(rows: DataFrame, items: str, event: str, name: str, *kept: str) -> DataFrame:
+    """A row per item, or one with a null item if there are none. The first has the ``event``."""
+    lists = rows.selectExpr(*kept, f"nvl({items}, array()) AS {name}", f"array({event}) AS event")
+    pairs = lists.selectExpr(*kept, f"posexplode(arrays_zip({name}, event)) AS ({name}_pos, pair)")
+    return pairs.selectExpr(*kept, f"{name}_pos", "pair.*")
+
+
 def accepted_requests(intake: DataFrame) -> DataFrame:
     """The events that ask for a decision."""
     return intake.where(IS_ACCEPTED).drop("payload")

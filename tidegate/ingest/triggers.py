@@ -25,6 +25,7 @@ ROW_ALIASES = {
     "chain": ("chain", "network", "withdraw_chain", "withdraw_currency"),
 }
 UNKNOWN_CHAIN = "UNKNOWN"
+ROW_CHAIN = f"CASE WHEN is_object THEN upper(coalesce(chain, '{UNKNOWN_CHAIN}')) END"
 
 _BATCH_SHAPE = "array<struct<value: variant>>"
 _MESSAGE_SHAPE = "struct<type: variant, data: array<variant>>"
@@ -73,16 +74,35 @@ def read_row(rows: DataFrame, element: str, *values: str) -> DataFrame:
     return derive(rows, is_object="_row IS NOT NULL").drop("_row")
 
 
-def _records(events: DataFrame, *carried: str) -> DataFrame:
-    """One row per record, and one with a null ``record_pos`` for an event without any."""
-    parsed = parse_json(events, with_all_digits("payload"), flag="is_json", records=_BATCH_SHAPE)
+def parse_events(events: DataFrame, **shapes: str) -> DataFrame:
+    """Add ``is_json``, the payload's ``records`` and ``corrupt_from``, and any further shapes."""
+    payload = with_all_digits("payload")
+    parsed = parse_json(events, payload, flag="is_json", records=_BATCH_SHAPE, **shapes)
     # A record that is no object means that the batch is corrupt from there on.
-    parsed = derive_once(
+    return derive_once(
         parsed,
         corrupt_from="""nullif(
             array_position(transform(records, record -> record IS NULL), true), 0) - 1""",
     )
-    records = parsed.selectExpr(
+
+
+def read_records(records: DataFrame, *carried: str) -> DataFrame:
+    """The ``encoding``, ``outcome`` and usable ``data`` of each ``record`` of parsed events."""
+    abandoned = "record_pos >= corrupt_from"
+    outcome = f"IF({abandoned}, 'ABANDONED', message_outcome)"
+    columns = {
+        "encoding": f"IF({abandoned}, NULL, encoding)",
+        "outcome": outcome,
+        "data": f"CASE WHEN {outcome} = 'OK' THEN data END",
+    }
+    return read_message(records, "record.value").selectExpr(
+        "event_id", *carried, "record_pos", *aliased(columns)
+    )
+
+
+def _records(events: DataFrame, *carried: str) -> DataFrame:
+    """One row per record, and one with a null ``record_pos`` for an event without any."""
+    records = parse_events(events).selectExpr(
         "event_id",
         *carried,
         "corrupt_from",
@@ -93,16 +113,7 @@ def _records(events: DataFrame, *carried: str) -> DataFrame:
             ELSE 'PROCESSED' END AS event_outcome""",
         "records",
     ).selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_pos, record)")
-    abandoned = "record_pos >= corrupt_from"
-    outcome = f"IF({abandoned}, 'ABANDONED', message_outcome)"
-    columns = {
-        "encoding": f"IF({abandoned}, NULL, encoding)",
-        "outcome": outcome,
-        "data": f"CASE WHEN {outcome} = 'OK' THEN data END",
-    }
-    return read_message(records, "record.value").selectExpr(
-        "event_id", *carried, "event_outcome", "record_pos", *aliased(columns)
-    )
+    return read_records(records, *carried, "event_outcome")
 
 
 def trigger_records(events: DataFrame) -> DataFrame:
@@ -129,7 +140,7 @@ def trigger_rows(events: DataFrame, *carried: str) -> DataFrame:
         "user_code",
         "txn_id",
         "address",
-        f"CASE WHEN is_object THEN upper(coalesce(chain, '{UNKNOWN_CHAIN}')) END AS chain",
+        f"{ROW_CHAIN} AS chain",
         *carried,
     )
 

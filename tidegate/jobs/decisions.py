@@ -66,9 +66,13 @@ class DecisionOutputs:
 
 def event_batch(events: DataFrame) -> Batch:
     """The request or refusal of each trigger event, however often the event was delivered."""
-    intake = request_intake(events).dropDuplicates(["event_id"])
+    return intake_batch(request_intake(events))
+
+
+def intake_batch(intake: DataFrame) -> Batch:
+    """An ``event_batch`` of events that are parsed already."""
     return Batch(
-        intake,
+        intake.selectExpr(*REJECTS.names).dropDuplicates(["event_id"]),
         first_id="min(event_id)",
         last_id="max(event_id)",
         last_deadline_us=f"max({DEADLINE})",

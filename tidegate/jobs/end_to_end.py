@@ -2,22 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.ingest.requests import requests_and_addresses
+from tidegate.jobs.batches import Batch
 from tidegate.jobs.decisions import (
     DecisionOutputs,
     decide_events,
-    event_batch,
+    intake_batch,
     load_rules,
     recorded_reviews,
 )
-from tidegate.jobs.enrichment import address_batch, refresh_addresses
+from tidegate.jobs.enrichment import destination_batch, refresh_addresses
 from tidegate.jobs.features import change_batch, upsert_features
 from tidegate.jobs.stores import check_table, feature_table
 from tidegate.session import run_together
+from tidegate.sinks.folders import Scratch
 from tidegate.sources.tables import Tables
 
 
+def _address_and_event_batches(events: DataFrame) -> list[Batch]:
+    with Scratch(events.sparkSession) as scratch:
+        parsed = scratch.keep(requests_and_addresses(events))
+        return run_together(
+            events.sparkSession,
+            lambda: destination_batch(parsed.where("is_withdrawal")),
+            lambda: intake_batch(parsed.where("is_request")),
+        )
+
+
 def run_end_to_end(
     spark: SparkSession, input_location: str, output_location: str, as_of: datetime
 ) -> DecisionOutputs:
@@ -29,11 +42,10 @@ def run_end_to_end(
     checks = check_table(spark, f"{output_location}/address_checks")
     features = feature_table(spark, f"{output_location}/features")
     outputs = DecisionOutputs(spark, f"{output_location}/decisions")
-    addresses, changes, events, rules, *_ = run_together(
+    (addresses, events), changes, rules, *_ = run_together(
         spark,
-        lambda: address_batch(tables.trigger_events),
+        lambda: _address_and_event_batches(tables.trigger_events),
         lambda: change_batch(tables.withdraw_cdc),
-        lambda: event_batch(tables.trigger_events),
         lambda: load_rules(tables, features.schema.empty(spark), outputs),
         lambda: checks.seed(tables.address_checks),
         lambda: features.seed(tables.stored_features),

@@ -31,7 +31,12 @@ class EnrichmentRun:
 
 def address_batch(events: DataFrame) -> Batch:
     """The address and chain, where it has them, of every withdrawal row in trigger events."""
-    return Batch(trigger_rows(events).selectExpr("address", "chain"), addressed="count(address)")
+    return destination_batch(trigger_rows(events))
+
+
+def destination_batch(rows: DataFrame) -> Batch:
+    """An ``address_batch`` of withdrawal rows that are parsed already."""
+    return Batch(rows.selectExpr("address", "chain"), addressed="count(address)")
 
 
 def refresh_addresses(
