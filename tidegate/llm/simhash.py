@@ -22,9 +22,10 @@ from xxhash import xxh64_intdigest
 from tidegate.llm.batches import Batches, arrays, index_pairs, map_batches, whole_groups
 from tidegate.llm.components import LINKS, component_roots, stars
 from tidegate.llm.rows import keyed, unwrapped
+from tidegate.llm.screens import screen
 from tidegate.llm.staging import Workspace, spread, stage
 from tidegate.llm.tiles import tiled
-from tidegate.operators.frames import derive, summarise
+from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.keyed import lookup
 
 COVERING_RADIUS = 1
@@ -186,17 +187,16 @@ def group_fingerprints(
         )
 
 
-def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _components(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    rows = keyed(docs)
     prints = map_batches(
         rows.selectExpr("key", "CAST(row_doc_id AS bigint) AS doc_id", "row_text AS text"),
         "key bigint, doc_id bigint, fingerprint bigint",
         _fingerprints,
         shingle_words,
     )
-    return rows.join(group_fingerprints(prints, max_distance), "key")
+    return group_fingerprints(prints, max_distance)
 
 
 def mark_near_duplicates(
@@ -211,8 +211,9 @@ def mark_near_duplicates(
     and link like any other. Further columns pass through unless a result has their name. No rows
     give no rows.
     """
+    rows = keyed(docs)
     return unwrapped(
-        _with_components(docs, shingle_words, max_distance),
+        rows.join(_components(rows, shingle_words, max_distance), "key"),
         fingerprint="lower(lpad(hex(fingerprint), 16, '0'))",
         component_id="component_id",
         kept="kept",
@@ -223,4 +224,7 @@ def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """The rows that ``mark_near_duplicates`` keeps, with their own columns unchanged."""
-    return unwrapped(_with_components(docs, shingle_words, max_distance).where("kept"))
+    rows = keyed(docs)
+    dropped = stage(_components(rows, shingle_words, max_distance).where("NOT kept").select("key"))
+    suspected, staying = screen(rows, dropped)
+    return unwrapped(stack(staying, suspected.join(dropped, "key", "left_anti")))
