@@ -3,7 +3,7 @@
 import pytest
 
 from tests.llm.support import DOCS, cluttered
-from tests.support.rows import frame, rows_of
+from tests.support.rows import frame, plan_of, rows_of
 from tidegate.llm import exact_dedup, screens
 from tidegate.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 
@@ -64,5 +64,11 @@ def test_texts_without_any_copy_all_stay_with_their_columns(spark):
     assert kept.orderBy("doc_id").collect() == docs.orderBy("doc_id").collect()
 
 
+def test_no_filter_hashes_the_texts_again(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 90) AS text")
+    steps = plan_of(mark_exact_duplicates(docs)).splitlines()
+    assert ["Project" in step for step in steps if "md5" in step] == [True]
+
+
 def test_no_documents(spark):
     assert not rows_of(mark_exact_duplicates(frame(spark, DOCS, [])))

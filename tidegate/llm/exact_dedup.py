@@ -54,7 +54,8 @@ def _compared(rows: DataFrame) -> DataFrame:
     groups = stage(_groups(rows).drop("content"))
     collided = summarise(groups, ["content_hash"], n="count(*)").where("n > 1").drop("n")
     if collided.isEmpty():
-        return rows.join(groups, "content_hash")
+        # An inner join would push a null test below the screen, and so hash every text again.
+        return rows.join(groups, "content_hash", "left")
     # A hash that stands for several texts cannot name a group, so its rows join by their bytes.
     doubtful = lookup(rows, collided, ["content_hash"], "left_semi")
     return stack(
