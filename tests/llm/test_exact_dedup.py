@@ -64,9 +64,10 @@ def test_texts_without_any_copy_all_stay_with_their_columns(spark):
     assert kept.orderBy("doc_id").collect() == docs.orderBy("doc_id").collect()
 
 
-def test_no_filter_hashes_the_texts_again(spark):
+@pytest.mark.parametrize("operator", [mark_exact_duplicates, drop_exact_duplicates])
+def test_no_filter_hashes_the_texts_again(spark, operator):
     docs = spark.range(100).selectExpr("id AS doc_id", "string(id % 90) AS text")
-    steps = plan_of(mark_exact_duplicates(docs)).splitlines()
+    steps = plan_of(operator(docs)).splitlines()
     assert ["Project" in step for step in steps if "md5" in step] == [True]
 
 

@@ -92,4 +92,5 @@ def drop_exact_duplicates(
     docs: DataFrame, *, fold_case: bool = False, keep: Literal["smallest", "largest"] = "smallest"
 ) -> DataFrame:
     """The rows that ``mark_exact_duplicates`` keeps, with their own columns unchanged."""
-    return unwrapped(_with_groups(docs, fold_case, keep).where("rank = best"))
+    # A plain equality would let Spark turn the join with the groups into an inner one.
+    return unwrapped(_with_groups(docs, fold_case, keep).where("rank <=> best"))
