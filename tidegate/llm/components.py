@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tidegate.llm.batches import Batches, arrays, map_batches, whole_groups
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.staging import Workspace
 from tidegate.operators.frames import summarise
-from tidegate.operators.keyed import lookup
 
 LINKS = "node bigint, parent bigint"
 
@@ -59,6 +59,6 @@ def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
         if _only_stars(links):
             return links.selectExpr("node", "parent AS root")
         above = summarise(links, ["node"], grandparent="min(parent)")
-        links = lookup(links, above, {"node": "parent"}).selectExpr(
+        links = salted_lookup(links, above, {"node": "parent"}, identity="node").selectExpr(
             "node", "coalesce(grandparent, parent) AS parent"
         )

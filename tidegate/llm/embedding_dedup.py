@@ -16,10 +16,10 @@ from tidegate.llm.batches import Batches, arrays, map_batches, runs, whole_group
 from tidegate.llm.components import component_roots, least_connected
 from tidegate.llm.multi_index import MultiIndex, fit_multi_index, folded, unit_rows
 from tidegate.llm.rows import keyed, unwrapped, wrapped
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.staging import Workspace, stage
 from tidegate.llm.tiles import tiled
 from tidegate.operators.frames import derive, summarise
-from tidegate.operators.keyed import lookup
 
 _COMPARABLE = """label IS NOT NULL AND exists(vector, x -> x <> 0)
     AND forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"""
@@ -162,10 +162,10 @@ def mark_similar_vectors(
             linked = _linked_classes(classes, index, min_cosine, tile_rows, work)
         linked = derive(linked, root="coalesce(root, node)", n_links="nvl(degree, 0) + weight - 1")
         names = classes.selectExpr("node", "vec_id AS component_id")
-        named = lookup(linked, names, {"node": "root"})
+        named = salted_lookup(linked, names, {"node": "root"}, identity="node")
         found = stage(named.select("label", "vector", "root", "n_links", "component_id"))
     return unwrapped(
-        rows.join(found, ["label", "vector"], "left"),
+        salted_lookup(rows, found, ["label", "vector"]),
         n_links="coalesce(n_links, 0)",
         component_id="bigint(coalesce(component_id, row_vec_id))",
         kept="coalesce(root = key, true)",

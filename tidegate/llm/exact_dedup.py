@@ -3,15 +3,16 @@
 The hashes are grouped first, on their own. A text is shuffled only if it may share its hash.
 """
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from tidegate.llm.rows import ascii_lower, keyed, unwrapped
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.screens import screen
 from tidegate.llm.staging import Workspace, stage
 from tidegate.operators.frames import derive, stack, summarise
-from tidegate.operators.keyed import lookup
 
 CONTENT_HASH = "unhex(md5(content))"
 
@@ -33,9 +34,9 @@ def _suspected_and_unique(rows: DataFrame, fold_case: bool) -> tuple[DataFrame,
     """The rows that may share their hash with another, and those that surely do not."""
     with Workspace(rows.sparkSession) as work:
         hashes = work.keep(_hashed(rows, fold_case).select("key", "content_hash"))
-        shared = summarise(hashes, ["content_hash"], n="count(*)").where("n > 1")
-        sharing = lookup(hashes, shared, ["content_hash"], "left_semi")
-        return screen(rows, work.keep(sharing.select("key")))
+        shared = work.keep(summarise(hashes, ["content_hash"], n="count(*)").where("n > 1"))
+        counted = salted_lookup(hashes, shared, ["content_hash"], like=shared, weight="n")
+        return screen(rows, work.keep(counted.where("n > 1").select("key")))
 
 
 def _groups(rows: DataFrame) -> DataFrame:
@@ -53,14 +54,15 @@ def _compared(rows: DataFrame) -> DataFrame:
     """Hashed rows, each with the group that has the same bytes."""
     groups = stage(_groups(rows).drop("content"))
     collided = summarise(groups, ["content_hash"], n="count(*)").where("n > 1").drop("n")
+    with_group = partial(salted_lookup, rows, on=["content_hash"], like=groups, weight="group_size")
     if collided.isEmpty():
-        # An inner join would push a null test below the screen, and so hash every text again.
-        return rows.join(groups, "content_hash", "left")
+        return with_group(groups)
     # A hash that stands for several texts cannot name a group, so its rows join by their bytes.
-    doubtful = lookup(rows, collided, ["content_hash"], "left_semi")
+    named = with_group(groups.join(collided, "content_hash", "left_anti"))
+    doubtful = stage(named.where("group_size IS NULL")[rows.columns])
     return stack(
-        rows.join(groups.join(collided, "content_hash", "left_anti"), "content_hash"),
-        lookup(doubtful, _groups(doubtful), ["content_hash", "content"]),
+        named.where("group_size IS NOT NULL"),
+        salted_lookup(doubtful, _groups(doubtful), ["content_hash", "content"]),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidegate.functions.literals import literal
 from tidegate.llm.batches import runs
 from tidegate.llm.rows import unwrapped, wrapped
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.staging import spread, stage
 from tidegate.operators.frames import derive, literal_rows, summarise
 
@@ -77,8 +78,9 @@ def repetition_rates(
 
 
 def _replicated(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
-    rows = wrapped(docs).join(rates.select("source", "rate"), F.expr("row_source <=> source"))
-    rows = derive(rows, draw=f"xxhash64({seed}L, row_doc_id, row_text)")
+    rows = derive(wrapped(docs), draw=f"xxhash64({seed}L, row_doc_id, row_text)")
+    rows = salted_lookup(rows, rates["source", "rate"], {"source": "row_source"}, identity="draw")
+    rows = rows.where("rate IS NOT NULL")
     rows = rows.withColumn("n", F.arrow_udf(_copy_counts, "bigint")("draw", "rate"))
     rows = rows.selectExpr("*", f"explode(sequence(0L, n, {_COPIES_PER_TASK})) AS first")
     if not rates.where(f"rate > {_COPIES_PER_TASK}").isEmpty():

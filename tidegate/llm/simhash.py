@@ -22,11 +22,11 @@ from xxhash import xxh64_intdigest
 from tidegate.llm.batches import Batches, arrays, index_pairs, map_batches, whole_groups
 from tidegate.llm.components import LINKS, component_roots, stars
 from tidegate.llm.rows import keyed, unwrapped
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.screens import screen
 from tidegate.llm.staging import Workspace, spread, stage
 from tidegate.llm.tiles import tiled
 from tidegate.operators.frames import derive, stack, summarise
-from tidegate.operators.keyed import lookup
 
 COVERING_RADIUS = 1
 
@@ -176,12 +176,11 @@ def group_fingerprints(
         )
         tiles = tiled(derive(copies, visitor="true"), ["anchor"], "fingerprint", tile_rows, work)
         roots = component_roots(map_batches(tiles, LINKS, _compare, max_distance), work)
-        members = derive(
-            lookup(prints, roots, {"node": "fingerprint"}), root="coalesce(root, fingerprint)"
-        )
+        members = salted_lookup(prints, roots, {"node": "fingerprint"})
+        members = work.keep(derive(members, root="coalesce(root, fingerprint)"))
         groups = summarise(members, ["root"], first="min(key)", component_id="min(doc_id)")
         return stage(
-            lookup(members, groups, ["root"]).selectExpr(
+            salted_lookup(members, groups, ["root"]).selectExpr(
                 "key", "fingerprint", "component_id", "key = first AS kept"
             )
         )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tidegate.functions.literals import literal, record, text
 from tidegate.llm.boosting import Boosting, fit_boosted_trees
 from tidegate.llm.rows import ascii_lower, unwrapped, wrapped
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.staging import Workspace, stage
 from tidegate.operators.frames import derive, summarise
 
@@ -85,12 +86,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Spark broadcasts the stored suffix table while it is small, else splits hot suffixes."""
+    """Spark broadcasts the stored suffix table while it is small. Frequent ones are salted."""
     for kind in _SUFFIXES:
         statistics = suffixes.where(f"kind = '{kind}'").selectExpr(
             f"suffix AS {kind}", f"seen AS {kind}_seen", f"blocked AS {kind}_blocked"
         )
-        rows = rows.join(statistics, kind, "left")
+        rows = salted_lookup(
+            rows, statistics, [kind], identity="url", like=statistics, weight=f"{kind}_seen"
+        )
     return derive(rows, **_FEATURES)
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.llm.batches import Batches, by_size, map_batches
 from tidegate.llm.rows import keyed
+from tidegate.llm.salting import salted_lookup
 from tidegate.llm.staging import Workspace, spread, stage
 from tidegate.operators.frames import derive, stack, summarise
-from tidegate.operators.keyed import lookup
 from tidegate.sinks import folders
 
 CHUNK_BYTES = 1 << 20
@@ -166,7 +166,7 @@ def write_warc(
         records = work.keep(records)
         large = records.where(f"size >= {min_revisit_bytes}")
         copied = summarise(large, ["content"], first="min(key)", n="count(*)").where("n > 1")
-        heads = lookup(records, copied, ["content"]).selectExpr(
+        heads = salted_lookup(records, copied, ["content"]).selectExpr(
             "key",
             "-1 AS chunk_no",
             "struct(page_id, url, size, sha1, nullif(first, key) AS original) AS record",
@@ -278,11 +278,11 @@ def index_records(chunks: DataFrame) -> DataFrame:
     )
     records = stage(records)
     payloads = summarise(
-        records.where("record_type IS DISTINCT FROM 'revisit'"),
+        records.where("record_type IS DISTINCT FROM 'revisit' AND holder IS NOT NULL"),
         ["holder"],
         payload="min(struct(size, digest, page_id))",
     )
-    return lookup(records, payloads, ["holder"]).selectExpr(
+    return salted_lookup(records, payloads, ["holder"], identity="record_id").selectExpr(
         "page_id",
         "payload.size AS payload_bytes",
         "payload.digest AS payload_digest",
