@@ -4,10 +4,12 @@ import random
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import DOCS, cluttered, edited, prose
 from tests.support.rows import by, frame, rows_of
+from tidegate.llm import suffix_dedup
 from tidegate.llm.suffix_arrays import common_prefixes, suffix_array
 from tidegate.llm.suffix_dedup import remove_repeated_passages
 
@@ -63,6 +65,27 @@ def test_removals_match_brute_force(spark, configure, length, shard_bytes, runs_
     assert result[900]["text"] == ""
 
 
+@pytest.mark.parametrize("at_once", [1, 50, 10**6])
+def test_a_bucket_read_in_portions_gives_each_recurring_window_once(at_once):
+    rng = random.Random(3)
+    common, twice = prose(rng, 200, 10**6), prose(rng, 200, 10**6)
+    texts = [twice, common, prose(rng, 200, 10**6), common, common, common, twice]
+    tasks = (
+        pa.record_batch({"key": [key], "start": [0], "data": [text.encode()]})
+        for key, text in enumerate(texts)
+    )
+    sent = (some for task in tasks for some in suffix_dedup._anchor_parcels([task], 100, 4096, 3))
+    delivered = pa.concat_tables(map(pa.table, sent)).sort_by("bucket").to_batches()
+    found = [
+        (key, start + step)
+        for some in suffix_dedup._recurring_windows(delivered, at_once)
+        for key, start, n in zip(some["key"], some["start"], some["n"])
+        for step in range(n)
+    ]
+    recurring = (0, 1, 3, 4, 5, 6)
+    assert sorted(found) == [(key, i) for key in recurring for i in range(len(texts[key]) - 99)]
+
+
 def test_repeated_rows_and_null_ids_are_later_documents(spark):
     text = prose(random.Random(1), 200_000)
     docs = frame(spark, DOCS, [(None, text + "é"), (4, text), (4, text), (5, text + "è")])

@@ -40,12 +40,32 @@ def deliver(parcels: DataFrame) -> DataFrame:
     return spread(parcels, "bucket").sortWithinPartitions("bucket")
 
 
-def unpack(batches: Batches, layout: np.dtype) -> Iterator[np.ndarray]:
-    """All records of one bucket at a time."""
+def _by_bucket(batches: Batches) -> Iterator[Iterator[bytes]]:
     parts = by_size(batches, "records", _BYTES_AT_ONCE)
     rows = (row for part in parts for row in zip(*arrays(part, "bucket", "records")))
-    for _, parcels in groupby(rows, itemgetter(0)):
-        yield np.frombuffer(b"".join(records for _, records in parcels), layout)
+    return (map(itemgetter(1), parcels) for _, parcels in groupby(rows, itemgetter(0)))
+
+
+def unpack(batches: Batches, layout: np.dtype) -> Iterator[np.ndarray]:
+    """All records of one bucket at a time."""
+    return (np.frombuffer(b"".join(parcels), layout) for parcels in _by_bucket(batches))
+
+
+def unpack_in_portions(
+    batches: Batches, layout: np.dtype, n_records: int
+) -> Iterator[Iterator[np.ndarray]]:
+    """For each bucket, which may be of any size, its records about ``n_records`` at a time."""
+
+    def portions(parcels: Iterator[bytes]) -> Iterator[np.ndarray]:
+        held = bytearray()
+        for parcel in parcels:
+            if len(held) >= n_records * layout.itemsize:
+                yield np.frombuffer(held, layout)
+                held = bytearray()
+            held += parcel
+        yield np.frombuffer(held, layout)
+
+    return map(portions, _by_bucket(batches))
 
 
 def as_records(layout: np.dtype, **columns: np.ndarray) -> np.ndarray:

@@ -10,7 +10,8 @@ _MASK = (1 << _BITS) - 1
 MAX_SHARD_BYTES = _MASK
 
 _FIRST_DEPTH = 4
-_LANE_LENGTH = 64
+# At a power of two, the lanes would compete for the same few sets of the processor's cache.
+_LANE_LENGTH = 67
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:

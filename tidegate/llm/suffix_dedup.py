@@ -13,6 +13,7 @@ on a comparison of bytes.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,14 @@ from tidegate.llm.batches import (
     raw_bytes,
     runs,
 )
+from tidegate.llm.parcels import (
+    PARCELS,
+    as_records,
+    bucket_count,
+    deliver,
+    pack,
+    unpack_in_portions,
+)
 from tidegate.llm.rows import keyed
 from tidegate.llm.staging import Workspace, shuffle_partitions, spread, stage
 from tidegate.llm.suffix_arrays import (
@@ -45,7 +54,14 @@ from tidegate.operators.frames import derive, stack, summarise
 # ``n`` windows of one document, at consecutive bytes from ``start``.
 _WINDOWS = "key bigint, start int, n int"
 _CUT = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
+_ANCHORED = np.dtype(
+    [("anchor", "<i8"), ("key", "<i8"), ("start", "<i4"), ("n", "<i4"), ("recurs", "?")]
+)
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_ANCHORS_PER_WINDOW_LENGTH = 3
+_CACHED_BYTES = 1 << 16
+_SHARDS_PER_PARCEL = 128
+_STRETCHES_AT_ONCE = 1 << 19
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WINDOW_BYTES_AT_ONCE = 48 << 20
 
@@ -104,18 +120,52 @@ def _consecutive(positions: np.ndarray, *constant: np.ndarray) -> tuple[np.ndarr
     return runs(positions - np.arange(len(positions)), *constant)
 
 
-def _anchored_windows(batches: Batches, length: int, shard_bytes: int) -> Iterator[dict]:
-    """All windows by anchor. A shard sends an anchor once; its further uses there are salted."""
-    for shard in _shards(batches, length, shard_bytes):
-        hashes, anchor_at = shard.anchors()
-        anchor_at = anchor_at[shard.windows]
-        starts, counts = _consecutive(shard.windows, hashes[anchor_at])
-        anchors, place = hashes[anchor_at[starts]], shard.locate(shard.windows[starts])
-        _, firsts, kinds, uses = np.unique_all(anchors)
-        salt = place["key"] | 1
+def _anchored_windows(shard: Shard) -> np.ndarray:
+    """All windows, in stretches of one anchor. It ``recurs`` if the stretch holds it twice."""
+    hashes, anchor_at = shard.anchors()
+    anchor_at = anchor_at[shard.windows]
+    starts, counts = _consecutive(shard.windows, hashes[anchor_at])
+    return as_records(
+        _ANCHORED,
+        **shard.locate(shard.windows[starts]),
+        n=counts,
+        anchor=hashes[anchor_at[starts]],
+        recurs=anchor_at[starts] != anchor_at[starts + counts - 1],
+    )
+
+
+def _with_recurrences(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches by anchor, marked where they share it, and the first one of each anchor."""
+    stretches = stretches.take(np.argsort(stretches["anchor"]))
+    firsts, uses = runs(stretches["anchor"])
+    stretches["recurs"] |= np.repeat(uses > 1, uses)
+    return stretches, firsts
+
+
+def _anchor_parcels(
+    batches: Batches, length: int, shard_bytes: int, n_buckets: int
+) -> Iterator[dict]:
+    """A few shards send an anchor to its bucket once. Its further uses there are salted."""
+    anchored = map(_anchored_windows, _shards(batches, length, shard_bytes))
+    for some in batched(anchored, _SHARDS_PER_PARCEL):
+        stretches, firsts = _with_recurrences(np.concatenate(some))
+        salt = np.arange(len(stretches), dtype=np.uint64)
         salt[firsts] = 0
-        recurs = (uses[kinds] > 1) | (anchor_at[starts] != anchor_at[starts + counts - 1])
-        yield {**place, "n": counts, "anchor": anchors, "salt": salt, "recurs": recurs}
+        mixed = stretches["anchor"].astype(np.uint64) * _MULTIPLIER >> 24
+        yield pack(stretches, mixed + salt, n_buckets)
+
+
+def _recurring_windows(batches: Batches, at_once: int = _STRETCHES_AT_ONCE) -> Iterator[dict]:
+    """The stretches that share their anchor. Only one per anchor is held, however many come."""
+    for portions in unpack_in_portions(batches, _ANCHORED, at_once):
+        held = np.zeros(0, _ANCHORED)
+        for portion in portions:
+            stretches, firsts = _with_recurrences(np.concatenate((held, portion)))
+            found = stretches.compress(stretches["recurs"] & (stretches["n"] > 0))
+            yield {name: found[name] for name in ("key", "start", "n", "anchor")}
+            # One that was passed on stays without its windows, to tell that the anchor occurred.
+            held = stretches.take(firsts)
+            held["n"][held["recurs"]] = 0
 
 
 def _covered(windows: pa.ListArray, length: int) -> tuple[np.ndarray, ...]:
@@ -236,17 +286,15 @@ def _recurring_regions(
     texts: DataFrame, length: int, shard_bytes: int, work: Workspace
 ) -> DataFrame:
     """The stretches of text under the windows whose anchor occurs more than once."""
+    (n_bytes,) = texts.selectExpr("coalesce(sum(length(data)), 0)").first()
+    n_buckets = bucket_count(texts.sparkSession, _ANCHORS_PER_WINDOW_LENGTH * n_bytes // length)
     # Sorted, the rows make the same shards, and so the same salts, if a task is run again.
-    anchored = map_batches(
-        texts.selectExpr("key", "0 AS start", "data").sortWithinPartitions("key"),
-        f"{_WINDOWS}, anchor bigint, salt bigint, recurs boolean",
-        _anchored_windows,
-        length,
-        shard_bytes,
-    )
-    anchored = derive(anchored, recurs="count(*) OVER (PARTITION BY anchor, salt) > 1 OR recurs")
+    ordered = texts.selectExpr("key", "0 AS start", "data").sortWithinPartitions("key")
+    shard_bytes = min(shard_bytes, max(_CACHED_BYTES, 2 * length))
+    parcels = map_batches(ordered, PARCELS, _anchor_parcels, length, shard_bytes, n_buckets)
+    windows = map_batches(deliver(parcels), f"{_WINDOWS}, anchor bigint", _recurring_windows)
     listed = "sort_array(collect_list(struct(start, n, anchor)))"
-    recurring = work.keep(summarise(anchored.where("recurs"), ["key"], windows=listed))
+    recurring = work.keep(summarise(windows, ["key"], windows=listed))
     ddl = "key bigint, start int, data binary, anchor bigint"
     return work.keep(map_batches(texts.join(recurring, "key"), ddl, _regions, length))
 
