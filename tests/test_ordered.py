@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.rows import assert_same, by, frame, plan_of
 from tidegate.operators.aggregates import Greatest, Least, Moments, Total
-from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
+from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows, Sample
 from tidegate.operators.temporal import as_of, trailing, trailing_distinct
 
 WIDTH = 10
@@ -36,6 +36,13 @@ def slicing(request, configure):
         configure({MIN_SLICE_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "100"})
 
 
+@pytest.fixture(params=["own sample", "shared sample"])
+def sample(request, spark, slicing):
+    if request.param == "shared sample":
+        return Sample.of(frame(spark, PROBE_DDL, PROBES + EVENTS))
+    return None
+
+
 def seen_by(probe, earliest, latest):
     if probe["key"] is None or probe["ts"] is None:
         return []
@@ -63,24 +70,26 @@ def test_scan_in_every_direction(spark, slicing, keys):
     assert_same(scanned.rows, expected)
 
 
-def test_as_of_includes_the_same_instant(spark, slicing):
+def test_as_of_includes_the_same_instant(spark, sample):
     found = as_of(
         frame(spark, PROBE_DDL, DELIVERED_PROBES),
         frame(spark, EVENT_DDL, DELIVERED_EVENTS),
         "key",
         {"total": Total("x")},
+        sample=sample,
     )
     expected = [dict(id=p["id"], total=sum(values(seen_by(p, -1000, 0)))) for p in PROBES]
     assert_same(found.select("id", "total"), expected)
 
 
-def test_trailing_window_includes_its_start_only(spark, slicing):
+def test_trailing_window_includes_its_start_only(spark, sample):
     found = trailing(
         frame(spark, PROBE_DDL, DELIVERED_PROBES),
         frame(spark, EVENT_DDL, DELIVERED_EVENTS),
         "key",
         WIDTH,
         {"n": Total("1"), "top": Greatest("x"), "moments": Moments("x")},
+        sample,
     )
     expected = [
         dict(
@@ -141,6 +150,21 @@ def test_a_hot_key_is_spread_over_tasks_even_within_one_instant(spark, configure
     assert tasks.task.value_counts().max() < 3_000
 
 
+def test_a_shared_sample_spreads_a_hot_key_of_a_trailing_window(spark, configure):
+    configure(
+        {
+            MIN_SLICE_ROWS_SETTING: "100",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key", "id % 2 AS ts")
+    counted = trailing(rows, rows, "key", WIDTH, {"n": Total("1")}, Sample.of(rows))
+    tasks = counted.selectExpr("n", "spark_partition_id() AS task").toPandas()
+    assert tasks.n.max() == 5_000
+    assert tasks.task.value_counts().max() < 3_000
+
+
 def test_a_pile_of_copies_is_reduced_before_it_is_shuffled(spark, configure):
     configure({MIN_SLICE_ROWS_SETTING: "100"})
     rows = spark.range(3_000).selectExpr("IF(id % 3 = 0, -1, id) AS id", "0 AS key")

@@ -13,6 +13,7 @@ from tidegate.jobs import batches
 from tidegate.jobs.features import BatchLookups, change_batch, run_lookup_refresh, stored_lookups
 from tidegate.operators.frames import summarise
 from tidegate.operators.keyed import latest_per_key, lookup
+from tidegate.operators.ordered import Sample
 from tidegate.plans import DEFAULT_AS_OF, decisions, features, investigations
 from tidegate.schemas import LOGINS
 from tidegate.sinks.tables import KeyedTable
@@ -74,6 +75,19 @@ def test_scoring_scans_the_logins_four_times_at_most(spark, tiny):
     assert len(re.findall(r"Relation .*device_id", relations)) == 4
 
 
+def test_the_backfill_seeks_hot_keys_once_per_key_column(spark, tiny, monkeypatch):
+    keys = ["address", "last_device_id", "last_ip", "symbol", "user_code"]
+    draw, sampled = Sample.of, []
+
+    def noting(table):
+        sampled.extend(key for key in keys if key in table.columns)
+        return draw(table)
+
+    monkeypatch.setattr(Sample, "of", noting)
+    features.feature_backfill(spark, tiny.path)
+    assert sorted(sampled) == keys
+
+
 def test_stream_handlers_join_under_adaptive_execution(spark, tiny, tmp_path):
     plans = []
 

@@ -28,7 +28,8 @@ from tidegate.functions.times import to_instant
 from tidegate.operators.aggregates import Greatest, Moments, Total
 from tidegate.operators.frames import derive, stack, summarise
 from tidegate.operators.keyed import lookup
-from tidegate.operators.temporal import as_of, trailing, trailing_distinct
+from tidegate.operators.ordered import Sample
+from tidegate.operators.temporal import as_of, sample_timeline, trailing, trailing_distinct
 from tidegate.schemas import FEATURES
 from tidegate.session import run_together
 from tidegate.sinks.folders import materialize
@@ -45,6 +46,11 @@ def _amounts(withdrawals: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.withColumnRenamed("amount", "own_amount"), events
 
 
+def _sample_users(withdrawals: DataFrame, *activity: DataFrame) -> Sample:
+    """Who did something when, as the sample by which the timelines of busy users are cut."""
+    return sample_timeline("user_code", _probes(withdrawals, "user_code"), *activity)
+
+
 def first_uses(logins: DataFrame, column: str) -> DataFrame:
     """The ``ts`` and ``id`` of each user's first login with each value of ``column``."""
     usable = logins.dropna(subset=["user_code", "ts", column])
@@ -73,7 +79,9 @@ def last_login_at(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
     return found.selectExpr("id", "ts", "login.ip AS last_ip", "login.device_id AS last_device_id")
 
 
-def session_at(withdrawals: DataFrame, logins: DataFrame, **activity: DataFrame) -> DataFrame:
+def session_at(
+    withdrawals: DataFrame, logins: DataFrame, users: Sample | None = None, **activity: DataFrame
+) -> DataFrame:
     """``last_login_at`` together with that login's score, novelty flags and travel flag.
 
     Further ``KIND=table`` arguments share the timeline, and add their ``last_KIND_ts``.
@@ -89,12 +97,11 @@ def session_at(withdrawals: DataFrame, logins: DataFrame, **activity: DataFrame)
         *times,
     )
     too_fast = geo.too_fast("origin", geo.POSITION)
-    probes = _probes(withdrawals, "user_code")
     found = as_of(
-        probes,
+        _probes(withdrawals, "user_code"),
         events,
         "user_code",
-        like=(probes, stack(logins, *times)),
+        sample=users or _sample_users(withdrawals, logins, *times),
         preceding={"origin": Greatest(f"CASE WHEN {geo.IS_LOCATED} THEN {geo.POSITION} END")},
         aggregates={
             "login": Greatest(f"CASE WHEN kind = 'login' THEN struct({session}) END"),
@@ -164,7 +171,9 @@ def address_fan_at(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
     return found.selectExpr("id", *counts)
 
 
-def velocity_at(withdrawals: DataFrame, trades: DataFrame) -> DataFrame:
+def velocity_at(
+    withdrawals: DataFrame, trades: DataFrame, users: Sample | None = None
+) -> DataFrame:
     """The user's withdrawals, near-limit withdrawals and traded dollars in the day before."""
     probes, earlier = _amounts(withdrawals)
     events = stack(
@@ -176,7 +185,7 @@ def velocity_at(withdrawals: DataFrame, trades: DataFrame) -> DataFrame:
         "structuring_count": Total("IF(structured, 1, 0)"),
         "trade_vol_24h": Total("notional"),
     }
-    return trailing(probes, events, "user_code", ACTIVITY_WINDOW_MS, totals).selectExpr(
+    return trailing(probes, events, "user_code", ACTIVITY_WINDOW_MS, totals, users).selectExpr(
         "id",
         "own_amount AS amount",
         "try_cast(withdrawn AS int) AS withdrawals_24h",
@@ -185,10 +194,11 @@ def velocity_at(withdrawals: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
-def baseline_at(withdrawals: DataFrame) -> DataFrame:
+def baseline_at(withdrawals: DataFrame, users: Sample | None = None) -> DataFrame:
     """The count, mean and sample standard deviation of the user's amounts in the 90 days before."""
     probes, earlier = _amounts(withdrawals)
-    found = trailing(probes, earlier, "user_code", BASELINE_WINDOW_MS, {"past": Moments("amount")})
+    moments = {"past": Moments("amount")}
+    found = trailing(probes, earlier, "user_code", BASELINE_WINDOW_MS, moments, users)
     return found.selectExpr(
         "id",
         "own_amount AS amount",
@@ -227,28 +237,35 @@ def historical_features(
 ) -> DataFrame:
     """``id`` and the 43 risk columns of every dated withdrawal of a known account.
 
-    ``keep`` stores the one intermediate table that the result reads.
+    ``keep`` stores a sample of the users, and the intermediate table that the result reads.
     """
     dated = tables.withdrawals.where("create_at IS NOT NULL")
 
-    def sessions_and_crowding() -> DataFrame:
-        sessions = keep(session_at(dated, tables.logins, deposit=tables.deposits))
+    def joined(*parts: Callable[[], DataFrame]) -> DataFrame:
+        # Each part carries only the id and its own answers through its shuffle. They meet on the
+        # id, which no hot key can skew.
+        return reduce(lambda left, right: left.join(right, "id"), run_together(tables.spark, *parts))
+
+    def sessions_and_crowding(users: Sample) -> DataFrame:
+        sessions = keep(session_at(dated, tables.logins, users, deposit=tables.deposits))
         ip_terms = list_terms(tables.control_lists, "IP_ADDRESS")
         listed = lookup(sessions, ip_terms, {"entity_value": "last_ip"})
         return listed.join(crowding_at(sessions, tables.logins, tables.accounts), "id")
 
-    # Each part carries only the id and its own answers through its shuffle. They meet on the id,
-    # which no hot key can skew.
-    parts = run_together(
-        tables.spark,
+    def user_timelines() -> DataFrame:
+        users = _sample_users(dated, tables.logins, tables.deposits, tables.trades).map(keep)
+        return joined(
+            partial(sessions_and_crowding, users),
+            partial(velocity_at, dated, tables.trades, users),
+            lambda: baseline_at(dated, users).drop("amount"),
+        )
+
+    rows = joined(
         partial(_with_standing_facts, dated, tables),
-        sessions_and_crowding,
+        user_timelines,
         partial(address_fan_at, dated, tables.deposits),
-        partial(velocity_at, dated, tables.trades),
         partial(market_price_at, dated, tables.trades),
-        lambda: baseline_at(dated).drop("amount"),
     )
-    rows = reduce(lambda left, right: left.join(right, "id"), parts)
     rows = derive(rows, update_time=to_instant("create_at"))
     rows = derive(rows, **{flag: term_covers(flag, "update_time") for flag in LIST_COLUMNS})
     return select_features(rows, ["id", *FEATURES.names])

@@ -11,7 +11,7 @@ from tidegate.operators.aggregates import Greatest, Total
 from tidegate.operators.frames import derive, derive_once, summarise
 from tidegate.operators.keyed import lookup
 from tidegate.operators.ordered import OrderedRows
-from tidegate.operators.temporal import as_of, trailing
+from tidegate.operators.temporal import as_of, sample_timeline, trailing
 
 TAKEOVER_WINDOW_MS = HOUR_MS
 
@@ -39,7 +39,7 @@ def takeover_sequences(withdrawals: DataFrame, logins: DataFrame) -> DataFrame:
         unfamiliar.drop("opening_id"),
         "user_code",
         {"login": login},
-        like=(payments, logins),
+        sample=sample_timeline("user_code", payments, logins),
     )
     return found.where(f"try_subtract(ts, login.ts) <= {TAKEOVER_WINDOW_MS}").selectExpr(
         "id",

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -45,22 +45,40 @@ class _Cuts:
     has_pile: bool
 
 
-def _plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    settings = rows.sparkSession.conf
-    n_rows = rows.count()
-    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    n_slices = min(n_partitions * SLICES_PER_PARTITION, MAX_CUTS)
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_rows, math.ceil(n_rows / n_slices))
-    if n_rows <= slice_rows:
+@dataclass(frozen=True)
+class Sample:
+    """Drawn ``rows``, of which ``per_slice`` stand for one slice; none if no cut can be needed."""
+
+    rows: DataFrame | None
+    per_slice: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Sample:
+        """Count the table, and draw a bounded number of its rows."""
+        settings = table.sparkSession.conf
+        n_rows = table.count()
+        n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        n_slices = min(n_partitions * SLICES_PER_PARTITION, MAX_CUTS)
+        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        slice_rows = max(min_rows, math.ceil(n_rows / n_slices))
+        per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+        drawn = table.sample(per_slice / slice_rows, seed=0) if n_rows > slice_rows else None
+        return cls(drawn, per_slice)
+
+    def map(self, step: Callable[[DataFrame], DataFrame], copies: int = 1) -> Sample:
+        """The sample after a ``step`` that turns each row into at most ``copies`` rows."""
+        return self if self.rows is None else Sample(step(self.rows), self.per_slice * copies)
+
+
+def _plan_cuts(sample: Sample, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    if sample.rows is None:
         return None
 
     point = {"key_hash": f"xxhash64({', '.join(keys)})" if keys else "0L"}
     point |= {f"order_{position}": column for position, column in enumerate(order)}
-    points = rows.selectExpr(*aliased(point))
-    step = min(SAMPLES_PER_SLICE, slice_rows)
+    points, step = sample.rows.selectExpr(*aliased(point)), sample.per_slice
     sampled = defaultdict(list)
-    for row in points.sample(step / slice_rows, seed=0).collect():
+    for row in points.collect():
         sampled[row.key_hash].append(row)
     cuts = [
         row
@@ -120,15 +138,17 @@ class OrderedRows:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        like: DataFrame | None = None,
+        like: DataFrame | Sample | None = None,
     ) -> OrderedRows:
         """Look for hot keys, which takes a count and a sample of ``rows``.
 
         ``keys`` are column names; with none, the whole table is one sequence. ``order`` holds
         numeric, boolean or text expressions, which ascend with nulls first. Where ``rows`` is
-        costly to compute, ``like`` is a cheaper table with about the same spread of keys and order.
+        costly to compute, ``like`` is a cheaper table with about the same spread of keys and order,
+        or a sample that was already drawn from one.
         """
-        cuts = _plan_cuts(rows if like is None else like, keys, order)
+        like = rows if like is None else like
+        cuts = _plan_cuts(like if isinstance(like, Sample) else Sample.of(like), keys, order)
         if cuts:
             rows = derive(rows, _slice=f"CASE WHEN {cuts.is_hot} THEN {cuts.slice_number} END")
         return cls(rows, keys, order, cuts)

@@ -4,6 +4,9 @@ A *probe* is a row that asks what was true for its key at its time; *events* sup
 Both have the key column, an integer time ``ts`` and an ``id``. They are merged into one timeline
 per key and scanned once, so the work is linear in the rows however many events a window holds.
 Copies of a row count once. Every probe is returned; one with a null key or time sees no events.
+
+Timelines on one key column can find their hot keys in a shared ``sample`` from ``sample_timeline``.
+Without one, each draws its own.
 """
 
 from collections.abc import Mapping
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from tidegate.functions.times import period_start
 from tidegate.operators.aggregates import Aggregate, Total
 from tidegate.operators.frames import aliased, derive, stack, summarise
-from tidegate.operators.ordered import OrderedRows
+from tidegate.operators.ordered import OrderedRows, Sample
 
 # Who goes first within one instant decides whether a probe sees the events of that instant.
 _EVENTS_FIRST = ("ts", "_is_probe", "id")
@@ -30,26 +33,30 @@ def _entering_and_leaving(events: DataFrame, width: int) -> DataFrame:
     return derive(both, ts=f"IF(_leaving, try_add(ts, {width}), ts)").where("ts IS NOT NULL")
 
 
+def sample_timeline(key: str, *tables: DataFrame) -> Sample:
+    """One sample of the given probes and events, for all timelines that are made from them."""
+    return Sample.of(stack(*(rows.select(key, "ts", "id") for rows in tables)))
+
+
 def as_of(
     probes: DataFrame,
     events: DataFrame,
     key: str,
     aggregates: Mapping[str, Aggregate],
     preceding: Mapping[str, Aggregate] | None = None,
-    like: tuple[DataFrame, DataFrame] | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add to each probe aggregates of its key's events at or before its time, however old.
 
     The aggregated values must be null on probes, as any column is that only events have. They may
     use the names in ``preceding``, which hold aggregates of the events before each event.
-    ``like`` may stand in for costly ``(probes, events)`` while hot keys are sought.
     """
 
     def timeline(asking: DataFrame, telling: DataFrame) -> DataFrame:
         placed = _placed(telling, key)
         return stack(derive(asking, _is_probe="true"), derive(placed, _is_probe="false"))
 
-    outline = timeline(*like) if like else None
+    outline = sample and sample.map(lambda drawn: timeline(drawn, drawn), copies=2)
     ordered = OrderedRows.of(timeline(probes, events), [key], _EVENTS_FIRST, outline).distinct()
     if preceding:
         ordered = ordered.scan(before=preceding)
@@ -58,7 +65,12 @@ def as_of(
 
 
 def trailing(
-    probes: DataFrame, events: DataFrame, key: str, width: int, aggregates: Mapping[str, Aggregate]
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    width: int,
+    aggregates: Mapping[str, Aggregate],
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add to each probe aggregates of its key's events in ``[ts - width, ts)``.
 
@@ -66,11 +78,13 @@ def trailing(
     start of the next. Both parts are running aggregates. Nothing is ever subtracted, so a huge
     value that has left the window leaves no floating-point residue behind.
     """
-    timeline = stack(
-        derive(probes, _is_event="false"),
-        derive(_entering_and_leaving(_placed(events, key), width), _is_event="true"),
-    )
-    timeline = derive(timeline, _block=period_start("ts", width))
+
+    def timeline(asking: DataFrame, telling: DataFrame) -> DataFrame:
+        both = stack(
+            derive(asking, _is_event="false"),
+            derive(_entering_and_leaving(_placed(telling, key), width), _is_event="true"),
+        )
+        return derive(both, _block=period_start("ts", width))
 
     def part(prefix: str, condition: str) -> dict[str, Aggregate]:
         return {
@@ -78,8 +92,9 @@ def trailing(
             for name, aggregate in aggregates.items()
         }
 
+    outline = sample and sample.map(lambda drawn: timeline(drawn, drawn), copies=3)
     scanned = (
-        OrderedRows.of(timeline, [key, "_block"], _PROBES_FIRST)
+        OrderedRows.of(timeline(probes, events), [key, "_block"], _PROBES_FIRST, outline)
         .distinct()
         .scan(before=part("_new_", "NOT _leaving"), after=part("_old_", "_leaving"))
     )
