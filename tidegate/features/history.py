@@ -244,7 +244,8 @@ def historical_features(
     def joined(*parts: Callable[[], DataFrame]) -> DataFrame:
         # Each part carries only the id and its own answers through its shuffle. They meet on the
         # id, which no hot key can skew.
-        return reduce(lambda left, right: left.join(right, "id"), run_together(tables.spark, *parts))
+        answers = run_together(tables.spark, *parts)
+        return reduce(lambda left, right: left.join(right, "id"), answers)
 
     def sessions_and_crowding(users: Sample) -> DataFrame:
         sessions = keep(session_at(dated, tables.logins, users, deposit=tables.deposits))
