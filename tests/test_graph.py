@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.support.graph_model import adjacency, distances, memberships, mutual_groups
-from tests.support.rows import assert_same, frame
+from tests.support.rows import assert_same, frame, plan_of
 from tidegate.operators.graph import (
     EdgeRule,
     Iteration,
@@ -38,6 +38,23 @@ def test_least_labels_travel_a_long_chain_in_few_passes(spark):
     assert writes.call_count < 20
 
 
+def test_no_pass_of_a_search_gathers_the_graph_for_a_broadcast(spark):
+    steps = edge_frame(spark, [(n, n + 1) for n in range(12)]).selectExpr("*", "1 AS step")
+    seeds = frame(spark, "node bigint, label int", [(0, 0)])
+    advance, plans = Iteration.advance, []
+
+    def noting(loop, state, *remaining):
+        state.collect()
+        plans.append(plan_of(state))
+        return advance(loop, state, *remaining)
+
+    with patch.object(Iteration, "advance", noting):
+        found = propagate_least(seeds, steps, EdgeRule("label + step", "first + second"))
+    assert_same(found, [dict(node=n, label=n) for n in range(13)])
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_connected_components_of_a_long_chain_a_star_and_noise(spark):
     edges = [(n, n + 1) for n in range(1000, 1500)] + [(2000, n) for n in range(2001, 2100)]
     edges += random_edges(200, 120)
