@@ -88,3 +88,8 @@ def test_a_pile_of_copies_counts_once_in_small_tasks(spark):
 def test_velocity_is_measured_in_small_tasks(spark, activity):
     found = features.asof_user_velocity(spark, activity.path)
     assert_same(from_small_tasks(found), activity.stated("asof_user_velocity"))
+
+
+def test_sessions_are_recovered_in_small_tasks(spark, activity):
+    found = features.asof_device_profile(spark, activity.path)
+    assert_same(from_small_tasks(found), activity.stated("asof_device_profile"))
