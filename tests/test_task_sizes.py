@@ -9,10 +9,12 @@ import pytest
 from tests.support.datasets import DataSet
 from tests.support.rows import assert_same, frame, plan_of, rows_of
 from tidegate.clock import DAY_MS
+from tidegate.features.history import historical_features
 from tidegate.operators.aggregates import Total
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
 from tidegate.operators.sizing import TASK_ROWS_SETTING
 from tidegate.plans import features
+from tidegate.sources.tables import Tables
 
 TASK_ROWS = 400
 N_ROWS = 3_000
@@ -93,3 +95,8 @@ def test_velocity_is_measured_in_small_tasks(spark, activity):
 def test_sessions_are_recovered_in_small_tasks(spark, activity):
     found = features.asof_device_profile(spark, activity.path)
     assert_same(from_small_tasks(found), activity.stated("asof_device_profile"))
+
+
+def test_the_parts_of_the_backfill_meet_in_small_tasks(spark, activity):
+    found = historical_features(Tables(spark, activity.path))
+    assert_same(from_small_tasks(found), activity.stated("feature_backfill"))

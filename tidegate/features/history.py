@@ -6,7 +6,7 @@ under the names that the feature formulas expect. Later activity never changes a
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,7 @@ from tidegate.functions import geo
 from tidegate.functions.times import to_instant
 from tidegate.operators.aggregates import Greatest, Moments, Total
 from tidegate.operators.frames import derive, stack, summarise
-from tidegate.operators.keyed import lookup
+from tidegate.operators.keyed import join_one_to_one, lookup
 from tidegate.operators.ordered import Sample
 from tidegate.operators.temporal import as_of, sample_timeline, trailing, trailing_distinct
 from tidegate.schemas import FEATURES
@@ -128,10 +128,13 @@ def session_at(
     )
 
 
-def crowding_at(sessions: DataFrame, logins: DataFrame, accounts: DataFrame) -> DataFrame:
+def crowding_at(
+    sessions: DataFrame, logins: DataFrame, accounts: DataFrame, n_rows: int | None = None
+) -> DataFrame:
     """How many users, and how many new ones, shared the IP and the device in the day before.
 
     ``sessions`` is the result of ``last_login_at`` or ``session_at``; it is read several times.
+    ``n_rows`` is about its size, if that is already known.
     """
     aged = lookup(logins, sign_ups(accounts), ["user_code"])
     visit = ("ip AS last_ip", "user_code AS id", "ts")
@@ -154,7 +157,7 @@ def crowding_at(sessions: DataFrame, logins: DataFrame, accounts: DataFrame) ->
         ACTIVITY_WINDOW_MS,
         {"users": "true"},
     ).selectExpr("id", "nullif(users, 0) AS user_count")
-    return on_ip.join(on_device, "id")
+    return join_one_to_one("id", sessions.count() if n_rows is None else n_rows, on_ip, on_device)
 
 
 def address_fan_at(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -240,18 +243,19 @@ def historical_features(
     ``keep`` stores a sample of the users, and the intermediate table that the result reads.
     """
     dated = tables.withdrawals.where("create_at IS NOT NULL")
+    n_rows = dated.count()
 
     def joined(*parts: Callable[[], DataFrame]) -> DataFrame:
         # Each part carries only the id and its own answers through its shuffle. They meet on the
         # id, which no hot key can skew.
-        answers = run_together(tables.spark, *parts)
-        return reduce(lambda left, right: left.join(right, "id"), answers)
+        return join_one_to_one("id", n_rows, *run_together(tables.spark, *parts))
 
     def sessions_and_crowding(users: Sample) -> DataFrame:
         sessions = keep(session_at(dated, tables.logins, users, deposit=tables.deposits))
         ip_terms = list_terms(tables.control_lists, "IP_ADDRESS")
         listed = lookup(sessions, ip_terms, {"entity_value": "last_ip"})
-        return listed.join(crowding_at(sessions, tables.logins, tables.accounts), "id")
+        crowding = crowding_at(sessions, tables.logins, tables.accounts, n_rows)
+        return join_one_to_one("id", n_rows, listed, crowding)
 
     def user_timelines() -> DataFrame:
         users = _sample_users(dated, tables.logins, tables.deposits, tables.trades).map(keep)
