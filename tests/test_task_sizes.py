@@ -1,6 +1,7 @@
 """A larger table makes more tasks and not larger ones, and the results stay what they are."""
 
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tidegate.features.history import historical_features
 from tidegate.operators.aggregates import Total
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
 from tidegate.operators.sizing import TASK_ROWS_SETTING
-from tidegate.plans import features
+from tidegate.plans import decisions, features
 from tidegate.sources.tables import Tables
 
 TASK_ROWS = 400
@@ -100,3 +101,10 @@ def test_sessions_are_recovered_in_small_tasks(spark, activity):
 def test_the_parts_of_the_backfill_meet_in_small_tasks(spark, activity):
     found = historical_features(Tables(spark, activity.path))
     assert_same(from_small_tasks(found), activity.stated("feature_backfill"))
+
+
+def test_rules_are_backtested_in_small_tasks(spark, activity):
+    plan = plan_of(decisions.historical_rule_backtest(spark, activity.path))
+    for key in ("id", "user_code", "address", "symbol", "last_ip", "last_device_id"):
+        n_tasks = re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)
+        assert n_tasks and min(map(int, n_tasks)) >= N_ROWS / TASK_ROWS, key
