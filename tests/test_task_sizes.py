@@ -108,3 +108,8 @@ def test_rules_are_backtested_in_small_tasks(spark, activity):
     for key in ("id", "user_code", "address", "symbol", "last_ip", "last_device_id"):
         n_tasks = re.findall(rf"hashpartitioning\({key}#[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)
         assert n_tasks and min(map(int, n_tasks)) >= N_ROWS / TASK_ROWS, key
+
+
+def test_the_prices_of_one_symbol_are_averaged_in_small_tasks(spark, activity):
+    found = features.asof_price_gap(spark, activity.path)
+    assert_same(from_small_tasks(found), activity.stated("asof_price_gap"))
