@@ -113,3 +113,8 @@ def test_rules_are_backtested_in_small_tasks(spark, activity):
 def test_the_prices_of_one_symbol_are_averaged_in_small_tasks(spark, activity):
     found = features.asof_price_gap(spark, activity.path)
     assert_same(from_small_tasks(found), activity.stated("asof_price_gap"))
+
+
+def test_the_last_activity_is_found_in_small_tasks(spark, activity):
+    found = features.asof_last_activity(spark, activity.path)
+    assert_same(from_small_tasks(found), activity.stated("asof_last_activity"))
