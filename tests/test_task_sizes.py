@@ -118,3 +118,8 @@ def test_the_prices_of_one_symbol_are_averaged_in_small_tasks(spark, activity):
 def test_the_last_activity_is_found_in_small_tasks(spark, activity):
     found = features.asof_last_activity(spark, activity.path)
     assert_same(from_small_tasks(found), activity.stated("asof_last_activity"))
+
+
+def test_baselines_are_built_in_small_tasks(spark, activity):
+    found = features.asof_withdrawal_deviation(spark, activity.path)
+    assert_same(from_small_tasks(found), activity.stated("asof_withdrawal_deviation"))
