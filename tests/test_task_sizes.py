@@ -10,7 +10,7 @@ import pytest
 from tests.support.datasets import DataSet
 from tests.support.rows import assert_same, frame, plan_of, rows_of
 from tidegate.clock import DAY_MS
-from tidegate.features.history import historical_features
+from tidegate.features.history import first_uses, historical_features
 from tidegate.operators.aggregates import Total
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
 from tidegate.operators.sizing import TASK_ROWS_SETTING
@@ -98,6 +98,16 @@ def test_sessions_are_recovered_in_small_tasks(spark, activity):
     assert_same(from_small_tasks(found), activity.stated("asof_device_profile"))
 
 
+def test_first_uses_are_found_in_small_tasks(spark):
+    rare = [(n, f"device-{n}", n, n) for n in range(1, N_ROWS)]
+    busy = [(0, "device-0", n // 2, N_ROWS + n) for n in range(N_ROWS)]
+    unusable = [(None, "device-0", -1, -1), (0, None, -1, -2), (0, "device-0", None, -3)]
+    ddl = "user_code bigint, device_id string, ts bigint, id bigint"
+    logins = frame(spark, ddl, rare + busy[::-1] + busy[:5] + unusable)
+    found = from_small_tasks(first_uses(logins, "device_id"))
+    assert_same(found, frame(spark, ddl, rare + busy[:1]))
+
+
 def test_the_parts_of_the_backfill_meet_in_small_tasks(spark, activity):
     found = historical_features(Tables(spark, activity.path))
     assert_same(from_small_tasks(found), activity.stated("feature_backfill"))

@@ -26,15 +26,17 @@ from tidegate.features.lookups import listed_users, wallet_checks
 from tidegate.functions import geo
 from tidegate.functions.times import to_instant
 from tidegate.operators.aggregates import Greatest, Moments, Total
-from tidegate.operators.frames import derive, stack, summarise
+from tidegate.operators.frames import derive, stack
 from tidegate.operators.keyed import join_one_to_one, lookup
-from tidegate.operators.ordered import Sample
+from tidegate.operators.ordered import OrderedRows, Sample
 from tidegate.operators.temporal import as_of, sample_timeline, trailing, trailing_distinct
 from tidegate.schemas import FEATURES
 from tidegate.session import run_together
 from tidegate.sinks.folders import materialize
 from tidegate.sources.tables import Tables
 
+_NOVELTIES = ("device_id", "ip")
+
 
 def _probes(withdrawals: DataFrame, *columns: str) -> DataFrame:
     return withdrawals.selectExpr("id", "create_at AS ts", *columns)
@@ -48,14 +50,23 @@ def _amounts(withdrawals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _sample_users(withdrawals: DataFrame, *activity: DataFrame) -> Sample:
     """Who did something when, as the sample by which the timelines of busy users are cut."""
-    return sample_timeline("user_code", _probes(withdrawals, "user_code"), *activity)
+    probes = _probes(withdrawals, "user_code")
+    return sample_timeline("user_code", probes, *activity, subkeys=_NOVELTIES)
+
+
+def first_uses(logins: DataFrame, column: str, sample: Sample | None = None) -> DataFrame:
+    """The ``ts`` and ``id`` of each user's first login with each value of ``column``.
+
+    A ``sample`` that covers the logins and has that column saves drawing one.
+    """
+    pair, order = ["user_code", column], ["ts", "id"]
 
+    def uses(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=[*pair, "ts"]).select(*pair, *order)
 
-def first_uses(logins: DataFrame, column: str) -> DataFrame:
-    """The ``ts`` and ``id`` of each user's first login with each value of ``column``."""
-    usable = logins.dropna(subset=["user_code", "ts", column])
-    firsts = summarise(usable, ["user_code", column], first="min(struct(ts, id))")
-    return firsts.selectExpr("user_code", column, "first.*")
+    ordered = OrderedRows.of(uses(logins), pair, order, sample and sample.map(uses)).distinct()
+    counted = ordered.scan(before={"n_earlier": Total("1")}).rows
+    return counted.where("n_earlier = 0").drop("n_earlier")
 
 
 def _activity_times(activity: Mapping[str, DataFrame]) -> tuple[list[DataFrame], dict]:
@@ -87,12 +98,14 @@ def session_at(
     Further ``KIND=table`` arguments share the timeline, and add their ``last_KIND_ts``.
     """
     times, latest = _activity_times(activity)
+    users = users or _sample_users(withdrawals, logins, *times)
+    firsts = {column: first_uses(logins, column, users) for column in _NOVELTIES}
     session = "ts, id, ip, device_id, session_risk_score"
     events = stack(
         logins.selectExpr("user_code", *session.split(", "), "lat", "lon", "'login' AS kind"),
         *(
-            first_uses(logins, column).selectExpr("user_code", "ts", "id", f"'{column}' AS kind")
-            for column in ("device_id", "ip")
+            rows.selectExpr("user_code", "ts", "id", f"'{column}' AS kind")
+            for column, rows in firsts.items()
         ),
         *times,
     )
@@ -101,7 +114,7 @@ def session_at(
         _probes(withdrawals, "user_code"),
         events,
         "user_code",
-        sample=users or _sample_users(withdrawals, logins, *times),
+        sample=users,
         preceding={"origin": Greatest(f"CASE WHEN {geo.IS_LOCATED} THEN {geo.POSITION} END")},
         aggregates={
             "login": Greatest(f"CASE WHEN kind = 'login' THEN struct({session}) END"),

@@ -9,7 +9,7 @@ Timelines on one key column can find their hot keys in a shared ``sample`` from
 Without one, each draws its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -33,9 +33,16 @@ def _entering_and_leaving(events: DataFrame, width: int) -> DataFrame:
     return derive(both, ts=f"IF(_leaving, try_add(ts, {width}), ts)").where("ts IS NOT NULL")
 
 
-def sample_timeline(key: str, *tables: DataFrame) -> Sample:
-    """One sample of the given probes and events, for all timelines that are made from them."""
-    return Sample.of(stack(*(rows.select(key, "ts", "id") for rows in tables)))
+def sample_timeline(key: str, *tables: DataFrame, subkeys: Sequence[str] = ()) -> Sample:
+    """One sample of the given probes and events, for all timelines that are made from them.
+
+    ``subkeys`` are kept from the tables that have them, for scans that divide a key by one of them.
+    """
+
+    def outline(rows: DataFrame) -> DataFrame:
+        return rows.select(key, "ts", "id", *(name for name in subkeys if name in rows.columns))
+
+    return Sample.of(stack(*map(outline, tables)))
 
 
 def as_of(
