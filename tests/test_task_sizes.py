@@ -14,6 +14,7 @@ from tidegate.features.history import first_uses, historical_features
 from tidegate.operators.aggregates import Total
 from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
 from tidegate.operators.sizing import TASK_ROWS_SETTING
+from tidegate.operators.temporal import trailing_distinct
 from tidegate.plans import decisions, features
 from tidegate.sources.tables import Tables
 
@@ -120,6 +121,36 @@ def test_rules_are_backtested_in_small_tasks(spark, activity):
         assert n_tasks and min(map(int, n_tasks)) >= N_ROWS / TASK_ROWS, key
 
 
+def test_the_members_of_a_window_are_counted_in_small_tasks(spark, configure):
+    configure({MIN_SLICE_ROWS_SETTING: str(10 * N_ROWS)})
+    visits = [(n % 100, n % 3, n * n % 47) for n in range(N_ROWS)]
+    rows = frame(spark, "key int, id bigint, ts bigint", visits)
+    found = trailing_distinct(rows, rows, "key", 4, {"n": "true"})
+
+    n_tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(found))
+    assert n_tasks and min(map(int, n_tasks)) >= N_ROWS / TASK_ROWS
+
+    def n_members(key, time):
+        return len({member for k, member, t in visits if k == key and time - 4 <= t < time})
+
+    assert_same(found, [dict(key=k, id=m, ts=t, n=n_members(k, t)) for k, m, t in set(visits)])
+
+
+def test_a_member_with_most_of_the_events_counts_once(spark):
+    ddl = "key int, id bigint, ts bigint"
+    busy = [(0, 1, time) for time in range(N_ROWS) if time % 100 < 90]
+    visits = busy + busy[:1] * TASK_ROWS + [(0, 2, time) for time in range(0, N_ROWS, 7)]
+    probes = [(0, time, time) for time in range(N_ROWS + 10)]
+    found = trailing_distinct(
+        frame(spark, ddl, probes), frame(spark, ddl, visits), "key", 5, {"n": "true"}
+    )
+    expected = [
+        dict(key=0, id=time, ts=time, n=len({m for _, m, t in visits if time - 5 <= t < time}))
+        for _, _, time in probes
+    ]
+    assert_same(from_small_tasks(found), expected)
+
+
 def test_the_prices_of_one_symbol_are_averaged_in_small_tasks(spark, activity):
     found = features.asof_price_gap(spark, activity.path)
     assert_same(from_small_tasks(found), activity.stated("asof_price_gap"))

@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tidegate.functions.times import period_start
-from tidegate.operators.aggregates import Aggregate, Total
-from tidegate.operators.frames import aliased, derive, stack, summarise
+from tidegate.operators.aggregates import Aggregate, Greatest, Least, Total
+from tidegate.operators.frames import aliased, derive, stack
 from tidegate.operators.ordered import OrderedRows, Sample
 
 # Who goes first within one instant decides whether a probe sees the events of that instant.
@@ -109,6 +109,30 @@ def trailing(
     return scanned.rows.where("NOT _is_event").selectExpr(*probes.columns, *aliased(whole))
 
 
+def _span_steps(
+    events: DataFrame, key: str, width: int, tests: Sequence[str], sample: Sample
+) -> DataFrame:
+    """A ``_step`` of 1 where a member starts to count for test ``_count``, and -1 where it stops.
+
+    A span lasts as long as each of the member's events comes within ``width`` of the one before.
+    """
+    met = {f"_met_{n}": f"CASE WHEN {test} THEN ts END" for n, test in enumerate(tests)}
+    times = events.selectExpr(key, "id", "ts", *aliased(met))
+    ordered = OrderedRows.of(times, [key, "id"], ["ts"], sample).distinct()
+    scanned = ordered.scan(
+        before={f"_previous{time}": Greatest(time) for time in met},
+        after={f"_next{time}": Least(time) for time in met},
+    )
+    edges = []
+    for n, time in enumerate(met):
+        end = f"try_add({time}, {width})"
+        opens = f"_previous{time} IS NULL OR try_add(_previous{time}, {width}) < {time}"
+        closes = f"_next{time} IS NULL OR {end} < _next{time}"
+        edges += [f"{n}, IF({opens}, {time}, NULL), 1", f"{n}, IF({closes}, {end}, NULL), -1"]
+    steps = f"stack({len(edges)}, {', '.join(edges)}) AS (_count, ts, _step)"
+    return scanned.rows.selectExpr(key, "id", steps).where("ts IS NOT NULL")
+
+
 def trailing_distinct(
     probes: DataFrame,
     events: DataFrame,
@@ -126,32 +150,16 @@ def trailing_distinct(
     """
 
     def members(rows: DataFrame) -> DataFrame:
-        return _entering_and_leaving(_placed(rows, key).where("id IS NOT NULL"), width)
-
-    met = ", ".join(f"CASE WHEN {test} THEN {n} END" for n, test in enumerate(counts.values()))
-    counted = events.selectExpr(key, "id", "ts", f"explode(array({met})) AS _count")
-    # Within one block a member's events overlap, so they make one span. It starts no earlier than
-    # the end of the span from the block before.
-    spans = summarise(
-        members(counted.where("_count IS NOT NULL")),
-        [key, "id", "_count", period_start("ts", width)],
-        first_entry="min(CASE WHEN NOT _leaving THEN ts END)",
-        last_entry="max(CASE WHEN NOT _leaving THEN ts END)",
-        covered_until="max(CASE WHEN _leaving THEN ts END)",
-    ).where("first_entry IS NOT NULL")
-    steps = spans.selectExpr(
-        key,
-        "id",
-        "_count",
-        "true AS _is_event",
-        f"""stack(2, greatest(first_entry, covered_until), 1, try_add(last_entry, {width}), -1)
-            AS (ts, _step)""",
-    ).where("ts IS NOT NULL")
+        return _placed(rows, key).where("id IS NOT NULL")
 
     asking = derive(probes, _is_event="false")
-    unreduced = members((events if like is None else like).selectExpr(key, "id", "ts"))
-    outline = stack(asking, derive(unreduced, _is_event="true"))
+    plain = members((events if like is None else like).selectExpr(key, "id", "ts"))
+    sample = Sample.of(stack(asking, derive(_entering_and_leaving(plain, width), _is_event="true")))
+    entries = sample.map(lambda drawn: drawn.where("NOT _leaving"))
+    steps = _span_steps(members(events), key, width, list(counts.values()), entries)
+
     totals = {name: Total(f"IF(_count = {n}, _step, 0)") for n, name in enumerate(counts)}
-    ordered = OrderedRows.of(stack(asking, steps), [key], _PROBES_FIRST, like=outline)
+    timeline = stack(asking, derive(steps, _is_event="true"))
+    ordered = OrderedRows.of(timeline, [key], _PROBES_FIRST, sample)
     answered = ordered.distinct().scan(through=totals).rows.where("NOT _is_event")
     return answered.selectExpr(*probes.columns, *counts)
