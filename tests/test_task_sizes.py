@@ -10,12 +10,19 @@ import pytest
 from tests.support.datasets import DataSet
 from tests.support.rows import assert_same, frame, plan_of, rows_of
 from tidegate.clock import DAY_MS
-from tidegate.features.history import first_uses, historical_features
+from tidegate.features.history import (
+    baseline_at,
+    first_uses,
+    historical_features,
+    session_at,
+    velocity_at,
+)
 from tidegate.operators.aggregates import Total
-from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows
+from tidegate.operators.ordered import MIN_SLICE_ROWS_SETTING, OrderedRows, Sample
 from tidegate.operators.sizing import TASK_ROWS_SETTING
-from tidegate.operators.temporal import trailing_distinct
+from tidegate.operators.temporal import trailing, trailing_distinct
 from tidegate.plans import decisions, features
+from tidegate.schemas import LOGINS, WITHDRAWALS
 from tidegate.sources.tables import Tables
 
 TASK_ROWS = 400
@@ -164,3 +171,46 @@ def test_the_last_activity_is_found_in_small_tasks(spark, activity):
 def test_baselines_are_built_in_small_tasks(spark, activity):
     found = features.asof_withdrawal_deviation(spark, activity.path)
     assert_same(from_small_tasks(found), activity.stated("asof_withdrawal_deviation"))
+
+
+def test_one_sample_cuts_all_timelines_of_the_backfill(spark, activity, monkeypatch):
+    draw, sampled = Sample.of, []
+
+    def noting(table):
+        sampled.append(table)
+        return draw(table)
+
+    monkeypatch.setattr(Sample, "of", noting)
+    plan = plan_of(historical_features(Tables(spark, activity.path)))
+    assert len(sampled) == 1
+    for key in ("user_code", "address", "symbol", "last_ip", "last_device_id"):
+        assert re.search(rf"hashpartitioning\({key}#[^)]*_slice#", plan), key
+
+
+def test_a_table_is_not_read_again_for_each_of_its_roles(spark, activity, configure):
+    configure({MIN_SLICE_ROWS_SETTING: str(100 * N_ROWS)})
+    tables = Tables(spark, activity.path)
+    assert plan_of(baseline_at(tables.withdrawals)).count("FileScan") == 1
+    assert plan_of(velocity_at(tables.withdrawals, tables.trades)).count("FileScan") == 2
+    assert plan_of(session_at(tables.withdrawals, tables.logins)).count("FileScan") == 3
+
+
+def test_own_events_count_like_separate_ones_among_odd_rows(spark):
+    ddl = "key int, id bigint, ts bigint, x int"
+    repeated = [(1, 1, 0, 5), (1, 1, 0, 5), (1, 1, 0, 7), (1, 1, 1, 7), (1, 2, 2, 3)]
+    odd = [(None, 3, 1, 1), (None, 4, 2, 1), (1, 5, None, 1), (1, None, 2, 1), (1, 6, 3, None)]
+    totals = {"n": Total("1"), "n_odd": Total("parity")}
+    for values in ([], [*repeated, *odd, (1, 7, 2**63 - 2, 1), (1, 8, 2**63 - 1, 1)]):
+        rows = frame(spark, ddl, values)
+        events = rows.selectExpr("key", "id", "ts", "x % 2 AS parity")
+        found = trailing(rows, None, "key", 3, totals, own_events={"parity": "x % 2"})
+        assert_same(found, trailing(rows, events, "key", 3, totals), allow_empty=True)
+
+
+def test_a_device_and_an_ip_of_one_name_are_new_apart(spark):
+    used = [("a", "b"), ("b", "a"), ("a", None), (None, ""), ("", "b")]
+    logins = frame(spark, LOGINS, [(n, 7, n, *names) for n, names in enumerate(used)] * 2)
+    withdrawals = frame(spark, WITHDRAWALS, [(n, None, 7, n) for n in range(len(used))])
+    found = session_at(withdrawals, logins).orderBy("id").select("is_new_ip", "is_new_device")
+    expected = [(True, True), (True, True), (False, False), (False, True), (True, False)]
+    assert found.collect() == expected

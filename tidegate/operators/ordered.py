Stop re-reading the activity tables (feature_backfill)

Symptom: feature_backfill read 52.1 million rows to work through 2.8 million rows of activity.
Evidence: 23.8 million of them were counts and samples, since five timelines each sought their own hot keys; withdrawals were scanned 27 times and logins 18 times, partly once per role.
Fix: One stored sample serves all timelines, withdrawals are read once as both probes and events, new devices and IPs are found in one pass, and sessions are joined on the id once instead of three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2924 -> 2544 s, shuffle 9.02 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 6.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 11737 -> 9195 s, shuffle 59.23 -> 57.28 GB, spill 0.00 -> 0.00 GB, read 56.36 -> 39.71 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2692 -> 2642 s, shuffle 9.52 -> 9.24 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 6.34 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -51,12 +51,13 @@ class _Cuts:
 class Sample:
     """Drawn ``rows``, of which ``per_slice`` stand for one slice; none if no cut can be needed.
 
-    ``n_rows`` is the size of the whole table that they stand for.
+    ``n_rows`` is the size of the whole table that they stand for, and ``rate`` the share drawn.
     """
 
     rows: DataFrame | None
     per_slice: int
     n_rows: int
+    rate: float
 
     @classmethod
     def of(cls, table: DataFrame) -> Sample:
@@ -69,13 +70,24 @@ class Sample:
         min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(min_rows, math.ceil(n_rows / n_slices))
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-        drawn = table.sample(per_slice / slice_rows, seed=0) if n_rows > slice_rows else None
-        return cls(drawn, per_slice, n_rows)
+        rate = per_slice / slice_rows
+        drawn = table.sample(rate, seed=0) if n_rows > slice_rows else None
+        return cls(drawn, per_slice, n_rows, rate)
 
     def map(self, step: Callable[[DataFrame], DataFrame], copies: int = 1) -> Sample:
         """The sample after a ``step`` that turns each row into at most ``copies`` rows."""
         drawn = None if self.rows is None else step(self.rows)
-        return Sample(drawn, self.per_slice * copies, self.n_rows * copies)
+        return Sample(drawn, self.per_slice * copies, self.n_rows * copies, self.rate)
+
+    def recounted(self) -> Sample:
+        """Size the table anew by its drawn rows, after steps that dropped or repeated some.
+
+        The estimate errs high by several standard deviations, so that tasks come out no larger.
+        """
+        if self.rows is None:
+            return self
+        n_drawn = self.rows.count()
+        return replace(self, n_rows=math.ceil((n_drawn + 5 * math.sqrt(n_drawn)) / self.rate))
 
 
 def _plan_cuts(sample: Sample, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:

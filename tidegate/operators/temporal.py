@@ -6,10 +6,11 @@ per key and scanned once, so the work is linear in the rows however many events
 Copies of a row count once. Every probe is returned; one with a null key or time sees no events.
 
 Timelines on one key column can find their hot keys in a shared ``sample`` from ``sample_timeline``.
-Without one, each draws its own.
+``window_outline`` makes it serve windows on its other keys too. Without one, each draws its own.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -33,10 +34,30 @@ def _entering_and_leaving(events: DataFrame, width: int) -> DataFrame:
     return derive(both, ts=f"IF(_leaving, try_add(ts, {width}), ts)").where("ts IS NOT NULL")
 
 
+def _in_both_roles(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Every row as a probe and as an entering and a leaving event, from one read of the table."""
+    roles = derive(
+        rows.selectExpr("*", "explode(array(NULL, false, true)) AS _leaving"),
+        _is_event="_leaving IS NOT NULL",
+        ts=f"IF(_leaving, try_add(ts, {width}), ts)",
+    )
+    return roles.where(f"NOT _is_event OR ({key} IS NOT NULL AND ts IS NOT NULL)")
+
+
+def _with_own_events(probes: DataFrame, key: str, width: int, told: Mapping[str, str]) -> DataFrame:
+    """The probes, and for each an event that has only its key, time, id and ``told`` columns."""
+    asked = {name: name for name in probes.columns if name not in (key, "ts", "id")}
+    columns = {
+        name: f"IF(_is_event, {told.get(name, 'NULL')}, {asked.get(name, 'NULL')})"
+        for name in {**asked, **told}
+    }
+    return derive(_in_both_roles(probes, key, width), **columns)
+
+
 def sample_timeline(key: str, *tables: DataFrame, subkeys: Sequence[str] = ()) -> Sample:
     """One sample of the given probes and events, for all timelines that are made from them.
 
-    ``subkeys`` are kept from the tables that have them, for scans that divide a key by one of them.
+    ``subkeys`` are kept from the tables that have them, for scans that group by one of them.
     """
 
     def outline(rows: DataFrame) -> DataFrame:
@@ -45,6 +66,22 @@ def sample_timeline(key: str, *tables: DataFrame, subkeys: Sequence[str] = ()) -
     return Sample.of(stack(*map(outline, tables)))
 
 
+def window_outline(
+    sample: Sample, key: str, width: int, is_probe: str, is_event: str, event_id: str
+) -> Sample:
+    """The ``outline`` of one trailing window, from a stored sample that covers more tables.
+
+    Two conditions say which drawn rows are its probes and which its events. A row may be both.
+    """
+
+    def timeline(drawn: DataFrame) -> DataFrame:
+        rows = _in_both_roles(drawn, key, width).where(f"IF(_is_event, {is_event}, {is_probe})")
+        return derive(rows, id=f"IF(_is_event, {event_id}, id)")
+
+    # Three rows for each is the size that stands if nothing was drawn.
+    return replace(sample.map(timeline), n_rows=3 * sample.n_rows).recounted()
+
+
 def as_of(
     probes: DataFrame,
     events: DataFrame,
@@ -73,25 +110,27 @@ def as_of(
 
 def trailing(
     probes: DataFrame,
-    events: DataFrame,
+    events: DataFrame | None,
     key: str,
     width: int,
     aggregates: Mapping[str, Aggregate],
     sample: Sample | None = None,
+    *,
+    outline: Sample | None = None,
+    own_events: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add to each probe aggregates of its key's events in ``[ts - width, ts)``.
 
     Time is divided into blocks as long as the window, so a window is the end of one block plus the
     start of the next. Both parts are running aggregates. Nothing is ever subtracted, so a huge
     value that has left the window leaves no floating-point residue behind.
+
+    With ``own_events``, every probe is an event too, with the given ``column: expression`` pairs.
+    That reads a table once where passing it as probes and as events would read it twice.
     """
 
-    def timeline(asking: DataFrame, telling: DataFrame) -> DataFrame:
-        both = stack(
-            derive(asking, _is_event="false"),
-            derive(_entering_and_leaving(_placed(telling, key), width), _is_event="true"),
-        )
-        return derive(both, _block=period_start("ts", width))
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return derive(rows, _block=period_start("ts", width))
 
     def part(prefix: str, condition: str) -> dict[str, Aggregate]:
         return {
@@ -99,9 +138,18 @@ def trailing(
             for name, aggregate in aggregates.items()
         }
 
-    outline = sample and sample.map(lambda drawn: timeline(drawn, drawn), copies=3)
+    if own_events is None:
+        timeline = derive(probes, _is_event="false")
+    else:
+        timeline = _with_own_events(probes, key, width, own_events)
+    if events is not None:
+        passing = _entering_and_leaving(_placed(events, key), width)
+        timeline = stack(timeline, derive(passing, _is_event="true"))
+    if sample and not outline:
+        outline = sample.map(lambda drawn: _in_both_roles(drawn, key, width), copies=3)
+    like = outline and outline.map(in_blocks)
     scanned = (
-        OrderedRows.of(timeline(probes, events), [key, "_block"], _PROBES_FIRST, outline)
+        OrderedRows.of(in_blocks(timeline), [key, "_block"], _PROBES_FIRST, like)
         .distinct()
         .scan(before=part("_new_", "NOT _leaving"), after=part("_old_", "_leaving"))
     )
@@ -140,13 +188,15 @@ def trailing_distinct(
     width: int,
     counts: Mapping[str, str],
     like: DataFrame | None = None,
+    outline: Sample | None = None,
 ) -> DataFrame:
     """Add to each probe exact counts of the distinct ``id`` values in ``[ts - width, ts)``.
 
     Here an event's ``id`` is the member to count, such as a user. ``counts`` maps each new column
     to the condition that events must meet for it. No set is ever built: the events of a member are
     reduced to disjoint spans during which it counts, and a running sum of the starts and ends of
-    spans gives the answer. ``like`` may stand in for costly ``events`` while hot keys are sought.
+    spans gives the answer. ``like`` may stand in for costly ``events`` while hot keys are sought,
+    and an ``outline`` spares the search.
     """
 
     def members(rows: DataFrame) -> DataFrame:
@@ -154,7 +204,8 @@ def trailing_distinct(
 
     asking = derive(probes, _is_event="false")
     plain = members((events if like is None else like).selectExpr(key, "id", "ts"))
-    sample = Sample.of(stack(asking, derive(_entering_and_leaving(plain, width), _is_event="true")))
+    passing = derive(_entering_and_leaving(plain, width), _is_event="true")
+    sample = outline or Sample.of(stack(asking, passing))
     entries = sample.map(lambda drawn: drawn.where("NOT _leaving"))
     steps = _span_steps(members(events), key, width, list(counts.values()), entries)
 
