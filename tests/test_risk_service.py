@@ -6,9 +6,10 @@ from operator import itemgetter
 
 from tests.support import decision_model, enrichment_model, intake_model
 from tests.support.arrivals import Arrivals, dying_after
-from tests.support.rows import arrow_table, assert_same, pick
+from tests.support.rows import arrow_table, assert_same, pick, plan_of
 from tidegate.clock import epoch_ms
 from tidegate.decisions.routing import RESULTS
+from tidegate.operators.ordered import Sample
 from tidegate.plans import DEFAULT_AS_OF, streams
 from tidegate.plans.statements import statement
 from tidegate.schemas import ADDRESS_CHECKS, INPUTS
@@ -126,3 +127,35 @@ def test_a_slow_feature_batch_does_not_cause_a_fallback(spark, tiny, tmp_path):
     finally:
         service.stop()
     assert service.outputs.journal.read().first().feature_match == "EXACT"
+
+
+def test_a_batch_samples_in_one_pass_and_leaves_out_old_deposits(spark, inputs, monkeypatch):
+    draw, sampled = Sample.of, []
+
+    def noting(table, keep=None):
+        sample = draw(table, keep)
+        sampled.append((sample.n_rows, keep is not None, plan_of(table)))
+        return sample
+
+    monkeypatch.setattr(Sample, "of", noting)
+    monkeypatch.setattr("tidegate.jobs.batches.MAX_LISTED_KEYS", 0)
+    created, limit = epoch_ms(at(0)), epoch_ms(at(-300))
+    path = inputs(
+        accounts=[(7,), (8,)],
+        deposits=[(1, 7, limit), (1, 7, limit), (2, 8, limit - 1), (3, 7, 0), (4, 8), (5, None, 0)],
+        withdraw_cdc=[
+            change(1, 1, id=1, create_at=created),
+            change(2, 1, id=2, create_at=created, user_code=8),
+            change(3, 1, id=3),
+        ],
+        trigger_events=[
+            (txn, at(1), json.dumps({"user_code": user, "id": txn}))
+            for txn, user in enumerate((7, 8, 7), start=1)
+        ],
+    )
+    decided = streams.withdrawal_risk_service(spark, path).orderBy("event_id").collect()
+    assert [row.rapid_cycling for row in decided] == [True, False, False]
+    sizes, in_one_pass, plans = zip(*sampled)
+    assert sizes[0] == 3 + 2
+    assert in_one_pass == (True, True, True)
+    assert "LeftSemi" not in plans[-1]

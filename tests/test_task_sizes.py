@@ -23,6 +23,7 @@ from tidegate.operators.sizing import TASK_ROWS_SETTING
 from tidegate.operators.temporal import trailing, trailing_distinct
 from tidegate.plans import decisions, features
 from tidegate.schemas import LOGINS, WITHDRAWALS
+from tidegate.sinks.folders import materialize
 from tidegate.sources.tables import Tables
 
 TASK_ROWS = 400
@@ -214,3 +215,21 @@ def test_a_device_and_an_ip_of_one_name_are_new_apart(spark):
     found = session_at(withdrawals, logins).orderBy("id").select("is_new_ip", "is_new_device")
     expected = [(True, True), (True, True), (False, False), (False, True), (True, False)]
     assert found.collect() == expected
+
+
+@pytest.mark.parametrize("n_rows", [0, 10, N_ROWS])
+def test_a_sample_drawn_while_counting_is_as_small_as_any(spark, n_rows):
+    rows = spark.range(N_ROWS).selectExpr("nullif(id % 3, 0) AS key").limit(n_rows)
+    stored, plain = Sample.of(rows, materialize), Sample.of(rows)
+    assert (stored.n_rows, stored.per_slice, stored.rate) == (n_rows, plain.per_slice, plain.rate)
+    if plain.rows is None:
+        assert stored.rows is None
+    else:
+        assert "Range" not in plan_of(stored.rows)
+        assert stored.rows.count() == pytest.approx(n_rows * plain.rate, rel=0.1)
+
+
+def test_a_stored_sample_of_a_large_table_is_thinned(spark, monkeypatch):
+    monkeypatch.setattr("tidegate.operators.ordered.MAX_CUTS", 10)
+    stored = Sample.of(spark.range(10 * N_ROWS), materialize)
+    assert stored.rows.count() == pytest.approx(10 * stored.per_slice, rel=0.25)

@@ -6,6 +6,7 @@ from tidegate.clock import SECOND_MS
 from tidegate.operators.aggregates import Greatest
 from tidegate.operators.frames import derive, summarise
 from tidegate.operators.keyed import latest_per_key, lookup
+from tidegate.operators.ordered import Keep
 from tidegate.operators.temporal import as_of
 from tidegate.schemas import FEATURES
 
@@ -72,10 +73,13 @@ def await_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def resolve_at_deadline(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def resolve_at_deadline(
+    requests: DataFrame, versions: DataFrame, keep: Keep | None = None
+) -> DataFrame:
     """As ``resolve_features``, against the feature table as it stood at each request's deadline.
 
     ``versions`` may hold several rows of a transaction, each in force from its ``update_time``.
+    ``keep`` stores the sample in which busy users are sought.
     """
     # Every request and version appears on two timelines: its transaction's and its user's.
     scopes = "posexplode(array(array(user_code, txn_id), array(user_code))) AS (is_wide, scope)"
@@ -87,7 +91,7 @@ def resolve_at_deadline(requests: DataFrame, versions: DataFrame) -> DataFrame:
         scopes,
     )
     found = summarise(
-        as_of(probes, writes, "scope", {"latest": Greatest("version")}),
+        as_of(probes, writes, "scope", {"latest": Greatest("version")}, keep=keep),
         ["id AS event_id"],
         _own="max(latest) FILTER (WHERE is_wide = 0)",
         _any="max(latest)",

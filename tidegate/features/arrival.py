@@ -11,17 +11,18 @@ from tidegate.ingest.changes import SEQUENCE
 from tidegate.operators.aggregates import Greatest
 from tidegate.operators.frames import derive
 from tidegate.operators.keyed import lookup
-from tidegate.operators.ordered import OrderedRows
+from tidegate.operators.ordered import Keep, OrderedRows, Sample
 from tidegate.operators.temporal import as_of
 from tidegate.schemas import FEATURES
 
 _CHECK_RESULTS = ("is_sanctioned", "sanctions_status", "destination_age_hours", "age_status")
 
 
-def _with_live_deposit(changes: DataFrame, deposits: DataFrame) -> DataFrame:
+def _with_live_deposit(changes: DataFrame, deposits: DataFrame, keep: Keep | None) -> DataFrame:
     probes = derive(changes, own_id="id", id="msg_offset", ts="unix_millis(received_at)")
     events = deposits.selectExpr("user_code", "ts", "ts AS deposit_ts")
-    found = as_of(probes, events, "user_code", {"live_deposit_ts": Greatest("deposit_ts")})
+    latest = {"live_deposit_ts": Greatest("deposit_ts")}
+    found = as_of(probes, events, "user_code", latest, keep=keep)
     return derive(found, id="own_id").drop("own_id", "ts")
 
 
@@ -31,17 +32,19 @@ def features_on_arrival(
     deposits: DataFrame,
     refreshed_checks: DataFrame,
     first_requests: DataFrame,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """The sequence and the 43 risk columns of every change, stamped with its ``received_at``.
 
     ``rapid_cycling`` rests on the user's last deposit up to that moment. A wallet's refreshed
     checks replace those in ``lookups`` only if it was first requested strictly earlier.
+    ``keep`` stores the sample in which busy users are sought.
     """
     wallet = {"destination_address": "address", "chain": "chain"}
     refreshed = lookup(first_requests, wallet_checks(refreshed_checks), wallet).selectExpr(
         "address", "chain", "requested_at", f"struct({', '.join(_CHECK_RESULTS)}) AS refreshed"
     )
-    rows = attach_lookups(_with_live_deposit(changes, deposits), lookups)
+    rows = attach_lookups(_with_live_deposit(changes, deposits, keep), lookups)
     rows = derive(
         lookup(rows, refreshed, ["address", "chain"]),
         update_time="received_at",
@@ -52,13 +55,15 @@ def features_on_arrival(
     return derive(scored, rapid_cycling="is_cycling").drop("is_cycling")
 
 
-def versions_in_force(versions: DataFrame) -> DataFrame:
+def versions_in_force(versions: DataFrame, keep: Keep | None = None) -> DataFrame:
     """The feature rows that were ever their transaction's current one, each once.
 
     A row never was if a later change in the log had arrived no later. Stored rows, which have no
-    sequence, give way to any change.
+    sequence, give way to any change. ``keep`` stores the sample in which busy keys are sought.
     """
     place = f"struct({', '.join(SEQUENCE)})"
     order = ["unix_micros(update_time)", "msg_offset IS NULL", *(f"~{name}" for name in SEQUENCE)]
-    rivals = OrderedRows.of(versions, FEATURES.key, order).scan(before={"rival": Greatest(place)})
+    sample = Sample.of(versions.select(*FEATURES.key, "update_time", *SEQUENCE), keep)
+    ordered = OrderedRows.of(versions, FEATURES.key, order, sample)
+    rivals = ordered.scan(before={"rival": Greatest(place)})
     return rivals.rows.where(f"rival IS NULL OR rival < {place}").select(FEATURES.names)

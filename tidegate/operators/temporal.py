@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tidegate.functions.times import period_start
 from tidegate.operators.aggregates import Aggregate, Greatest, Least, Total
 from tidegate.operators.frames import aliased, derive, stack
-from tidegate.operators.ordered import OrderedRows, Sample
+from tidegate.operators.ordered import Keep, OrderedRows, Sample
 
 # Who goes first within one instant decides whether a probe sees the events of that instant.
 _EVENTS_FIRST = ("ts", "_is_probe", "id")
@@ -89,19 +89,25 @@ def as_of(
     aggregates: Mapping[str, Aggregate],
     preceding: Mapping[str, Aggregate] | None = None,
     sample: Sample | None = None,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Add to each probe aggregates of its key's events at or before its time, however old.
 
     The aggregated values must be null on probes, as any column is that only events have. They may
     use the names in ``preceding``, which hold aggregates of the events before each event.
+    Without a ``sample``, ``keep`` lets one be drawn in a single pass.
     """
 
     def timeline(asking: DataFrame, telling: DataFrame) -> DataFrame:
         placed = _placed(telling, key)
         return stack(derive(asking, _is_probe="true"), derive(placed, _is_probe="false"))
 
-    outline = sample and sample.map(lambda drawn: timeline(drawn, drawn), copies=2)
-    ordered = OrderedRows.of(timeline(probes, events), [key], _EVENTS_FIRST, outline).distinct()
+    rows = timeline(probes, events)
+    if sample is None:
+        outline = Sample.of(rows.select(key, *_EVENTS_FIRST), keep)
+    else:
+        outline = sample.map(lambda drawn: timeline(drawn, drawn), copies=2)
+    ordered = OrderedRows.of(rows, [key], _EVENTS_FIRST, outline).distinct()
     if preceding:
         ordered = ordered.scan(before=preceding)
     answered = ordered.scan(through=aggregates).rows.where("_is_probe")

@@ -21,6 +21,7 @@ from tidegate.decisions.review import PROMPT
 from tidegate.enrichment.refresh import RefreshOptions
 from tidegate.features.arrival import features_on_arrival, versions_in_force
 from tidegate.features.current import HAS_FEATURE_KEY
+from tidegate.features.definitions import RAPID_CYCLING_MS
 from tidegate.ingest.changes import IS_DELETE, SEQUENCE, decode_changes
 from tidegate.ingest.triggers import trigger_rows
 from tidegate.jobs.batches import Batch
@@ -125,14 +126,19 @@ class _FeatureJob:
         spark, addresses = self.versions.spark, batch.keys("address")
         lookups = BatchLookups(batch, Tables(spark, self._input_location), now, self._stored)
         tables, _ = run_together(spark, lookups.all, lookups.check)
-        scored = features_on_arrival(
-            batch.rows,
-            tables,
-            batch.narrow(self._deposits.read(batch.keys("user_code")), "user_code"),
-            batch.narrow(self._checks.read(addresses), "destination_address", "address"),
-            batch.narrow(self._requests.read(addresses), "address"),
-        )
-        written = self.versions.append(scored)
+        # An older deposit is too early for any withdrawal of the batch to count as rapid cycling.
+        earliest = (batch.measured["first_created"] or 0) - RAPID_CYCLING_MS
+        deposits = self._deposits.read(batch.keys("user_code")).where(f"ts >= {earliest}")
+        with Scratch(spark) as scratch:
+            scored = features_on_arrival(
+                batch.rows,
+                tables,
+                batch.narrow(deposits, "user_code"),
+                batch.narrow(self._checks.read(addresses), "destination_address", "address"),
+                batch.narrow(self._requests.read(addresses), "address"),
+                scratch.keep,
+            )
+            written = self.versions.append(scored)
         latest = latest_per_key(written, FEATURES.key, list(SEQUENCE))
         self._latest.upsert(padded(latest, self._latest))
 
@@ -181,7 +187,7 @@ def start_risk_service(
 
     def score_changes(messages: DataFrame) -> None:
         changes = decode_changes(messages).where(f"NOT {IS_DELETE} AND {HAS_FEATURE_KEY}")
-        with Batch(changes) as batch:
+        with Batch(changes, first_created="min(create_at)") as batch:
             _let_catch_up(streams["deposits"], options)
             _let_catch_up(streams["checks"], options)
             features.score(batch, as_of or datetime.now(UTC))
@@ -191,8 +197,13 @@ def start_risk_service(
             wait_for_deadlines(batch)
             _let_catch_up(streams["features"], options)
             versions = batch.narrow(features.versions.read(batch.keys("user_code")), "user_code")
-            in_force = scratch.keep(versions_in_force(versions))
-            handler.decide(batch, Tables(spark, input_location), in_force, resolve_at_deadline)
+            in_force = scratch.keep(versions_in_force(versions, scratch.keep))
+
+            def resolve(requests: DataFrame, _narrowed: DataFrame) -> DataFrame:
+                # The stored rows are those of the batch's users already, and need no further join.
+                return resolve_at_deadline(requests, in_force, scratch.keep)
+
+            handler.decide(batch, Tables(spark, input_location), in_force, resolve)
 
     with ExitStack() as unless_all_start:
         for name, table, handle in (
