@@ -2,13 +2,16 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import cluttered
 from tests.support.rows import frame, plan_of, rows_of
 from tidegate.llm.language_id import (
+    LanguageModel,
     NGrams,
+    _tally,
     identify_languages,
     keep_identified,
     train_language_model,
@@ -21,6 +24,8 @@ EXAMPLES = [
     (3, None, "fr"),
     (4, "sans étiquette", None),
 ]
+# Made up for the tests: missing, empty, repeated and very long texts.
+ODD_TEXTS = ["Abab", "", None, "é€😀é", "a", "a", "12", "ab c" * 40_000, "xy", None]
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +78,44 @@ def test_without_examples_nothing_is_identified_or_rejected(spark, model):
     assert {row["lang_pred"] for row in rows_of(identify_languages(docs, untrained))} == {"und"}
     assert keep_identified(docs, untrained).count() == 3
     assert not rows_of(identify_languages(nothing, model))
+
+
+def features_of(text, ngrams):
+    """The hashed n-grams of a text, worked out one character at a time."""
+    text, found = (text or "").lower(), Counter()
+    lengths = range(1, ngrams.longest + 1)
+    grams = Counter(text[i : i + n] for n in lengths for i in range(len(text) - n + 1))
+    for gram, count in grams.items():
+        value = 0
+        for character in gram:
+            value = ((value ^ value >> 15) + ord(character) + 1) * 0x9E3779B1 % 2**32
+        found[value >> (32 - ngrams.bits)] += count
+    return found
+
+
+def test_training_counts_odd_texts_without_sorting_them(monkeypatch):
+    monkeypatch.delattr(np, "sort")
+    ngrams, found, expected = NGrams(), Counter(), Counter()
+    batch = pa.record_batch({"lang": ["a", "b"] * 5, "text": ODD_TEXTS})
+    for slots, counts in _tally([batch[:0], batch], ["a", "b"], ngrams):
+        found.update(np.repeat(slots, counts).tolist())
+    for row, text in enumerate(ODD_TEXTS):
+        for feature, count in features_of(text, ngrams).items():
+            expected[row % 2 << ngrams.bits | feature] += count
+    assert found == expected
+
+
+@pytest.mark.parametrize("ngrams", [NGrams(), NGrams(1, 8), NGrams(6, 12)])
+@pytest.mark.parametrize(("n_languages", "may_sort"), [(1, False), (8, False), (9, True)])
+def test_odd_texts_are_scored_on_each_of_their_ngrams(monkeypatch, ngrams, n_languages, may_sort):
+    weights = -np.random.default_rng(0).random((n_languages, 1 << ngrams.bits), np.float32)
+    languages, priors = list(map(str, range(n_languages))), -np.arange(n_languages) / 10
+    if not may_sort:
+        monkeypatch.delattr(np, "sort")
+    found = LanguageModel(languages, priors, weights, ngrams).predict(pa.array(ODD_TEXTS))
+    for text, guess in zip(ODD_TEXTS, found.to_pylist(), strict=True):
+        counts = features_of(text, ngrams)
+        totals = priors + weights[:, list(counts)] @ np.array(list(counts.values()), float)
+        expected = languages[totals.argmax()], 1 / np.exp(totals - totals.max()).sum()
+        lang, score = expected if any(map(str.isalpha, text or "")) else ("und", 0)
+        assert guess == {"lang": lang, "score": pytest.approx(score, rel=1e-9)}

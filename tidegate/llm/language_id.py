Count and score n-grams without sorting them (op8_language_id)

Symptom: Language identification took 405 CPU seconds per GB, 356 of them in Python.
Evidence: Training and scoring both sorted every n-gram to merge repeats, the largest item in the profile of each; scoring then fetched the weights once per language.
Fix: Training adds occurrences straight to the counters, one language at a time. Models of up to eight languages fetch all weights of an n-gram in one lookup, unsorted; larger ones still merge first, which is cheaper for them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 563 -> 248 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4257 -> 1261 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 53 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 261 -> 156 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.llm.batches import Batches, offsets_of, portions, raw_bytes, runs
+from tidegate.llm.batches import Batches, by_size, offsets_of, portions, raw_bytes, runs
 from tidegate.llm.counters import count_slots
 from tidegate.llm.rows import unwrapped, wrapped
 
@@ -17,7 +17,12 @@ UNDETERMINED = "und"
 # Bounds the broadcast matrix: 512 MB at the default 18 hash bits, 1 MB per language.
 MAX_MODEL_CELLS = 1 << 27
 
+# Up to here, looking up every occurrence of an n-gram costs less than sorting to merge them.
+_FEW_LANGUAGES = 8
+
 _CHARACTERS_AT_ONCE = 1 << 16
+_WEIGHTS_AT_ONCE = 1 << 18
+_GROUPED_BYTES = 1 << 21
 _MULTIPLIER = 0x9E3779B1
 _LETTER = r"\p{L}"
 
@@ -28,39 +33,57 @@ class NGrams(NamedTuple):
     longest: int = 4
     bits: int = 18
 
-    def _count_cells(self, characters: np.ndarray, rows: np.ndarray, n_starts: int) -> tuple:
-        cells, hashes = [], np.zeros(n_starts, np.uint32)
+    def _hashed(self, characters: np.ndarray, rows: np.ndarray, n_starts: int) -> Iterator[tuple]:
+        hashes = np.zeros(n_starts, np.uint32)
         for extra in range(self.longest):
-            following = characters[extra : extra + n_starts]
-            hashes = hashes[: len(following)]
-            hashes = ((hashes ^ hashes >> 15) + following + 1) * _MULTIPLIER
-            starting = rows[: len(hashes)]
-            inside = starting == rows[extra : extra + n_starts]
-            cells.append((starting << self.bits | hashes >> (32 - self.bits))[inside])
-        cells = np.sort(np.concatenate(cells))
-        starts, counts = runs(cells)
-        cells = cells[starts].astype(np.int64)
-        return cells >> self.bits, cells & ((1 << self.bits) - 1), counts
+            hashes ^= hashes >> 15
+            hashes += characters[extra : extra + n_starts] + 1
+            hashes *= _MULTIPLIER
+            yield hashes >> (32 - self.bits), rows[:n_starts] == rows[extra : extra + n_starts]
 
-    def sparse_counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """Blocks ``(rows, features, counts)`` of the text-by-feature matrix, sorted by row.
+    def by_character(self, texts: pa.Array, at_once: int = _CHARACTERS_AT_ONCE) -> Iterator[tuple]:
+        """Blocks ``(rows, grams)`` of the lower-cased texts, with the row of each character.
 
-        Texts are lower-cased. A long one is spread over several blocks, which add up.
+        For each length, ``grams`` yields the ``features`` that start at the characters, and which
+        of them end ``inside`` their text. A long text is spread over several blocks.
         """
         # Each row weighs enough that a block's row numbers fit beside a feature in 32 bits.
-        least = 1 + (_CHARACTERS_AT_ONCE >> (32 - self.bits))
+        least = 1 + (at_once >> (32 - self.bits))
         weights = pc.binary_length(texts).fill_null(0).to_numpy() + least
-        for portion in portions(weights, _CHARACTERS_AT_ONCE):
+        overlap = self.longest - 1
+        for portion in portions(weights, at_once):
             lowered = pc.utf8_lower(texts[portion].fill_null(""))
-            encoded = str(raw_bytes(lowered)[0], "utf-8").encode("utf-32-le")
-            characters = np.frombuffer(encoded, "<u4")
-            offsets = offsets_of(pc.utf8_length(lowered).to_numpy())
-            for start in range(0, len(characters), _CHARACTERS_AT_ONCE):
-                block = characters[start : start + _CHARACTERS_AT_ONCE + self.longest - 1]
-                lengths = np.diff(np.clip(offsets, start, start + len(block)))
-                owners = np.repeat(np.arange(len(lowered), dtype=np.uint32), lengths)
-                rows, features, counts = self._count_cells(block, owners, _CHARACTERS_AT_ONCE)
-                yield rows + portion.start, features, counts
+            # A further row of blanks lets an n-gram of every length start at the last character.
+            padded = str(raw_bytes(lowered)[0], "utf-8") + " " * overlap
+            characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+            offsets = offsets_of(np.append(pc.utf8_length(lowered).to_numpy(), overlap))
+            numbers = np.arange(portion.start, portion.stop + 1, dtype=np.uint32)
+            for start in range(0, len(characters) - overlap, at_once):
+                block = characters[start : start + at_once + overlap]
+                rows = np.repeat(numbers, np.diff(np.clip(offsets, start, start + len(block))))
+                n_starts = len(block) - overlap
+                yield rows[:n_starts], self._hashed(block, rows, n_starts)
+
+    def _count_cells(self, rows: np.ndarray, grams: Iterator[tuple], merge: bool) -> Iterator:
+        if not merge:
+            for features, inside in grams:
+                yield rows[inside], features[inside], np.broadcast_to(1, np.count_nonzero(inside))
+            return
+        owners = (rows - rows[0]) << self.bits
+        cells = np.sort(np.concatenate([(owners | features)[inside] for features, inside in grams]))
+        starts, counts = runs(cells)
+        cells = cells[starts]
+        features = (cells & ((1 << self.bits) - 1)).astype(np.int64)
+        yield (cells >> self.bits) + rows[0], features, counts
+
+    def sparse_counts(self, texts: pa.Array, merge: bool = True) -> Iterator[tuple]:
+        """Blocks ``(rows, features, counts)`` of the text-by-feature matrix, sorted by row.
+
+        Texts are lower-cased. A long one is spread over several blocks, which add up. Without
+        ``merge``, a cell comes once for each occurrence, which spares sorting the block.
+        """
+        for rows, grams in self.by_character(texts):
+            yield from self._count_cells(rows, grams, merge)
 
 
 class LanguageModel(NamedTuple):
@@ -71,15 +94,30 @@ class LanguageModel(NamedTuple):
     log_probabilities: np.ndarray
     ngrams: NGrams
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest ``lang`` of each text and its posterior probability as ``score``."""
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            totals = np.tile(self.log_priors, (len(texts), 1))
+    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """The summed log probabilities of each text's n-grams, as a text-by-language matrix."""
+        totals = np.zeros((len(texts), len(self.languages)))
+        if len(self.languages) > _FEW_LANGUAGES:
             for rows, features, counts in self.ngrams.sparse_counts(texts):
                 starts, _ = runs(rows)
                 for total, weights in zip(totals.T, self.log_probabilities):
                     total[rows[starts]] += np.add.reduceat(weights[features] * counts, starts)
+            return totals
+        by_feature = np.ascontiguousarray(self.log_probabilities.T)
+        at_once = min(_CHARACTERS_AT_ONCE, _WEIGHTS_AT_ONCE // len(self.languages))
+        for rows, grams in self.ngrams.by_character(texts, at_once):
+            starts, _ = runs(rows)
+            for features, inside in grams:
+                weights = by_feature.take(features, axis=0)
+                weights[np.flatnonzero(~inside)] = 0
+                totals[rows[starts]] += np.add.reduceat(weights, starts, dtype=np.float64)
+        return totals
+
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """The likeliest ``lang`` of each text and its posterior probability as ``score``."""
+        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        if self.languages:
+            totals = self._log_likelihoods(texts) + self.log_priors
             lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
             lettered = lettered.to_numpy(zero_copy_only=False)
             totals = totals[lettered]
@@ -90,10 +128,13 @@ class LanguageModel(NamedTuple):
 
 
 def _tally(batches: Batches, languages: list[str], ngrams: NGrams) -> Iterator[tuple]:
-    for batch in batches:
+    """Count one language at a time, so that its counters stay in the processor's cache."""
+    for batch in by_size(batches, "text", _GROUPED_BYTES):
         labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-        for rows, features, counts in ngrams.sparse_counts(batch["text"]):
-            yield labels[rows] << ngrams.bits | features, counts
+        for label in np.unique(labels):
+            texts = batch["text"].filter(labels == label)
+            for _, features, counts in ngrams.sparse_counts(texts, merge=False):
+                yield label << ngrams.bits | features, counts
 
 
 def train_language_model(
@@ -120,8 +161,10 @@ def train_language_model(
 
 
 def _with_guess(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    languages, log_priors, _, ngrams = model
+    languages, log_priors, weights, ngrams = model
+    # The matrix is laid out as scoring reads it, so that no task has to copy it.
+    order = "C" if len(languages) > _FEW_LANGUAGES else "F"
+    matrix = docs.sparkSession.sparkContext.broadcast(np.asarray(weights, order=order))
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
